@@ -1,6 +1,8 @@
 """Dates, months and instants, independent of the session's time zone and locale."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +49,12 @@ def month_number(day: ColumnOrName) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def months_spanning(first_day: Column, last_day: Column) -> Column:
+    """The start of every month from that of ``first_day`` to that of ``last_day``."""
+    offsets = F.sequence(F.lit(0), month_number(last_day) - month_number(first_day))
+    return F.transform(offsets, lambda offset: F.add_months(month_start(first_day), offset))
+
+
 def month_name(day: ColumnOrName) -> Column:
     """The month's display name."""
     return F.element_at(F.lit(list(MONTH_NAMES)), F.month(day))
@@ -86,3 +94,9 @@ def exported_between(start: int | None, end: int | None) -> Column:
     if end is not None:
         inside &= F.col("exported_at") < F.timestamp_micros(F.lit(end))
     return inside
+
+
+def export_periods(cuts: Sequence[datetime]) -> list[Column]:
+    """Conditions that split all exports at ascending ``cuts``; a cut opens the later period."""
+    bounds = (None, *map(epoch_micros, cuts), None)
+    return [exported_between(start, end) for start, end in pairwise(bounds)]

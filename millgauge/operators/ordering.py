@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 from millgauge.sources.folders import materialize
 
 SLICE_ROWS_SETTING = "spark.millgauge.sliceRows"
-DEFAULT_SLICE_ROWS = 500_000
+DEFAULT_SLICE_ROWS = 100_000
 
 # Slices grow with the input once there would be more than about this many. That bounds the list
 # of cuts and the broadcast table of slices, whatever the size of the data.
@@ -77,7 +77,15 @@ class Ordering:
         text, n_cuts = cuts.agg(F.to_json(found), F.size(found)).first()
         if not n_cuts:
             return plain
-        return cls(plain.keys, plain.order, F.from_json(F.lit(text), ArrayType(cuts.schema)), n_cuts)
+        constant = F.from_json(F.lit(text), ArrayType(cuts.schema))
+        return cls(plain.keys, plain.order, constant, n_cuts)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned by group, provided that no group is crowded.
+
+        A finer aggregation and the window after it then share this one shuffle.
+        """
+        return rows if self.n_cuts else rows.repartition(*self.keys)
 
     def with_previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the value of ``column`` in the row before. The order must have no ties."""

@@ -1,24 +1,28 @@
 """Exact order statistics per group, without holding a group's values in one task."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.operators.ordering import Ordering
-from millgauge.sources.folders import materialize
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct ``value``.
+def cumulative_counts(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """One row per group and distinct value of the ordering's sort columns.
 
     ``n_up_to`` counts the group's rows with this value or less, and ``n_values`` all its rows.
     """
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal")))
-    ordering = Ordering.of(counts, keys, [value])
+    counts = rows.groupBy(*ordering.keys, *ordering.order).agg(F.count("*").alias("n_equal"))
     return ordering.with_running_total(counts, "n_equal", "n_up_to", whole="n_values")
 
 
-def value_at(value: str, position: Column) -> Column:
-    """Aggregate over :func:`cumulative_counts`: the value at an ascending position from 1."""
-    return F.min(F.when(F.col("n_up_to") >= position, F.col(value)))
+def nearest_rank(value: str, percent: int) -> Column:
+    """Aggregate over :func:`cumulative_counts`: the least value that covers ``percent`` of rows."""
+    return F.min(F.when(F.col("n_up_to") * 100 >= F.col("n_values") * percent, F.col(value)))
+
+
+def interpolated(value: str, percent: int) -> Column:
+    """Aggregate over :func:`cumulative_counts`: the percentile, linear between two neighbours."""
+    position = (F.col("n_values") - 1) * percent
+    below = F.min(F.when(F.col("n_up_to") * 100 > position, F.col(value)))
+    above = F.min(F.when((F.col("n_up_to") - 1) * 100 >= position, F.col(value)))
+    return below + (above - below) * (F.max(position % 100) / 100)

@@ -1,23 +1,33 @@
-"""Stops with their category, their totals per run, and the days on which machines broke down."""
+"""Stops with their category, their totals per run, and the days of breakdowns and services."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millgauge.functions.arithmetic import total, total_if
-from millgauge.functions.categories import is_breakdown, is_planned, is_unplanned
+from millgauge.functions.categories import is_breakdown, is_planned, is_service, is_unplanned
 from millgauge.operators.joins import lookup
-from millgauge.operators.rows import complete
+from millgauge.operators.rows import complete, stack
 
 DOWNTIME_COLUMNS = ("downtime_min", "planned_downtime_min", "unplanned_downtime_min")
 
 
+def _machine_dates() -> WindowSpec:
+    return Window.partitionBy("machine_id").orderBy("production_date")
+
+
 def categorized_stops(stops: DataFrame, reasons: DataFrame) -> DataFrame:
     """Every stop row with its ``reason_category``, null if the reason is unknown."""
     return lookup(stops, reasons.select("reason_id", "reason_category"), "reason_id")
 
 
+def minutes_per_run(stops: DataFrame) -> DataFrame:
+    """The summed duration of ``stops`` per run id, as ``stopped_min``."""
+    identified = complete(stops, "run_id")
+    return identified.groupBy("run_id").agg(total("duration_min").alias("stopped_min"))
+
+
 def run_downtime(stops: DataFrame, reasons: DataFrame) -> DataFrame:
-    """Total, planned and unplanned stop minutes per run id. Other categories add to the total only."""
+    """Total, planned and unplanned minutes per run id. Other categories add to the total only."""
     return (
         categorized_stops(complete(stops, "run_id"), reasons)
         .groupBy("run_id")
@@ -44,5 +54,23 @@ def breakdown_gaps(stops: DataFrame, reasons: DataFrame) -> DataFrame:
     """One row per machine and breakdown date, with ``gap_days`` to the next one, if any."""
     dated = complete(breakdowns(stops, reasons), "production_date")
     days = dated.select("machine_id", "production_date").distinct()
-    following = F.lead("production_date").over(Window.partitionBy("machine_id").orderBy("production_date"))
+    following = F.lead("production_date").over(_machine_dates())
     return days.withColumn("gap_days", F.datediff(following, "production_date"))
+
+
+def services(stops: DataFrame) -> DataFrame:
+    """The machine and date of each stop row that is a periodic service and names both."""
+    named = complete(stops.where(is_service()), "machine_id", "production_date")
+    return named.select("machine_id", "production_date")
+
+
+def with_last_service(days: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add ``last_service_date``: the machine's latest service on or before the day, if any.
+
+    ``days`` has one row per machine and production date. Sorting the service dates in among them
+    finds each day's service without pairing it with all earlier ones.
+    """
+    serviced = services(stops).distinct().withColumn("serviced_on", F.col("production_date"))
+    latest = F.max("serviced_on").over(_machine_dates())
+    timeline = stack([days, serviced]).withColumn("last_service_date", latest)
+    return timeline.where(F.col("serviced_on").isNull()).drop("serviced_on")

@@ -9,6 +9,7 @@ from millgauge.jobs import job
 from millgauge.operators.joins import absent_from, flag_present, lookup
 from millgauge.operators.rows import complete, label_rows, stack
 from millgauge.operators.runs import with_machine
+from millgauge.operators.stops import minutes_per_run
 from millgauge.sources.plant import Plant
 from millgauge.sources.schemas import RUN_COLUMNS
 
@@ -24,8 +25,7 @@ def reconcile_runs(runs: DataFrame, stops: DataFrame, operators: DataFrame) -> D
 
     A rule whose figures are null is not broken.
     """
-    stopped = stops.groupBy("run_id").agg(F.sum("duration_min").alias("stopped_min"))
-    checked = lookup(runs, stopped, "run_id")
+    checked = lookup(runs, minutes_per_run(stops), "run_id")
     checked = flag_present(checked, operators, "operator_id", "is_listed")
     checked = flag_present(checked, operators, ["operator_id", "shift_id"], "is_home_shift")
 

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from millgauge.operators.joins import lookup, present_in
 from millgauge.operators.rows import stack
-from millgauge.sources.folders import COMPLETE_MARKER, matching_paths, replacing_writer
+from millgauge.sources.folders import (
+    COMPLETE_MARKER,
+    escape_glob,
+    matching_paths,
+    replacing_writer,
+)
 from millgauge.sources.literals import literal_rows
 from millgauge.sources.schemas import Columns, ddl
 
@@ -23,13 +28,16 @@ from millgauge.sources.schemas import Columns, ddl
 class BatchTable:
     """With a ``key``, a batch replaces all earlier rows of the keys it holds; else it only adds.
 
-    Rows whose key is null are never replaced. There may be one writer at a time.
+    Rows whose key is null are never replaced. A keyed table is compacted after every
+    ``compact_every`` batches, which bounds the replaced rows that a read has to pass over. There
+    may be one writer at a time.
     """
 
     spark: SparkSession
     location: str
     columns: Columns
     key: Sequence[str] = ()
+    compact_every: int = 50
 
     def last_batch(self) -> int | None:
         """The number of the last complete batch; None while the table is new."""
@@ -42,23 +50,26 @@ class BatchTable:
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as batch number ``batch``, unless the table has got that far already."""
-        if not self.has_batch(batch):
-            self._write("changes", batch, rows)
+        if self.has_batch(batch):
+            return
+        self._write("changes", batch, rows)
+        if self.key and (batch + 1) % self.compact_every == 0:
+            self.compact()
+
+    def append(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the next batch."""
+        last = self.last_batch()
+        self.commit(0 if last is None else last + 1, rows)
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a batch.
 
-        ``keys_of`` narrows the result to the keys that occur in it, ahead of all other work.
+        ``keys_of`` has some or all of the key columns. It narrows the result to the values that
+        occur in it, ahead of all other work.
         """
-        snapshot = self._complete("snapshots", before)[-1:]
-        changes = [n for n in self._complete("changes", before) if not snapshot or n > snapshot[0]]
-        batches = snapshot + changes
-        if not batches:
-            return literal_rows(self.spark, self.columns).limit(0)
-        parts = {"snapshots": snapshot, "changes": changes}
-        rows = stack(self._scan(kind, numbers) for kind, numbers in parts.items() if numbers)
+        rows, batches = self._scan(before)
         if keys_of is not None:
-            rows = present_in(rows, keys_of, self.key)
+            rows = present_in(rows, keys_of, [name for name in self.key if name in keys_of.columns])
         if self.key and len(batches) > 1:
             # The oldest batch, usually the bulk of the table, replaces nothing: it is not grouped.
             later = rows.where(F.col("batch") > batches[0])
@@ -67,6 +78,10 @@ class BatchTable:
             rows = lookup(rows, newest, self.key).where(is_current)
         return rows.select(*self.columns)
 
+    def log(self, before: int | None = None) -> DataFrame:
+        """A plain scan of the current rows and of some that they replaced, each with its ``batch``."""
+        return self._scan(before)[0]
+
     def compact(self) -> None:
         """Store the current rows as one snapshot, from which later reads start.
 
@@ -78,14 +93,25 @@ class BatchTable:
             self._write("snapshots", last, self.read(before=last + 1).hint("rebalance"))
 
     def _complete(self, kind: str, before: int | None = None) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.location}/{kind}/batch=*/{COMPLETE_MARKER}")
-        numbers = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        pattern = f"{escape_glob(self.location)}/{kind}/batch=*/{COMPLETE_MARKER}"
+        folders = (marker.split("/")[-2] for marker in matching_paths(self.spark, pattern))
+        numbers = (int(folder.removeprefix("batch=")) for folder in folders)
         return sorted(number for number in numbers if before is None or number < before)
 
-    def _scan(self, kind: str, batches: Sequence[int]) -> DataFrame:
-        folder = f"{self.location}/{kind}"
-        reader = self.spark.read.schema(ddl({**self.columns, "batch": "bigint"}))
-        return reader.option("basePath", folder).parquet(*(f"{folder}/batch={n}" for n in batches))
+    def _scan(self, before: int | None) -> tuple[DataFrame, list[int]]:
+        """The rows of the last snapshot and of the batches after it, and their batch numbers."""
+        columns = {**self.columns, "batch": "bigint"}
+        snapshot = self._complete("snapshots", before)[-1:]
+        changes = [n for n in self._complete("changes", before) if not snapshot or n > snapshot[0]]
+        parts = [
+            self.spark.read.schema(ddl(columns))
+            .option("basePath", f"{self.location}/{kind}")
+            .parquet(*(f"{escape_glob(self.location)}/{kind}/batch={n}" for n in numbers))
+            for kind, numbers in (("snapshots", snapshot), ("changes", changes))
+            if numbers
+        ]
+        return stack(parts or [literal_rows(self.spark, columns).limit(0)]), snapshot + changes
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        replacing_writer(rows.select(*self.columns)).parquet(f"{self.location}/{kind}/batch={batch}")
+        writer = replacing_writer(rows.select(*self.columns))
+        writer.parquet(f"{self.location}/{kind}/batch={batch}")

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and scratch space on shared storage."""
 
+import re
 import tempfile
 import uuid
 
@@ -38,6 +39,11 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toString()
 
 
+def escape_glob(location: str) -> str:
+    """A glob pattern that matches just ``location``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)

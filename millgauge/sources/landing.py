@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millgauge.operators.rows import stack
 from millgauge.sources.csv_records import records_of_contents, records_of_lines
-from millgauge.sources.folders import exists, full_uri, make_folder
+from millgauge.sources.folders import escape_glob, exists, full_uri, make_folder
 
 WHOLE_FILE_SETTING = "spark.millgauge.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -71,7 +71,7 @@ class Delivery:
             raise FileNotFoundError(f"There is no landing folder {landing}.")
         self._spark = spark
         self._depth = len(PurePosixPath(urlsplit(full_uri(spark, landing)).path).parts) - 1
-        self._patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths or [landing]]
+        self._patterns = [escape_glob(path) for path in paths or [landing]]
         self._limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
         self._files = self._reader().format("binaryFile").load(self._patterns)
         self._has_large_files = not self._files.where(~self._is_small()).select("path").isEmpty()

@@ -59,6 +59,9 @@ SOURCE_COLUMNS: dict[str, Columns] = {
 RUN_COLUMNS = SOURCE_COLUMNS["production_runs"]
 STOP_COLUMNS = SOURCE_COLUMNS["downtime_events"]
 
+# What a correction can change about a run. Between two versions, these are compared left to right.
+RUN_VALUES = tuple(name for name in RUN_COLUMNS if name != "run_id")
+
 # Runs and stops are stamped on receipt. The stamp is not one of the declared columns.
 RUN_EXPORT_COLUMNS = {**RUN_COLUMNS, "exported_at": "timestamp"}
 STOP_EXPORT_COLUMNS = {**STOP_COLUMNS, "exported_at": "timestamp"}

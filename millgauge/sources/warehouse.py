@@ -18,6 +18,9 @@ from millgauge.sources.schemas import Columns, ddl
 
 RAW, STAGING, MARTS, AUDIT = LAYERS = ("raw", "staging", "marts", "audit")
 
+# Folders beside the layers, for the tables that incremental and streaming jobs keep current.
+HISTORY, LIVE = "history", "live"
+
 
 class IncompleteTableError(RuntimeError):
     """A table was never written, or its last write was interrupted."""

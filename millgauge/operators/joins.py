@@ -1,12 +1,15 @@
 """Joins in which one key may hold a large part of all rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under its
-threshold, and otherwise shuffles both sides and splits oversized partitions at run time.
+In a batch, nothing here forces a broadcast. Spark broadcasts a side whose measured size is under
+its threshold, and otherwise shuffles both sides and splits oversized partitions at run time.
 
 It splits them only if both inputs come straight from a shuffle and nothing downstream counts on
 the join's partitioning. A side that was just aggregated by the key, or a ``groupBy`` on the key
 right after the join, silently leaves the hot key in one task. Adding the key's hash as a leading
 join column gives the join shuffles of its own, so that it can always be split.
+
+A stateful stream is not re-planned at run time. There the static side is measured first, and is
+broadcast if it is small enough and salted if it is not.
 """
 
 from collections.abc import Sequence
@@ -14,25 +17,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millgauge.settings import STREAM_BROADCAST_BYTES, STREAM_SALTS
+
 Keys = str | Sequence[str]
 
-_KEY_HASH = "_key_hash"
+_SPREAD = "_spread"
 
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _bytes_as_text(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """Add the other columns of ``table``, which has at most one row per key, to ``rows``.
 
     Key columns have the same names and types on both sides and come first in the result. A null
-    key never matches.
+    key never matches. ``rows`` may be a stream.
     """
-    names = _names(keys)
-    hashed = F.xxhash64(*names).alias(_KEY_HASH)
-    joined = rows.select("*", hashed).join(table.select("*", hashed), [_KEY_HASH, *names], how)
-    return joined.drop(_KEY_HASH)
+    spark, names = rows.sparkSession, _names(keys)
+    if not rows.isStreaming:
+        of_row = of_table = F.xxhash64(*names)
+    elif _bytes_as_text(table) <= STREAM_BROADCAST_BYTES.get(spark):
+        return rows.join(F.broadcast(table), names, how)
+    else:
+        n_salts = STREAM_SALTS.get(spark)
+        of_row = F.spark_partition_id() % n_salts
+        of_table = F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))
+    left, right = rows.withColumn(_SPREAD, of_row), table.withColumn(_SPREAD, of_table)
+    return left.join(right, [_SPREAD, *names], how).drop(_SPREAD)
 
 
 def present_in(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:

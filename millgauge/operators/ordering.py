@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from millgauge.settings import SLICE_ROWS
 from millgauge.sources.folders import materialize
 
-SLICE_ROWS_SETTING = "spark.millgauge.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-
 # Slices grow with the input once there would be more than about this many. That bounds the list
 # of cuts and the broadcast table of slices, whatever the size of the data.
 MAX_SLICES = 8_192
@@ -62,8 +60,7 @@ class Ordering:
         """
         plain = cls(tuple(keys), tuple(order))
         n_rows = rows.count()
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        slice_rows = max(slice_rows, n_rows // MAX_SLICES)
+        slice_rows = max(SLICE_ROWS.get(rows.sparkSession), n_rows // MAX_SLICES)
         if n_rows <= slice_rows:
             return plain
 

@@ -79,8 +79,13 @@ class BatchTable:
         return rows.select(*self.columns)
 
     def log(self, before: int | None = None) -> DataFrame:
-        """A plain scan of the current rows and of some that they replaced, each with its ``batch``."""
-        return self._scan(before)[0]
+        """A plain scan that has all current rows, and may have rows that they replaced."""
+        return self._scan(before)[0].select(*self.columns)
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one complete batch brought."""
+        folder = f"{escape_glob(self.location)}/changes/batch={batch}"
+        return self.spark.read.schema(ddl(self.columns)).parquet(folder)
 
     def compact(self) -> None:
         """Store the current rows as one snapshot, from which later reads start.

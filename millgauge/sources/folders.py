@@ -27,6 +27,13 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder within one file system, to a place that is still free."""
+    file_system, path = _resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute path with its scheme."""
     file_system, path = _resolve(spark, location)

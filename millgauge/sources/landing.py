@@ -15,12 +15,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millgauge.operators.rows import stack
+from millgauge.settings import WHOLE_FILE_BYTES
 from millgauge.sources.csv_records import records_of_contents, records_of_lines
 from millgauge.sources.folders import escape_glob, exists, full_uri, make_folder
 
-WHOLE_FILE_SETTING = "spark.millgauge.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 _TABLE_OF_PATH = r"/([^/]*)\.csv(?:/part-[^/]*)?$"
 
 
@@ -72,7 +70,7 @@ class Delivery:
         self._spark = spark
         self._depth = len(PurePosixPath(urlsplit(full_uri(spark, landing)).path).parts) - 1
         self._patterns = [escape_glob(path) for path in paths or [landing]]
-        self._limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+        self._limit = WHOLE_FILE_BYTES.get(spark)
         self._files = self._reader().format("binaryFile").load(self._patterns)
         self._has_large_files = not self._files.where(~self._is_small()).select("path").isEmpty()
 

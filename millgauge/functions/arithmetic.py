@@ -28,6 +28,16 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.try_divide(dividend, divisor)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` kept within the bounds; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array of non-null numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def exact_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """A value that sorts and compares like the exact quotient of two whole numbers.
 

@@ -1 +1,6 @@
 """Statistical and learned models of effectiveness, failures and scrap."""
+
+from datetime import date
+
+# Unless told otherwise, predictive jobs learn from the rows before this date and score the rest.
+TRAIN_BEFORE = date(2024, 4, 1)

@@ -26,6 +26,18 @@ def minutes_per_run(stops: DataFrame) -> DataFrame:
     return identified.groupBy("run_id").agg(total("duration_min").alias("stopped_min"))
 
 
+def costliest_reasons(stops: DataFrame) -> DataFrame:
+    """Per run id, its ``downtime_min`` and the ``top_reason_id`` with the most of these minutes.
+
+    A tie goes to the smallest id. The reason is null if none of the run's stops names one.
+    """
+    by_reason = stops.groupBy("run_id", "reason_id").agg(total("duration_min").alias("minutes"))
+    cost = F.when(F.col("reason_id").isNotNull(), F.struct(-F.col("minutes"), "reason_id"))
+    return by_reason.groupBy("run_id").agg(
+        F.sum("minutes").alias("downtime_min"), F.min(cost)["reason_id"].alias("top_reason_id")
+    )
+
+
 def run_downtime(stops: DataFrame, reasons: DataFrame) -> DataFrame:
     """Total, planned and unplanned minutes per run id. Other categories add to the total only."""
     return (

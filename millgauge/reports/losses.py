@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millgauge.functions.arithmetic import total
 from millgauge.functions.calendar import month_start, year_month
 from millgauge.jobs import job
 from millgauge.operators.joins import lookup, present_in
 from millgauge.operators.rows import complete
 from millgauge.operators.runs import machine_history, with_machine
-from millgauge.operators.stops import run_downtime, with_downtime
+from millgauge.operators.stops import costliest_reasons, run_downtime, with_downtime
 from millgauge.sources.folders import materialize
 from millgauge.sources.plant import Plant
 
@@ -57,16 +56,7 @@ def worst_runs_drilldown(spark: SparkSession, data_dir: str, top: int = 3) -> Da
     # Spark applies the rank limit in every task before it gathers a line's month in one.
     place = F.row_number().over(Window.partitionBy("production_line", "month").orderBy("oee", "run_id"))
     worst = materialize(lowest.withColumn("place", place).where(F.col("place") <= top))
-
-    by_reason = (
-        present_in(plant.stops, worst, "run_id")
-        .groupBy("run_id", "reason_id")
-        .agg(total("duration_min").alias("minutes"))
-    )
-    cost = F.when(F.col("reason_id").isNotNull(), F.struct(-F.col("minutes"), "reason_id"))
-    stopped = by_reason.groupBy("run_id").agg(
-        F.sum("minutes").alias("downtime_min"), F.min(cost)["reason_id"].alias("top_reason_id")
-    )
+    stopped = costliest_reasons(present_in(plant.stops, worst, "run_id"))
     return lookup(worst, stopped, "run_id").select(
         "production_line",
         year_month("month").alias("year_month"),

@@ -16,7 +16,7 @@ from millgauge.sources.folders import (
 )
 from millgauge.sources.schemas import Columns, ddl
 
-RAW, STAGING, MARTS, AUDIT = LAYERS = ("raw", "staging", "marts", "audit")
+RAW, STAGING, MARTS, AUDIT, MODELS = LAYERS = ("raw", "staging", "marts", "audit", "models")
 
 # Folders beside the layers, for the tables that incremental and streaming jobs keep current.
 HISTORY, LIVE = "history", "live"

@@ -4,7 +4,7 @@ The marts keep every source row. Copies, null ids and unknown keys are for the d
 report, not for the build to hide.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from millgauge.sources.plant import Plant
 from millgauge.sources.schemas import SOURCE_COLUMNS, Columns
 from millgauge.sources.warehouse import MARTS, Warehouse
 
+Source = Callable[[str], DataFrame]
+
 # Column names and types of each mart, in the order in which they are stored and exported.
 MART_COLUMNS: dict[str, Columns] = {
     "fct_production": {
@@ -104,20 +106,27 @@ def date_dimension(runs: DataFrame) -> DataFrame:
     )
 
 
+def _production_mart(source: Source) -> DataFrame:
+    downtime = run_downtime(source("downtime_events"), source("downtime_reasons"))
+    return production_fact(source("production_runs"), source("machines"), downtime)
+
+
+# How each mart is made from the source tables. No mart depends on another.
+_RECIPES: dict[str, Callable[[Source], DataFrame]] = {
+    "fct_production": _production_mart,
+    "fct_downtime": lambda source: downtime_fact(source("downtime_events")),
+    "dim_machines": lambda source: source("machines"),
+    "dim_products": lambda source: source("products"),
+    "dim_operators": lambda source: operator_dimension(source("operators"), source("shifts")),
+    "dim_shifts": lambda source: source("shifts"),
+    "dim_dates": lambda source: date_dimension(source("production_runs")),
+    "dim_downtime_reasons": lambda source: source("downtime_reasons"),
+}
+
+
 def star_schema(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The eight marts, unevaluated, from the seven source tables. No mart depends on another."""
-    runs, stops = sources["production_runs"], sources["downtime_events"]
-    downtime = run_downtime(stops, sources["downtime_reasons"])
-    return {
-        "fct_production": production_fact(runs, sources["machines"], downtime),
-        "fct_downtime": downtime_fact(stops),
-        "dim_machines": sources["machines"],
-        "dim_products": sources["products"],
-        "dim_operators": operator_dimension(sources["operators"], sources["shifts"]),
-        "dim_shifts": sources["shifts"],
-        "dim_dates": date_dimension(runs),
-        "dim_downtime_reasons": sources["downtime_reasons"],
-    }
+    """The eight marts, unevaluated, from the seven source tables."""
+    return {name: recipe(sources.__getitem__) for name, recipe in _RECIPES.items()}
 
 
 def store_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -128,14 +137,17 @@ def store_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return warehouse.store(MARTS, name, rows)
 
 
+def _rebuilt(plant: Plant, warehouse: Warehouse | None, name: str) -> DataFrame:
+    rows = _RECIPES[name](plant.table)
+    return store_mart(warehouse or Warehouse.scratch(plant.spark), name, rows)
+
+
 @job
 def fct_production(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the production fact: every run with its downtime split and its effectiveness."""
-    plant = Plant(spark, data_dir)
-    fact = production_fact(plant.runs, plant.machines, run_downtime(plant.stops, plant.reasons))
-    return store_mart(warehouse or Warehouse.scratch(spark), "fct_production", fact)
+    return _rebuilt(Plant(spark, data_dir), warehouse, "fct_production")
 
 
 @job
@@ -143,15 +155,13 @@ def fct_downtime(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the downtime fact: every stop, typed and stored for reporting."""
-    fact = downtime_fact(Plant(spark, data_dir).stops)
-    return store_mart(warehouse or Warehouse.scratch(spark), "fct_downtime", fact)
+    return _rebuilt(Plant(spark, data_dir), warehouse, "fct_downtime")
 
 
 @job
 def dim_dates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build a gapless calendar over the production period."""
-    days = date_dimension(Plant(spark, data_dir).runs)
-    return store_mart(warehouse or Warehouse.scratch(spark), "dim_dates", days)
+    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_dates")
 
 
 @job
@@ -159,9 +169,39 @@ def dim_operators(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the operator dimension with each operator's shift name."""
-    plant = Plant(spark, data_dir)
-    operators = operator_dimension(plant.operators, plant.shifts)
-    return store_mart(warehouse or Warehouse.scratch(spark), "dim_operators", operators)
+    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_operators")
+
+
+@job
+def dim_machines(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the machine dimension."""
+    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_machines")
+
+
+@job
+def dim_products(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the product dimension."""
+    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_products")
+
+
+@job
+def dim_shifts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the shift dimension."""
+    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_shifts")
+
+
+@job
+def dim_downtime_reasons(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the stop reason dimension."""
+    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_downtime_reasons")
 
 
 @job
@@ -169,3 +209,15 @@ def downtime_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the stop minutes of every run id, including runs that were never exported."""
     plant = Plant(spark, data_dir)
     return run_downtime(plant.stops, plant.reasons)
+
+
+@job
+def production_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the span of the calendar and its days with a run; a wide gap betrays a stray date."""
+    first, last = F.min("production_date"), F.max("production_date")
+    return Plant(spark, data_dir).runs.agg(
+        first.alias("first_date"),
+        last.alias("last_date"),
+        F.coalesce(F.datediff(last, first) + 1, F.lit(0)).cast("bigint").alias("n_days"),
+        F.count_distinct("production_date").alias("n_working_days"),
+    )

@@ -9,10 +9,11 @@ from millgauge.functions.calendar import month_start, year_month
 from millgauge.functions.measures import MEASURES, mean_measure
 from millgauge.jobs import job
 from millgauge.operators.rows import stack
-from millgauge.plans.build import build_marts, build_staging, record_tests
+from millgauge.plans.build import build_marts, record_tests
 from millgauge.plans.export import EXPORT_FOLDER, read_export
 from millgauge.plans.marts import MART_COLUMNS
 from millgauge.plans.raw import load_raw
+from millgauge.plans.staging import build_staging
 from millgauge.quality.data_tests import gate
 from millgauge.sources.csv_tables import write_tables
 from millgauge.sources.folders import scratch_folder

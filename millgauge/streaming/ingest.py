@@ -39,12 +39,13 @@ _REJECT_COLUMNS = {
 }
 
 
-def delivered_stops(spark: SparkSession, landing: str, folder: str) -> LiveTable:
-    """The accepted records of every ``downtime_events.csv`` that arrives under ``landing``.
+def delivered_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
+    """The accepted records of every ``SITE/downtime_events.csv`` that arrives in the feed.
 
     The stream only tells which files are new. They are then read just as in a batch load, so a
     large one is split among many tasks. Rejected records go to the table ``folder/rejects``.
     """
+    spark, landing = feed.spark, feed.folder
     stops = BatchTable(spark, f"{folder}/table", {"folder": "string", **STOP_COLUMNS})
     rejects = BatchTable(spark, f"{folder}/rejects", _REJECT_COLUMNS)
 
@@ -124,11 +125,11 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Load stop files continuously as sites deliver them, each exactly once."""
     folder = (warehouse or Warehouse.scratch(spark)).folder(LIVE, "delivered_stops")
-    landing, files = f"{folder}/landing", Plant(spark, data_dir).export_files
-    live = delivered_stops(spark, landing, folder)
+    plant, feed = Plant(spark, data_dir), Feed(spark, f"{folder}/feed")
+    files, live = plant.export_files, delivered_stops(feed, plant, folder)
     instalment, n_instalments = instalment_of(files, F.hash("folder"))
     for number in range(n_instalments):
-        land_files(files.where(instalment == number), landing)
+        land_files(files.where(instalment == number), feed.folder)
         live.catch_up()
     return live.read()
 

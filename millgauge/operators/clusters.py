@@ -66,7 +66,7 @@ def with_cluster(
     """Add ``cluster``, one of ``k`` numbers, to standardized ``points`` that are cheap to scan."""
     cells = _finest_cells(points, axes, max_cells)
     if not len(cells):
-        return points.withColumn("cluster", F.lit(1))
+        return points.limit(0).withColumn("cluster", F.lit(1))
     _, centres = min(_one_start(cells[:, 1:], cells[:, 0], k, seed) for seed in range(N_STARTS))
     distances = F.array(
         *(sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres)

@@ -25,7 +25,8 @@ SELECT if(model_name LIKE 'stg%', 'staging', 'marts') AS layer,
        model_name,
        column_name,
        column_position,
-       json_extract_string(cells, column_name) AS value,
+       if(json_extract(cells, column_name)::VARCHAR = '-0.0', '0.0',
+          json_extract_string(cells, column_name)) AS value,
        json_type(cells, column_name) = 'VARCHAR'
            AND column_name NOT IN ('production_date', 'date_day') AS is_text
 FROM named

@@ -13,6 +13,8 @@ MAX_CONCURRENT_ACTIONS = 8
 
 # No result depends on these settings. Joins count on the adaptive ones to split hot keys.
 DEFAULT_SETTINGS = {
+    # Recording the Python call site of every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -12,12 +12,15 @@ from pyspark.sql import SparkSession
 from millgauge.jobs import Job, all_jobs
 from millgauge.plans.refresh import STAGES, refresh
 from millgauge.quality.data_tests import DataTestError
+from millgauge.reports.selections import Selection, select
 from millgauge.session import build_session
 from millgauge.sources.plant import MissingSourceError, Plant
 from millgauge.sources.warehouse import LIVE, IncompleteTableError, Warehouse
 from millgauge.streaming import figures, ingest, maintenance
 from millgauge.streaming.live import Feed
 
+SHOWN_ROWS = 50
+
 LIVE_TABLES = {
     keep.__name__: keep
     for keep in (
@@ -47,7 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with one TABLE.parquet per source table")
     run.add_argument("--warehouse", help="where a job that stores tables keeps them")
     run.add_argument("--output", help="new folder for the result as Parquet; default: show it")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings")
+    pairs = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
+    run.add_argument("--set", dest="settings", help="an option of the job", **pairs)
+    run.add_argument("--only", dest="filters", help="keep just these runs and their stops", **pairs)
     run.set_defaults(action=_run)
 
     flow = commands.add_parser("refresh", help="load CSV files, build, test and export the marts")
@@ -72,7 +77,7 @@ def _job_options(job: Job, settings: Sequence[str]) -> dict[str, object]:
     """Keyword arguments from ``NAME=VALUE`` texts: a date, else JSON, else the text itself."""
     parameters, options = inspect.signature(job).parameters, {}
     for name, _, text in (setting.partition("=") for setting in settings):
-        if name not in parameters or name in ("spark", "data_dir", "warehouse"):
+        if name not in parameters or name in ("spark", "source", "warehouse"):
             raise SystemExit(f"{job.__name__} has no option {name}.")
         parse = date.fromisoformat if isinstance(parameters[name].default, date) else json.loads
         try:
@@ -82,16 +87,26 @@ def _job_options(job: Job, settings: Sequence[str]) -> dict[str, object]:
     return options
 
 
+def _selection(filters: Sequence[str]) -> Selection:
+    chosen = {}
+    for name, _, text in (one.partition("=") for one in filters):
+        if name not in vars(Selection()):
+            raise SystemExit(f"Runs can be filtered by {', '.join(vars(Selection()))}.")
+        is_date = name.endswith("_date")
+        chosen[name] = date.fromisoformat(text) if is_date else [*chosen.get(name, ()), text]
+    return Selection(**chosen)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     options = _job_options(job, arguments.settings)
     if arguments.warehouse and "warehouse" in inspect.signature(job).parameters:
         options["warehouse"] = Warehouse(spark, arguments.warehouse)
-    result = job(spark, arguments.data, **options)
+    result = job(spark, select(spark, arguments.data, _selection(arguments.filters)), **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(50, truncate=40)
+        result.show(SHOWN_ROWS, truncate=40)
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -108,6 +123,7 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
     else:
         live.catch_up()
+        live.read().show(SHOWN_ROWS, truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -1,4 +1,4 @@
-"""The CSV dialect of the deliveries, as column expressions.
+"""The CSV dialect of the deliveries, as Spark SQL expressions over the SQL expressions passed in.
 
 Files are UTF-8 with an optional byte-order mark, commas, and LF or CRLF line ends. Empty lines are
 skipped. A field in double quotes may hold commas, line breaks and doubled quotes. A quote anywhere
@@ -8,9 +8,6 @@ Spark's CSV reader does not fit these files: it assigns fields by position altho
 its columns in its own way, accepts ``+5`` as a number, and cannot number a file's records.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # All repetition is possessive, which keeps matching linear and off the stack for any field length.
@@ -25,34 +22,41 @@ _VALUE_PATTERNS = {
 }
 
 
-def split_records(content: Column) -> Column:
+def without_mark(text: str) -> str:
+    """The start of a file without its byte-order mark."""
+    return f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
+
+
+def split_records(content: str) -> str:
     """The non-empty records of a whole file, header included, without their line ends."""
-    unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-    return F.regexp_extract_all(unmarked.otherwise(content), F.lit(_RECORD), 0)
+    return f"regexp_extract_all({without_mark(content)}, r'{_RECORD}', 0)"
+
+
+def first_record(content: str) -> str:
+    """The first of :func:`split_records`, without looking at the rest; null if there is none."""
+    return f"regexp_substr({without_mark(content)}, r'{_RECORD}')"
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> str:
     """A record's fields, with inner quotes still doubled; none if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_TEXT), 2)
-    return (
-        F.when(~record.contains('"'), F.split(record, ","))
-        .when(record.rlike(_WELL_QUOTED), quoted)
-        .otherwise(F.array())
-    )
+    quoted = f"regexp_extract_all({record} || ',', r'{_FIELD_TEXT}', 2)"
+    return f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+                    WHEN {record} RLIKE r'{_WELL_QUOTED}' THEN {quoted}
+                    ELSE array() END"""
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> str:
     """The text of one of :func:`split_fields`."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    return f"""replace({field}, '""', '"')"""
 
 
-def header_names(record: Column) -> Column:
+def header_names(record: str) -> str:
     """The column names in a header record."""
-    return F.transform(split_fields(record), field_text)
+    return f"transform({split_fields(record)}, name -> {field_text('name')})"
 
 
-def typed_value(text: Column, kind: str) -> Column:
-    """``text`` as a value of the declared type; null if it is empty or not such a value."""
+def typed_value(field: str, kind: str) -> str:
+    """A field as a value of the declared type; null if it is empty or not such a value."""
     if kind == "string":
-        return F.when(text != "", text)
-    return F.when(text.rlike(_VALUE_PATTERNS[kind]), text.try_cast(kind))
+        return f"if({field} != '', {field_text(field)}, NULL)"
+    return f"if({field} RLIKE r'{_VALUE_PATTERNS[kind]}', try_cast({field} AS {kind}), NULL)"

@@ -14,49 +14,51 @@ TARGET_OEE = 0.85
 COMPONENTS = ("availability", "performance", "quality")
 MEASURES = (*COMPONENTS, "oee")
 
+# The components before rounding, in SQL. Overtime takes availability above 1.
+_AVAILABILITY = "try_divide(run_time_min, planned_time_min)"
+_PERFORMANCE = "try_divide(total_count, try_divide(run_time_min * 60D, ideal_cycle_time_sec))"
+_QUALITY = "try_divide(good_count, total_count)"
 
-def round_measure(value: Column) -> Column:
-    """Four decimals, judged on ``value * 10000`` as a double, with halves away from zero.
+
+def rounded(value: str) -> Column:
+    """The SQL ``value`` to four decimals, judged on ``value * 10000``, with halves away from zero.
 
     Spark's ``round`` judges the shortest decimal text of ``value`` instead, which gives another
     last digit for ratios such as 57/800, and is far slower.
     """
-    scaled = value * float(POINTS)
-    nearest = F.rint(scaled)
-    whole = F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) * 0.5).otherwise(nearest)
+    scaled = f"(({value}) * {POINTS}D)"
+    is_half = f"abs({scaled} - rint({scaled})) = 0.5D"
     # Adding zero turns -0.0 into 0.0.
-    return whole / float(POINTS) + 0.0
+    return F.expr(f"if({is_half}, {scaled} + sign({scaled}) / 2, rint({scaled})) / {POINTS}D + 0D")
 
 
 def availability() -> Column:
-    """The share of the planned time that a run spent producing. Overtime takes it above 1."""
-    return round_measure(ratio("run_time_min", "planned_time_min"))
+    """The share of the planned time that a run spent producing."""
+    return rounded(_AVAILABILITY)
 
 
 def performance() -> Column:
     """Pieces made over pieces possible at the ideal rate: at most 1, and 1 where undefined."""
-    possible = ratio(F.col("run_time_min") * 60.0, "ideal_cycle_time_sec")
-    return F.least(round_measure(ratio("total_count", possible)), F.lit(1.0))
+    return F.least(rounded(_PERFORMANCE), F.lit(1.0))
 
 
 def quality() -> Column:
     """The share of a run's pieces that were accepted."""
-    return round_measure(ratio("good_count", "total_count"))
+    return rounded(_QUALITY)
 
 
 def oee() -> Column:
     """The product of the three component columns, which are rounded already."""
-    return round_measure(F.col("availability") * F.col("performance") * F.col("quality"))
+    return rounded("availability * performance * quality")
 
 
 def speed_ratio() -> Column:
     """Performance without its rounding, cap and default."""
-    ideal_seconds = F.col("total_count").cast("double") * F.col("ideal_cycle_time_sec")
-    return ratio(ideal_seconds, F.col("run_time_min") * 60.0)
+    return F.expr("try_divide(double(total_count) * ideal_cycle_time_sec, run_time_min * 60D)")
 
 
 def _is_defined(dividend: str, divisor: str) -> Column:
-    return F.col(dividend).isNotNull() & F.col(divisor).isNotNull() & (F.col(divisor) != 0)
+    return F.expr(f"{dividend} IS NOT NULL AND {divisor} IS NOT NULL AND {divisor} != 0")
 
 
 def has_availability() -> Column:
@@ -76,12 +78,12 @@ def is_scored() -> Column:
 
 def has_scrap_rate() -> Column:
     """Whether a run's counts give a scrap rate between 0 and 1."""
-    return (F.col("total_count") > 0) & F.col("scrap_count").between(0, F.col("total_count"))
+    return F.expr("total_count > 0 AND scrap_count >= 0 AND scrap_count <= total_count")
 
 
-def points(measure: ColumnOrName) -> Column:
-    """A rounded measure as whole points."""
-    return F.rint(as_column(measure) * float(POINTS)).cast("bigint")
+def points(measure: str) -> Column:
+    """A rounded measure, given by name or in SQL, as whole points."""
+    return F.expr(f"bigint(rint(({measure}) * {POINTS}D))")
 
 
 def mean_of_points(summed: ColumnOrName = "oee_points", count: ColumnOrName = "n_scored") -> Column:
@@ -89,9 +91,9 @@ def mean_of_points(summed: ColumnOrName = "oee_points", count: ColumnOrName = "n
     return ratio(summed, as_column(count) * float(POINTS))
 
 
-def mean_measure(measure: ColumnOrName) -> Column:
+def mean_measure(measure: str) -> Column:
     """Aggregate: the unrounded mean of a measure's non-null values."""
-    return mean_of_points(F.sum(points(measure)), F.count(measure))
+    return mean_of_points(F.sum(points(measure)), F.expr(f"count({measure})"))
 
 
 def mean_measures(measures: tuple[str, ...] = MEASURES) -> list[Column]:

@@ -8,7 +8,7 @@ from millgauge.functions.calendar import month_start, utc_date, year_month
 from millgauge.jobs import job
 from millgauge.operators.ordering import Ordering
 from millgauge.operators.rows import complete, greatest_rows, stack
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import RUN_VALUES
 from millgauge.sources.warehouse import AUDIT, Warehouse
 
@@ -38,21 +38,21 @@ def run_versions(exports: DataFrame) -> DataFrame:
 
 @job
 def run_version_history(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep an audit trail of every run, with the period during which each version was current."""
-    versions = run_versions(Plant(spark, data_dir).run_exports)
+    versions = run_versions(Plant(spark, source).run_exports)
     return (warehouse or Warehouse.scratch(spark)).store(AUDIT, "run_versions", versions)
 
 
 @job
-def month_close_restatement(spark: SparkSession, data_dir: str, closing_day: int = 3) -> DataFrame:
+def month_close_restatement(spark: SparkSession, source: Source, closing_day: int = 3) -> DataFrame:
     """Show where late or corrected runs changed a machine's output after the month was closed.
 
     A month closes at the start of ``closing_day`` of the next month, in UTC. Each row is checked
     against the close of its own month only, so all closes take one pass over the exports.
     """
-    moments, in_time = _timeline(Plant(spark, data_dir).run_exports)
+    moments, in_time = _timeline(Plant(spark, source).run_exports)
     month = month_start("production_date").alias("month")
     figures = moments.select("run_id", "exported_at", "machine_id", month, "good_count")
     rows = complete(in_time.with_next(figures, "exported_at", "replaced_at"), "machine_id", "month")
@@ -77,13 +77,13 @@ def _lags(exports: DataFrame, key: str) -> DataFrame:
 
 
 @job
-def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many days runs and stops take to arrive, to tell when a day can be trusted.
 
     Each id counts once, with its first arrival. ``arrived_share`` is the share that was in after
     at most ``lag_days``.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     lags = {
         "production_runs": _lags(plant.run_exports, "run_id"),
         "downtime_events": _lags(plant.stop_exports, "event_id"),

@@ -13,7 +13,7 @@ from millgauge.functions.calendar import epoch_micros, exported_between, year_mo
 from millgauge.jobs import job
 from millgauge.plans.marts import MART_COLUMNS
 from millgauge.sources.folders import replacing_writer
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import ddl
 from millgauge.sources.warehouse import HISTORY, Warehouse
 
@@ -65,13 +65,13 @@ class MonthlyDowntime:
 @job
 def month_backfill(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     first_load_at: datetime = FIRST_LOAD_AT,
     months: Sequence[str] = BACKFILL_MONTHS,
 ) -> DataFrame:
     """Load the downtime fact as of an instant, rebuild some months with their late stops, and sum up."""
-    stops = Plant(spark, data_dir).stop_exports
+    stops = Plant(spark, source).stop_exports
     table = MonthlyDowntime(warehouse or Warehouse.scratch(spark))
     table.load(stops.where(exported_between(None, epoch_micros(first_load_at))))
     table.backfill(stops, months)

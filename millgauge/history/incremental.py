@@ -14,7 +14,7 @@ from millgauge.operators.stops import DOWNTIME_COLUMNS, run_downtime
 from millgauge.plans.marts import MART_COLUMNS, production_fact
 from millgauge.sources.batch_table import BatchTable
 from millgauge.sources.literals import literal_rows
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import RUN_COLUMNS, Columns
 from millgauge.sources.warehouse import HISTORY, Warehouse
 
@@ -92,7 +92,7 @@ class IncrementalFact:
 @job
 def fct_production_incremental(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     cuts: Sequence[datetime] = UPDATE_CUTS,
 ) -> DataFrame:
@@ -100,7 +100,7 @@ def fct_production_incremental(
 
     With a ``warehouse`` that is kept, each call applies only what has arrived since the last one.
     """
-    stored = IncrementalFact(warehouse or Warehouse.scratch(spark), Plant(spark, data_dir))
+    stored = IncrementalFact(warehouse or Warehouse.scratch(spark), Plant(spark, source))
     for until in (*cuts, None):
         stored.update(until)
     fact = stored.fact.read()

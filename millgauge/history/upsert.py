@@ -13,7 +13,7 @@ from millgauge.operators.rows import complete
 from millgauge.operators.versions import newer_versions
 from millgauge.session import run_together
 from millgauge.sources.batch_table import BatchTable
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import RUN_EXPORT_COLUMNS, RUN_VALUES
 from millgauge.sources.warehouse import HISTORY, Warehouse
 
@@ -55,7 +55,7 @@ class LatestRuns:
 @job
 def runs_upsert(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     cuts: Sequence[datetime] = EXPORT_CUTS,
 ) -> DataFrame:
@@ -65,7 +65,7 @@ def runs_upsert(
     changes nothing.
     """
     table = LatestRuns(warehouse or Warehouse.scratch(spark))
-    exports = Plant(spark, data_dir).run_exports
+    exports = Plant(spark, source).run_exports
     batches = [exports.where(period) for period in export_periods(cuts)]
     for batch in (*batches, batches[-1]):
         table.merge(batch)

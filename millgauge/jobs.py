@@ -1,7 +1,8 @@
 """The catalogue of jobs that can be run by name.
 
-A job is a plain function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that store
-something also take an optional ``warehouse``; without one they write to a scratch warehouse.
+A job is a plain function of ``(spark, source)`` that returns a DataFrame. ``source`` is a folder of
+Parquet tables, or DataFrames by table name. Jobs that store something also take an optional
+``warehouse``; without one they write to a scratch warehouse.
 """
 
 import importlib

@@ -13,7 +13,7 @@ from millgauge.operators.rows import complete
 from millgauge.operators.runs import with_machine
 from millgauge.operators.stops import run_downtime, with_downtime
 from millgauge.sources.folders import materialize
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import MODELS, Warehouse
 
 SIGNALS = ("speed", "scrap", "planned_stops", "unplanned_stops")
@@ -90,7 +90,7 @@ def scored_against(signals: DataFrame, profiles: DataFrame) -> DataFrame:
 @job
 def run_anomaly_scores(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     min_runs: int = 30,
     threshold: float = 5.0,
@@ -101,7 +101,7 @@ def run_anomaly_scores(
     plant. Chance alone takes about one run in 20,000 over the default ``threshold``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    signals = materialize(run_signals(Plant(spark, data_dir)))
+    signals = materialize(run_signals(Plant(spark, source)))
     profiles = warehouse.store(MODELS, "machine_profiles", usual_profiles(signals, min_runs))
     scored = scored_against(signals, profiles)
     return scored.withColumn("is_anomaly", F.col("anomaly_score") > threshold)

@@ -8,19 +8,19 @@ from millgauge.operators.effects import OVERALL, fit_effects
 from millgauge.operators.joins import with_overall
 from millgauge.operators.rows import complete
 from millgauge.operators.runs import scored_runs
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 FACTORS = ("machine_id", "product_id", "operator_id", "shift_id")
 
 
 @job
-def oee_adjusted_effects(spark: SparkSession, data_dir: str, penalty: float = 50.0) -> DataFrame:
+def oee_adjusted_effects(spark: SparkSession, source: Source, penalty: float = 50.0) -> DataFrame:
     """Separate the influence of machine, product, operator and shift on effectiveness.
 
     A plain mean blames an operator for the old machine they were put on. ``adjusted_oee`` is the
     plant's mean plus the level's own effect in a ridge regression on all four factors.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     runs = scored_runs(complete(plant.runs, *FACTORS), plant.machines)
     model = fit_effects(runs, FACTORS, "oee", penalty)
     is_overall = F.col("factor") == OVERALL

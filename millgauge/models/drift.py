@@ -13,7 +13,7 @@ from millgauge.functions.arithmetic import array_sum
 from millgauge.functions.measures import mean_of_points
 from millgauge.jobs import job
 from millgauge.operators.runs import machine_days
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 
 def _series(days: DataFrame, value: Column) -> DataFrame:
@@ -25,7 +25,7 @@ def _series(days: DataFrame, value: Column) -> DataFrame:
 @job
 def oee_drift_alarms(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     baseline_days: int = 20,
     allowance_points: int = 300,
     alarm_points: int = 5_000,
@@ -36,7 +36,7 @@ def oee_drift_alarms(
     working days set its baseline. Each later day adds its shortfall beyond the allowance to a total
     that never drops below zero, and that starts again after an alarm.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     day_points = F.floor(F.col("oee_points") / F.col("n_scored"))
     series = _series(machine_days(plant.runs, plant.machines), day_points)
     baseline = F.floor(array_sum(F.slice("days.value", 1, baseline_days)) / baseline_days)
@@ -103,14 +103,14 @@ def _best_segments(values: Column, min_length: int, penalty: float) -> Column:
 
 @job
 def oee_change_points(
-    spark: SparkSession, data_dir: str, min_days: int = 14, penalty: float = 0.15
+    spark: SparkSession, source: Source, min_days: int = 14, penalty: float = 0.15
 ) -> DataFrame:
     """Split each machine's history into periods of stable effectiveness.
 
     A period has at least ``min_days`` working days. A higher ``penalty`` asks for a larger or longer
     change before a new period begins.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     series = _series(machine_days(plant.runs, plant.machines), mean_of_points())
     cut = series.withColumn("bounds", _best_segments(F.col("days.value"), min_days, penalty))
     periods = F.transform("bounds", lambda pair: F.slice("days", pair[0] + 1, pair[1] - pair[0]))

@@ -16,7 +16,7 @@ from millgauge.operators.rows import complete, stack
 from millgauge.operators.stops import breakdown_gaps, categorized_stops
 from millgauge.sources.folders import materialize
 from millgauge.sources.literals import literal_rows
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import MODELS, Warehouse
 
 SHIFT_MIN = 480
@@ -65,13 +65,13 @@ def weibull_fits(gaps: DataFrame, min_gaps: int) -> DataFrame:
 
 
 @job
-def failure_weibull_fit(spark: SparkSession, data_dir: str, min_gaps: int = 10) -> DataFrame:
+def failure_weibull_fit(spark: SparkSession, source: Source, min_gaps: int = 10) -> DataFrame:
     """Fit each machine's days between breakdowns to a Weibull distribution.
 
     A ``shape`` above 1 points to wear, which earlier service can prevent; one below 1 to repairs
     that don't hold. Machines whose gaps are all equal have no fit.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     gaps = complete(breakdown_gaps(plant.stops, plant.reasons), "gap_days")
     return weibull_fits(gaps, min_gaps).join(plant.machines, "machine_id", "left_semi")
 
@@ -142,13 +142,13 @@ def with_risk(days: DataFrame, location: str) -> DataFrame:
 @job
 def breakdown_risk(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn from earlier days which of the later scheduled machine-days will have a breakdown."""
     location = (warehouse or Warehouse.scratch(spark)).folder(MODELS, "breakdown_risk")
-    days = materialize(scheduled_days(Plant(spark, data_dir)))
+    days = materialize(scheduled_days(Plant(spark, source)))
     is_past = F.col("production_date") < train_before
     train_risk_model(days.where(is_past), location)
     return with_risk(days.where(~is_past), location).drop(*FEATURES)

@@ -11,7 +11,7 @@ from millgauge.functions.measures import mean_measure
 from millgauge.jobs import job
 from millgauge.operators.runs import machine_history
 from millgauge.sources.folders import materialize
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 FORECAST_FROM = date(2024, 6, 3)
 
@@ -60,7 +60,7 @@ def best_half_life(series: DataFrame, horizon: int) -> float:
 @job
 def oee_forecast(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     first_week: date = FORECAST_FROM,
     horizon: int = 4,
     min_weeks: int = 8,
@@ -71,7 +71,7 @@ def oee_forecast(
     with few runs counts for little. How fast it forgets is settled by a backtest on earlier weeks.
     ``actual_oee`` is shown where it is known, and has no part in the forecast.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     monday = week_start(F.lit(first_week))
     number = F.floor(F.datediff("production_date", monday) / 7).alias("number")
     series = materialize(

@@ -15,17 +15,17 @@ from millgauge.operators.joins import lookup, present_in, with_group_totals, wit
 from millgauge.operators.rows import complete
 from millgauge.operators.runs import scored_runs
 from millgauge.sources.folders import materialize
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 
 @job
-def machine_planning_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_planning_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group machines that share products, directly or through others, and must be planned together.
 
     Each machine is linked to just the first maker of each of its products. That connects the same
     machines as linking all makers with each other, and stays linear for a best seller.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     machines = plant.machines.select("machine_id")
     made = plant.runs.select("machine_id", "product_id").distinct()
     made = materialize(present_in(present_in(made, machines, "machine_id"), plant.products, "product_id"))
@@ -45,14 +45,14 @@ def machine_planning_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def machine_loss_clusters(
-    spark: SparkSession, data_dir: str, n_clusters: int = 4, min_runs: int = 30
+    spark: SparkSession, source: Source, n_clusters: int = 4, min_runs: int = 30
 ) -> DataFrame:
     """Group machines with similar availability, performance and quality, for one plan per group.
 
     The three means are standardized, so each counts the same. Clusters are numbered in the order of
     their first machine.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     means = [f"mean_{name}" for name in COMPONENTS]
     machines = materialize(
         scored_runs(plant.runs, plant.machines)
@@ -74,14 +74,14 @@ def machine_loss_clusters(
 
 @job
 def frequent_reason_sets(
-    spark: SparkSession, data_dir: str, one_run_in: int = 200, min_runs: int = 5
+    spark: SparkSession, source: Source, one_run_in: int = 200, min_runs: int = 5
 ) -> DataFrame:
     """Find combinations of listed stop reasons, of any size, that often hit the same run.
 
     A set must occur in ``min_runs`` runs, and in one of every ``one_run_in`` runs with a stop. A
     ``lift`` above 1 means that its reasons meet more often than chance would have it.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     listed = present_in(complete(plant.stops, "run_id"), plant.reasons, "reason_id")
     baskets = listed.groupBy("run_id").agg(F.collect_set("reason_id").alias("items"))
     baskets = materialize(baskets.drop("run_id"))

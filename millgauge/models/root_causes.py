@@ -24,7 +24,7 @@ from millgauge.operators.runs import scored_runs
 from millgauge.operators.stops import costliest_reasons
 from millgauge.sources.folders import materialize
 from millgauge.sources.literals import literal_rows
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 DIMENSIONS = ("machine_id", "product_id", "operator_id", "shift_id", "reason_id")
 
@@ -108,7 +108,7 @@ def _with_description(causes: DataFrame, plant: Plant) -> DataFrame:
 @job
 def oee_drop_root_causes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     month: str | None = None,
     max_causes: int = 5,
     max_depth: int = 2,
@@ -120,7 +120,7 @@ def oee_drop_root_causes(
     is null in the others. The strongest slice is taken out before the next is sought, so no run
     counts twice. Shares can add up to more than 1 when other runs improved.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     runs = scored_runs(complete(plant.runs, "production_date"), plant.machines)
     no_causes = literal_rows(spark, CAUSE_COLUMNS)
     if not (fall := _clearest_fall(runs, month)):
@@ -142,8 +142,8 @@ def oee_drop_root_causes(
         F.lit(fall.change).alias("plant_change"),
         F.count_if(is_before).alias("n_runs_before"),
         F.count_if(~is_before).alias("n_runs"),
-        mean_measure(F.when(is_before, F.col("oee"))).alias("mean_oee_before"),
-        mean_measure(F.when(~is_before, F.col("oee"))).alias("mean_oee"),
+        mean_measure("if(is_before, oee, NULL)").alias("mean_oee_before"),
+        mean_measure("if(is_before, NULL, oee)").alias("mean_oee"),
         total("contribution").alias("contribution"),
         (total("contribution") / fall.change).alias("share_of_fall"),
         _evidence().alias("evidence"),

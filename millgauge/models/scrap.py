@@ -11,7 +11,7 @@ from millgauge.jobs import job
 from millgauge.models import TRAIN_BEFORE
 from millgauge.operators.effects import fit_effects, with_summed_effects
 from millgauge.operators.joins import lookup
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import MODELS, Warehouse
 
 # The category stands in for a product that has not been made before.
@@ -42,12 +42,12 @@ def with_predicted_rate(runs: DataFrame, model: DataFrame) -> DataFrame:
 @job
 def scrap_rate_model(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn from earlier runs the scrap rate to expect from each later one, for material planning."""
-    warehouse, plant = warehouse or Warehouse.scratch(spark), Plant(spark, data_dir)
+    warehouse, plant = warehouse or Warehouse.scratch(spark), Plant(spark, source)
     categories = plant.products.select("product_id", "product_category")
     runs = lookup(plant.runs.where(has_scrap_rate()), categories, "product_id")
     rated = runs.withColumn("actual_rate", ratio("scrap_count", "total_count"))

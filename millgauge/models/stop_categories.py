@@ -13,7 +13,7 @@ from millgauge.operators.joins import lookup, with_overall
 from millgauge.operators.rows import complete
 from millgauge.operators.stops import categorized_stops
 from millgauge.sources.folders import materialize
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import MODELS, Warehouse
 
 CLUES = ("duration_band", "machine_id", "place_in_run")
@@ -79,7 +79,7 @@ def with_unplanned_chance(described: DataFrame, model: DataFrame) -> DataFrame:
 @job
 def stop_category_model(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
@@ -88,7 +88,7 @@ def stop_category_model(
     The clues are a stop's length, its machine and its place in its run, never its reason. Stops from
     ``train_before`` on are scored even if they have a category, which shows how well the model does.
     """
-    warehouse, plant = warehouse or Warehouse.scratch(spark), Plant(spark, data_dir)
+    warehouse, plant = warehouse or Warehouse.scratch(spark), Plant(spark, source)
     stops = materialize(described_stops(plant.stops, plant.reasons))
     is_labelled, is_past = F.isnotnull("is_unplanned"), F.col("production_date") < train_before
     trained = train_category_model(stops.where(is_labelled & is_past))

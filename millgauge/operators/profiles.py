@@ -20,27 +20,37 @@ class Field(NamedTuple):
     parent: str | None = None
 
 
-def _cell(field_no: int, column: str, kind: str, is_own: bool) -> str:
-    """SQL for one value. Typed slots spare numbers and dates the conversion to text."""
-    slots = {"text": "string(null)", "whole": "bigint(null)", "real": "double(null)"}
-    if kind == "double":
-        slots["real"] = f"`{column}`"
-    elif kind == "bigint":
-        slots["whole"] = f"`{column}`"
-    elif kind == "date":
-        slots["whole"] = f"bigint(unix_date(`{column}`))"
-    else:
-        slots["text"] = f"string(`{column}`)"
-    values = ", ".join(f"{value} AS {slot}" for slot, value in slots.items())
-    return f"struct({field_no} AS field_no, {values}, {is_own} AS is_own)"
+# A value goes into the slot of its type, which spares numbers and dates the conversion to text.
+# The other slots get these blanks, because Spark groups faster by keys that cannot be null.
+_BLANKS = {"text": "''", "whole": "0L", "real": "0D"}
+_SLOT_OF_TYPE = {
+    "bigint": ("whole", "`{}`"),
+    "date": ("whole", "bigint(unix_date(`{}`))"),
+    "double": ("real", "`{}`"),
+}
+
+
+def _cell(field_no: int, column: str, kind: str, is_own: bool) -> dict[str, str]:
+    slot, value = _SLOT_OF_TYPE.get(kind, ("text", "string(`{}`)"))
+    marks = {"field_no": str(field_no), "is_own": str(is_own), "is_null": f"`{column}` IS NULL"}
+    return marks | _BLANKS | {slot: f"nvl({value.format(column)}, {_BLANKS[slot]})"}
+
+
+def _unpivoted(table: DataFrame, cells: Sequence[Mapping[str, str]]) -> DataFrame:
+    """One row per row of ``table`` and entry of ``cells``, which gives the SQL of its columns."""
+    numbered = [{f"{name}_{no}": sql for name, sql in cell.items()} for no, cell in enumerate(cells)]
+    wide = ", ".join(f"{sql} AS {name}" for cell in numbered for name, sql in cell.items())
+    groups = ", ".join(f"({', '.join(cell)})" for cell in numbered)
+    unpivot = f"UNPIVOT INCLUDE NULLS (({', '.join(cells[0])}) FOR cell IN ({groups}))"
+    return table.sparkSession.sql(f"FROM (SELECT {wide} FROM {{rows}}) {unpivot} SELECT *", rows=table)
 
 
 def value_counts(tables: Mapping[str, DataFrame], fields: Sequence[Field]) -> DataFrame:
     """One row per field and value that occurs in it, null included.
 
-    The columns are ``field_no`` (the index into ``fields``), ``text`` (the value of a string
-    field), ``is_null``, ``n_rows`` and ``in_parent``. Parent keys join the same aggregation as the
-    values that refer to them, so there is one shuffle, and hot values collapse before it.
+    The columns are ``field_no`` (the index into ``fields``), ``is_null``, ``text`` (the value of a
+    string field), ``n_rows`` and ``in_parent``. Parent keys join the same aggregation as the values
+    that refer to them, so there is one shuffle, and hot values collapse before it.
     """
     kinds = {name: dict(table.dtypes) for name, table in tables.items()}
     cells = defaultdict(list)
@@ -48,17 +58,12 @@ def value_counts(tables: Mapping[str, DataFrame], fields: Sequence[Field]) -> Da
         cells[table].append(_cell(field_no, column, kinds[table][column], is_own=True))
         if parent:
             cells[parent].append(_cell(field_no, column, kinds[parent][column], is_own=False))
-    values = stack(
-        tables[name].selectExpr(f"inline(array({', '.join(structs)}))")
-        for name, structs in cells.items()
-    )
-    is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()
     return (
-        values.groupBy("field_no", "text", "whole", "real")
-        .agg(F.count_if("is_own").alias("n_rows"), F.bool_or(~F.col("is_own")).alias("in_parent"))
-        .where(F.col("n_rows") > 0)
-        .withColumns({"is_null": is_null, "in_parent": F.col("in_parent") & ~is_null})
-        .drop("whole", "real")
+        stack(_unpivoted(tables[name], own_cells) for name, own_cells in cells.items())
+        .groupBy("field_no", "is_null", *_BLANKS)
+        .agg(F.expr("count_if(is_own) AS n_rows"), F.expr("any(NOT is_own) AS in_parent"))
+        .where("n_rows > 0")
+        .selectExpr("field_no", "is_null", "text", "n_rows", "in_parent AND NOT is_null AS in_parent")
     )
 
 
@@ -91,17 +96,18 @@ def profile(tables: Mapping[str, DataFrame], fields: Sequence[Field], **counts:
 def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its rows, its null cells and the code points in its string columns."""
 
-    def counted(name: str, table: DataFrame) -> DataFrame:
+    def sizes(name: str, table: DataFrame) -> DataFrame:
         nulls = [f"int(`{column}` IS NULL)" for column in table.columns]
-        chars = [f"nvl(length(`{column}`), 0L)" for column, kind in table.dtypes if kind == "string"]
-        return table.select(
-            F.expr(" + ".join(nulls)).alias("nulls"),
-            F.expr(" + ".join(chars) or "0").alias("chars"),
-        ).agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            total("nulls").alias("n_null_cells"),
-            total("chars").alias("n_text_chars"),
+        texts = [column for column, kind in table.dtypes if kind == "string"]
+        chars = ["0L", *(f"nvl(length(`{column}`), 0)" for column in texts)]
+        return table.selectExpr(
+            f"'{name}' AS table_name",
+            "1 AS n_rows",
+            f"{' + '.join(nulls)} AS n_null_cells",
+            f"{' + '.join(chars)} AS n_text_chars",
         )
 
-    return stack(counted(name, table) for name, table in tables.items())
+    rows = stack(sizes(name, table) for name, table in tables.items())
+    names = literal_rows(rows.sparkSession, {"table_name": "string"}, [(name,) for name in tables])
+    counts = (total(name).alias(name) for name in rows.columns[1:])
+    return stack([rows, names]).groupBy("table_name").agg(*counts)

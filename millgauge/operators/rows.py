@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
-    return rows.where(reduce(operator.and_, (F.col(name).isNotNull() for name in columns)))
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

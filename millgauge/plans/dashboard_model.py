@@ -17,7 +17,7 @@ from millgauge.operators.profiles import Field, profile
 from millgauge.plans.export import EXPORT_FOLDER, read_export
 from millgauge.plans.marts import star_schema
 from millgauge.sources.csv_tables import write_tables
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import Warehouse
 
 LEFT_OUT = {
@@ -62,14 +62,14 @@ def linked_fields(columns: Mapping[str, Iterable[str]]) -> list[Field]:
 
 @job
 def bi_model_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Export the marts, load the files as the dashboard's model, and show how its tables link.
 
     ``n_unlinked`` counts the rows that no selection in the linked table can reach.
     """
     folder = (warehouse or Warehouse.scratch(spark)).folder(EXPORT_FOLDER)
-    write_tables(spark, star_schema(Plant(spark, data_dir).tables()), folder)
+    write_tables(spark, star_schema(Plant(spark, source).tables()), folder)
     model = load_model(spark, folder)
     counts = profile(
         model,

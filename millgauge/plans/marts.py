@@ -14,11 +14,11 @@ from millgauge.jobs import job
 from millgauge.operators.joins import lookup
 from millgauge.operators.runs import measured_runs
 from millgauge.operators.stops import run_downtime, with_downtime
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import SOURCE_COLUMNS, Columns
 from millgauge.sources.warehouse import MARTS, Warehouse
 
-Source = Callable[[str], DataFrame]
+TableReader = Callable[[str], DataFrame]
 
 # Column names and types of each mart, in the order in which they are stored and exported.
 MART_COLUMNS: dict[str, Columns] = {
@@ -106,21 +106,21 @@ def date_dimension(runs: DataFrame) -> DataFrame:
     )
 
 
-def _production_mart(source: Source) -> DataFrame:
-    downtime = run_downtime(source("downtime_events"), source("downtime_reasons"))
-    return production_fact(source("production_runs"), source("machines"), downtime)
+def _production_mart(read: TableReader) -> DataFrame:
+    downtime = run_downtime(read("downtime_events"), read("downtime_reasons"))
+    return production_fact(read("production_runs"), read("machines"), downtime)
 
 
 # How each mart is made from the source tables. No mart depends on another.
-_RECIPES: dict[str, Callable[[Source], DataFrame]] = {
+_RECIPES: dict[str, Callable[[TableReader], DataFrame]] = {
     "fct_production": _production_mart,
-    "fct_downtime": lambda source: downtime_fact(source("downtime_events")),
-    "dim_machines": lambda source: source("machines"),
-    "dim_products": lambda source: source("products"),
-    "dim_operators": lambda source: operator_dimension(source("operators"), source("shifts")),
-    "dim_shifts": lambda source: source("shifts"),
-    "dim_dates": lambda source: date_dimension(source("production_runs")),
-    "dim_downtime_reasons": lambda source: source("downtime_reasons"),
+    "fct_downtime": lambda read: downtime_fact(read("downtime_events")),
+    "dim_machines": lambda read: read("machines"),
+    "dim_products": lambda read: read("products"),
+    "dim_operators": lambda read: operator_dimension(read("operators"), read("shifts")),
+    "dim_shifts": lambda read: read("shifts"),
+    "dim_dates": lambda read: date_dimension(read("production_runs")),
+    "dim_downtime_reasons": lambda read: read("downtime_reasons"),
 }
 
 
@@ -144,78 +144,78 @@ def _rebuilt(plant: Plant, warehouse: Warehouse | None, name: str) -> DataFrame:
 
 @job
 def fct_production(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the production fact: every run with its downtime split and its effectiveness."""
-    return _rebuilt(Plant(spark, data_dir), warehouse, "fct_production")
+    return _rebuilt(Plant(spark, source), warehouse, "fct_production")
 
 
 @job
 def fct_downtime(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the downtime fact: every stop, typed and stored for reporting."""
-    return _rebuilt(Plant(spark, data_dir), warehouse, "fct_downtime")
+    return _rebuilt(Plant(spark, source), warehouse, "fct_downtime")
 
 
 @job
-def dim_dates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def dim_dates(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Build a gapless calendar over the production period."""
-    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_dates")
+    return _rebuilt(Plant(spark, source), warehouse, "dim_dates")
 
 
 @job
 def dim_operators(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the operator dimension with each operator's shift name."""
-    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_operators")
+    return _rebuilt(Plant(spark, source), warehouse, "dim_operators")
 
 
 @job
 def dim_machines(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the machine dimension."""
-    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_machines")
+    return _rebuilt(Plant(spark, source), warehouse, "dim_machines")
 
 
 @job
 def dim_products(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the product dimension."""
-    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_products")
+    return _rebuilt(Plant(spark, source), warehouse, "dim_products")
 
 
 @job
 def dim_shifts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the shift dimension."""
-    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_shifts")
+    return _rebuilt(Plant(spark, source), warehouse, "dim_shifts")
 
 
 @job
 def dim_downtime_reasons(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the stop reason dimension."""
-    return _rebuilt(Plant(spark, data_dir), warehouse, "dim_downtime_reasons")
+    return _rebuilt(Plant(spark, source), warehouse, "dim_downtime_reasons")
 
 
 @job
-def downtime_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def downtime_by_run(spark: SparkSession, source: Source) -> DataFrame:
     """Total the stop minutes of every run id, including runs that were never exported."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return run_downtime(plant.stops, plant.reasons)
 
 
 @job
-def production_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_period(spark: SparkSession, source: Source) -> DataFrame:
     """Give the span of the calendar and its days with a run; a wide gap betrays a stray date."""
     first, last = F.min("production_date"), F.max("production_date")
-    return Plant(spark, data_dir).runs.agg(
+    return Plant(spark, source).runs.agg(
         first.alias("first_date"),
         last.alias("last_date"),
         F.coalesce(F.datediff(last, first) + 1, F.lit(0)).cast("bigint").alias("n_days"),

@@ -10,101 +10,100 @@ from millgauge.jobs import job
 from millgauge.operators.profiles import manifest
 from millgauge.operators.rows import stack
 from millgauge.session import run_together
-from millgauge.sources.csv_records import accepted, parse_records, records_of_contents, rejected
+from millgauge.settings import WHOLE_FILE_BYTES
+from millgauge.sources.csv_records import (
+    accepted,
+    check_records,
+    parse_records,
+    records_of_contents,
+    rejected,
+)
 from millgauge.sources.folders import scratch_folder
 from millgauge.sources.landing import Delivery, land_files
 from millgauge.sources.literals import literal_rows
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import RUN_COLUMNS, SOURCE_COLUMNS
 from millgauge.sources.warehouse import AUDIT, RAW, Warehouse
 
-# The records of a longer text are spread over all tasks before they are parsed.
-SPREAD_FROM_BYTES = 4 * 1024 * 1024
 
-
-def _rejects(parsed: DataFrame, table: str, file_column: str) -> DataFrame:
-    return rejected(parsed).select(
-        file_column,
-        F.lit(table).alias("table_name"),
-        "record_no",
-        "cause",
-        "column_name",
-        F.col("text").alias("record_text"),
+def _rejects(records: DataFrame, file_column: str) -> DataFrame:
+    return rejected(check_records(records, SOURCE_COLUMNS)).selectExpr(
+        file_column, "table_name", "record_no", "cause", "column_name", "text AS record_text"
     )
 
 
-def load_raw(warehouse: Warehouse, landing: str) -> DataFrame:
-    """Replace the seven raw tables with the CSV files under ``landing``, and count what they hold.
+def store_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Replace the seven raw tables with the records of ``delivery``.
 
-    Records that cannot be loaded go to the audit table ``load_rejects``. A landing folder without
-    any CSV file raises ``FileNotFoundError`` and leaves the tables as they are.
+    Records that cannot be loaded go to the audit table ``load_rejects``. A delivery without any CSV
+    file raises ``FileNotFoundError`` and leaves the tables as they are.
     """
-    spark = warehouse.spark
-    delivery = Delivery(spark, landing)
-    n_files = delivery.file_counts()
-    if not n_files:
-        raise FileNotFoundError(f"There is no CSV file under {landing}.")
-
-    parsed = {
-        table: parse_records(delivery.records(table), columns)
-        for table, columns in SOURCE_COLUMNS.items()
-    }
-    loads = [
-        partial(warehouse.store, RAW, table, accepted(parsed[table]).select(*columns))
-        for table, columns in SOURCE_COLUMNS.items()
-    ]
-    unloadable = stack(_rejects(records, table, "path") for table, records in parsed.items())
-    *tables, rejects = run_together(
-        spark, [*loads, partial(warehouse.store, AUDIT, "load_rejects", unloadable)]
-    )
+    if not delivery.file_counts:
+        raise FileNotFoundError(f"There is no CSV file under {delivery.landing}.")
+    records = delivery.records(*SOURCE_COLUMNS)
+
+    def load(table: str) -> None:
+        columns, own = SOURCE_COLUMNS[table], records.where(F.col("table_name") == table)
+        warehouse.store(RAW, table, accepted(parse_records(own, columns)).selectExpr(*columns))
+
+    quarantine = partial(warehouse.store, AUDIT, "load_rejects", _rejects(records, "path"))
+    run_together(warehouse.spark, [quarantine, *(partial(load, table) for table in SOURCE_COLUMNS)])
+
 
+def load_raw(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Load the CSV files under ``landing`` into the raw tables, and count what each now holds."""
+    delivery = Delivery(warehouse.spark, landing)
+    store_delivery(warehouse, delivery)
     received = literal_rows(
-        spark,
+        warehouse.spark,
         {"table_name": "string", "n_files": "bigint"},
-        [(table, n_files[table]) for table in SOURCE_COLUMNS],
+        [(table, delivery.file_counts[table]) for table in SOURCE_COLUMNS],
     )
-    stored = manifest(dict(zip(SOURCE_COLUMNS, tables, strict=True)))
-    refused = rejects.groupBy("table_name").agg(F.count("*").alias("n_rejected"))
+    stored = manifest(warehouse.read_complete(RAW, SOURCE_COLUMNS))
+    refused = warehouse.table(AUDIT, "load_rejects").selectExpr("table_name", "1L AS n_rejected")
     counts = ("n_files", "n_rows", "n_rejected", "n_null_cells", "n_text_chars")
     report = stack([received, stored, refused]).groupBy("table_name")
     return report.agg(*(total(count).alias(count) for count in counts))
 
 
-def delivered_records(files: DataFrame, *tables: str) -> DataFrame:
-    """The records of the ``export_files`` rows that are named ``TABLE.csv`` for one of ``tables``."""
+def table_files(files: DataFrame, *tables: str) -> DataFrame:
+    """The ``export_files`` rows named ``TABLE.csv`` for one of ``tables``, with ``table_name``."""
     named = files.where(F.col("file_name").isin([f"{table}.csv" for table in tables]))
-    is_long = F.octet_length("content") >= SPREAD_FROM_BYTES
+    return named.withColumn("table_name", F.substring_index("file_name", ".", 1))
+
+
+def delivered_records(files: DataFrame, *tables: str) -> DataFrame:
+    """The records of :func:`table_files`. Those of a long text are spread over many tasks."""
+    named = table_files(files, *tables)
+    is_long = F.octet_length("content") > WHOLE_FILE_BYTES.get(files.sparkSession)
     spread = records_of_contents(named.where(is_long)).hint("rebalance")
     return records_of_contents(named.where(~is_long)).union(spread)
 
 
 @job
-def raw_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def raw_load(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the delivered files into the seven raw tables and report what each received."""
     landing = scratch_folder(spark)
-    land_files(Plant(spark, data_dir).export_files, landing)
+    land_files(Plant(spark, source).export_files, landing)
     return load_raw(warehouse or Warehouse.scratch(spark), landing)
 
 
 @job
-def raw_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_load_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Read every site's run file into typed rows that name the delivery they came from."""
-    records = delivered_records(Plant(spark, data_dir).export_files, "production_runs")
-    return accepted(parse_records(records, RUN_COLUMNS)).select("folder", *RUN_COLUMNS)
+    records = delivered_records(Plant(spark, source).export_files, "production_runs")
+    return accepted(parse_records(records, RUN_COLUMNS)).selectExpr("folder", *RUN_COLUMNS)
 
 
 @job
 def raw_load_rejects(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """List the delivered records that cannot be loaded, so that sites can resend them.
 
     The audit table ``rejected_records`` keeps each one's original text beside its place and cause.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    files = Plant(spark, data_dir).export_files
-    rejects = stack(
-        _rejects(parse_records(delivered_records(files, table), columns), table, "file_id")
-        for table, columns in SOURCE_COLUMNS.items()
-    )
-    return warehouse.store(AUDIT, "rejected_records", rejects).drop("record_text")
+    records = delivered_records(Plant(spark, source).export_files, *SOURCE_COLUMNS)
+    stored = warehouse.store(AUDIT, "rejected_records", _rejects(records, "file_id"))
+    return stored.drop("record_text")

@@ -12,12 +12,13 @@ from millgauge.operators.rows import stack
 from millgauge.plans.build import build_marts, record_tests
 from millgauge.plans.export import EXPORT_FOLDER, read_export
 from millgauge.plans.marts import MART_COLUMNS
-from millgauge.plans.raw import load_raw
+from millgauge.plans.raw import store_delivery
 from millgauge.plans.staging import build_staging
 from millgauge.quality.data_tests import gate
 from millgauge.sources.csv_tables import write_tables
 from millgauge.sources.folders import scratch_folder
-from millgauge.sources.plant import Plant
+from millgauge.sources.landing import Delivery
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import SOURCE_COLUMNS
 from millgauge.sources.warehouse import MARTS, RAW, Warehouse
 
@@ -44,7 +45,7 @@ def refresh(
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}.")
     spark = warehouse.spark
     if "load" in stages:
-        load_raw(warehouse, landing)
+        store_delivery(warehouse, Delivery(spark, landing))
     if "build" in stages:
         warehouse.require_complete(RAW, SOURCE_COLUMNS)
         build_marts(warehouse, build_staging(warehouse, Plant(spark, warehouse.folder(RAW))))
@@ -77,12 +78,12 @@ def dashboard_figures(production: DataFrame, downtime: DataFrame) -> DataFrame:
 
 @job
 def full_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Deliver the source tables as CSV, refresh everything from them, and read off the dashboard."""
     warehouse = warehouse or Warehouse.scratch(spark)
     landing, export = scratch_folder(spark), warehouse.folder(EXPORT_FOLDER)
-    write_tables(spark, Plant(spark, data_dir).tables(), landing)
+    write_tables(spark, Plant(spark, source).tables(), landing)
     refresh(warehouse, landing, export)
     facts = read_export(spark, export, ("fct_production", "fct_downtime"))
     return dashboard_figures(facts["fct_production"], facts["fct_downtime"])

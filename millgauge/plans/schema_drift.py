@@ -1,65 +1,58 @@
 """What the delivered files really hold, set against what they are declared to hold."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.functions.csv_text import header_names, split_records, typed_value
+from millgauge.functions.csv_text import first_record, header_names, typed_value
 from millgauge.jobs import job
 from millgauge.operators.joins import lookup
-from millgauge.plans.raw import delivered_records
+from millgauge.plans.raw import delivered_records, table_files
 from millgauge.sources.csv_records import with_fields
 from millgauge.sources.literals import literal_rows
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import SOURCE_COLUMNS
 
 # A leading zero marks an id, such as a badge number, which a numeric type would damage.
-_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?\z"
+_IS_NUMBER = r"value RLIKE r'\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?\z'"
 
-
-def _fitting_types(value: Column) -> dict[str, Column]:
-    """Whether ``value`` fits each type, narrowest first."""
-    is_number = value.rlike(_NUMBER)
-    return {
-        "bigint": is_number & typed_value(value, "bigint").isNotNull(),
-        "double": is_number,
-        "date": typed_value(value, "date").isNotNull(),
-    }
+# Whether a value fits each type, narrowest first.
+_FITS = {
+    "bigint": f"{_IS_NUMBER} AND {typed_value('value', 'bigint')} IS NOT NULL",
+    "double": _IS_NUMBER,
+    "date": f"{typed_value('value', 'date')} IS NOT NULL",
+}
 
 
 def infer_types(records: DataFrame) -> DataFrame:
     """Per file and column position, the narrowest type that fits all its values; null for text."""
     aligned = with_fields(records).where("is_aligned")
     cells = aligned.select("file_id", F.posexplode("fields").alias("offset", "value"))
-    fits = _fitting_types(F.col("value"))
-    narrowest = F.coalesce(*(F.when(F.bool_and(fit), kind) for kind, fit in fits.items()))
+    kinds = (F.when(F.bool_and(F.expr(fits)), kind) for kind, fits in _FITS.items())
     filled = cells.where(F.col("value") != "")
-    return filled.groupBy("file_id", "offset").agg(narrowest.alias("inferred_type"))
+    return filled.groupBy("file_id", "offset").agg(F.coalesce(*kinds).alias("inferred_type"))
 
 
 @job
-def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
     """Infer each delivered file's column types and set them against the declared ones.
 
     Every non-empty value counts, not a sample. A column without values is ``string``, and
     ``declared_type`` is null for a column that the source table does not declare.
     """
-    files = Plant(spark, data_dir).export_files
-    names = header_names(F.get(split_records(F.col("content")), 0))
-    headers = files.where(F.col("file_name").isin([f"{table}.csv" for table in SOURCE_COLUMNS])).select(
-        "file_id", "file_name", F.posexplode(names).alias("offset", "column_name")
+    files = Plant(spark, source).export_files
+    headers = (
+        table_files(files, *SOURCE_COLUMNS)
+        .selectExpr("file_id", "table_name", f"{first_record('content')} AS record")
+        .selectExpr("*", f"posexplode({header_names('record')}) AS (offset, column_name)")
     )
     declared = literal_rows(
         spark,
-        {"file_name": "string", "column_name": "string", "declared_type": "string"},
-        [
-            (f"{table}.csv", column, kind)
-            for table, columns in SOURCE_COLUMNS.items()
-            for column, kind in columns.items()
-        ],
+        {"table_name": "string", "column_name": "string", "declared_type": "string"},
+        [(table, *column) for table, columns in SOURCE_COLUMNS.items() for column in columns.items()],
     )
     inferred = infer_types(delivered_records(files, *SOURCE_COLUMNS))
-    compared = lookup(headers, declared, ["file_name", "column_name"])
-    return lookup(compared, inferred, ["file_id", "offset"]).select(
+    compared = lookup(headers, declared, ["table_name", "column_name"])
+    return compared.join(inferred, ["file_id", "offset"], "left").select(
         "file_id",
         (F.col("offset") + 1).cast("bigint").alias("column_position"),
         "column_name",

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millgauge.jobs import job
 from millgauge.session import run_together
-from millgauge.sources.plant import Plant
-from millgauge.sources.schemas import SOURCE_COLUMNS
+from millgauge.sources.plant import Plant, Source
+from millgauge.sources.schemas import SOURCE_COLUMNS, casts
 from millgauge.sources.warehouse import RAW, STAGING, Warehouse
 
 
@@ -21,17 +21,19 @@ def build_staging(
 ) -> dict[str, DataFrame]:
     """Define ``stg_TABLE`` for each of ``tables``, and return the views under the tables' names.
 
-    If a table or a declared column is missing, ``MissingSourceError`` is raised before anything is
-    changed.
+    Tables in a folder join the raw layer where they lie, and DataFrames are stored there. If a table
+    or a declared column is missing, ``MissingSourceError`` is raised before anything is changed.
     """
     declared = {table: SOURCE_COLUMNS[table] for table in tables}
     checks = [partial(plant.checked, table, columns) for table, columns in declared.items()]
     sources = dict(zip(declared, run_together(plant.spark, checks), strict=True))
     views = {}
     for table, columns in declared.items():
-        warehouse.attach(RAW, table, plant.location(table), sources[table].schema)
-        typed = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
-        query = f"SELECT {typed} FROM {warehouse.name(RAW, table)}"
+        if location := plant.location(table):
+            warehouse.attach(RAW, table, location, sources[table].schema)
+        else:
+            warehouse.store(RAW, table, sources[table])
+        query = f"SELECT {', '.join(casts(columns))} FROM {warehouse.name(RAW, table)}"
         views[table] = warehouse.define_view(STAGING, f"stg_{table}", query)
     return views
 
@@ -42,55 +44,55 @@ def _view(plant: Plant, warehouse: Warehouse | None, table: str) -> DataFrame:
 
 @job
 def stg_machines(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Define the typed view of the machine list."""
-    return _view(Plant(spark, data_dir), warehouse, "machines")
+    return _view(Plant(spark, source), warehouse, "machines")
 
 
 @job
 def stg_products(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Define the typed view of the product list."""
-    return _view(Plant(spark, data_dir), warehouse, "products")
+    return _view(Plant(spark, source), warehouse, "products")
 
 
 @job
 def stg_operators(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Define the typed view of the operator list."""
-    return _view(Plant(spark, data_dir), warehouse, "operators")
+    return _view(Plant(spark, source), warehouse, "operators")
 
 
 @job
 def stg_shifts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Define the typed view of the shift list."""
-    return _view(Plant(spark, data_dir), warehouse, "shifts")
+    return _view(Plant(spark, source), warehouse, "shifts")
 
 
 @job
 def stg_downtime_reasons(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Define the typed view of the list of stop reasons."""
-    return _view(Plant(spark, data_dir), warehouse, "downtime_reasons")
+    return _view(Plant(spark, source), warehouse, "downtime_reasons")
 
 
 @job
 def stg_production_runs(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Define the typed view of the exported runs."""
-    return _view(Plant(spark, data_dir), warehouse, "production_runs")
+    return _view(Plant(spark, source), warehouse, "production_runs")
 
 
 @job
 def stg_downtime_events(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Define the typed view of the exported stops."""
-    return _view(Plant(spark, data_dir), warehouse, "downtime_events")
+    return _view(Plant(spark, source), warehouse, "downtime_events")

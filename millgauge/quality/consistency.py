@@ -10,7 +10,7 @@ from millgauge.operators.joins import absent_from, flag_present, lookup
 from millgauge.operators.rows import complete, label_rows, stack
 from millgauge.operators.runs import with_machine
 from millgauge.operators.stops import minutes_per_run
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import RUN_COLUMNS
 
 
@@ -96,31 +96,31 @@ def masked_performance(runs: DataFrame, machines: DataFrame) -> DataFrame:
 
 
 @job
-def dq_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_run_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Find runs whose minutes, piece counts or staffing contradict each other."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return reconcile_runs(plant.runs, plant.stops, plant.operators)
 
 
 @job
-def dq_stop_run_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_stop_run_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Find stops that disagree with the run they belong to, or have no usable duration."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return mismatched_stops(plant.stops, plant.runs)
 
 
 @job
-def dq_masked_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_masked_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Reveal runs whose perfect performance comes from missing data or the cap, not from speed."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return masked_performance(plant.runs, plant.machines)
 
 
 @job
-def dq_double_booked_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_double_booked_shifts(spark: SparkSession, source: Source) -> DataFrame:
     """Find machines with more than one run id in the same shift and day."""
     slot = ("machine_id", "production_date", "shift_id")
-    runs = complete(Plant(spark, data_dir).runs, *slot, "run_id")
+    runs = complete(Plant(spark, source).runs, *slot, "run_id")
     return (
         runs.select(*slot, "run_id")
         .distinct()

@@ -8,7 +8,7 @@ from millgauge.operators.joins import flag_present
 from millgauge.operators.rows import stack
 from millgauge.operators.stops import run_downtime
 from millgauge.plans.marts import production_fact
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import MARTS, Warehouse
 
 
@@ -39,14 +39,14 @@ def with_failed_tests(
 
 @job
 def fct_production_quarantine(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the runs that pass their tests, and hold the others back with their reasons.
 
     One write replaces both marts, ``fct_production_checked_published`` and
     ``fct_production_checked_quarantined``. The result lists where each stored row went.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     fact = production_fact(plant.runs, plant.machines, run_downtime(plant.stops, plant.reasons))
     checked = with_failed_tests(fact, plant.machines, plant.products, plant.operators)
     destination = F.when(F.isnull("failed_tests"), "published").otherwise("quarantined")

@@ -10,7 +10,7 @@ from millgauge.jobs import job
 from millgauge.operators.joins import lookup
 from millgauge.operators.profiles import Field, field_names, value_counts
 from millgauge.operators.rows import complete, label_rows, stack
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 # The marts whose keys the sources do not guarantee, with the source table and key of each.
 KEYED_MODELS = {
@@ -43,9 +43,9 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 @job
-def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the keys that fail a uniqueness test. One version means plain copies; more, conflicts."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return stack(
         duplicate_keys(plant.table(table), key).select(F.lit(model).alias("model_name"), "*")
         for model, (table, key) in KEYED_MODELS.items()
@@ -57,9 +57,9 @@ def _missing_component() -> Column:
 
 
 @job
-def dq_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_null_rows(spark: SparkSession, source: Source) -> DataFrame:
     """List the rows that fail a not-null test, and why a run has no effectiveness figure."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     run_nulls = {
         "run_id": F.isnull("run_id"),
         "machine_id": F.isnull("machine_id"),
@@ -78,9 +78,9 @@ def dq_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def dq_unaccepted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_unaccepted_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Find stop categories outside the accepted list, and the minutes that neither bucket gets."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     per_reason = plant.stops.groupBy("reason_id").agg(
         F.count("*").alias("n_stops"), F.sum("duration_min").alias("downtime_min")
     )
@@ -97,9 +97,9 @@ def dq_unaccepted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the foreign-key values that have no parent row, and how many rows hold each."""
-    tables = Plant(spark, data_dir).tables()
+    tables = Plant(spark, source).tables()
     orphans = value_counts(tables, FOREIGN_KEYS).where(~F.col("is_null") & ~F.col("in_parent"))
     models = {table: model for model, (table, _) in KEYED_MODELS.items()}
     names = field_names(tables, FOREIGN_KEYS).replace(models, subset="table_name")

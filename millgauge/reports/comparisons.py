@@ -12,19 +12,19 @@ from millgauge.operators.rows import complete
 from millgauge.operators.runs import scored_runs
 from millgauge.sources.folders import materialize
 from millgauge.sources.literals import literal_rows
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 FACTORS = ("machine_id", "shift_id", "product_id", "operator_id", "year_month")
 
 
 @job
-def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each operator with colleagues who made the same product on the same machine.
 
     An ``oee_index`` above 1 beats the peers. Their mean is that of the machine and product less the
     operator's own runs, so no run is ever paired with another.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     work = ("machine_id", "product_id")
     runs = scored_runs(complete(plant.runs, *work, "operator_id"), plant.machines)
     own = runs.groupBy(*work, "operator_id").agg(*oee_sums())
@@ -53,13 +53,13 @@ def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def oee_variance_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def oee_variance_by_factor(spark: SparkSession, source: Source) -> DataFrame:
     """Tell how much of the variation in effectiveness lies between the values of each factor.
 
     ``explained_share`` is the variation between a factor's levels over that between and within
     them. It is null if oee does not vary at all.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     runs = scored_runs(plant.runs, plant.machines).withColumns(
         {"year_month": month_number("production_date").cast("string"), "points": points("oee")}
     )

@@ -9,7 +9,7 @@ from millgauge.functions.measures import mean_of_points, oee_sums
 from millgauge.jobs import job
 from millgauge.operators.joins import lookup
 from millgauge.operators.runs import measured_runs
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import MARTS, Warehouse
 
 _LABELS = ("production_line", "shift_id", "product_category")
@@ -43,8 +43,8 @@ def summary_cube(measured: DataFrame, products: DataFrame) -> DataFrame:
 
 
 @job
-def oee_cube(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def oee_cube(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Store effectiveness and output for every combination of line, shift, category and month."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     cube = summary_cube(measured_runs(plant.runs, plant.machines), plant.products)
     return (warehouse or Warehouse.scratch(spark)).store(MARTS, "oee_cube", cube)

@@ -14,7 +14,7 @@ from millgauge.operators.ordering import Ordering
 from millgauge.operators.quantiles import cumulative_counts, interpolated
 from millgauge.operators.rows import complete
 from millgauge.operators.stops import categorized_stops
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 VITAL_SHARE = 0.8
 
@@ -44,17 +44,17 @@ def pareto(stops: DataFrame, reasons: DataFrame, vital_share: float = VITAL_SHAR
 
 @job
 def downtime_pareto(
-    spark: SparkSession, data_dir: str, vital_share: float = VITAL_SHARE
+    spark: SparkSession, source: Source, vital_share: float = VITAL_SHARE
 ) -> DataFrame:
     """Rank stop reasons by lost minutes, and mark the few that make up most of the loss."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return pareto(plant.stops, plant.reasons, vital_share)
 
 
 @job
-def downtime_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def downtime_split(spark: SparkSession, source: Source) -> DataFrame:
     """Split each machine's downtime into planned, unplanned and unclassified minutes."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     minutes = (
         categorized_stops(plant.stops, plant.reasons)
         .groupBy("machine_id")
@@ -74,9 +74,9 @@ def downtime_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def machine_top_reasons(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def machine_top_reasons(spark: SparkSession, source: Source, top: int = 3) -> DataFrame:
     """Give each machine's costliest stop reasons, with their weight there and in the plant."""
-    stops = complete(Plant(spark, data_dir).stops, "machine_id", "reason_id")
+    stops = complete(Plant(spark, source).stops, "machine_id", "reason_id")
     minutes = F.col("downtime_min")
     cells = (
         stops.where(F.col("duration_min") > 0)
@@ -103,13 +103,13 @@ def machine_top_reasons(spark: SparkSession, data_dir: str, top: int = 3) -> Dat
 
 
 @job
-def stop_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Describe how long stops of each reason last, including the long tail.
 
     The percentiles are exact. Durations are whole minutes, so even the commonest reason shrinks to
     a short histogram before the shuffle.
     """
-    stops = Plant(spark, data_dir).stops.where(F.col("duration_min") > 0)
+    stops = Plant(spark, source).stops.where(F.col("duration_min") > 0)
     histogram = cumulative_counts(stops, Ordering(("reason_id",), ("duration_min",)))
     return histogram.groupBy("reason_id").agg(
         F.max("n_values").alias("n_stops"),

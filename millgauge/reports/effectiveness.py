@@ -24,7 +24,7 @@ from millgauge.operators.joins import lookup, with_overall
 from millgauge.operators.ordering import Ordering
 from millgauge.operators.runs import measured_runs
 from millgauge.sources.folders import materialize
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 MEANS = tuple(f"mean_{name}" for name in MEASURES)
 
@@ -110,35 +110,35 @@ def machines_below_plant(measured: DataFrame, machines: DataFrame) -> DataFrame:
 
 
 @job
-def kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_overall(spark: SparkSession, source: Source) -> DataFrame:
     """Give the plant's effectiveness and its components, as run means and as weighted figures."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return headline_figures(measured_runs(plant.runs, plant.machines))
 
 
 @job
-def oee_by_machine(spark: SparkSession, data_dir: str, target: float = TARGET_OEE) -> DataFrame:
+def oee_by_machine(spark: SparkSession, source: Source, target: float = TARGET_OEE) -> DataFrame:
     """Compare each machine's effectiveness with the target."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     machines = plant.machines
     return machines_against_target(measured_runs(plant.runs, machines), machines, target)
 
 
 @job
-def bottleneck_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottleneck_machines(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the machines that run below the plant, and count the components in which they lag."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     machines = plant.machines
     return machines_below_plant(measured_runs(plant.runs, machines), machines)
 
 
 @job
-def oee_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def oee_by_shift(spark: SparkSession, source: Source) -> DataFrame:
     """Compare effectiveness between shifts, on weekdays and at weekends.
 
     A night shift belongs wholly to the day on which it began.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     means = (
         measured_runs(plant.runs, plant.machines)
         .groupBy("shift_id", is_weekend("production_date").alias("is_weekend"))
@@ -149,9 +149,9 @@ def oee_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def oee_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def oee_by_product(spark: SparkSession, source: Source) -> DataFrame:
     """Compare output, scrap and effectiveness between products, unknown product ids included."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     figures = (
         measured_runs(plant.runs, plant.machines)
         .groupBy("product_id")

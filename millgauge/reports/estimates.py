@@ -8,7 +8,7 @@ from millgauge.functions.measures import mean_measure
 from millgauge.jobs import job
 from millgauge.operators.rows import complete
 from millgauge.operators.runs import scored_runs
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import MARTS, Warehouse
 
 # Sketches with 2**13 registers take 4 kB and have a standard error of about 1.2%.
@@ -53,21 +53,21 @@ def reach(summaries: DataFrame) -> DataFrame:
 
 @job
 def approx_reason_reach(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Estimate how many runs and machines each stop reason touches, per month and overall.
 
     The monthly sketches are stored, so any span of months can be answered without the stops.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    summaries = reach_summaries(Plant(spark, data_dir).stops)
+    summaries = reach_summaries(Plant(spark, source).stops)
     return reach(warehouse.store(MARTS, "reason_month_sketches", summaries))
 
 
 @job
-def approx_oee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_oee_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the spread of run effectiveness for every line and month."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     percents = (10, 50, 90)
     estimates = F.percentile_approx("oee", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
@@ -85,15 +85,17 @@ def approx_oee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_kpi_preview(
-    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0
+    spark: SparkSession, source: Source, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Preview monthly effectiveness from a random share of the runs, with a 95% margin of error.
 
     A row's lot depends on the seed and on its place in its file. So copies are drawn independently,
-    and, unlike with ``DataFrame.sample``, the same files give the same sample on any cluster.
+    and the same files give the same sample on any cluster. Runs that are given as a DataFrame are
+    drawn by their place in their partition.
     """
-    plant = Plant(spark, data_dir)
-    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index") / 2.0**64 + 0.5
+    plant = Plant(spark, source)
+    by_place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index") / 2.0**64 + 0.5
+    lot = by_place if plant.location("production_runs") else F.rand(seed)
     sample = complete(plant.runs.where(lot < fraction), "production_date")
     margin = MARGIN_ERRORS * F.stddev_samp("oee") / F.sqrt(F.count("*"))
     return (

@@ -10,17 +10,17 @@ from millgauge.operators.rows import complete
 from millgauge.operators.runs import machine_history, with_machine
 from millgauge.operators.stops import costliest_reasons, run_downtime, with_downtime
 from millgauge.sources.folders import materialize
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 
 @job
-def loss_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_waterfall(spark: SparkSession, source: Source) -> DataFrame:
     """Break each line's planned time per month into stop, speed and quality losses and the rest.
 
     All figures are seconds, and the six parts add up to ``planned_sec`` exactly. Nothing is capped:
     a negative loss shows that the booked figures or the ideal cycle time are off.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     figures = ("planned_time_min", "run_time_min", "total_count", "good_count")
     planned, ran, made, good = map(F.col, figures)
     cycle = F.col("ideal_cycle_time_sec")
@@ -44,12 +44,12 @@ def loss_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def worst_runs_drilldown(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def worst_runs_drilldown(spark: SparkSession, source: Source, top: int = 3) -> DataFrame:
     """List each line's worst runs per month, with the stop reason that cost each the most.
 
     A repeated run id counts once, with its lowest oee.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     runs = complete(machine_history(plant.runs, plant.machines), "run_id", "production_line")
     month = month_start("production_date").alias("month")
     lowest = runs.groupBy("production_line", month, "run_id").agg(F.min("oee").alias("oee"))

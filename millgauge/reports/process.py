@@ -10,20 +10,20 @@ from millgauge.operators.joins import lookup
 from millgauge.operators.ordering import Ordering
 from millgauge.operators.quantiles import cumulative_counts, nearest_rank
 from millgauge.operators.rows import complete
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 _PROCESS = ("machine_id", "product_id")
 
 
 @job
 def scrap_control_chart(
-    spark: SparkSession, data_dir: str, sigmas: float = 3.0, min_runs: int = 20
+    spark: SparkSession, source: Source, sigmas: float = 3.0, min_runs: int = 20
 ) -> DataFrame:
     """Flag runs whose scrap rate lies above the control limit of their machine and product.
 
     A machine and product need ``min_runs`` runs, not all alike, to have a limit.
     """
-    usable = complete(Plant(spark, data_dir).runs, *_PROCESS).where(has_scrap_rate())
+    usable = complete(Plant(spark, source).runs, *_PROCESS).where(has_scrap_rate())
     rated = usable.withColumn("scrap_rate", ratio("scrap_count", "total_count"))
     rate = F.col("scrap_rate")
     limits = rated.groupBy(*_PROCESS).agg(
@@ -38,13 +38,13 @@ def scrap_control_chart(
 
 
 @job
-def demonstrated_cycle_time(spark: SparkSession, data_dir: str, min_runs: int = 10) -> DataFrame:
+def demonstrated_cycle_time(spark: SparkSession, source: Source, min_runs: int = 10) -> DataFrame:
     """Check ideal cycle times against the pace each machine has really shown for each product.
 
     ``best_cycle_sec`` is the pace that the fastest tenth of the runs reached. An ideal that is
     missing or slower than this flatters performance and needs review.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     ran, made = F.col("run_time_min"), F.col("total_count")
     usable = complete(plant.runs, *_PROCESS).where((ran > 0) & (made > 0))
     cycles = usable.select(*_PROCESS, ratio(ran * 60.0, made).alias("cycle_sec"))

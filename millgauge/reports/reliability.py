@@ -16,17 +16,17 @@ from millgauge.operators.stops import (
     minutes_per_run,
     with_last_service,
 )
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 
 @job
-def mtbf_mttr(spark: SparkSession, data_dir: str) -> DataFrame:
+def mtbf_mttr(spark: SparkSession, source: Source) -> DataFrame:
     """Give each machine's mean time between failures and mean time to repair.
 
     Every unplanned stop is a failure. Runs and stops are summed apart, so neither multiplies the
     other.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     running = plant.runs.groupBy("machine_id").agg(F.sum("run_time_min").alias("run_time_min"))
     failing = (
         categorized_stops(plant.stops, plant.reasons)
@@ -45,13 +45,13 @@ def mtbf_mttr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def service_effect(spark: SparkSession, data_dir: str, max_weeks: int = 8) -> DataFrame:
+def service_effect(spark: SparkSession, source: Source, max_weeks: int = 8) -> DataFrame:
     """Show how effectiveness and unplanned downtime change in the weeks after a service.
 
     ``max_weeks`` also stands for all later weeks. Runs before a machine's first service are left
     out.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     stops = plant.stops
     unplanned = minutes_per_run(categorized_stops(stops, plant.reasons).where(is_unplanned()))
     days = (
@@ -70,13 +70,13 @@ def service_effect(spark: SparkSession, data_dir: str, max_weeks: int = 8) -> Da
 
 
 @job
-def failure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_survival(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate for each line the chance of getting through so many days without a breakdown.
 
     This is the Kaplan-Meier estimate. The days that a machine has run since its last breakdown
     count as an unfinished gap: they add to the machines at risk, but not to the failures.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     lines = complete(plant.machines, "production_line").select("machine_id", "production_line")
     last_runs = plant.runs.groupBy("machine_id").agg(F.max("production_date").alias("last_run"))
     gaps = (

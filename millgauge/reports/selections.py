@@ -5,7 +5,7 @@ themselves, and count once however often their run repeats.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -20,7 +20,8 @@ from millgauge.operators.joins import flag_present, lookup, present_in
 from millgauge.operators.rows import complete, label_rows, stack
 from millgauge.operators.runs import measured_runs
 from millgauge.sources.literals import literal_rows
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
+from millgauge.sources.schemas import RUN_COLUMNS, STOP_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Selection:
     last_date: date | None = None
 
     def filters(self) -> list[Column]:
-        """One condition on :func:`described_runs` per filter that is set."""
+        """One condition per filter that is set, on runs that carry the columns named above."""
         chosen = {name: value for name, value in vars(self).items() if value}
         bounds = {"first_date": operator.ge, "last_date": operator.le}
         return [
@@ -49,7 +50,7 @@ class Selection:
         ]
 
     def condition(self) -> Column:
-        """Whether a row of :func:`described_runs` is selected."""
+        """Whether a run meets all of :meth:`filters`."""
         return reduce(operator.and_, self.filters(), F.lit(True))
 
 
@@ -71,9 +72,8 @@ SAVED_SELECTIONS = {
 }
 
 
-def described_runs(plant: Plant, selections: Sequence[Selection]) -> DataFrame:
-    """The measured runs, joined to just the master tables that ``selections`` filter on."""
-    runs = measured_runs(plant.runs, plant.machines)
+def _with_labels(runs: DataFrame, plant: Plant, selections: Collection[Selection]) -> DataFrame:
+    """Join in the shift names and product categories, if any of ``selections`` filters on them."""
     if any(selection.shift_name for selection in selections):
         runs = lookup(runs, plant.shifts.select("shift_id", "shift_name"), "shift_id")
     if any(selection.product_category for selection in selections):
@@ -81,18 +81,27 @@ def described_runs(plant: Plant, selections: Sequence[Selection]) -> DataFrame:
     return runs
 
 
-def select(plant: Plant, selection: Selection) -> tuple[DataFrame, DataFrame]:
-    """The measured runs and the stops that ``selection`` leaves, ready for any report.
+def select(spark: SparkSession, source: Source, selection: Selection) -> Source:
+    """The source tables with the runs and stops that ``selection`` leaves, to pass to any job.
 
     Without a filter nothing is reduced, so stops of unknown runs stay as well.
     """
-    runs = described_runs(plant, [selection]).where(selection.condition())
-    return runs, present_in(plant.stops, runs, "run_id") if selection.filters() else plant.stops
+    if not selection.filters():
+        return source
+    plant = Plant(spark, source)
+    runs = plant.checked("production_runs", RUN_COLUMNS)
+    labelled = _with_labels(runs, plant, [selection])
+    if selection.production_line:
+        lines = plant.machines.select("machine_id", "production_line")
+        labelled = lookup(labelled, lines, "machine_id")
+    chosen = labelled.where(selection.condition()).select(*runs.columns)
+    stops = present_in(plant.checked("downtime_events", STOP_COLUMNS), chosen, "run_id")
+    return plant.tables() | {"production_runs": chosen, "downtime_events": stops}
 
 
 def summarize(plant: Plant, selections: Mapping[str, Selection]) -> DataFrame:
     """One row of run and stop figures per named selection. More selections add no scans."""
-    runs = described_runs(plant, list(selections.values()))
+    runs = _with_labels(measured_runs(plant.runs, plant.machines), plant, selections.values())
     conditions = {name: selection.condition() for name, selection in selections.items()}
 
     picks = [F.bool_or(met).alias(f"picked_{no}") for no, met in enumerate(conditions.values())]
@@ -124,21 +133,21 @@ def summarize(plant: Plant, selections: Mapping[str, Selection]) -> DataFrame:
 
 @job
 def filtered_slice(
-    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] | None = None
+    spark: SparkSession, source: Source, selections: Mapping[str, Selection] | None = None
 ) -> DataFrame:
     """Answer the dashboard's filters, with runs and stops both following each selection."""
-    return summarize(Plant(spark, data_dir), selections or SAVED_SELECTIONS)
+    return summarize(Plant(spark, source), selections or SAVED_SELECTIONS)
 
 
 @job
 def reason_selection_states(
-    spark: SparkSession, data_dir: str, reason_id: str = "D207"
+    spark: SparkSession, source: Source, reason_id: str = "D207"
 ) -> DataFrame:
     """Select a stop reason and show which machines, products, operators and shifts go with it.
 
     A value stays ``possible`` if a run with such a stop holds it, and is ``excluded`` otherwise.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     masters = {
         "machine_id": plant.machines,
         "product_id": plant.products,

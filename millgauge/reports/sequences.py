@@ -14,17 +14,17 @@ from millgauge.operators.joins import lookup
 from millgauge.operators.ordering import Ordering
 from millgauge.operators.rows import complete, greatest_rows
 from millgauge.operators.stops import categorized_stops, minutes_per_run
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 
 @job
-def reason_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_sequences(spark: SparkSession, source: Source) -> DataFrame:
     """Find which stop reason tends to follow which within a run, to expose knock-on stops.
 
     Each stop counts once, with its latest reason. A ``lift`` above 1 means that the second reason
     comes more often after the first than after stops in general.
     """
-    exports = complete(Plant(spark, data_dir).stop_exports, "run_id", "event_id", "reason_id")
+    exports = complete(Plant(spark, source).stop_exports, "run_id", "event_id", "reason_id")
     within_run = Ordering.of(exports, ["run_id"], ["event_id"])
     stops = greatest_rows(
         within_run.gathered(exports), ["run_id", "event_id"], ["exported_at", "reason_id"]
@@ -44,13 +44,13 @@ def reason_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def changeover_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def changeover_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the planned downtime that follows each switch from one product to another.
 
     A machine's runs are ordered by date, the start of their shift and their id. The switch is
     charged with all planned stops of the first run after it.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     order = ("production_date", "start_hour", "run_id", "product_id")
     timed = lookup(plant.runs, plant.shifts, "shift_id").select("machine_id", *order)
     booked = complete(timed, *timed.columns)

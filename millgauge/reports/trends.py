@@ -24,7 +24,7 @@ from millgauge.operators.ordering import Ordering
 from millgauge.operators.rows import complete
 from millgauge.operators.runs import machine_days, machine_history, measured_runs
 from millgauge.sources.folders import materialize
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 
 MINUTES_PER_DAY = 1440
 
@@ -34,9 +34,9 @@ def _by_machine(*order: Column | str) -> WindowSpec:
 
 
 @job
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Show volume against effectiveness for every month of the production period, idle ones too."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     runs = complete(plant.runs, "production_date")
     figures = (
         measured_runs(runs, plant.machines)
@@ -56,12 +56,12 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def rolling_machine_oee(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_machine_oee(spark: SparkSession, source: Source) -> DataFrame:
     """Track each machine's daily effectiveness with trailing 7-day and 28-day means.
 
     The windows count calendar days, so idle days don't stretch them. Every run weighs the same.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
 
     def trailing(column: str, days: int) -> Column:
         window = _by_machine(F.unix_date("production_date")).rangeBetween(1 - days, 0)
@@ -78,12 +78,12 @@ def rolling_machine_oee(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def machine_month_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_month_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Set each machine's month against the month before, the year before and the rest of its line.
 
     Machines with exactly the same mean share a ``line_rank``. Without a line there is no rank.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     month = month_start("production_date").alias("month")
     history = machine_history(plant.runs, plant.machines)
     sums = history.groupBy("machine_id", "production_line", month).agg(*oee_sums())
@@ -111,13 +111,13 @@ def machine_month_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def below_target_streaks(
-    spark: SparkSession, data_dir: str, target: float = TARGET_OEE, min_days: int = 5
+    spark: SparkSession, source: Source, target: float = TARGET_OEE, min_days: int = 5
 ) -> DataFrame:
     """Find stretches of working days in which a machine stayed under the target.
 
     Idle days neither break nor lengthen a streak.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     in_order = _by_machine("production_date")
     # The days of one streak have all seen the same number of good days before them.
     days = machine_days(plant.runs, plant.machines).withColumns(
@@ -153,13 +153,13 @@ def _machine_calendar(machines: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 @job
-def machine_calendar_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_calendar_utilization(spark: SparkSession, source: Source) -> DataFrame:
     """Show how much calendar time each machine was scheduled and fully productive per month.
 
     ``utilization`` is the scheduled share of all minutes, and ``teep`` (total effective equipment
     performance) the share spent making good pieces at the ideal rate. Idle months count too.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     runs, machines = complete(plant.runs, "production_date"), plant.machines
     # One bit per day of the month counts the distinct days without a second shuffle.
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.day("production_date"))

@@ -4,16 +4,13 @@ A *records* DataFrame has one row per data record: the columns that identify its
 ``header`` names, ``record_no`` from 1, and the record's original ``text``.
 """
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgauge.functions.csv_text import (
-    field_text,
-    header_names,
-    split_fields,
-    split_records,
-    typed_value,
-)
+from millgauge.functions.csv_text import header_names, split_fields, split_records, typed_value
 from millgauge.operators.joins import lookup
 from millgauge.sources.folders import materialize
 from millgauge.sources.schemas import Columns
@@ -22,28 +19,31 @@ from millgauge.sources.schemas import Columns
 _CAUSE_BY_TYPE = {"date": "bad_date", "bigint": "bad_number"}
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, so that later filters use them rather than recompute them."""
-    named = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+def _computed_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add columns through a generator, so that later filters use them and don't compute them anew."""
+    named = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline_outer(array(struct({named})))")
 
 
 def records_of_contents(files: DataFrame) -> DataFrame:
     """The records of files that are given whole, in a ``content`` column. Needs no shuffle."""
     identity = [name for name in files.columns if name != "content"]
-    split = files.select(*identity, split_records(F.col("content")).alias("records"))
-    headed = split.withColumn("header", header_names(F.get("records", 0)))
-    numbered = headed.select(*identity, "header", F.posexplode_outer("records").alias("record_no", "text"))
-    return numbered.where(F.col("record_no") > 0).withColumn("record_no", F.col("record_no").cast("bigint"))
+    return (
+        files.selectExpr(*identity, f"{split_records('content')} AS records")
+        .selectExpr("*", f"{header_names('get(records, 0)')} AS header")
+        .selectExpr(*identity, "header", "posexplode_outer(records) AS (record_no, text)")
+        .where("record_no > 0")
+        .selectExpr(*identity, "header", "bigint(record_no) AS record_no", "text")
+    )
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """The records of files that are too large for one task, and were read in blocks of lines.
 
-    ``lines`` has ``path``, ``block``, ``line_no`` (ascending within a block) and ``line``. Whether
-    a line opens a record or continues a quoted field depends on all quotes before it. So each block
-    numbers its records under both assumptions about its own start, and a running count over the
-    blocks then settles which one holds.
+    ``lines`` has ``path``, ``table_name``, ``block``, ``line_no`` (ascending within a block) and
+    ``line``. Whether a line opens a record or continues a quoted field depends on all quotes before
+    it. So each block numbers its records under both assumptions about its own start, and a running
+    count over the blocks then settles which one holds.
     """
     marked = materialize(_mark_lines(lines))
     blocks = marked.groupBy("path", "block").agg(
@@ -51,25 +51,24 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
         F.max("opened_if_even").alias("if_even"),
         F.max("opened_if_odd").alias("if_odd"),
     )
-    so_far = Window.partitionBy("path").orderBy("block")
+    so_far, starts_odd = Window.partitionBy("path").orderBy("block"), F.col("starts_odd")
     is_odd = (F.sum("block_quotes").over(so_far) - F.col("block_quotes")) % 2 == 1
-    in_block = F.when(F.col("starts_odd"), F.col("if_odd")).otherwise(F.col("if_even"))
+    in_block = F.when(starts_odd, F.col("if_odd")).otherwise(F.col("if_even"))
     starts = blocks.withColumn("starts_odd", is_odd).select(
         "path", "block", "starts_odd", (F.sum(in_block).over(so_far) - in_block).alias("n_before")
     )
 
-    opened = F.when(F.col("starts_odd"), F.col("opened_if_odd")).otherwise(F.col("opened_if_even"))
-    continues = F.col("starts_odd") != F.col("follows_odd")
+    opened = F.when(starts_odd, F.col("opened_if_odd")).otherwise(F.col("opened_if_even"))
+    continues = starts_odd != F.col("follows_odd")
     numbered = (
         lookup(marked, materialize(starts), ["path", "block"])
         .where(continues | ~F.col("is_blank"))
         .withColumn("record_no", F.col("n_before") + opened - 1)
     )
     records = _join_lines(numbered, is_whole=~continues & (F.col("quotes") % 2 == 0))
-    headers = records.where(F.col("record_no") == 0)
-    headers = materialize(headers.select("path", header_names(F.col("text")).alias("header")))
-    data = lookup(records.where(F.col("record_no") > 0), headers, "path")
-    return data.select("path", "header", "record_no", "text")
+    headers = records.where("record_no = 0").selectExpr("path", f"{header_names('text')} AS header")
+    data = lookup(records.where("record_no > 0"), materialize(headers), "path")
+    return data.select("path", "table_name", "header", "record_no", "text")
 
 
 def _mark_lines(lines: DataFrame) -> DataFrame:
@@ -94,17 +93,16 @@ def _mark_lines(lines: DataFrame) -> DataFrame:
 def _join_lines(numbered: DataFrame, is_whole: Column) -> DataFrame:
     """One ``text`` per record. Only the lines of records that span several are shuffled."""
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    spanning = numbered.where(~is_whole).groupBy("path", "record_no")
+    spanning = numbered.where(~is_whole).groupBy("path", "table_name", "record_no")
     joined = spanning.agg(F.array_join(in_order, "\n").alias("line"))
     records = numbered.where(is_whole).select(*joined.columns).union(joined)
-    return records.select("path", "record_no", F.regexp_replace("line", r"\r\z", "").alias("text"))
+    return records.withColumn("text", F.regexp_replace("line", r"\r\z", "")).drop("line")
 
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, and ``is_aligned``: whether there are as many as the header has names."""
-    split = _computed_once(records, fields=split_fields(F.col("text")))
-    n_fields = F.size("fields")
-    return split.withColumn("is_aligned", (n_fields == F.size("header")) & (n_fields > 0))
+    split = _computed_once(records, fields=split_fields("text"))
+    return split.selectExpr("*", "size(fields) = size(header) AND size(fields) > 0 AS is_aligned")
 
 
 def parse_records(records: DataFrame, columns: Columns) -> DataFrame:
@@ -113,39 +111,49 @@ def parse_records(records: DataFrame, columns: Columns) -> DataFrame:
     ``cause`` is null for a record that can be loaded, else ``field_count``, ``bad_date`` or
     ``bad_number``. ``column_name`` is the leftmost column of the file that has this fault.
     """
-    places = {name: F.col(f"_place_{name}") for name in columns}
-    texts = {name: F.col(f"_text_{name}") for name in columns}
-    located = with_fields(records).withColumns(
-        {f"_place_{name}": F.array_position("header", name).cast("int") for name in columns}
-    )
-    picked = located.withColumns(
-        {f"_text_{name}": field_text(F.get("fields", places[name] - 1)) for name in columns}
-    )
-    typed = picked.withColumns({name: typed_value(texts[name], kind) for name, kind in columns.items()})
-
-    def fault(precedence: int, place: Column, cause: str, name: str | None) -> Column:
-        return F.struct(
-            F.lit(precedence).alias("precedence"),
-            place.alias("place"),
-            F.lit(cause).alias("cause"),
-            F.lit(name).cast("string").alias("column_name"),
-        )
-
-    faults = [F.when(~F.col("is_aligned"), fault(0, F.lit(0), "field_count", None))]
+    return _parsed(records, columns, dict.fromkeys(columns, "true"))
+
+
+def check_records(records: DataFrame, tables: Mapping[str, Columns]) -> DataFrame:
+    """The verdict of :func:`parse_records` alone, in one pass over records with a ``table_name``."""
+    columns, owners = {}, defaultdict(list)
+    for table, declared in tables.items():
+        for name in (name for name, kind in declared.items() if kind in _CAUSE_BY_TYPE):
+            columns[name] = declared[name]
+            owners[name].append(f"table_name = '{table}'")
+    applies = {name: " OR ".join(conditions) for name, conditions in owners.items()}
+    return _parsed(records, columns, applies).drop(*columns)
+
+
+def _parsed(records: DataFrame, columns: Columns, applies: Mapping[str, str]) -> DataFrame:
+    """Read each of ``columns`` from the records for which its SQL condition in ``applies`` holds."""
+    places = [
+        f"if({applies[name]}, int(array_position(header, '{name}')), 0) AS _place_{name}"
+        for name in columns
+    ]
+    fields = [f"get(fields, _place_{name} - 1) AS _field_{name}" for name in columns]
+    values = {name: typed_value(f"_field_{name}", kind) for name, kind in columns.items()}
+    picked = with_fields(records).selectExpr("*", *places).selectExpr("*", *fields)
+
+    def fault(condition: str, precedence: int, place: str, cause: str, name: str) -> str:
+        parts = f"{precedence} AS precedence, {place} AS place, '{cause}' AS cause, {name} AS name"
+        return f"if({condition}, struct({parts}), NULL)"
+
+    faults = [fault("NOT is_aligned", 0, "0", "field_count", "string(NULL)")]
     for precedence, (checked_kind, cause) in enumerate(_CAUSE_BY_TYPE.items(), start=1):
         for name in (name for name, kind in columns.items() if kind == checked_kind):
-            is_unreadable = (texts[name] != "") & F.col(name).isNull()
-            faults.append(F.when(is_unreadable, fault(precedence, places[name], cause, name)))
-    judged = _computed_once(typed, fault=F.array_min(F.array(*faults)))
+            is_unreadable = f"_field_{name} != '' AND {name} IS NULL"
+            faults.append(fault(is_unreadable, precedence, f"_place_{name}", cause, f"'{name}'"))
+    judged = _computed_once(picked, **values).selectExpr("*", f"least({', '.join(faults)}, NULL) AS fault")
     identity = [name for name in records.columns if name != "header"]
-    return judged.select(*identity, *columns, "fault.cause", "fault.column_name")
+    return judged.selectExpr(*identity, *columns, "fault.cause", "fault.name AS column_name")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The rows of :func:`parse_records` that can be loaded."""
-    return parsed.where(F.col("cause").isNull())
+    return parsed.where("cause IS NULL")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The rows of :func:`parse_records` that cannot be loaded."""
-    return parsed.where(F.col("cause").isNotNull())
+    return parsed.where("cause IS NOT NULL")

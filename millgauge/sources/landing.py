@@ -6,6 +6,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import PurePosixPath
 from urllib.parse import quote, urlsplit
 
@@ -67,33 +68,36 @@ class Delivery:
     def __init__(self, spark: SparkSession, landing: str, paths: Sequence[str] = ()):
         if not exists(spark, landing):
             raise FileNotFoundError(f"There is no landing folder {landing}.")
-        self._spark = spark
+        self._spark, self.landing = spark, landing
         self._depth = len(PurePosixPath(urlsplit(full_uri(spark, landing)).path).parts) - 1
         self._patterns = [escape_glob(path) for path in paths or [landing]]
         self._limit = WHOLE_FILE_BYTES.get(spark)
         self._files = self._reader().format("binaryFile").load(self._patterns)
-        self._has_large_files = not self._files.where(~self._is_small()).select("path").isEmpty()
 
+    @cached_property
     def file_counts(self) -> Counter[str]:
         """The number of files per table. Taken from the listing, since scans skip empty files."""
         return Counter(re.search(_TABLE_OF_PATH, uri)[1] for uri in self._files.inputFiles())
 
-    def records(self, table: str) -> DataFrame:
-        """The records of every ``TABLE.csv``, identified by their file's ``path``."""
-        is_named = F.regexp_extract("_metadata.file_path", _TABLE_OF_PATH, 1) == table
-        path = F.col("_metadata.file_path").alias("path")
-        small = self._files.where(is_named & self._is_small())
-        parts = [records_of_contents(small.select(path, F.col("content").cast("string")))]
-        if self._has_large_files:
-            large = self._reader().text(self._patterns, lineSep="\n")
-            lines = large.where(is_named & ~self._is_small()).select(
-                path,
+    def records(self, *tables: str) -> DataFrame:
+        """The records of ``tables``, with their file's ``path`` and their ``table_name``.
+
+        A later filter on ``table_name`` skips the files of the other tables unread.
+        """
+        table_name = F.regexp_extract("_metadata.file_path", _TABLE_OF_PATH, 1)
+        file = (F.col("_metadata.file_path").alias("path"), table_name.alias("table_name"))
+        is_wanted, is_large = table_name.isin(*tables), F.col("_metadata.file_size") > self._limit
+        small = self._files.where(is_wanted & ~is_large)
+        parts = [records_of_contents(small.select(*file, F.col("content").cast("string")))]
+        if not self._files.where(is_wanted & is_large).select("path").isEmpty():
+            large = self._reader().text(self._patterns, lineSep="\n").where(is_wanted & is_large)
+            lines = large.select(
+                *file,
                 F.col("_metadata.file_block_start").alias("block"),
                 F.monotonically_increasing_id().alias("line_no"),
                 F.col("value").alias("line"),
             )
-            if not lines.isEmpty():
-                parts.append(records_of_lines(lines))
+            parts.append(records_of_lines(lines))
         return stack(parts)
 
     def site_folder(self) -> Column:
@@ -103,9 +107,6 @@ class Delivery:
         # Once for the URI that Spark reports, once for the encoding of ``land_files``.
         return _percent_decoded(_percent_decoded(escaped))
 
-    def _is_small(self) -> Column:
-        return F.col("_metadata.file_size") <= self._limit
-
     def _reader(self) -> DataFrameReader:
         return self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
 

@@ -1,5 +1,6 @@
-"""The plant's source tables, read from a folder that holds one ``TABLE.parquet`` for each."""
+"""The plant's source tables: a folder with one ``TABLE.parquet`` for each, or DataFrames by name."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,12 @@ from millgauge.sources.schemas import (
     SOURCE_COLUMNS,
     STOP_EXPORT_COLUMNS,
     Columns,
+    casts,
     ddl,
 )
 
+Source = str | Mapping[str, DataFrame]
+
 
 class MissingSourceError(LookupError):
     """A source table, or one of its declared columns, is not there."""
@@ -24,24 +28,27 @@ class Plant:
     """Lazy access to the source tables. Nothing is filtered, trimmed or deduplicated."""
 
     spark: SparkSession
-    data_dir: str
+    source: Source
 
-    def location(self, name: str) -> str:
-        """Where the table called ``name`` lies."""
-        return f"{self.data_dir}/{name}.parquet"
+    def location(self, name: str) -> str | None:
+        """Where the table called ``name`` lies; None if the tables were given as DataFrames."""
+        return None if isinstance(self.source, Mapping) else f"{self.source}/{name}.parquet"
 
     def checked(self, name: str, columns: Columns) -> DataFrame:
-        """The table as stored, after making sure that it exists and has all of ``columns``."""
-        if not exists(self.spark, self.location(name)):
-            raise MissingSourceError(f"Source table {name} is missing from {self.data_dir}.")
-        stored = self.spark.read.parquet(self.location(name))
-        if absent := [column for column in columns if column not in stored.columns]:
+        """The table as it is, after making sure that it exists and has all of ``columns``."""
+        location = self.location(name)
+        if not (exists(self.spark, location) if location else name in self.source):
+            raise MissingSourceError(f"Source table {location or name} is missing.")
+        table = self.spark.read.parquet(location) if location else self.source[name]
+        if absent := [column for column in columns if column not in table.columns]:
             raise MissingSourceError(f"Source table {name} lacks {', '.join(absent)}.")
-        return stored
+        return table
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a source table."""
-        return self.spark.read.schema(ddl(SOURCE_COLUMNS[name])).parquet(self.location(name))
+        if location := self.location(name):
+            return self.spark.read.schema(ddl(SOURCE_COLUMNS[name])).parquet(location)
+        return self._typed(name, SOURCE_COLUMNS[name])
 
     def tables(self) -> dict[str, DataFrame]:
         """All seven source tables, by name."""
@@ -85,19 +92,17 @@ class Plant:
     @property
     def run_exports(self) -> DataFrame:
         """:attr:`runs` with ``exported_at``, the time at which each row arrived."""
-        return self._beyond_declared("production_runs", RUN_EXPORT_COLUMNS)
+        return self._typed("production_runs", RUN_EXPORT_COLUMNS)
 
     @property
     def stop_exports(self) -> DataFrame:
         """:attr:`stops` with ``exported_at``, the time at which each row arrived."""
-        return self._beyond_declared("downtime_events", STOP_EXPORT_COLUMNS)
+        return self._typed("downtime_events", STOP_EXPORT_COLUMNS)
 
     @property
     def export_files(self) -> DataFrame:
         """The files delivered by outlying sites, one row per file with its whole text."""
-        return self._beyond_declared("export_files", EXPORT_FILE_COLUMNS)
+        return self._typed("export_files", EXPORT_FILE_COLUMNS)
 
-    def _beyond_declared(self, name: str, columns: Columns) -> DataFrame:
-        """Read what not every plant has, failing rather than reading absent columns as null."""
-        self.checked(name, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(self.location(name))
+    def _typed(self, name: str, columns: Columns) -> DataFrame:
+        return self.checked(name, columns).selectExpr(*casts(columns))

@@ -78,3 +78,8 @@ EXPORT_FILE_COLUMNS = {
 def ddl(columns: Columns) -> str:
     """``columns`` as a schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def casts(columns: Columns) -> list[str]:
+    """SQL that selects each of ``columns`` as its declared type."""
+    return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()]

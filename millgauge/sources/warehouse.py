@@ -36,7 +36,7 @@ class Warehouse:
 
     ``databases`` maps a layer to its database name, which is used verbatim. A layer that it leaves
     out goes to the session's current database. Tables lie at ``root/LAYER/TABLE.parquet``, so the
-    raw layer's folder is a valid ``data_dir`` for the reports.
+    raw layer's folder is a valid ``source`` for the reports.
     """
 
     spark: SparkSession
@@ -102,11 +102,18 @@ class Warehouse:
         return stored
 
     def attach(self, layer: str, table: str, location: str, schema: StructType) -> DataFrame:
-        """Give existing Parquet files a name in the catalog, without copying or owning them."""
-        self._create_database(layer)
-        name = self.name(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        return self.spark.catalog.createTable(name, absolute(self.spark, location), "parquet", schema)
+        """Give existing Parquet files a name in the catalog, without copying or owning them.
+
+        The name is never taken from a managed table, since dropping that would delete its files.
+        """
+        catalog, name = self.spark.catalog, self.name(layer, table)
+        if not catalog.tableExists(name):
+            self._create_database(layer)
+        elif catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        else:
+            raise FileExistsError(f"The name {name} is taken by a view or a managed table.")
+        return catalog.createTable(name, absolute(self.spark, location), "parquet", schema)
 
     def define_view(self, layer: str, view: str, query: str) -> DataFrame:
         """Create or replace a view, and return its rows."""

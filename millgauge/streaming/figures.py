@@ -16,7 +16,7 @@ from millgauge.operators.rows import complete, stack
 from millgauge.operators.runs import measured_runs
 from millgauge.operators.versions import newer_versions
 from millgauge.sources.batch_table import BatchTable
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import ddl
 from millgauge.sources.warehouse import Warehouse
 from millgauge.streaming.live import Feed, LiveTable, each_batch, upserted
@@ -120,26 +120,26 @@ def feed_quality(feed: Feed, plant: Plant, folder: str) -> LiveTable:
 
 @job
 def stream_daily_oee(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep each machine's daily effectiveness current as runs arrive, late ones included."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return replayed(daily_oee, plant, warehouse, production_runs=plant.run_exports)
 
 
 @job
 def stream_corrected_pareto(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep a live weekly ranking of stop reasons in which a correction replaces its original."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return replayed(weekly_pareto, plant, warehouse, downtime_events=plant.stop_exports)
 
 
 @job
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Watch the live stop feed for missing ids, unknown keys and unusable durations, day by day."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return replayed(feed_quality, plant, warehouse, downtime_events=plant.stop_exports)

@@ -13,7 +13,7 @@ from millgauge.sources.batch_table import BatchTable
 from millgauge.sources.csv_records import accepted, parse_records, rejected
 from millgauge.sources.folders import make_folder
 from millgauge.sources.landing import Delivery, land_files
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import STOP_COLUMNS
 from millgauge.sources.warehouse import LIVE, Warehouse
 from millgauge.streaming.live import (
@@ -121,11 +121,11 @@ def matched_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
 
 @job
 def stream_file_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load stop files continuously as sites deliver them, each exactly once."""
     folder = (warehouse or Warehouse.scratch(spark)).folder(LIVE, "delivered_stops")
-    plant, feed = Plant(spark, data_dir), Feed(spark, f"{folder}/feed")
+    plant, feed = Plant(spark, source), Feed(spark, f"{folder}/feed")
     files, live = plant.export_files, delivered_stops(feed, plant, folder)
     instalment, n_instalments = instalment_of(files, F.hash("folder"))
     for number in range(n_instalments):
@@ -136,21 +136,21 @@ def stream_file_ingest(
 
 @job
 def stream_stop_dedup(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Feed a stored stop table from the live export while dropping re-sent copies.
 
     A correction differs from its original, and is kept beside it.
     """
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return replayed(distinct_stops, plant, warehouse, downtime_events=plant.stop_exports)
 
 
 @job
 def stream_stop_run_match(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Attach product, operator and shift to each live stop once its run is reported."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     archives = {"production_runs": plant.run_exports, "downtime_events": plant.stop_exports}
     return replayed(matched_stops, plant, warehouse, **archives)

@@ -10,7 +10,7 @@ from millgauge.jobs import job
 from millgauge.operators.rows import complete, stack
 from millgauge.operators.stops import breakdowns, categorized_stops, services
 from millgauge.sources.batch_table import BatchTable
-from millgauge.sources.plant import Plant
+from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import Warehouse
 from millgauge.streaming.live import WATERMARK_DELAY, Feed, LiveTable, each_batch, upserted
 from millgauge.streaming.replay import replayed
@@ -160,27 +160,27 @@ def services_due(feed: Feed, plant: Plant, folder: str) -> LiveTable:
 
 @job
 def stream_downtime_alerts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Alert when a machine reports four hours of unplanned downtime within any sliding day."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return replayed(downtime_alerts, plant, warehouse, downtime_events=plant.stop_exports)
 
 
 @job
 def stream_breakdown_episodes(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Group a machine's closely spaced breakdowns into episodes, to spot repairs that didn't hold."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     return replayed(breakdown_episodes, plant, warehouse, downtime_events=plant.stop_exports)
 
 
 @job
 def stream_service_due(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Count each machine's running minutes since its last service, and flag those that are due."""
-    plant = Plant(spark, data_dir)
+    plant = Plant(spark, source)
     archives = {"production_runs": plant.run_exports, "downtime_events": plant.stop_exports}
     return replayed(services_due, plant, warehouse, **archives)

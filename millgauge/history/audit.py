@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.arithmetic import total_if
 from millgauge.functions.calendar import month_start, utc_date, year_month
+from millgauge.functions.measures import mean_measure
 from millgauge.jobs import job
 from millgauge.operators.ordering import Ordering
 from millgauge.operators.rows import complete, greatest_rows, stack
+from millgauge.operators.runs import measured_runs
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import RUN_VALUES
 from millgauge.sources.warehouse import AUDIT, Warehouse
@@ -70,6 +72,34 @@ def month_close_restatement(spark: SparkSession, source: Source, closing_day: in
     return restated.withColumn("month", year_month("month")).withColumnRenamed("month", "year_month")
 
 
+@job
+def resend_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how far copies and corrections distort each month's published figures.
+
+    The marts count every exported row. Beside those figures stand the ones with each run counted
+    once, in its latest version. A row without a run id is a run of its own.
+    """
+    plant = Plant(spark, source)
+    exports, machines = plant.run_exports, plant.machines
+    latest = greatest_rows(complete(exports, "run_id"), ["run_id"], ["exported_at", *RUN_VALUES])
+
+    def monthly(runs: DataFrame, unit: str) -> DataFrame:
+        return (
+            measured_runs(complete(runs, "production_date"), machines)
+            .groupBy(month_start("production_date").alias("month"))
+            .agg(
+                F.count("*").alias(f"n_{unit}"),
+                F.sum("good_count").alias(f"good_of_{unit}"),
+                mean_measure("oee").alias(f"oee_of_{unit}"),
+            )
+        )
+
+    once = monthly(stack([latest, exports.where(F.isnull("run_id"))]), "runs")
+    counts = ["n_rows", "n_runs", "good_of_rows", "good_of_runs"]
+    both = monthly(exports, "rows").join(once, "month", "left").fillna(0, counts)
+    return both.select(year_month("month").alias("year_month"), *counts, "oee_of_rows", "oee_of_runs")
+
+
 def _lags(exports: DataFrame, key: str) -> DataFrame:
     lag = F.datediff(utc_date(F.min("exported_at")), F.min("production_date"))
     lags = complete(exports, key).groupBy(key).agg(lag.cast("bigint").alias("lag_days"))

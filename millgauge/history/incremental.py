@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.calendar import EPOCH, epoch_micros, exported_between
 from millgauge.jobs import job
-from millgauge.operators.joins import present_in
+from millgauge.operators.joins import present_in, stored_keys
 from millgauge.operators.rows import stack
 from millgauge.operators.stops import DOWNTIME_COLUMNS, run_downtime
 from millgauge.plans.marts import MART_COLUMNS, production_fact
@@ -77,15 +77,16 @@ class IncrementalFact:
 
     def _apply(self, update_no: int, since: int | None, until: int) -> None:
         is_new = exported_between(since, until)
-        self._ledger.commit(update_no, run_downtime(self._stops.where(is_new), self._plant.reasons))
-
-        runs, minutes = self._runs.where(is_new).select(*RUN_COLUMNS), self._ledger.read()
-        if since is not None:
-            touched = stack(rows.where(is_new).select("run_id") for rows in (self._runs, self._stops))
-            restated = self.fact.read(keys_of=touched).select(*RUN_COLUMNS)
-            runs = runs.union(restated)
+        runs, stops = self._runs.where(is_new), self._stops.where(is_new)
+        self._ledger.commit(update_no, run_downtime(stops, self._plant.reasons))
+        if since is None:
+            minutes = self._ledger.read()
+        else:
+            touched = stored_keys(stack([runs, stops]), "run_id")
+            runs = stack([runs, self.fact.read(keys_of=touched)]).select(*RUN_COLUMNS)
             sums = [F.sum(name).alias(name) for name in DOWNTIME_COLUMNS]
-            minutes = present_in(minutes, touched, "run_id").groupBy("run_id").agg(*sums)
+            booked = present_in(self._ledger.read(), touched, "run_id")
+            minutes = booked.groupBy("run_id").agg(*sums)
         self.fact.commit(update_no, production_fact(runs, self._plant.machines, minutes))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.calendar import export_periods
 from millgauge.jobs import job
+from millgauge.operators.joins import stored_keys
 from millgauge.operators.rows import complete
 from millgauge.operators.versions import newer_versions
 from millgauge.session import run_together
@@ -45,7 +46,8 @@ class LatestRuns:
 
     def _replace_older(self, export: DataFrame) -> None:
         arrived, order = complete(export, "run_id"), ("exported_at", *RUN_VALUES)
-        self.runs.append(newer_versions(arrived, self.runs.log(), "run_id", order))
+        known = self.runs.log(keys_of=stored_keys(arrived, "run_id"))
+        self.runs.append(newer_versions(arrived, known, "run_id", order))
 
     def _set_aside(self, export: DataFrame) -> None:
         arrived = export.where(F.isnull("run_id")).select(*RUN_EXPORT_COLUMNS)

@@ -19,6 +19,8 @@ from millgauge.sources.literals import literal_rows
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import MODELS, Warehouse
 
+RISK_MODEL = "breakdown_risk"
+
 SHIFT_MIN = 480
 RECENT_DAYS = 28
 # Wear stops growing this long after a service. A machine without one is taken to be half way.
@@ -123,19 +125,20 @@ def _with_vector(days: DataFrame) -> DataFrame:
     return days.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
-def train_risk_model(days: DataFrame, location: str) -> None:
-    """Fit a logistic regression to :func:`scheduled_days`, and store it at ``location``."""
+def train_risk_model(days: DataFrame, warehouse: Warehouse) -> None:
+    """Fit a logistic regression to :func:`scheduled_days`, and store it in ``warehouse``."""
     # Laplace's rule: one neutral day of each outcome keeps the fit finite if only one ever occurred.
     prior = literal_rows(days.sparkSession, {"had_breakdown": "boolean"}, [(True,), (False,)])
     examples = _with_vector(stack([days, prior]).fillna(0.0, FEATURES))
     labelled = examples.withColumn("label", F.col("had_breakdown").cast("double"))
     model = LogisticRegression(family="binomial", regParam=0.001, tol=1e-5).fit(labelled)
-    model.write().overwrite().save(location)
+    model.write().overwrite().save(warehouse.folder(MODELS, RISK_MODEL))
 
 
-def with_risk(days: DataFrame, location: str) -> DataFrame:
-    """Add each day's ``risk`` of a breakdown, according to the model stored at ``location``."""
-    scored = LogisticRegressionModel.load(location).transform(_with_vector(days))
+def with_risk(days: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add each day's ``risk`` of a breakdown, according to the model stored in ``warehouse``."""
+    model = LogisticRegressionModel.load(warehouse.folder(MODELS, RISK_MODEL))
+    scored = model.transform(_with_vector(days))
     return scored.select(*days.columns, vector_to_array("probability")[1].alias("risk"))
 
 
@@ -147,8 +150,8 @@ def breakdown_risk(
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn from earlier days which of the later scheduled machine-days will have a breakdown."""
-    location = (warehouse or Warehouse.scratch(spark)).folder(MODELS, "breakdown_risk")
+    warehouse = warehouse or Warehouse.scratch(spark)
     days = materialize(scheduled_days(Plant(spark, source)))
     is_past = F.col("production_date") < train_before
-    train_risk_model(days.where(is_past), location)
-    return with_risk(days.where(~is_past), location).drop(*FEATURES)
+    train_risk_model(days.where(is_past), warehouse)
+    return with_risk(days.where(~is_past), warehouse).drop(*FEATURES)

@@ -11,7 +11,7 @@ from millgauge.functions.measures import COMPONENTS, mean_measures
 from millgauge.jobs import job
 from millgauge.operators.clusters import with_cluster
 from millgauge.operators.components import with_component
-from millgauge.operators.joins import lookup, present_in, with_group_totals, with_overall
+from millgauge.operators.joins import lookup, present_in, with_group_totals
 from millgauge.operators.rows import complete
 from millgauge.operators.runs import scored_runs
 from millgauge.sources.folders import materialize

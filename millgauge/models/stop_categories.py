@@ -25,8 +25,10 @@ PRIOR_STOPS = 20
 
 def described_stops(stops: DataFrame, reasons: DataFrame) -> DataFrame:
     """Every stop row with its :data:`CLUES`, and ``is_unplanned`` where its category tells."""
-    ends = complete(stops, "run_id").groupBy("run_id").agg(
-        F.min("event_id").alias("first_id"), F.max("event_id").alias("last_id")
+    ends = materialize(
+        complete(stops, "run_id")
+        .groupBy("run_id")
+        .agg(F.min("event_id").alias("first_id"), F.max("event_id").alias("last_id"))
     )
     is_first, is_last = (F.col("event_id") == F.col(end) for end in ("first_id", "last_id"))
     place = (
@@ -89,7 +91,7 @@ def stop_category_model(
     ``train_before`` on are scored even if they have a category, which shows how well the model does.
     """
     warehouse, plant = warehouse or Warehouse.scratch(spark), Plant(spark, source)
-    stops = materialize(described_stops(plant.stops, plant.reasons))
+    stops = described_stops(plant.stops, plant.reasons)
     is_labelled, is_past = F.isnotnull("is_unplanned"), F.col("production_date") < train_before
     trained = train_category_model(stops.where(is_labelled & is_past))
     model = warehouse.store(MODELS, "stop_category_effects", trained)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.settings import STREAM_BROADCAST_BYTES, STREAM_SALTS
+from millgauge.sources.folders import materialize
 
 Keys = str | Sequence[str]
 
@@ -51,6 +52,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     return left.join(right, [_SPREAD, *names], how).drop(_SPREAD)
 
 
+def stored_keys(rows: DataFrame, keys: Keys) -> DataFrame:
+    """The distinct keys of ``rows``, stored so that Spark knows their size before it plans a join.
+
+    It takes a filtered table for as large as the whole, and would shuffle the other side before it
+    found out that a broadcast will do.
+    """
+    return materialize(rows.select(*_names(keys)).distinct())
+
+
 def present_in(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key occurs in ``other``, however often."""
     return lookup(rows, other.select(*_names(keys)).distinct(), keys, "left_semi")

@@ -1,4 +1,4 @@
-"""Exact counts over many columns of many tables, with one scan per table."""
+"""Exact counts over many columns of many tables, with one scan per table and one large shuffle."""
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -7,19 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgauge.functions.arithmetic import total
+from millgauge.functions.arithmetic import total, total_if
 from millgauge.operators.rows import stack
 from millgauge.sources.literals import literal_rows
 
-
-class Field(NamedTuple):
-    """A column of a table, and optionally the table whose column of that name it refers to."""
-
-    table: str
-    column: str
-    parent: str | None = None
-
-
 # A value goes into the slot of its type, which spares numbers and dates the conversion to text.
 # The other slots get these blanks, because Spark groups faster by keys that cannot be null.
 _BLANKS = {"text": "''", "whole": "0L", "real": "0D"}
@@ -30,6 +21,16 @@ _SLOT_OF_TYPE = {
 }
 
 
+class Field(NamedTuple):
+    """A column to count. Its values may have to occur in a ``parent`` table's column of the same
+    name, or in a list of ``accepted`` texts."""
+
+    table: str
+    column: str
+    parent: str | None = None
+    accepted: tuple[str, ...] = ()
+
+
 def _cell(field_no: int, column: str, kind: str, is_own: bool) -> dict[str, str]:
     slot, value = _SLOT_OF_TYPE.get(kind, ("text", "string(`{}`)"))
     marks = {"field_no": str(field_no), "is_own": str(is_own), "is_null": f"`{column}` IS NULL"}
@@ -38,32 +39,33 @@ def _cell(field_no: int, column: str, kind: str, is_own: bool) -> dict[str, str]
 
 def _unpivoted(table: DataFrame, cells: Sequence[Mapping[str, str]]) -> DataFrame:
     """One row per row of ``table`` and entry of ``cells``, which gives the SQL of its columns."""
-    numbered = [{f"{name}_{no}": sql for name, sql in cell.items()} for no, cell in enumerate(cells)]
-    wide = ", ".join(f"{sql} AS {name}" for cell in numbered for name, sql in cell.items())
-    groups = ", ".join(f"({', '.join(cell)})" for cell in numbered)
+    apart = [{f"{name}_{no}": sql for name, sql in cell.items()} for no, cell in enumerate(cells)]
+    wide = table.selectExpr(*(f"{sql} AS {name}" for cell in apart for name, sql in cell.items()))
+    groups = ", ".join(f"({', '.join(cell)})" for cell in apart)
     unpivot = f"UNPIVOT INCLUDE NULLS (({', '.join(cells[0])}) FOR cell IN ({groups}))"
-    return table.sparkSession.sql(f"FROM (SELECT {wide} FROM {{rows}}) {unpivot} SELECT *", rows=table)
+    return table.sparkSession.sql("SELECT * FROM {wide} " + unpivot, wide=wide)
 
 
 def value_counts(tables: Mapping[str, DataFrame], fields: Sequence[Field]) -> DataFrame:
     """One row per field and value that occurs in it, null included.
 
     The columns are ``field_no`` (the index into ``fields``), ``is_null``, ``text`` (the value of a
-    string field), ``n_rows`` and ``in_parent``. Parent keys join the same aggregation as the values
-    that refer to them, so there is one shuffle, and hot values collapse before it.
+    string field), ``n_rows`` and ``is_orphan``. Parent keys join the same aggregation as the values
+    that refer to them, so there is no join, and hot values collapse before the shuffle.
     """
     kinds = {name: dict(table.dtypes) for name, table in tables.items()}
     cells = defaultdict(list)
-    for field_no, (table, column, parent) in enumerate(fields):
-        cells[table].append(_cell(field_no, column, kinds[table][column], is_own=True))
+    for field_no, (table, column, parent, _) in enumerate(fields):
+        kind = kinds[table][column]
+        cells[table].append(_cell(field_no, column, kind, is_own=True))
         if parent:
-            cells[parent].append(_cell(field_no, column, kinds[parent][column], is_own=False))
+            cells[parent].append(_cell(field_no, column, kind, is_own=False))
     return (
         stack(_unpivoted(tables[name], own_cells) for name, own_cells in cells.items())
         .groupBy("field_no", "is_null", *_BLANKS)
-        .agg(F.expr("count_if(is_own) AS n_rows"), F.expr("any(NOT is_own) AS in_parent"))
+        .agg(F.expr("count_if(is_own) n_rows"), F.expr("every(is_own) AND NOT is_null is_orphan"))
         .where("n_rows > 0")
-        .selectExpr("field_no", "is_null", "text", "n_rows", "in_parent AND NOT is_null AS in_parent")
+        .drop("whole", "real")
     )
 
 
@@ -77,20 +79,44 @@ def field_names(tables: Mapping[str, DataFrame], fields: Sequence[Field]) -> Dat
         "column_position": "bigint",
     }
     rows = [
-        (field_no, *field, tables[field.table].columns.index(field.column) + 1)
-        for field_no, field in enumerate(fields)
+        (field_no, table, column, parent, tables[table].columns.index(column) + 1)
+        for field_no, (table, column, parent, _) in enumerate(fields)
     ]
     return literal_rows(tables[fields[0].table].sparkSession, columns, rows)
 
 
-def profile(tables: Mapping[str, DataFrame], fields: Sequence[Field], **counts: Column) -> DataFrame:
-    """:func:`field_names` with ``counts`` aggregated over each field's :func:`value_counts`.
+def _is_unaccepted(fields: Sequence[Field]) -> Column:
+    outside = F.lit(False)
+    for field_no, field in enumerate(fields):
+        if field.accepted:
+            outside |= (F.col("field_no") == field_no) & ~F.col("text").isin(*field.accepted)
+    return outside
 
-    The fields of an empty table count 0.
+
+def profile(tables: Mapping[str, DataFrame], fields: Sequence[Field]) -> DataFrame:
+    """:func:`field_names` with each field's counts, which are 0 in an empty table.
+
+    ``n_rows``, ``n_null`` and ``n_orphaned`` count rows; the last is null without a parent.
+    ``n_distinct``, ``n_repeated`` and ``n_unaccepted`` count non-null values.
     """
+    is_null = F.col("is_null")
+    counts = {
+        "n_rows": total("n_rows"),
+        "n_null": total_if(is_null, "n_rows"),
+        "n_orphaned": total_if(F.col("is_orphan"), "n_rows"),
+        "n_distinct": F.count_if(~is_null),
+        "n_repeated": F.count_if(~is_null & (F.col("n_rows") > 1)),
+        "n_unaccepted": F.count_if(~is_null & _is_unaccepted(fields)),
+    }
     named = [count.alias(name) for name, count in counts.items()]
     measured = value_counts(tables, fields).groupBy("field_no").agg(*named)
-    return field_names(tables, fields).join(measured, "field_no", "left").fillna(0, list(counts))
+    return (
+        field_names(tables, fields)
+        .join(measured, "field_no", "left")
+        .fillna(0, list(counts))
+        .withColumn("n_orphaned", F.when(F.isnotnull("parent_name"), F.col("n_orphaned")))
+        .drop("field_no")
+    )
 
 
 def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:

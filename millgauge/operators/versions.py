@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgauge.operators.joins import present_in
 from millgauge.operators.rows import stack
 
 
@@ -18,12 +17,8 @@ def newer_versions(
     row, null for a new key. Both sides may repeat a key any number of times.
     """
     version = F.struct(*order)
-    both = stack(
-        [
-            arrived.select(key, version.alias("latest")),
-            present_in(stored, arrived, key).select(key, version.alias("replaced")),
-        ]
-    )
-    best = both.groupBy(key).agg(*(F.max(side).alias(side) for side in ("latest", "replaced")))
+    sides = {"latest": arrived, "replaced": stored}
+    both = stack(rows.select(key, version.alias(side)) for side, rows in sides.items())
+    best = both.groupBy(key).agg(*(F.max(side).alias(side) for side in sides))
     is_newer = F.isnull("replaced") | (F.col("latest") > F.col("replaced"))
     return best.where(is_newer).select(key, "latest.*", "replaced")

@@ -9,9 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millgauge.functions.arithmetic import total, total_if
 from millgauge.jobs import job
 from millgauge.operators.profiles import Field, profile
 from millgauge.plans.export import EXPORT_FOLDER, read_export
@@ -71,18 +69,12 @@ def bi_model_load(
     folder = (warehouse or Warehouse.scratch(spark)).folder(EXPORT_FOLDER)
     write_tables(spark, star_schema(Plant(spark, source).tables()), folder)
     model = load_model(spark, folder)
-    counts = profile(
-        model,
-        linked_fields({name: rows.columns for name, rows in model.items()}),
-        n_rows=total("n_rows"),
-        n_distinct=F.count_if(~F.col("is_null")),
-        n_unlinked=total_if(~F.col("in_parent"), "n_rows"),
-    )
-    return counts.select(
+    fields = linked_fields({name: rows.columns for name, rows in model.items()})
+    return profile(model, fields).selectExpr(
         "table_name",
         "column_name",
         "n_rows",
         "n_distinct",
-        F.col("parent_name").alias("linked_table"),
-        F.when(F.col("parent_name").isNotNull(), F.col("n_unlinked")).alias("n_unlinked"),
+        "parent_name AS linked_table",
+        "n_null + n_orphaned AS n_unlinked",
     )

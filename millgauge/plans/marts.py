@@ -124,6 +124,11 @@ _RECIPES: dict[str, Callable[[TableReader], DataFrame]] = {
 }
 
 
+def mart(plant: Plant, name: str) -> DataFrame:
+    """One mart, unevaluated. Only the source tables that it is made from have to exist."""
+    return _RECIPES[name](plant.table)
+
+
 def star_schema(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The eight marts, unevaluated, from the seven source tables."""
     return {name: recipe(sources.__getitem__) for name, recipe in _RECIPES.items()}
@@ -138,8 +143,7 @@ def store_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 
 def _rebuilt(plant: Plant, warehouse: Warehouse | None, name: str) -> DataFrame:
-    rows = _RECIPES[name](plant.table)
-    return store_mart(warehouse or Warehouse.scratch(plant.spark), name, rows)
+    return store_mart(warehouse or Warehouse.scratch(plant.spark), name, mart(plant, name))
 
 
 @job

@@ -14,7 +14,7 @@ from millgauge.plans.export import EXPORT_FOLDER, read_export
 from millgauge.plans.marts import MART_COLUMNS
 from millgauge.plans.raw import store_delivery
 from millgauge.plans.staging import build_staging
-from millgauge.quality.data_tests import gate
+from millgauge.quality.data_tests import gate, run_tests
 from millgauge.sources.csv_tables import write_tables
 from millgauge.sources.folders import scratch_folder
 from millgauge.sources.landing import Delivery
@@ -50,7 +50,7 @@ def refresh(
         warehouse.require_complete(RAW, SOURCE_COLUMNS)
         build_marts(warehouse, build_staging(warehouse, Plant(spark, warehouse.folder(RAW))))
     if "test" in stages:
-        results = record_tests(warehouse, warehouse.read_complete(MARTS, MART_COLUMNS))
+        results = record_tests(warehouse, run_tests(warehouse.read_complete(MARTS, MART_COLUMNS)))
         if strict:
             gate(results)
     if "export" in stages:

@@ -21,8 +21,8 @@ def build_staging(
 ) -> dict[str, DataFrame]:
     """Define ``stg_TABLE`` for each of ``tables``, and return the views under the tables' names.
 
-    Tables in a folder join the raw layer where they lie, and DataFrames are stored there. If a table
-    or a declared column is missing, ``MissingSourceError`` is raised before anything is changed.
+    Tables in a folder join the raw layer where they lie; DataFrames are stored beside their view. A
+    missing table or declared column raises ``MissingSourceError`` before anything is changed.
     """
     declared = {table: SOURCE_COLUMNS[table] for table in tables}
     checks = [partial(plant.checked, table, columns) for table, columns in declared.items()]
@@ -30,10 +30,12 @@ def build_staging(
     views = {}
     for table, columns in declared.items():
         if location := plant.location(table):
-            warehouse.attach(RAW, table, location, sources[table].schema)
+            home = (RAW, table)
+            warehouse.attach(*home, location, sources[table].schema)
         else:
-            warehouse.store(RAW, table, sources[table])
-        query = f"SELECT {', '.join(casts(columns))} FROM {warehouse.name(RAW, table)}"
+            home = (STAGING, f"given_{table}")
+            warehouse.store(*home, sources[table])
+        query = f"SELECT {', '.join(casts(columns))} FROM {warehouse.name(*home)}"
         views[table] = warehouse.define_view(STAGING, f"stg_{table}", query)
     return views
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from millgauge.functions.categories import has_bad_duration
 from millgauge.functions.measures import speed_ratio
 from millgauge.jobs import job
-from millgauge.operators.joins import absent_from, flag_present, lookup
+from millgauge.operators.joins import absent_from, flag_present, lookup, present_in, stored_keys
 from millgauge.operators.rows import complete, label_rows, stack
 from millgauge.operators.runs import with_machine
 from millgauge.operators.stops import minutes_per_run
+from millgauge.sources.folders import materialize
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import RUN_COLUMNS
 
@@ -57,8 +58,11 @@ def mismatched_stops(stops: DataFrame, runs: DataFrame) -> DataFrame:
     ``no_run``: its run is unknown. ``machine_differs`` and ``date_differs``: no row of its run has
     the stop's machine or date. ``bad_duration``: its duration is missing or below one minute.
     """
-    # Nearly all stops agree with one row of their run in full; only the rest need three lookups.
-    suspects = absent_from(stops, runs, ["run_id", "machine_id", "production_date"])
+    # Nearly all stops agree with one row of their run in full. Only the rest need three lookups,
+    # and only among their own runs.
+    shared = ["run_id", "machine_id", "production_date"]
+    suspects = materialize(absent_from(stops.select("event_id", *shared), runs, shared))
+    runs = stored_keys(present_in(runs, suspects, "run_id"), shared)
     suspects = flag_present(suspects, runs, "run_id", "has_run")
     rules = {"no_run": ~F.col("has_run")}
     for rule, column in (("machine_differs", "machine_id"), ("date_differs", "production_date")):

@@ -6,35 +6,39 @@ from pyspark.sql import functions as F
 from millgauge.jobs import job
 from millgauge.operators.joins import flag_present
 from millgauge.operators.rows import stack
-from millgauge.operators.stops import run_downtime
-from millgauge.plans.marts import production_fact
+from millgauge.operators.runs import measured_runs
+from millgauge.operators.stops import run_downtime, with_downtime
+from millgauge.plans.marts import MART_COLUMNS
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import MARTS, Warehouse
 
+_FACT_COLUMNS = list(MART_COLUMNS["fct_production"])
 
-def _is_unknown(key: str) -> Column:
-    return F.col(key).isNotNull() & ~F.col(f"knows_{key}")
 
+def _is_unknown(key: str, known: str) -> Column:
+    return F.expr(f"{key} IS NOT NULL AND {known} IS NOT TRUE")
 
-def with_failed_tests(
-    fact: DataFrame, machines: DataFrame, products: DataFrame, operators: DataFrame
-) -> DataFrame:
-    """Add ``failed_tests``: the names of the tests that the row fails, or null if it fails none."""
-    repeated = fact.groupBy("run_id").count().where(F.col("count") > 1)
-    flagged = flag_present(fact, repeated, "run_id", "is_repeated")
-    for master, key in ((machines, "machine_id"), (products, "product_id"), (operators, "operator_id")):
-        flagged = flag_present(flagged, master, key, f"knows_{key}")
+
+def checked_fact(plant: Plant) -> DataFrame:
+    """The production fact with ``failed_tests``: the names of the tests that a row fails, if any."""
+    runs = plant.runs
+    # Repeated ids travel with the stop minutes, so that the wide run rows are shuffled only once.
+    repeated = runs.groupBy("run_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    of_run = run_downtime(plant.stops, plant.reasons).join(repeated, "run_id", "full")
+    fact = measured_runs(with_downtime(runs, of_run), plant.machines)
+    fact = flag_present(fact, plant.products, "product_id", "knows_product")
+    fact = flag_present(fact, plant.operators, "operator_id", "knows_operator")
     tests = {
         "null_run_id": F.isnull("run_id"),
-        "repeated_run_id": F.col("is_repeated"),
+        "repeated_run_id": F.isnotnull("n_rows"),
         "null_machine": F.isnull("machine_id"),
-        "unknown_machine": _is_unknown("machine_id"),
-        "unknown_product": _is_unknown("product_id"),
-        "unknown_operator": _is_unknown("operator_id"),
+        "unknown_machine": _is_unknown("machine_id", "is_listed"),
+        "unknown_product": _is_unknown("product_id", "knows_product"),
+        "unknown_operator": _is_unknown("operator_id", "knows_operator"),
         "null_oee": F.isnull("oee"),
     }
     names = F.concat_ws(",", *(F.when(has_failed, name) for name, has_failed in tests.items()))
-    return flagged.select(*fact.columns, F.nullif(names, F.lit("")).alias("failed_tests"))
+    return fact.select(*_FACT_COLUMNS, F.nullif(names, F.lit("")).alias("failed_tests"))
 
 
 @job
@@ -46,16 +50,14 @@ def fct_production_quarantine(
     One write replaces both marts, ``fct_production_checked_published`` and
     ``fct_production_checked_quarantined``. The result lists where each stored row went.
     """
-    plant = Plant(spark, source)
-    fact = production_fact(plant.runs, plant.machines, run_downtime(plant.stops, plant.reasons))
-    checked = with_failed_tests(fact, plant.machines, plant.products, plant.operators)
+    checked = checked_fact(Plant(spark, source))
     destination = F.when(F.isnull("failed_tests"), "published").otherwise("quarantined")
     stored = (warehouse or Warehouse.scratch(spark)).store_split(
         MARTS,
         "fct_production_checked",
         checked.withColumn("destination", destination),
         by="destination",
-        parts={"published": fact.columns, "quarantined": checked.columns},
+        parts={"published": _FACT_COLUMNS, "quarantined": checked.columns},
     )
     both = stack(rows.withColumn("destination", F.lit(name)) for name, rows in stored.items())
     return both.select("run_id", "production_date", "machine_id", "failed_tests", "destination")

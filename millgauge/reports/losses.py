@@ -1,8 +1,9 @@
-"""What became of each line's planned time, and the runs in which most of it was lost."""
+"""What became of the planned time, and which runs and reasons cost the most."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millgauge.functions.arithmetic import ratio, total, total_if
 from millgauge.functions.calendar import month_start, year_month
 from millgauge.jobs import job
 from millgauge.operators.joins import lookup, present_in
@@ -66,3 +67,39 @@ def worst_runs_drilldown(spark: SparkSession, source: Source, top: int = 3) -> D
         F.coalesce("downtime_min", F.lit(0)).alias("downtime_min"),
         "top_reason_id",
     )
+
+
+@job
+def reason_lost_output(spark: SparkSession, source: Source) -> DataFrame:
+    """Value each stop reason by the good pieces that it cost, and not just by its minutes.
+
+    A minute on a fast machine is worth more than one on a slow machine. Each is valued at the pace
+    of good pieces that the machine has shown; ``unvalued_min`` are those of machines without one.
+    """
+    plant = Plant(spark, source)
+    paces = (
+        plant.runs.where("run_time_min > 0 AND good_count >= 0")
+        .groupBy("machine_id")
+        .agg((F.sum("good_count") / F.sum("run_time_min")).alias("pace"))
+    )
+    stopped = (
+        plant.stops.where("duration_min > 0")
+        .groupBy("machine_id", "reason_id")
+        .agg(F.sum("duration_min").alias("minutes"))
+    )
+    losses = (
+        lookup(stopped, paces, "machine_id")
+        .groupBy("reason_id")
+        .agg(
+            F.sum("minutes").alias("downtime_min"),
+            total_if(F.isnull("pace"), "minutes").alias("unvalued_min"),
+            total(F.col("minutes") * F.col("pace")).alias("lost_pieces"),
+        )
+    )
+    all_reasons = F.sum("lost_pieces").over(Window.partitionBy())
+    return losses.join(plant.reasons, "reason_id", "left").select(
+        "reason_id",
+        "reason_description",
+        *losses.columns[1:],
+        ratio("lost_pieces", all_reasons).alias("lost_share"),
+    )

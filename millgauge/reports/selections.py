@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millgauge.functions.arithmetic import total
 from millgauge.functions.measures import mean_measure
 from millgauge.jobs import job
-from millgauge.operators.joins import flag_present, lookup, present_in
+from millgauge.operators.joins import flag_present, lookup, present_in, stored_keys
 from millgauge.operators.rows import complete, label_rows, stack
 from millgauge.operators.runs import measured_runs
 from millgauge.sources.literals import literal_rows
@@ -154,7 +154,7 @@ def reason_selection_states(
         "operator_id": plant.operators,
         "shift_id": plant.shifts,
     }
-    chosen = plant.stops.where(F.col("reason_id") == reason_id)
+    chosen = stored_keys(plant.stops.where(F.col("reason_id") == reason_id), "run_id")
     runs = flag_present(plant.runs, chosen, "run_id", "is_associated")
     # Blanking the other runs' ids lets them collapse to one row per value before the shuffle.
     used = runs.withColumn("run_id", F.when(F.col("is_associated"), F.col("run_id")))

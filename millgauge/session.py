@@ -11,23 +11,38 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# No result depends on these settings. Joins count on the adaptive ones to split hot keys.
+# No result depends on these settings.
 DEFAULT_SETTINGS = {
-    # Recording the Python call site of every column makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Joins count on these two to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams that accept rows of any age keep more state than a heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(name: str = "millgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "millgauge", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one machine's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that small ones fill the cores a large one leaves idle.
 

@@ -61,26 +61,23 @@ class BatchTable:
         last = self.last_batch()
         self.commit(0 if last is None else last + 1, rows)
 
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood ``before`` a batch.
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows.
 
         ``keys_of`` has some or all of the key columns. It narrows the result to the values that
         occur in it, ahead of all other work.
         """
-        rows, batches = self._scan(before)
-        if keys_of is not None:
-            rows = present_in(rows, keys_of, [name for name in self.key if name in keys_of.columns])
+        rows, batches = self._scan(keys_of)
         if self.key and len(batches) > 1:
             # The oldest batch, usually the bulk of the table, replaces nothing: it is not grouped.
             later = rows.where(F.col("batch") > batches[0])
             newest = later.groupBy(*self.key).agg(F.max("batch").alias("newest"))
-            is_current = F.col("newest").isNull() | (F.col("batch") == F.col("newest"))
-            rows = lookup(rows, newest, self.key).where(is_current)
-        return rows.select(*self.columns)
+            rows = lookup(rows, newest, self.key).where("newest IS NULL OR batch = newest")
+        return rows.selectExpr(*self.columns)
 
-    def log(self, before: int | None = None) -> DataFrame:
-        """A plain scan that has all current rows, and may have rows that they replaced."""
-        return self._scan(before)[0].select(*self.columns)
+    def log(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but cheaper, because it may leave replaced rows in."""
+        return self._scan(keys_of)[0].selectExpr(*self.columns)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one complete batch brought."""
@@ -95,28 +92,31 @@ class BatchTable:
         """
         last = self.last_batch()
         if last is not None and last not in self._complete("snapshots"):
-            self._write("snapshots", last, self.read(before=last + 1).hint("rebalance"))
+            self._write("snapshots", last, self.read().hint("rebalance"))
 
-    def _complete(self, kind: str, before: int | None = None) -> list[int]:
+    def _complete(self, kind: str) -> list[int]:
         pattern = f"{escape_glob(self.location)}/{kind}/batch=*/{COMPLETE_MARKER}"
         folders = (marker.split("/")[-2] for marker in matching_paths(self.spark, pattern))
-        numbers = (int(folder.removeprefix("batch=")) for folder in folders)
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(int(folder.removeprefix("batch=")) for folder in folders)
 
-    def _scan(self, before: int | None) -> tuple[DataFrame, list[int]]:
+    def _scan(self, keys_of: DataFrame | None) -> tuple[DataFrame, list[int]]:
         """The rows of the last snapshot and of the batches after it, and their batch numbers."""
         columns = {**self.columns, "batch": "bigint"}
-        snapshot = self._complete("snapshots", before)[-1:]
-        changes = [n for n in self._complete("changes", before) if not snapshot or n > snapshot[0]]
-        parts = [
+        snapshot = self._complete("snapshots")[-1:]
+        changes = [n for n in self._complete("changes") if not snapshot or n > snapshot[0]]
+        if not snapshot and not changes:
+            return literal_rows(self.spark, columns).limit(0), []
+        rows = stack(
             self.spark.read.schema(ddl(columns))
             .option("basePath", f"{self.location}/{kind}")
             .parquet(*(f"{escape_glob(self.location)}/{kind}/batch={n}" for n in numbers))
             for kind, numbers in (("snapshots", snapshot), ("changes", changes))
             if numbers
-        ]
-        return stack(parts or [literal_rows(self.spark, columns).limit(0)]), snapshot + changes
+        )
+        if keys_of is not None:
+            rows = present_in(rows, keys_of, [name for name in self.key if name in keys_of.columns])
+        return rows, snapshot + changes
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        writer = replacing_writer(rows.select(*self.columns))
+        writer = replacing_writer(rows.selectExpr(*self.columns))
         writer.parquet(f"{self.location}/{kind}/batch={batch}")

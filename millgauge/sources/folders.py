@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from millgauge.session import is_local
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -70,7 +72,7 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach.")
 

@@ -12,9 +12,10 @@ from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from millgauge.operators.joins import lookup
 from millgauge.operators.rows import stack
 from millgauge.settings import WHOLE_FILE_BYTES
 from millgauge.sources.csv_records import records_of_contents, records_of_lines
@@ -42,7 +43,7 @@ def land_files(files: DataFrame, landing: str) -> None:
         file_system, root = FileSystem.from_uri(landing_uri)
         for batch in batches:
             for file in batch.to_pylist():
-                spare = "" if file["is_first"] else f"@{file['file_id']}"
+                spare = f"@{file['file_id']}" if file["is_namesake"] else ""
                 folder = "/".join(filter(None, (root, encoded(file["folder"]), spare)))
                 unfinished = f"{folder}/.{file['file_id']}.part"
                 file_system.create_dir(folder)
@@ -51,11 +52,12 @@ def land_files(files: DataFrame, landing: str) -> None:
                 file_system.move(unfinished, f"{folder}/{encoded(file['file_name']) or '%'}")
             yield batch.select(["file_id"])
 
-    namesakes = Window.partitionBy("folder", "file_name").orderBy("file_id")
-    numbered = files.withColumns(
-        {"is_first": F.row_number().over(namesakes) == 1, "content": F.col("content").cast("binary")}
+    place = ["folder", "file_name"]
+    firsts = files.groupBy(*place).agg(F.min("file_id").alias("first_id"), F.count("*").alias("n"))
+    marked = lookup(files, firsts.where("n > 1"), place).selectExpr(
+        "file_id", *place, "binary(content) AS content", "file_id > first_id AS is_namesake"
     )
-    numbered.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    marked.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
 class Delivery:

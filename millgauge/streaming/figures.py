@@ -88,16 +88,15 @@ def weekly_pareto(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     weeks = BatchTable(feed.spark, f"{folder}/table", _WEEK_COLUMNS, key=["week_start"])
 
     def book(arrived: DataFrame, batch: int) -> None:
-        order = list(_VERSION_COLUMNS)
-        versions.commit(batch, newer_versions(arrived, versions.log(), "event_id", order))
+        known = versions.log(keys_of=arrived)
+        versions.commit(batch, newer_versions(arrived, known, "event_id", list(_VERSION_COLUMNS)))
         changes = versions.changes(batch)
         bookings = stack([_bookings(changes, +1), _bookings(changes.select("replaced.*"), -1)])
         weeks.commit(batch, _ranked_weeks(stack([weeks.read(keys_of=bookings), bookings])))
 
     identified = complete(feed.stops, "event_id").select("event_id", *_VERSION_COLUMNS)
-    return LiveTable(
-        lambda: weeks.read().where(F.col("n_stops") > 0), [each_batch(identified, folder, book)]
-    )
+    writer = each_batch(identified, folder, book)
+    return LiveTable(feed.spark, lambda: weeks.read().where("n_stops > 0"), [writer])
 
 
 def feed_quality(feed: Feed, plant: Plant, folder: str) -> LiveTable:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.functions.calendar import time_slot
+from millgauge.functions.calendar import MICROS_PER_HOUR, time_slot
 from millgauge.jobs import job
 from millgauge.operators.rows import complete
 from millgauge.session import run_together
@@ -65,7 +65,8 @@ def delivered_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
         # Without this, Spark skips a file that is a week older than the newest one it has seen.
         maxFileAge="36500d",
     )
-    return LiveTable(stops.read, [each_batch(arrivals.load(landing).select("path"), folder, load)])
+    new_files = arrivals.load(landing).select("path")
+    return LiveTable(spark, stops.read, [each_batch(new_files, folder, load)])
 
 
 def distinct_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
@@ -80,7 +81,7 @@ def distinct_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     seen = stamped.groupBy(*STOP_COLUMNS).agg(is_new.alias("is_new"))
     distinct = upserted(seen.where("is_new").drop("is_new"), folder)
     unidentified = appended(feed.stops.where(F.isnull("event_id")), f"{folder}/unidentified")
-    return LiveTable(distinct.read, [*distinct.writers, *unidentified.writers])
+    return LiveTable(feed.spark, distinct.read, [*distinct.writers, *unidentified.writers])
 
 
 def matched_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
@@ -89,30 +90,36 @@ def matched_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     Either side waits in the state for a day at most. The time slot in the join key spreads a run id
     that keeps being reused over many tasks; a run's two days of reach touch exactly two slots.
     """
-    reach = F.expr(f"INTERVAL {MATCH_HOURS} HOURS")
-    stop_time, run_time = F.col("stop_exported_at"), F.col("run_exported_at")
+    reach, micros = MATCH_HOURS * MICROS_PER_HOUR, F.unix_micros("exported_at")
     stops = complete(feed.stops, "run_id").select(
         "event_id",
         "run_id",
         "reason_id",
         "duration_min",
         F.col("exported_at").alias("stop_exported_at"),
+        micros.alias("stop_micros"),
         time_slot("exported_at", 2 * MATCH_HOURS).alias("stop_slot"),
     )
-    first_slot = time_slot(F.col("exported_at") - reach, 2 * MATCH_HOURS)
+    first_slot = time_slot(F.timestamp_micros(micros - reach), 2 * MATCH_HOURS)
     runs = complete(feed.runs, "run_id").select(
         F.col("run_id").alias("own_run_id"),
         "product_id",
         "operator_id",
         "shift_id",
         F.col("exported_at").alias("run_exported_at"),
+        micros.alias("run_micros"),
         F.explode(F.array(first_slot, first_slot + 1)).alias("run_slot"),
     )
+    # Spark clears the state by a condition on intervals, whose days stretch with daylight saving.
+    # So that condition has some slack, and the exact one is on microseconds.
+    stop_time, run_time = F.col("stop_exported_at"), F.col("run_exported_at")
+    kept_for = F.expr(f"INTERVAL {MATCH_HOURS + 2} HOURS")
     pairs = stops.withWatermark("stop_exported_at", WATERMARK_DELAY).join(
         runs.withWatermark("run_exported_at", WATERMARK_DELAY),
         (F.col("run_id") == F.col("own_run_id"))
         & (F.col("stop_slot") == F.col("run_slot"))
-        & stop_time.between(run_time - reach, run_time + reach),
+        & stop_time.between(run_time - kept_for, run_time + kept_for)
+        & (F.abs(F.col("stop_micros") - F.col("run_micros")) <= reach),
     )
     of_stop = ("event_id", "run_id", "reason_id", "duration_min")
     of_run = ("product_id", "operator_id", "shift_id")
@@ -127,7 +134,9 @@ def stream_file_ingest(
     folder = (warehouse or Warehouse.scratch(spark)).folder(LIVE, "delivered_stops")
     plant, feed = Plant(spark, source), Feed(spark, f"{folder}/feed")
     files, live = plant.export_files, delivered_stops(feed, plant, folder)
-    instalment, n_instalments = instalment_of(files, F.hash("folder"))
+    # The files carry no time of arrival, so they come in the order of a ten-bit hash.
+    turn = F.shiftright(F.hash("folder", "file_name"), 22)
+    instalment, n_instalments = instalment_of(files, turn)
     for number in range(n_instalments):
         land_files(files.where(instalment == number), feed.folder)
         live.catch_up()

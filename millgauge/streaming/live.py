@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millgauge.session import is_local
 from millgauge.sources.batch_table import BatchTable
 from millgauge.sources.folders import make_folder
 from millgauge.sources.schemas import RUN_EXPORT_COLUMNS, STOP_EXPORT_COLUMNS, Columns, ddl
@@ -15,6 +16,7 @@ from millgauge.sources.schemas import RUN_EXPORT_COLUMNS, STOP_EXPORT_COLUMNS, C
 # file may still be on its way after a later one has been read.
 WATERMARK_DELAY = "1 hour"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _LOG = logging.getLogger(__name__)
 
 
@@ -59,19 +61,20 @@ class LiveTable:
     be stopped at any moment: started again, they neither lose nor double a row.
     """
 
+    spark: SparkSession
     read: Callable[[], DataFrame]
     writers: Sequence[DataStreamWriter]
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Start following the feed, with a micro-batch every ``interval``."""
-        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
+        return [self._started(writer.trigger(processingTime=interval)) for writer in self.writers]
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, and stop."""
         queries = []
         try:
             for writer in self.writers:
-                queries.append(writer.trigger(availableNow=True).start())
+                queries.append(self._started(writer.trigger(availableNow=True)))
             for query in queries:
                 query.awaitTermination()
                 _warn_of_dropped_rows(query)
@@ -79,6 +82,20 @@ class LiveTable:
             for query in queries:
                 query.stop()
 
+    def _started(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query. On a single machine it gets no more state partitions than there are cores.
+
+        Spark cannot merge a stream's small partitions, and writes files for each in every batch.
+        """
+        usual, cores = int(self.spark.conf.get(_PARTITIONS)), self.spark.sparkContext.defaultParallelism
+        if usual <= cores or not is_local(self.spark):
+            return writer.start()
+        self.spark.conf.set(_PARTITIONS, cores)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
+
 
 def _warn_of_dropped_rows(query: StreamingQuery) -> None:
     states = (state for progress in query.recentProgress for state in progress.stateOperators)
@@ -108,7 +125,7 @@ def upserted(stream: DataFrame, folder: str, key: Sequence[str] = ()) -> LiveTab
         else:
             table.commit(batch, changed)
 
-    return LiveTable(table.read, [each_batch(stream, folder, store)])
+    return LiveTable(table.spark, table.read, [each_batch(stream, folder, store)])
 
 
 def appended(stream: DataFrame, folder: str) -> LiveTable:
@@ -117,6 +134,7 @@ def appended(stream: DataFrame, folder: str) -> LiveTable:
     options = {"path": location, "checkpointLocation": f"{folder}/checkpoint"}
     make_folder(spark, location)
     return LiveTable(
+        spark,
         lambda: spark.read.schema(stream.schema).parquet(location),
         [stream.writeStream.format("parquet").options(**options)],
     )

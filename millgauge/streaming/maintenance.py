@@ -111,7 +111,7 @@ def breakdown_episodes(feed: Feed, plant: Plant, folder: str) -> LiveTable:
 
     reports = breakdowns(feed.stops, plant.reasons)
     writer = each_batch(reports.select("machine_id", "exported_at", "duration_min"), folder, merge)
-    return LiveTable(lambda: table.read().where(is_standing), [writer])
+    return LiveTable(feed.spark, lambda: table.read().where(is_standing), [writer])
 
 
 def _service_counters(news: DataFrame, stored: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def services_due(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     running = complete(feed.runs, *day).select(*day, "run_time_min")
     serviced = services(feed.stops).withColumnRenamed("production_date", "last_service_date")
     writer = each_batch(stack([running, serviced]), folder, count)
-    return LiveTable(lambda: table.read().drop("days_since"), [writer])
+    return LiveTable(feed.spark, lambda: table.read().drop("days_since"), [writer])
 
 
 @job

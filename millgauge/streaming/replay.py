@@ -5,14 +5,15 @@ row is delivered, unchanged, in instalments that bound the size of a micro-batch
 from its checkpoint for each instalment, and an interrupted replay can itself be run again.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millgauge.functions.arithmetic import clamp
+from millgauge.functions.calendar import time_slot
 from millgauge.operators.rows import stack
 from millgauge.session import run_together
 from millgauge.settings import REPLAY_ROWS_PER_CORE
@@ -34,13 +35,23 @@ LiveTableFactory = Callable[[Feed, Plant, str], LiveTable]
 
 
 def instalment_of(rows: DataFrame, position: Column) -> tuple[Column, int]:
-    """Each row's instalment, for about equal ones in the order of ``position``, and their number."""
+    """Each row's instalment and the number of instalments, which are of about equal size.
+
+    They follow the order of ``position``: a coarse whole number, such as the hour of arrival.
+    """
     spark = rows.sparkSession
     rows_at_once = REPLAY_ROWS_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
-    wanted = min(max(math.ceil(rows.count() / rows_at_once), MIN_INSTALMENTS), MAX_INSTALMENTS)
-    shares = [nth / wanted for nth in range(1, wanted)]
-    ends = rows.agg(F.percentile_approx(position, shares, 20 * wanted)).first()[0]
-    ends = sorted(set(ends or ()))
+    n_all = F.sum("count").over(Window.partitionBy())
+    n_before = F.sum("count").over(Window.orderBy("position")) - F.col("count")
+    wanted = clamp(F.ceil(n_all / rows_at_once), MIN_INSTALMENTS, MAX_INSTALMENTS)
+    parts = (
+        rows.groupBy(position.alias("position"))
+        .count()
+        .withColumn("part", F.floor(n_before / n_all * wanted))
+        .groupBy("part")
+        .agg(F.max("position").alias("end"))
+    )
+    ends = sorted(part.end for part in parts.collect())[:-1]
 
     def among(first: int, last: int) -> Column:
         if first == last:
@@ -55,7 +66,7 @@ def instalment_of(rows: DataFrame, position: Column) -> tuple[Column, int]:
 def _stage(spark: SparkSession, archives: Mapping[str, DataFrame], folder: str) -> None:
     """Write the archives to ``folder/TABLE/instalment=N``, all cut at the same instants."""
     stamps = stack(rows.select("exported_at") for rows in archives.values())
-    instalment, _ = instalment_of(stamps, F.unix_micros("exported_at"))
+    instalment, _ = instalment_of(stamps, time_slot("exported_at", hours=1))
 
     def write(table: str) -> None:
         writer = replacing_writer(archives[table].withColumn("instalment", instalment))

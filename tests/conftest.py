@@ -19,7 +19,7 @@ LARGE_DATA_SETTINGS = {
     "spark.millgauge.streamBroadcastBytes": "0",
     "spark.millgauge.streamSalts": "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
 

@@ -69,7 +69,7 @@ def month_close_restatement(spark: SparkSession, source: Source, closing_day: in
         total_if(is_final, "good_count").alias("final_good"),
     )
     restated = sums.where("closed_runs != final_runs OR closed_good != final_good")
-    return restated.withColumn("month", year_month("month")).withColumnRenamed("month", "year_month")
+    return restated.select("machine_id", year_month("month").alias("year_month"), *sums.columns[2:])
 
 
 @job
@@ -97,7 +97,8 @@ def resend_impact(spark: SparkSession, source: Source) -> DataFrame:
     once = monthly(stack([latest, exports.where(F.isnull("run_id"))]), "runs")
     counts = ["n_rows", "n_runs", "good_of_rows", "good_of_runs"]
     both = monthly(exports, "rows").join(once, "month", "left").fillna(0, counts)
-    return both.select(year_month("month").alias("year_month"), *counts, "oee_of_rows", "oee_of_runs")
+    means = ["oee_of_rows", "oee_of_runs"]
+    return both.select(year_month("month").alias("year_month"), *counts, *means)
 
 
 def _lags(exports: DataFrame, key: str) -> DataFrame:

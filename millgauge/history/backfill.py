@@ -47,7 +47,7 @@ class MonthlyDowntime:
         _by_month(stops).parquet(self.location)
 
     def backfill(self, stops: DataFrame, months: Sequence[str]) -> None:
-        """Replace ``months`` (``yyyy-MM``) with their rows in ``stops``. No other file is touched."""
+        """Replace ``months`` (``yyyy-MM``) with their rows in ``stops``, and touch no others."""
         chosen = stops.where(reduce(operator.or_, map(_is_in_month, months), F.lit(False)))
         _by_month(chosen).option("partitionOverwriteMode", "dynamic").parquet(self.location)
         # A dynamic overwrite passes over a month for which there are no rows any more.
@@ -70,7 +70,7 @@ def month_backfill(
     first_load_at: datetime = FIRST_LOAD_AT,
     months: Sequence[str] = BACKFILL_MONTHS,
 ) -> DataFrame:
-    """Load the downtime fact as of an instant, rebuild some months with their late stops, and sum up."""
+    """Load the downtime fact as of an instant, then rebuild some months with their late stops."""
     stops = Plant(spark, source).stop_exports
     table = MonthlyDowntime(warehouse or Warehouse.scratch(spark))
     table.load(stops.where(exported_between(None, epoch_micros(first_load_at))))

@@ -71,13 +71,15 @@ def usual_profiles(signals: DataFrame, min_runs: int) -> DataFrame:
 def scored_against(signals: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each run's signals as spreads from the usual, their joint length, and the largest of them."""
     plant_wide = profiles.where(F.isnull("machine_id"))
-    compared = with_overall(lookup(signals, profiles, "machine_id"), plant_wide, plant=F.first("usual"))
+    compared = lookup(signals, profiles, "machine_id")
+    compared = with_overall(compared, plant_wide, plant=F.first("usual"))
 
     def deviation(signal: str) -> Column:
         usual = F.coalesce(F.col("usual")[signal], F.col("plant")[signal])
         return ((F.col(signal) - usual["centre"]) / usual["spread"]).alias(f"{signal}_z")
 
-    deviations = compared.select("run_id", "production_date", "machine_id", *map(deviation, SIGNALS))
+    run = ("run_id", "production_date", "machine_id")
+    deviations = compared.select(*run, *map(deviation, SIGNALS))
     squares = [F.col(f"{signal}_z") ** 2 for signal in SIGNALS]
     largest = F.greatest(*squares)
     length = F.sqrt(array_sum(F.array_compact(F.array(*squares))))

@@ -107,8 +107,8 @@ def oee_change_points(
 ) -> DataFrame:
     """Split each machine's history into periods of stable effectiveness.
 
-    A period has at least ``min_days`` working days. A higher ``penalty`` asks for a larger or longer
-    change before a new period begins.
+    A period has at least ``min_days`` working days. A higher ``penalty`` asks for a larger or
+    longer change before a new period begins.
     """
     plant = Plant(spark, source)
     series = _series(machine_days(plant.runs, plant.machines), mean_of_points())

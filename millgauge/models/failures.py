@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millgauge.functions.arithmetic import array_sum, total_if
+from millgauge.functions.arithmetic import array_sum, total
 from millgauge.functions.categories import is_breakdown, is_service, is_unplanned
 from millgauge.jobs import job
 from millgauge.models import TRAIN_BEFORE
@@ -33,8 +33,8 @@ def weibull_fits(gaps: DataFrame, min_gaps: int) -> DataFrame:
     """The maximum-likelihood ``shape`` and ``scale_days`` of each machine's ``gap_days``.
 
     The likelihood's slope in the shape falls steadily, so halving steps on a logarithmic scale find
-    its zero without a starting guess. Gaps are taken relative to the longest, which keeps all powers
-    between 0 and 1.
+    its zero without a starting guess. Gaps are taken relative to the longest, which keeps all
+    powers between 0 and 1.
     """
     counted = gaps.groupBy("machine_id", "gap_days").agg(F.count("*").alias("n"))
     machines = counted.groupBy("machine_id").agg(
@@ -79,7 +79,7 @@ def failure_weibull_fit(spark: SparkSession, source: Source, min_gaps: int = 10)
 
 
 def scheduled_days(plant: Plant) -> DataFrame:
-    """Each listed machine's days with a run: ``had_breakdown``, and the features to predict it from.
+    """Each listed machine's days with a run: ``had_breakdown``, and the features that predict it.
 
     Of the day itself only the planned time is used. All else comes from strictly earlier dates.
     """
@@ -91,7 +91,7 @@ def scheduled_days(plant: Plant) -> DataFrame:
         .groupBy(*day)
         .agg(
             F.bool_or("is_run").alias("has_run"),
-            (total_if(F.col("planned_time_min") > 0, "planned_time_min") / SHIFT_MIN).alias("shifts"),
+            (total(F.greatest("planned_time_min", F.lit(0))) / SHIFT_MIN).alias("shifts"),
             F.count_if(is_breakdown()).alias("n_breakdowns"),
             F.count_if(is_unplanned()).alias("n_stops"),
             F.max(F.when(is_service(), F.col("production_date"))).alias("serviced_on"),
@@ -101,9 +101,10 @@ def scheduled_days(plant: Plant) -> DataFrame:
     ever = in_time.rowsBetween(Window.unboundedPreceding, -1)
     lately = in_time.rangeBetween(-RECENT_DAYS, -1)
 
-    def log_rate(events: str, window) -> Column:
+    def log_rate(events: str, past: WindowSpec) -> Column:
         """Events per shift. A machine without a past starts from one in four shifts."""
-        seen, shifts = (F.coalesce(F.sum(name).over(window), F.lit(0)) for name in (events, "shifts"))
+        seen = F.coalesce(F.sum(events).over(past), F.lit(0))
+        shifts = F.coalesce(F.sum("shifts").over(past), F.lit(0))
         return F.log((seen + 1) / (shifts + 4))
 
     unserviced = F.datediff("production_date", F.max("serviced_on").over(ever)) / WORN_AFTER_DAYS
@@ -127,7 +128,7 @@ def _with_vector(days: DataFrame) -> DataFrame:
 
 def train_risk_model(days: DataFrame, warehouse: Warehouse) -> None:
     """Fit a logistic regression to :func:`scheduled_days`, and store it in ``warehouse``."""
-    # Laplace's rule: one neutral day of each outcome keeps the fit finite if only one ever occurred.
+    # Laplace's rule: one neutral day of each outcome keeps the fit finite if only one occurred.
     prior = literal_rows(days.sparkSession, {"had_breakdown": "boolean"}, [(True,), (False,)])
     examples = _with_vector(stack([days, prior]).fillna(0.0, FEATURES))
     labelled = examples.withColumn("label", F.col("had_breakdown").cast("double"))

@@ -21,7 +21,7 @@ N_BACKTESTS = 6
 
 
 def _smoothed(origin: Column, half_life: Column) -> Column:
-    """The mean oee of the ``weeks`` before ``origin``, with weights that halve every ``half_life``."""
+    """The mean oee of the ``weeks`` before ``origin``; weights halve every ``half_life`` weeks."""
     known = F.filter("weeks", lambda week: week["number"] < origin)
 
     def add(so_far: Column, week: Column) -> Column:
@@ -45,7 +45,7 @@ def _weeks_from(origin: Column, n_weeks: int) -> Column:
 
 
 def best_half_life(series: DataFrame, horizon: int) -> float:
-    """The half-life that would have forecast the last periods before week 0 best, on all machines."""
+    """The half-life that would best have forecast all machines' last periods before week 0."""
     origins = F.lit([-horizon * nth for nth in range(1, N_BACKTESTS + 1)])
     trials = series.withColumn("origin", F.explode(origins)).select(
         F.array(*(_smoothed(F.col("origin"), F.lit(h)) for h in HALF_LIVES)).alias("forecasts"),

@@ -28,7 +28,8 @@ def machine_planning_groups(spark: SparkSession, source: Source) -> DataFrame:
     plant = Plant(spark, source)
     machines = plant.machines.select("machine_id")
     made = plant.runs.select("machine_id", "product_id").distinct()
-    made = materialize(present_in(present_in(made, machines, "machine_id"), plant.products, "product_id"))
+    made = present_in(made, machines, "machine_id")
+    made = materialize(present_in(made, plant.products, "product_id"))
     first_makers = made.groupBy("product_id").agg(F.min("machine_id").alias("a"))
     links = lookup(made, first_makers, "product_id").withColumnRenamed("machine_id", "b")
 

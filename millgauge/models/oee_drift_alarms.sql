@@ -11,7 +11,8 @@ WITH RECURSIVE days AS (
     FROM days WHERE day_no <= 20 GROUP BY machine_id
     UNION ALL
     SELECT c.machine_id, d.day_no, baseline_points,
-           greatest(0, if(drift_points > 5000, 0, drift_points) + baseline_points - day_points - 300)
+           greatest(0, if(drift_points > 5000, 0, drift_points)
+                           + baseline_points - day_points - 300)
     FROM chart c JOIN days d ON d.machine_id = c.machine_id AND d.day_no = c.day_no + 1
 )
 SELECT machine_id, production_date AS alarm_date, baseline_points, day_points, drift_points

@@ -11,7 +11,7 @@ from datetime import date
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millgauge.functions.arithmetic import ratio, total
@@ -44,12 +44,12 @@ CAUSE_COLUMNS = {
 }
 
 
-def _clearest_fall(runs: DataFrame, month: str | None):
-    """The figures of the falling month that stands out most from chance, or of ``month`` if it fell."""
+def _clearest_fall(runs: DataFrame, month: str | None) -> Row | None:
+    """The figures of ``month`` if it fell, or else of the fall that stands out most from chance."""
     months = runs.groupBy(month_start("production_date").alias("month")).agg(
         F.count("*").alias("n_runs"), mean_measure("oee").alias("mean")
     )
-    before = months.withColumn("month", F.add_months("month", 1)).toDF("month", "n_before", "before")
+    before = months.selectExpr("add_months(month, 1) month", "n_runs n_before", "mean before")
     changes = months.join(before, "month").withColumn("change", F.col("mean") - F.col("before"))
     falls = changes.where(F.col("change") < 0)
     if month:
@@ -58,14 +58,15 @@ def _clearest_fall(runs: DataFrame, month: str | None):
     return falls.orderBy(F.col("change") / noise, "month").first()
 
 
-def _contributions(runs: DataFrame, stops: DataFrame, fall) -> DataFrame:
+def _contributions(runs: DataFrame, stops: DataFrame, fall: Row) -> DataFrame:
     """The runs of the two months, each with its costliest stop reason and its ``contribution``."""
-    start = F.lit(fall.month)
-    compared = runs.where(F.col("production_date").between(F.add_months(start, -1), F.last_day(start)))
+    day, start = F.col("production_date"), F.lit(fall.month)
+    compared = runs.where(day.between(F.add_months(start, -1), F.last_day(start)))
     reasons = costliest_reasons(present_in(stops, compared, "run_id"))
-    is_before = F.col("production_date") < start
+    reasons = reasons.withColumnRenamed("top_reason_id", "reason_id")
+    is_before = day < start
     weight = F.when(is_before, -1 / fall.n_before).otherwise(1 / fall.n_runs)
-    return lookup(compared, reasons.withColumnRenamed("top_reason_id", "reason_id"), "run_id").select(
+    return lookup(compared, reasons, "run_id").select(
         *DIMENSIONS,
         "oee",
         is_before.alias("is_before"),
@@ -74,7 +75,7 @@ def _contributions(runs: DataFrame, stops: DataFrame, fall) -> DataFrame:
 
 
 def _evidence() -> Column:
-    """Aggregate: the slice's part in the fall, in standard errors. One freak run cannot exceed 1."""
+    """Aggregate: the slice's part in the fall, in standard errors; at most 1 for one freak run."""
     contribution = F.col("contribution")
     return ratio(-F.sum(contribution), F.sqrt(F.sum(contribution * contribution)))
 

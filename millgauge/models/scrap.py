@@ -46,7 +46,7 @@ def scrap_rate_model(
     warehouse: Warehouse | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
-    """Learn from earlier runs the scrap rate to expect from each later one, for material planning."""
+    """Learn from earlier runs the scrap rate to expect of later ones, for material planning."""
     warehouse, plant = warehouse or Warehouse.scratch(spark), Plant(spark, source)
     categories = plant.products.select("product_id", "product_category")
     runs = lookup(plant.runs.where(has_scrap_rate()), categories, "product_id")

@@ -54,7 +54,7 @@ def _log_odds(share: Column) -> Column:
 
 
 def train_category_model(labelled: DataFrame) -> DataFrame:
-    """A naive Bayes model: the plant's log odds of ``is_unplanned``, and each clue's shift of them."""
+    """A naive Bayes model: the plant's log odds of ``is_unplanned``, and each clue's shift."""
     counts = materialize(
         labelled.groupBy(*CLUES)
         .agg(F.count("*").alias("n_stops"), F.count_if("is_unplanned").alias("n_unplanned"))
@@ -87,8 +87,8 @@ def stop_category_model(
 ) -> DataFrame:
     """Learn whether stops without a usable category were probably unplanned.
 
-    The clues are a stop's length, its machine and its place in its run, never its reason. Stops from
-    ``train_before`` on are scored even if they have a category, which shows how well the model does.
+    The clues are a stop's length, its machine and its place in its run, never its reason. Stops
+    from ``train_before`` on are scored even if they have a category, to show how well it works.
     """
     warehouse, plant = warehouse or Warehouse.scratch(spark), Plant(spark, source)
     stops = described_stops(plant.stops, plant.reasons)

@@ -42,7 +42,7 @@ def _distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _one_start(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, list]:
-    """Cost and centres from k-means++ seeding and Lloyd's steps; infinite cost if a cluster dies."""
+    """Cost and centres from k-means++ and Lloyd's steps; infinite cost if a cluster dies out."""
     random = np.random.default_rng(seed)
     centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
     while len(centres) < min(k, len(cells)):

@@ -30,7 +30,7 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def with_component(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``, which is equal for nodes that a chain of ``edges`` (``a``, ``b``) connects.
+    """Add ``component``, equal for nodes that a chain of ``edges`` (``a``, ``b``) connects.
 
     Each step merges every node into a leader among its neighbours, until no edge is left. Leaders
     are chosen alternately by id, which collapses a hub at once, and by a fresh hash, which shrinks

@@ -1,8 +1,8 @@
 """Additive models with one effect per machine, product, operator or other level.
 
-A model is a table of ``factor``, ``level`` and ``effect``, in which the factor ``overall`` holds the
-part that all rows share. The levels grow with the plant, so a model is applied by joins rather than
-shipped to the tasks as a vector.
+A model is a table of ``factor``, ``level`` and ``effect``, in which the factor ``overall`` holds
+the part that all rows share. The levels grow with the plant, so a model is applied by joins rather
+than shipped to the tasks as a vector.
 """
 
 from collections.abc import Sequence
@@ -33,11 +33,11 @@ class NoConvergenceError(ArithmeticError):
 def with_summed_effects(
     rows: DataFrame, effects: DataFrame, factors: Sequence[str], name: str
 ) -> DataFrame:
-    """Add the overall effect plus those of the row's levels. A null or unseen level adds nothing."""
+    """Add the overall effect plus those of the row's levels. A null or unseen level has none."""
     overall = effects.where(F.col("factor") == OVERALL)
     rows = with_overall(rows, overall, **{name: F.sum("effect")})
     for factor in factors:
-        levels = effects.where(F.col("factor") == factor).select(F.col("level").alias(factor), "effect")
+        levels = effects.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", "effect")
         summed = F.col(name) + F.coalesce("effect", F.lit(0.0))
         rows = lookup(rows, levels, factor).withColumn(name, summed).drop("effect")
     return rows
@@ -130,9 +130,8 @@ def _solve_by_joins(levels: DataFrame, links: DataFrame) -> DataFrame:
         state = materialize(stack(parts).groupBy("a").agg(*(F.sum(v).alias(v) for v in vectors)))
 
         stride = error / state.agg(F.sum(direction * response)).first()[0]
-        state = state.withColumns(
-            {"effect": F.col("effect") + stride * direction, "residual": residual - stride * response}
-        )
+        state = state.withColumn("effect", F.col("effect") + stride * direction)
+        state = state.withColumn("residual", residual - stride * response)
         error, last_error = state.agg(F.sum(residual * residual / diagonal)).first()[0], error
         state = state.withColumn("direction", residual / diagonal + error / last_error * direction)
     raise NoConvergenceError(f"The effects have not settled after {MAX_STEPS} steps.")

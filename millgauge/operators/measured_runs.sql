@@ -7,7 +7,7 @@ WITH components AS (
            m.ideal_cycle_time_sec,
            round(r.run_time_min::DOUBLE / nullif(r.planned_time_min, 0) * 10000) / 10000
                AS availability,
-           CASE WHEN r.total_count IS NOT NULL AND r.run_time_min <> 0 AND m.ideal_cycle_time_sec <> 0
+           CASE WHEN total_count IS NOT NULL AND run_time_min <> 0 AND m.ideal_cycle_time_sec <> 0
                 THEN least(1, round(r.total_count
                                     / (r.run_time_min::DOUBLE * 60 / m.ideal_cycle_time_sec)
                                     * 10000) / 10000)

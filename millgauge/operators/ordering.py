@@ -150,7 +150,7 @@ class Ordering:
         return sliced.join(handover, _SLICE, "left"), window, F.col(_CARRIED)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the number of the last cut at or before each row, if it is a cut of the row's group."""
+        """Add the number of the last cut at or before each row, if that cut is in its group."""
         found, position = F.col(_SLICE), _position(self.keys, self.order)
         rows = rows.withColumn(_SLICE, F.lit(-1))
         for bit in reversed(range(self.n_cuts.bit_length())):

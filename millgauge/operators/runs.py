@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millgauge.functions import measures
 from millgauge.operators.joins import lookup
+from millgauge.operators.rows import complete
 
 
 def with_machine(rows: DataFrame, machines: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def scored_runs(runs: DataFrame, machines: DataFrame) -> DataFrame:
 
 def machine_history(runs: DataFrame, machines: DataFrame) -> DataFrame:
     """The scored, dated runs of listed machines: what a machine's time series are made of."""
-    return scored_runs(runs.where(F.col("production_date").isNotNull()), machines).where("is_listed")
+    return scored_runs(complete(runs, "production_date"), machines).where("is_listed")
 
 
 def machine_days(runs: DataFrame, machines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from millgauge.operators.rows import stack
 def newer_versions(
     arrived: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
-    """Per key, the greatest ``arrived`` row by ``order``, if it is greater than all ``stored`` ones.
+    """Per key, the greatest ``arrived`` row by ``order``, if it beats all ``stored`` ones.
 
     The result has the key, the ``order`` columns, and ``replaced``: a struct of the greatest stored
     row, null for a new key. Both sides may repeat a key any number of times.

@@ -10,5 +10,6 @@ FROM (
     SELECT 'dim_machines', *, NULL, NULL FROM machines
     UNION ALL SELECT 'dim_products', *, NULL, NULL, NULL FROM products
     UNION ALL SELECT 'dim_downtime_reasons', *, NULL, NULL, NULL FROM downtime_reasons
-    UNION ALL SELECT 'dim_shifts', shift_id, shift_name, NULL, NULL, start_hour, end_hour FROM shifts
+    UNION ALL
+    SELECT 'dim_shifts', shift_id, shift_name, NULL, NULL, start_hour, end_hour FROM shifts
 ) members (table_name, id, name, grouping_text, cycle, start_hour, end_hour)

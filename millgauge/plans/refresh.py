@@ -72,7 +72,7 @@ def dashboard_figures(production: DataFrame, downtime: DataFrame) -> DataFrame:
         F.sum("duration_min").cast("double").alias("pareto")
     )
     cards = kpis.withColumn("panel", F.lit("kpi")).unpivot("panel", None, "item", "figure")
-    charts = [chart.unpivot("item", None, "panel", "figure") for chart in (machines, months, reasons)]
+    charts = [rows.unpivot("item", None, "panel", "figure") for rows in (machines, months, reasons)]
     return stack([cards, *charts])
 
 
@@ -80,7 +80,7 @@ def dashboard_figures(production: DataFrame, downtime: DataFrame) -> DataFrame:
 def full_refresh(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Deliver the source tables as CSV, refresh everything from them, and read off the dashboard."""
+    """Deliver the source tables as CSV, refresh everything from them, and read the dashboard."""
     warehouse = warehouse or Warehouse.scratch(spark)
     landing, export = scratch_folder(spark), warehouse.folder(EXPORT_FOLDER)
     write_tables(spark, Plant(spark, source).tables(), landing)

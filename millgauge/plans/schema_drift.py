@@ -48,7 +48,7 @@ def csv_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
     declared = literal_rows(
         spark,
         {"table_name": "string", "column_name": "string", "declared_type": "string"},
-        [(table, *column) for table, columns in SOURCE_COLUMNS.items() for column in columns.items()],
+        [(table, *column) for table in SOURCE_COLUMNS for column in SOURCE_COLUMNS[table].items()],
     )
     inferred = infer_types(delivered_records(files, *SOURCE_COLUMNS))
     compared = lookup(headers, declared, ["table_name", "column_name"])

@@ -49,7 +49,9 @@ def reconcile_runs(runs: DataFrame, stops: DataFrame, operators: DataFrame) -> D
             for name, (_, expected, actual) in rules.items()
         )
     )
-    return broken.select("run_id", "rule_name", figures[0].alias("expected"), figures[1].alias("actual"))
+    return broken.select(
+        "run_id", "rule_name", figures[0].alias("expected"), figures[1].alias("actual")
+    )
 
 
 def mismatched_stops(stops: DataFrame, runs: DataFrame) -> DataFrame:

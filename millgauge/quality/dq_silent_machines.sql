@@ -3,7 +3,8 @@ WITH days AS (
     SELECT machine_id,
            production_date,
            production_date - 1
-               - lag(production_date) OVER (PARTITION BY machine_id ORDER BY production_date) AS pause
+               - lag(production_date) OVER (PARTITION BY machine_id ORDER BY production_date)
+               AS pause
     FROM production_runs
     GROUP BY machine_id, production_date
 ), habits AS (

@@ -18,7 +18,8 @@ def dq_silent_machines(spark: SparkSession, source: Source, min_days: int = 3) -
     """
     plant = Plant(spark, source)
     runs = plant.runs.select("machine_id", "production_date")
-    before = F.lag("production_date").over(Window.partitionBy("machine_id").orderBy("production_date"))
+    in_time = Window.partitionBy("machine_id").orderBy("production_date")
+    before = F.lag("production_date").over(in_time)
     habits = (
         complete(runs, *runs.columns)
         .distinct()

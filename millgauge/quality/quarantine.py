@@ -20,7 +20,7 @@ def _is_unknown(key: str, known: str) -> Column:
 
 
 def checked_fact(plant: Plant) -> DataFrame:
-    """The production fact with ``failed_tests``: the names of the tests that a row fails, if any."""
+    """The production fact with ``failed_tests``: the names of the tests that a row fails."""
     runs = plant.runs
     # Repeated ids travel with the stop minutes, so that the wide run rows are shuffled only once.
     repeated = runs.groupBy("run_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1")

@@ -44,7 +44,7 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
 
 @job
 def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """List the keys that fail a uniqueness test. One version means plain copies; more, conflicts."""
+    """List the keys that fail a uniqueness test, telling plain copies from conflicting rows."""
     plant = Plant(spark, source)
     return stack(
         duplicate_keys(plant.table(table), key).select(F.lit(model).alias("model_name"), "*")
@@ -53,28 +53,23 @@ def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _missing_component() -> Column:
-    return F.when(has_quality(), "availability").when(has_availability(), "quality").otherwise("both")
+    one = F.when(has_quality(), "availability").when(has_availability(), "quality")
+    return one.otherwise("both")
 
 
 @job
 def dq_null_rows(spark: SparkSession, source: Source) -> DataFrame:
     """List the rows that fail a not-null test, and why a run has no effectiveness figure."""
     plant = Plant(spark, source)
-    run_nulls = {
-        "run_id": F.isnull("run_id"),
-        "machine_id": F.isnull("machine_id"),
-        "oee": ~is_scored(),
-    }
-    cause = F.when(F.col("column_name") == "oee", _missing_component())
-    failing = {
-        "operators": label_rows(plant.operators, "column_name", {"operator_id": F.isnull("operator_id")}),
-        "production_runs": label_rows(plant.runs, "column_name", run_nulls).withColumn("cause", cause),
-        "downtime_events": label_rows(plant.stops, "column_name", {"event_id": F.isnull("event_id")}),
-    }
-    return stack(
-        failing[table].withColumns({"model_name": F.lit(model), "row_id": F.col(key)})
-        for model, (table, key) in KEYED_MODELS.items()
-    ).select("model_name", "column_name", "row_id", "production_date", "cause")
+    failing = []
+    for model, (table, key) in KEYED_MODELS.items():
+        tests = {key: F.isnull(key)}
+        if table == "production_runs":
+            tests |= {"machine_id": F.isnull("machine_id"), "oee": ~is_scored()}
+        rows = label_rows(plant.table(table), "column_name", tests)
+        failing.append(rows.withColumns({"model_name": F.lit(model), "row_id": F.col(key)}))
+    cause = F.when(F.col("column_name") == "oee", _missing_component()).alias("cause")
+    return stack(failing).select("model_name", "column_name", "row_id", "production_date", cause)
 
 
 @job

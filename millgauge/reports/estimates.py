@@ -20,7 +20,7 @@ MARGIN_ERRORS = 1.96
 
 
 def _distinct_sketch(column: str) -> Column:
-    """The values are hashed first because a sketch would skip the empty text, which is an id too."""
+    """Values are hashed first because a sketch would skip the empty text, which is an id too."""
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
 
 

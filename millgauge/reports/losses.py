@@ -55,7 +55,8 @@ def worst_runs_drilldown(spark: SparkSession, source: Source, top: int = 3) -> D
     month = month_start("production_date").alias("month")
     lowest = runs.groupBy("production_line", month, "run_id").agg(F.min("oee").alias("oee"))
     # Spark applies the rank limit in every task before it gathers a line's month in one.
-    place = F.row_number().over(Window.partitionBy("production_line", "month").orderBy("oee", "run_id"))
+    worst_first = Window.partitionBy("production_line", "month").orderBy("oee", "run_id")
+    place = F.row_number().over(worst_first)
     worst = materialize(lowest.withColumn("place", place).where(F.col("place") <= top))
     stopped = costliest_reasons(present_in(plant.stops, worst, "run_id"))
     return lookup(worst, stopped, "run_id").select(

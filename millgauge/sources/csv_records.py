@@ -20,7 +20,7 @@ _CAUSE_BY_TYPE = {"date": "bad_date", "bigint": "bad_number"}
 
 
 def _computed_once(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add columns through a generator, so that later filters use them and don't compute them anew."""
+    """Add columns through a generator, so that a later filter does not compute them again."""
     named = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
     return rows.selectExpr("*", f"inline_outer(array(struct({named})))")
 
@@ -115,7 +115,7 @@ def parse_records(records: DataFrame, columns: Columns) -> DataFrame:
 
 
 def check_records(records: DataFrame, tables: Mapping[str, Columns]) -> DataFrame:
-    """The verdict of :func:`parse_records` alone, in one pass over records with a ``table_name``."""
+    """Just the verdict of :func:`parse_records`, in one pass over records of any ``table_name``."""
     columns, owners = {}, defaultdict(list)
     for table, declared in tables.items():
         for name in (name for name, kind in declared.items() if kind in _CAUSE_BY_TYPE):
@@ -126,7 +126,7 @@ def check_records(records: DataFrame, tables: Mapping[str, Columns]) -> DataFram
 
 
 def _parsed(records: DataFrame, columns: Columns, applies: Mapping[str, str]) -> DataFrame:
-    """Read each of ``columns`` from the records for which its SQL condition in ``applies`` holds."""
+    """Read each of ``columns`` from the records that meet its SQL condition in ``applies``."""
     places = [
         f"if({applies[name]}, int(array_position(header, '{name}')), 0) AS _place_{name}"
         for name in columns
@@ -144,7 +144,8 @@ def _parsed(records: DataFrame, columns: Columns, applies: Mapping[str, str]) ->
         for name in (name for name, kind in columns.items() if kind == checked_kind):
             is_unreadable = f"_field_{name} != '' AND {name} IS NULL"
             faults.append(fault(is_unreadable, precedence, f"_place_{name}", cause, f"'{name}'"))
-    judged = _computed_once(picked, **values).selectExpr("*", f"least({', '.join(faults)}, NULL) AS fault")
+    first_fault = f"least({', '.join(faults)}, NULL) AS fault"
+    judged = _computed_once(picked, **values).selectExpr("*", first_fault)
     identity = [name for name in records.columns if name != "header"]
     return judged.selectExpr(*identity, *columns, "fault.cause", "fault.name AS column_name")
 

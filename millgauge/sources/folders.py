@@ -60,7 +60,7 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole table and marks it complete, whatever the session's defaults."""
+    """A writer that replaces a whole table and marks it complete, whatever the session says."""
     options = {
         "partitionOverwriteMode": "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
@@ -78,7 +78,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under the cluster's checkpoint folder. It goes when the application ends."""
+    """Make a new folder under the cluster's checkpoint folder, to last as long as the session."""
     location = f"{_scratch_root(spark)}/millgauge-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)

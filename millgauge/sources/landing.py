@@ -104,7 +104,8 @@ class Delivery:
 
     def site_folder(self) -> Column:
         """The folder that holds the file at ``path``, relative to the landing folder."""
-        below_landing = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{self._depth}}}(.*?)(?:/@-?\d+)?/[^/]+\z"
+        landing = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{self._depth}}}"
+        below_landing = landing + r"(.*?)(?:/@-?\d+)?/[^/]+\z"
         escaped = F.substr(F.regexp_extract("path", below_landing, 1), F.lit(2))
         # Once for the URI that Spark reports, once for the encoding of ``land_files``.
         return _percent_decoded(_percent_decoded(escaped))

@@ -1,4 +1,4 @@
-"""The plant's source tables: a folder with one ``TABLE.parquet`` for each, or DataFrames by name."""
+"""The plant's source tables: a folder with a ``TABLE.parquet`` for each, or DataFrames by name."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass

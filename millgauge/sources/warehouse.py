@@ -98,7 +98,8 @@ class Warehouse:
         for value, columns in parts.items():
             part = f"{location}/{by}={value}"
             make_folder(self.spark, part)
-            stored[value] = self.attach(layer, f"{table}_{value}", part, rows.select(*columns).schema)
+            schema = rows.select(*columns).schema
+            stored[value] = self.attach(layer, f"{table}_{value}", part, schema)
         return stored
 
     def attach(self, layer: str, table: str, location: str, schema: StructType) -> DataFrame:

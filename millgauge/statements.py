@@ -19,4 +19,5 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """The SQL called ``name``, ready to run on views named after the source tables."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))
-    return template.substitute({part: f"({statement(part)})" for part in template.get_identifiers()})
+    parts = {part: f"({statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(parts)

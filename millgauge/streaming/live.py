@@ -87,7 +87,8 @@ class LiveTable:
 
         Spark cannot merge a stream's small partitions, and writes files for each in every batch.
         """
-        usual, cores = int(self.spark.conf.get(_PARTITIONS)), self.spark.sparkContext.defaultParallelism
+        usual = int(self.spark.conf.get(_PARTITIONS))
+        cores = self.spark.sparkContext.defaultParallelism
         if usual <= cores or not is_local(self.spark):
             return writer.start()
         self.spark.conf.set(_PARTITIONS, cores)
@@ -100,7 +101,7 @@ class LiveTable:
 def _warn_of_dropped_rows(query: StreamingQuery) -> None:
     states = (state for progress in query.recentProgress for state in progress.stateOperators)
     if any(state.numRowsDroppedByWatermark for state in states):
-        _LOG.warning("Rows came in further out of order than the watermark allows and were left out.")
+        _LOG.warning("Rows came later than the watermark allows, and were left out.")
 
 
 def each_batch(

@@ -171,7 +171,7 @@ def stream_downtime_alerts(
 def stream_breakdown_episodes(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Group a machine's closely spaced breakdowns into episodes, to spot repairs that didn't hold."""
+    """Group a machine's closely spaced breakdowns into episodes, to spot repairs that failed."""
     plant = Plant(spark, source)
     return replayed(breakdown_episodes, plant, warehouse, downtime_events=plant.stop_exports)
 

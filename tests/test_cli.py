@@ -29,7 +29,8 @@ def test_run_takes_options_and_filters(spark, plant_dir, tmp_path):
 
 
 def test_a_strict_refresh_ends_with_the_failed_tests(spark, plant_dir, tmp_path, capsys):
-    write_tables(spark, Plant(spark, plant_dir(production_runs=[run(None)])).tables(), f"{tmp_path}/in")
+    plant = Plant(spark, plant_dir(production_runs=[run(None)]))
+    write_tables(spark, plant.tables(), f"{tmp_path}/in")
     folders = f"--landing {tmp_path}/in --warehouse {tmp_path}/kept --export {tmp_path}/out"
     assert main(f"refresh {folders} --strict".split()) == 1
     assert "not_null on fct_production.run_id" in capsys.readouterr().err

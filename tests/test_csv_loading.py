@@ -29,29 +29,31 @@ def quoted(text: str | None) -> str:
     return "" if text is None else '"' + text.replace('"', '""') + '"'
 
 
-# Deliberately corrupted deliveries, made up for the test.
+ODD_MACHINES = f'{MARK}"machine_id",extra,ideal_cycle_time_sec\r\n01,1.5,12\r\n\r\n02,2,x'
+ODD_PRODUCTS = "product_id,product_name\n" + "".join(f"P,{quoted(t)}\n" for t in AWKWARD_TEXTS)
+ODD_OPERATORS = "\n\noperator_id,duration_min,production_date\nW1,x,y\nW1,x,y\nW2\nW,1,2,3\n"
+ODD_RUNS = "good_count,production_date\n" + "\n".join(f"1,{day}\nx,{day}" for day in DATES)
+ODD_FOLDERS = ["", "..", "_x", ".x", "x/y", "x y+z%20", "x=1", "[x]*{,}", "São:#?", "@1", "2", "2"]
 ODD_FILES = [
-    ("a", "machines.csv", f'{MARK}"machine_id",extra,ideal_cycle_time_sec\r\n01,1.5,12\r\n\r\n02,2,x'),
-    ("a", "products.csv", "product_id,product_name\n" + "".join(f"P,{quoted(t)}\n" for t in AWKWARD_TEXTS)),
-    ("a", "operators.csv", "\n\noperator_id,duration_min,production_date\nW1,x,y\nW1,x,y\nW2\nW,1,2,3\n"),
+    ("a", "machines.csv", ODD_MACHINES),
+    ("a", "products.csv", ODD_PRODUCTS),
+    ("a", "operators.csv", ODD_OPERATORS),
     ("a", "shifts.csv", "end_hour,shift_id,start_hour\nx,SA,y\n1,SB,y\n,,\n \n"),
     ("a", "downtime_reasons.csv", 'reason_id\n""\nD1\n" "\n'),
     ("a", "downtime_events.csv", "event_id,duration_min\n" + "\n".join(f"E,{n}" for n in NUMBERS)),
-    ("a", "production_runs.csv", "good_count,production_date\n" + "\n".join(f"1,{d}\nx,{d}" for d in DATES)),
+    ("a", "production_runs.csv", ODD_RUNS),
     ("a", "Machines.csv", "machine_id\nIGNORED\n"),
     ("a", "machines.csv.bak", "machine_id\nIGNORED\n"),
     ("a", "old/machines.csv", "machine_id\nIGNORED\n"),
     ("b", "machines.csv", None),
     ("b", "products.csv", ""),
     ("b", "shifts.csv", MARK),
-    ("b", "operators.csv", 'Operator_id, shift_id,"odd ""name""",\n1,2024-01-01,99999999999999999999,\n'),
+    ("b", "operators.csv", f'Operator_id, shift_id,"odd ""name""",\n1,2024-01-01,{10**20},\n'),
     ("b", "production_runs.csv", RUN_HEADER),
     ("b", "production_runs.csv", f"{RUN_HEADER}\n007,2024-01-02,SA, M1 ,,W1,480,470,10,9,1\n"),
     *(
         (folder, "downtime_events.csv", f"{STOP_HEADER}\nE{number},R1,M1,2024-01-02,D1,5\n")
-        for number, folder in enumerate(
-            ["", "..", "_x", ".x", "x/y", "x y+z%20", "x=1", "[x]*{,}", "São:#?", "@1", "twice", "twice"]
-        )
+        for number, folder in enumerate(ODD_FOLDERS)
     ),
 ]
 
@@ -130,8 +132,12 @@ def odd_files_dir(tmp_path_factory):
 @pytest.fixture(params=["sample", "odd", "odd in blocks"])
 def delivered(request, spark, session_with, medium_dir, odd_files_dir):
     if request.param == "odd in blocks":
-        settings = {"spark.millgauge.wholeFileBytes": "2", "spark.sql.files.maxPartitionBytes": "61"}
-        return session_with(settings | {"spark.sql.files.maxPartitionNum": "8"}), odd_files_dir
+        settings = {
+            "spark.millgauge.wholeFileBytes": "2",
+            "spark.sql.files.maxPartitionBytes": "61",
+            "spark.sql.files.maxPartitionNum": "8",
+        }
+        return session_with(settings), odd_files_dir
     return spark, medium_dir if request.param == "sample" else odd_files_dir
 
 

@@ -30,8 +30,9 @@ def test_batches_replace_their_keys_once_and_only_when_complete(spark, tmp_path)
 
     assert table.last_batch() is None and rows_of(table.read()) == []
     table.commit(0, rows("('a', 1), ('a', 2), ('b', 3), (NULL, 4)"))
+    doomed = rows("('a', 9)").withColumn("value", F.raise_error("power cut").cast("int"))
     with pytest.raises(Exception, match="power cut"):
-        table.commit(1, rows("('a', 9)").withColumn("value", F.raise_error("power cut").cast("int")))
+        table.commit(1, doomed)
     assert table.last_batch() == 0 and table.read().count() == 4
 
     table.commit(1, rows("('a', 5), (NULL, 6)"))
@@ -57,8 +58,9 @@ def test_exports_merge_to_the_same_table_backwards_and_twice(spark, odd_dir, war
 
 @pytest.mark.parametrize("last_write", ["fct_production_updates", "fct_production_stop_minutes"])
 def test_an_interrupted_update_doubles_no_minutes(spark, plant_dir, warehouse, last_write):
+    late_run = run("late", exported_at=NOON + 4 * A_DAY)
     source = plant_dir(
-        production_runs=[run("R1"), run("calm"), run(None), run("late", exported_at=NOON + 4 * A_DAY)],
+        production_runs=[run("R1"), run("calm"), run(None), late_run],
         downtime_events=[
             stop(duration_min=1),
             stop(duration_min=20, exported_at=NOON + 2 * A_DAY),
@@ -79,7 +81,8 @@ def test_an_interrupted_update_doubles_no_minutes(spark, plant_dir, warehouse, l
     minutes = resumed.fact.read().select("run_id", "downtime_min")
     assert_rows(minutes, [("R1", 321), ("calm", 0), (None, 0), ("late", 7)])
     assert resumed.applied_until() == NOON + 4 * A_DAY + datetime.resolution
-    assert_rows(resumed.fact.changes(resumed.fact.last_batch()).select("run_id"), [("R1",), ("late",)])
+    last_written = resumed.fact.changes(resumed.fact.last_batch())
+    assert_rows(last_written.select("run_id"), [("R1",), ("late",)])
 
 
 def test_a_backfill_touches_only_the_chosen_months(spark, plant_dir, warehouse):
@@ -96,7 +99,8 @@ def test_a_backfill_touches_only_the_chosen_months(spark, plant_dir, warehouse):
     before = january_files()
     for _ in range(2):
         table.backfill(stops_in(1, 1, 2, 2, 2, 4, None, None), ["2024-02", "2024-03"])
-    assert_rows(table.read().groupBy("year_month").count(), [("2024-01", 1), ("2024-02", 3), (None, 1)])
+    counts = table.read().groupBy("year_month").count()
+    assert_rows(counts, [("2024-01", 1), ("2024-02", 3), (None, 1)])
     assert january_files() == before
 
 

@@ -9,7 +9,7 @@ from millgauge.functions.categories import PLANNED, UNPLANNED
 from millgauge.functions.measures import MEASURES, rounded
 from millgauge.operators.stops import DOWNTIME_COLUMNS
 from millgauge.plans.marts import dim_dates, dim_operators, fct_downtime, fct_production
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows
 from tests.plants import run, stop
 
 # Planned and run minutes, cycle seconds, total and good pieces; then the four measures.
@@ -33,7 +33,7 @@ def test_measures_of_worked_runs(spark, plant_dir):
         machines.append((name, None, None, cycle))
         runs.append(run(name, machine_id=name, total_count=made, good_count=good, **minutes))
     fact = fct_production(spark, plant_dir(machines=machines, production_runs=runs))
-    found = {name: tuple(measures) for name, *measures in fact.select("run_id", *MEASURES).collect()}
+    found = {row.run_id: row[1:] for row in fact.select("run_id", *MEASURES).collect()}
     assert found == {name: measures for name, (_, measures) in WORKED_RUNS.items()}
 
 
@@ -64,12 +64,13 @@ def test_stop_minutes_are_split_by_exact_category_and_never_multiply_a_run(spark
         fct_production(spark, source).select("run_id", *DOWNTIME_COLUMNS),
         [("quiet", 0, 0, 0), ("unclear", 12, 0, 0), (None, 0, 0, 0), *[("mixed", 30, 10, 20)] * 2],
     )
-    assert rows_of(fct_downtime(spark, source).agg(F.count("*"), F.sum("duration_min"))) == [(7, 62)]
+    assert_rows(fct_downtime(spark, source).agg(F.count("*"), F.sum("duration_min")), [(7, 62)])
 
 
 def test_calendar_fills_idle_days_and_ignores_stop_dates(spark, plant_dir):
+    days = (date(2024, 2, 29), date(2024, 3, 3), None)
     source = plant_dir(
-        production_runs=[run(production_date=day) for day in (date(2024, 2, 29), date(2024, 3, 3), None)],
+        production_runs=[run(production_date=day) for day in days],
         downtime_events=[stop(production_date=date(2020, 1, 1))],
     )
     assert_rows(
@@ -86,4 +87,5 @@ def test_calendar_fills_idle_days_and_ignores_stop_dates(spark, plant_dir):
 def test_operators_keep_their_rows_whatever_their_shift(spark, plant_dir):
     operators = [("W1", "Alex", "SA"), ("W1", "Alex", "SA"), ("W1", "Alex", "sa"), (None,) * 3]
     named = dim_operators(spark, plant_dir(operators=operators))
-    assert_rows(named, [(*row, name) for row, name in zip(operators, ["Early", "Early", None, None])])
+    shift_names = ["Early", "Early", None, None]
+    assert_rows(named, [(*row, name) for row, name in zip(operators, shift_names)])

@@ -47,7 +47,8 @@ def assert_ridge_solution(spark, source: str) -> None:
     counts = Counter(level for _, *ids in runs for level in zip(FACTORS, ids))
     design = np.array([[level in zip(FACTORS, ids) for level in counts] for _, *ids in runs], float)
     oee = np.array([row[0] for row in runs])
-    effects = np.linalg.solve(design.T @ design + 50 * np.eye(len(counts)), (oee - oee.mean()) @ design)
+    penalized = design.T @ design + 50 * np.eye(len(counts))
+    effects = np.linalg.solve(penalized, (oee - oee.mean()) @ design)
     expected = {
         level: (n_runs, pytest.approx(oee.mean() + effect, rel=1e-5))
         for (level, n_runs), effect in zip(counts.items(), effects)
@@ -84,7 +85,10 @@ def test_weibull_fits_maximize_the_likelihood(spark, source):
 
 def test_nearly_regular_breakdowns_have_a_fit_and_regular_ones_none(spark, plant_dir):
     days = [DAY + timedelta(days=300 * n) for n in range(12)]
-    stops = [stop(machine_id=m, duration_min=30, production_date=d) for m in ("M1", "M2") for d in days]
+    stops = [
+        stop(machine_id=machine_id, duration_min=30, production_date=day)
+        for machine_id, day in itertools.product(("M1", "M2"), days)
+    ]
     stops.append(stop(duration_min=30, production_date=DAY - timedelta(days=299)))
     (fit,) = failure_weibull_fit(spark, plant_dir(downtime_events=stops)).collect()
     assert fit == ("M1", 12, pytest.approx(3594, rel=1e-3), pytest.approx(299.993, abs=1e-3))
@@ -94,9 +98,8 @@ def test_change_points_have_the_least_cost(spark, source):
     def cost(values: list[float]) -> float:
         return np.var(values) * len(values) + 0.15
 
-    _, days = run_sql(
-        f"SELECT machine_id, production_date, avg(oee) FROM {HISTORY} GROUP BY ALL ORDER BY 2", source
-    )
+    sql = f"SELECT machine_id, production_date, avg(oee) FROM {HISTORY} GROUP BY ALL ORDER BY 2"
+    _, days = run_sql(sql, source)
     series, found = defaultdict(dict), defaultdict(list)
     for machine_id, day, oee in days:
         series[machine_id][day] = oee
@@ -138,7 +141,8 @@ def test_loss_clusters_are_the_best_of_all_splits(spark, source):
         between = sum(((m @ points) ** 2).sum(axis=1) / m.sum(axis=1).clip(1) for m in members)
         return (points**2).sum() - between
 
-    splits = np.array([(1, *rest) for rest in itertools.product((1, 2, 3, 4), repeat=len(rows) - 1)])
+    others = itertools.product((1, 2, 3, 4), repeat=len(rows) - 1)
+    splits = np.array([(1, *numbers) for numbers in others])
     assert costs(np.array([[row.cluster_no for row in rows]])) == pytest.approx(costs(splits).min())
 
 
@@ -169,13 +173,16 @@ def test_breakdown_risk_ranks_unseen_days_and_is_calibrated(spark, medium_dir):
 
 def test_a_days_features_know_nothing_of_its_outcome_or_of_later_days(spark, odd_dir):
     today, tables = date(2024, 3, 5), Plant(spark, odd_dir).tables()
-    plans = tables["production_runs"].withColumns({"run_time_min": F.lit(0), "total_count": F.lit(0)})
+    outcomes = dict.fromkeys(("run_time_min", "total_count", "good_count"), F.lit(0))
+    plans = tables["production_runs"].withColumns(outcomes)
     that_morning = tables | {
         "production_runs": plans.where(F.col("production_date") <= today),
         "downtime_events": tables["downtime_events"].where(F.col("production_date") < today),
     }
     known, hindsight = (
-        scheduled_days(Plant(spark, given)).where(F.col("production_date") == today).drop("had_breakdown")
+        scheduled_days(Plant(spark, given))
+        .where(F.col("production_date") == today)
+        .drop("had_breakdown")
         for given in (that_morning, tables)
     )
     assert not known.isEmpty()
@@ -192,7 +199,7 @@ def test_the_forecast_beats_repeating_the_last_week_without_seeing_the_future(sp
     for machine_id, week, oee in weeks:
         past[machine_id] += [oee] * (week < FORECAST_FROM)
     ahead = [FORECAST_FROM + timedelta(weeks=n) for n in range(4)]
-    wanted = [(machine_id, week) for machine_id in past if len(past[machine_id]) >= 8 for week in ahead]
+    wanted = itertools.product([name for name, oees in past.items() if len(oees) >= 8], ahead)
     forecast = oee_forecast(spark, medium_dir)
     assert_rows(forecast.drop("forecast_oee"), [(*key, actual.get(key)) for key in wanted])
 
@@ -220,14 +227,14 @@ def test_the_scrap_model_beats_each_machines_mean(spark, medium_dir, warehouse):
     past = pd.DataFrame(past, columns=["machine_id", "rate"])
     runs = pd.DataFrame(scored.collect(), columns=scored.columns)
     plain = runs.machine_id.map(past.groupby("machine_id").rate.mean()).fillna(past.rate.mean())
-    error, plain_error = ((runs.actual_rate - guess).abs().mean() for guess in (runs.predicted_rate, plain))
-    assert error <= 0.9 * plain_error
+    error = (runs.actual_rate - runs.predicted_rate).abs().mean(skipna=False)
+    assert error <= 0.9 * (runs.actual_rate - plain).abs().mean()
 
 
 def test_the_category_model_ranks_unseen_stops_and_is_calibrated(spark, medium_dir):
     scored = stop_category_model(spark, medium_dir)
     _, expected = run_sql(
-        f"""SELECT event_id, duration_min, if(is_planned OR is_unplanned, is_unplanned, NULL) AS known
+        f"""SELECT event_id, duration_min, if(is_planned OR is_unplanned, is_unplanned, NULL) known
             FROM {STOPS} WHERE known IS NULL OR production_date >= '{TRAIN_BEFORE}'""",
         medium_dir,
     )
@@ -237,7 +244,9 @@ def test_the_category_model_ranks_unseen_stops_and_is_calibrated(spark, medium_d
     assert stops.p_unplanned.mean() == pytest.approx(stops.is_unplanned.mean(), abs=0.05)
 
 
-@pytest.mark.parametrize("model", [breakdown_risk, oee_forecast, scrap_rate_model, stop_category_model])
+@pytest.mark.parametrize(
+    "model", [breakdown_risk, oee_forecast, scrap_rate_model, stop_category_model]
+)
 def test_odd_rows_get_a_prediction_between_zero_and_one(spark, odd_dir, model):
     predictions = [row[-1] for row in model(spark, odd_dir).collect()]
     assert predictions and all(0 <= prediction <= 1 for prediction in predictions)
@@ -268,10 +277,9 @@ def test_a_run_is_unusual_only_for_its_own_machine(spark, plant_dir):
     )
     scores = run_anomaly_scores(spark, source)
     assert scores.count() == 84
-    assert_rows(
-        scores.where("is_anomaly IS NOT false").select("run_id", "main_signal"),
-        [("ruined", "scrap"), ("crawling", "speed"), ("jammed", "unplanned_stops"), ("blank", None)],
-    )
+    causes = {"ruined": "scrap", "crawling": "speed", "jammed": "unplanned_stops", "blank": None}
+    doubtful = scores.where("is_anomaly IS NOT false")
+    assert_rows(doubtful.select("run_id", "main_signal"), causes.items())
 
 
 def test_a_planted_cause_explains_the_fall(spark, plant_dir):
@@ -289,7 +297,8 @@ def test_a_planted_cause_explains_the_fall(spark, plant_dir):
     ]
     source = plant_dir(production_runs=runs)
     (cause,) = oee_drop_root_causes(spark, source).collect()
-    assert (cause.year_month, cause.description, cause.operator_id) == ("2024-03", "Lathe / Pipe", None)
+    assert (cause.year_month, cause.description) == ("2024-03", "Lathe / Pipe")
+    assert (cause.machine_id, cause.product_id, cause.operator_id) == ("M2", "P1", None)
     assert (cause.plant_change, cause.share_of_fall) == pytest.approx((-0.075, 1))
     assert (cause.n_runs_before, cause.n_runs) == (12, 12)
     assert oee_drop_root_causes(spark, source, month="2024-04").isEmpty()

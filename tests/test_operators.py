@@ -35,7 +35,8 @@ def crowded_rows(session_with):
 def test_sliced_neighbours_and_totals_equal_a_plain_window(crowded_rows):
     ordering = Ordering.of(crowded_rows, ["key"], ["place"])
     assert ordering.n_cuts > 10
-    sliced = ordering.with_next(ordering.with_previous(crowded_rows, "tied", "before"), "tied", "after")
+    sliced = ordering.with_previous(crowded_rows, "tied", "before")
+    sliced = ordering.with_next(sliced, "tied", "after")
     sliced = ordering.with_running_total(sliced, "place", "so_far", whole="whole")
 
     window = Window.partitionBy("key").orderBy("place")
@@ -77,7 +78,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(session_with):
 
 def test_exact_ratios_order_fractions_that_collide_as_doubles(spark):
     big = 10**17
-    pairs = [(big + 1, big), (big + 2, big + 1), (1, 1), (1, 3), (2, 6), (-1, 3), (-big, 3 * big + 1)]
+    pairs = [(big + 1, big), (big + 2, big + 1), (-big, 3 * big + 1)]
+    pairs += [(1, 1), (1, 3), (2, 6), (-1, 3)]
     values = ", ".join(f"({a}L, {b}L)" for a, b in pairs)
     rank = F.dense_rank().over(Window.orderBy(exact_ratio("a", "b")))
     ranked = spark.sql(f"FROM VALUES {values} t (a, b)").withColumn("rank", rank)

@@ -54,7 +54,12 @@ def test_the_reason_that_reaches_80_percent_is_the_last_vital_one(spark, plant_d
     ranked = downtime_pareto(spark, plant_dir(downtime_events=stops))
     assert_rows(
         ranked.select("pareto_rank", "reason_id", "cumulative_share", "is_vital"),
-        [(1, "big", 0.5, True), (2, "second", 0.8, True), (3, "tied", 0.9, False), (4, None, 1.0, False)],
+        [
+            (1, "big", 0.5, True),
+            (2, "second", 0.8, True),
+            (3, "tied", 0.9, False),
+            (4, None, 1.0, False),
+        ],
     )
 
 
@@ -72,7 +77,8 @@ def test_percentiles_interpolate_between_neighbours(spark, plant_dir):
 
 def test_idle_days_neither_break_a_streak_nor_stretch_a_window(spark, plant_dir):
     oees = {0: 0.1, 1: 0.5, 7: 0.7, 8: 0.8499, 28: 0.2, 29: 0.85, 30: 0.3}
-    source = plant_dir(production_runs=[run_scoring(o, production_date=day(n)) for n, o in oees.items()])
+    runs = [run_scoring(oee, production_date=day(number)) for number, oee in oees.items()]
+    source = plant_dir(production_runs=runs)
     assert_rows(below_target_streaks(spark, source), [("M1", day(0), day(28), 5, False)])
     rolling = {row.production_date: row for row in rolling_machine_oee(spark, source).collect()}
     assert rolling[day(7)].oee_7d == 0.6
@@ -84,13 +90,15 @@ def test_an_unfinished_gap_is_at_risk_without_failing(spark, plant_dir):
         downtime_events=[stop(duration_min=30, production_date=day(n)) for n in (0, 0, 2, 7)],
         production_runs=[run(production_date=day(10))],
     )
-    assert_rows(failure_survival(spark, source), [("North", 2, 1, 3, 2 / 3), ("North", 5, 1, 1, 0.0)])
+    curve = [("North", 2, 1, 3, 2 / 3), ("North", 5, 1, 1, 0.0)]
+    assert_rows(failure_survival(spark, source), curve)
 
 
 def test_any_job_follows_a_selection(spark, odd_dir):
     for expected in filtered_slice(spark, odd_dir).collect():
         selected = select(spark, odd_dir, SAVED_SELECTIONS[expected.selection])
-        kpis, reasons = kpi_overall(spark, selected).first(), downtime_pareto(spark, selected).collect()
+        kpis = kpi_overall(spark, selected).first()
+        reasons = downtime_pareto(spark, selected).collect()
         assert expected.n_runs > 0
         assert (kpis.n_runs, kpis.mean_oee) == (expected.n_runs, expected.mean_oee)
         assert sum(reason.downtime_min for reason in reasons) == expected.downtime_min
@@ -105,7 +113,8 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir):
     selected = select(spark, small_dir, Selection(shift_id=["SA"], first_date=DAY))
     plan = plan_of(spark, kpi_overall(spark, selected))
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan))
-    assert "EqualTo(shift_id,SA)" in pushed and f"GreaterThanOrEqual(production_date,{DAY})" in pushed
+    assert "EqualTo(shift_id,SA)" in pushed
+    assert f"GreaterThanOrEqual(production_date,{DAY})" in pushed
     assert "run_id" not in plan and "downtime_events" not in plan
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
@@ -136,7 +145,8 @@ def test_reach_estimates_are_close_to_the_distinct_counts(spark, source):
 
 
 def test_quantile_estimates_are_within_a_percent_of_their_rank(spark, source):
-    sql = f"SELECT production_line, year_month, list(oee ORDER BY oee) FROM {SCORED_RUNS} GROUP BY ALL"
+    sql = f"""SELECT production_line, year_month, list(oee ORDER BY oee)
+              FROM {SCORED_RUNS} GROUP BY ALL"""
     values = {(line, month): oees for line, month, oees in run_sql(sql, source)[1]}
     estimated = approx_oee_quantiles(spark, source).collect()
     assert len(estimated) == len(values)

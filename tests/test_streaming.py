@@ -102,13 +102,15 @@ def test_a_late_breakdown_joins_two_episodes(spark, plant_dir, tmp_path):
 
     exporter = Exporter(spark, plant_dir(), tmp_path, maintenance.breakdown_episodes)
     assert exporter.send(downtime_events=breakdowns(0, 24)).count() == 2
-    assert_rows(exporter.send(downtime_events=breakdowns(12)), [("M1", NOON, NOON + 24 * HOUR, 3, 90)])
+    episodes = exporter.send(downtime_events=breakdowns(12))
+    assert_rows(episodes, [("M1", NOON, NOON + 24 * HOUR, 3, 90)])
 
 
 def test_a_running_stream_drops_copies_and_sets_rows_without_id_aside(spark, plant_dir, tmp_path):
     exporter = Exporter(spark, plant_dir(), tmp_path, ingest.distinct_stops)
     exporter.send(downtime_events=[stop(), stop(None)])
-    exporter.drop(downtime_events=[stop(exported_at=NOON + HOUR), stop(duration_min=11), stop(None)])
+    copy, correction = stop(exported_at=NOON + HOUR), stop(duration_min=11)
+    exporter.drop(downtime_events=[copy, correction, stop(None)])
     live = exporter.live()
     for query in live.start("100 milliseconds"):
         query.processAllAvailable()

@@ -16,7 +16,7 @@ from millgauge.quality.data_tests import ColumnTests, DataTestError, gate, quali
 from millgauge.sources.csv_tables import read_table, write_table, write_tables
 from millgauge.sources.plant import MissingSourceError, Plant
 from millgauge.sources.schemas import RUN_COLUMNS
-from millgauge.sources.warehouse import AUDIT, MARTS, RAW, IncompleteTableError, Warehouse
+from millgauge.sources.warehouse import AUDIT, MARTS, RAW, STAGING, IncompleteTableError, Warehouse
 from tests.comparison import assert_rows, rows_of
 from tests.plants import AWKWARD_TEXTS, run, run_scoring, stop
 
@@ -31,7 +31,7 @@ def records_in(folder: Path) -> list[dict]:
 
 
 def test_a_second_build_replaces_the_first_under_the_configured_names(spark, plant_dir, tmp_path):
-    names = {"raw": "plant_raw", "staging": "plant_views", "marts": "plant_star", "audit": "plant_log"}
+    names = {RAW: "plant_raw", STAGING: "plant_views", MARTS: "plant_star", AUDIT: "plant_log"}
     warehouse = Warehouse(spark, str(tmp_path), names)
     warehouse_build(spark, plant_dir(production_runs=[run("OLD")]), warehouse)
     warehouse_build(spark, plant_dir(production_runs=[run("NEW"), run("NEW")]), warehouse)
@@ -62,13 +62,15 @@ def test_a_missing_table_or_column_is_named(spark, plant_dir, warehouse, tmp_pat
     with pytest.raises(MissingSourceError, match="machines"):
         build_staging(warehouse, Plant(spark, str(tmp_path)))
     tables = Plant(spark, plant_dir()).tables()
+    tables["shifts"] = tables["shifts"].drop("end_hour")
     with pytest.raises(MissingSourceError, match="shifts lacks end_hour"):
-        build_staging(warehouse, Plant(spark, tables | {"shifts": tables["shifts"].drop("end_hour")}))
+        build_staging(warehouse, Plant(spark, tables))
 
 
 def test_staging_casts_orders_and_hides_columns(spark, plant_dir):
     runs = Plant(spark, plant_dir(production_runs=[run()])).runs
-    untyped = runs.select(F.lit(1).alias("helper"), *(runs[c].cast("string") for c in runs.columns[::-1]))
+    as_text = [runs[name].cast("string") for name in reversed(runs.columns)]
+    untyped = runs.select(F.lit(1).alias("helper"), *as_text)
     staged = stg_production_runs(spark, {"production_runs": untyped})
     assert staged.dtypes == list(RUN_COLUMNS.items())
     assert rows_of(staged) == rows_of(runs)
@@ -84,7 +86,7 @@ def test_the_gate_passes_clean_data_and_names_every_failure(spark, plant_dir):
 
 
 def test_own_tests_run_on_any_table(spark):
-    orders = spark.sql("FROM VALUES (1L, 'open'), (1L, ''), (0L, 'lost'), (NULL, NULL) t (id, state)")
+    orders = spark.sql("VALUES (1L, 'open'), (1L, ''), (0L, 'lost'), (NULL, NULL) t (id, state)")
     tests = [
         ColumnTests("orders", "id", unique=True, not_null=True, relationships="known"),
         ColumnTests("orders", "state", accepted_values=("open", "closed")),
@@ -103,7 +105,8 @@ def test_awkward_text_survives_the_export(spark, plant_dir, warehouse):
     read_back = members.where("table_name = 'dim_products'").select(members.columns[1:4])
     assert_rows(read_back, [[text or None for text in row] for row in products])
     records = records_in(Path(warehouse.folder("export", "dim_products.csv")))
-    assert [list(record.values()) for record in records] == [[t or "" for t in row] for row in products]
+    in_files = [list(record.values()) for record in records]
+    assert in_files == [[text or "" for text in row] for row in products]
 
 
 def test_a_second_export_leaves_one_copy_in_plain_notation(spark, plant_dir, warehouse):
@@ -113,7 +116,7 @@ def test_a_second_export_leaves_one_copy_in_plain_notation(spark, plant_dir, war
     (day,) = records_in(Path(warehouse.folder("export", "dim_dates.csv")))
     assert list(fact) == list(MART_COLUMNS["fct_production"])
     assert (fact["oee"], fact["availability"], fact["operator_id"]) == ("0.0004", "1.0", "")
-    assert (day["date_day"], day["month_name"], day["is_weekend"]) == ("2024-03-04", "Março", "false")
+    assert ",".join(day.values()) == "2024-03-04,2024,3,4,2024-03,Março,1,false"
 
     model = load_model(spark, warehouse.folder("export"))
     fields = linked_fields({name: rows.columns for name, rows in model.items()})
@@ -154,7 +157,7 @@ def test_a_refresh_can_be_stopped_and_resumed(spark, plant_dir, warehouse, tmp_p
     assert [row[8] for row in first["fct_production"]] == [10, 10]
 
     with pytest.raises(Exception, match="power cut"):
-        warehouse.store(RAW, "shifts", spark.range(1).select(F.raise_error("power cut").cast("int").alias("x")))
+        warehouse.store(RAW, "shifts", spark.sql("SELECT int(raise_error('power cut')) AS id"))
     with pytest.raises(IncompleteTableError, match="shifts"):
         refresh(warehouse, landing, export, ["build"])
     for stage in STAGES:

@@ -8,15 +8,18 @@ complete. Nothing that a reader can see is ever rewritten or deleted.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgauge.operators.joins import lookup, present_in
 from millgauge.operators.rows import stack
+from millgauge.session import run_together
 from millgauge.sources.folders import (
     COMPLETE_MARKER,
     escape_glob,
+    exists,
     matching_paths,
     replacing_writer,
 )
@@ -28,9 +31,9 @@ from millgauge.sources.schemas import Columns, ddl
 class BatchTable:
     """With a ``key``, a batch replaces all earlier rows of the keys it holds; else it only adds.
 
-    Rows whose key is null are never replaced. A keyed table is compacted after every
-    ``compact_every`` batches, which bounds the replaced rows that a read has to pass over. There
-    may be one writer at a time.
+    Rows whose key is null are never replaced. After every ``compact_every`` batches, a table that
+    can shrink is stored as one snapshot, from which later reads start. Folders with lower numbers
+    can then be left to the storage system's retention rules. There may be one writer at a time.
     """
 
     spark: SparkSession
@@ -44,17 +47,21 @@ class BatchTable:
         return max(self._complete("changes") + self._complete("snapshots"), default=None)
 
     def has_batch(self, batch: int) -> bool:
-        """Whether the table has got as far as ``batch``."""
-        last = self.last_batch()
-        return last is not None and last >= batch
+        """Whether ``batch`` has been written in full."""
+        return exists(self.spark, f"{self.location}/changes/batch={batch}/{COMPLETE_MARKER}")
+
+    def commit(self, batch: int, rows: DataFrame, keep: Column | None = None) -> None:
+        """Store ``rows`` as batch number ``batch``, unless that has been done already.
 
-    def commit(self, batch: int, rows: DataFrame) -> None:
-        """Store ``rows`` as batch number ``batch``, unless the table has got that far already."""
+        ``keep`` tells which rows are still needed. Other new rows are not stored, and other earlier
+        ones go if it is time to compact.
+        """
         if self.has_batch(batch):
             return
-        self._write("changes", batch, rows)
-        if self.key and (batch + 1) % self.compact_every == 0:
-            self.compact()
+        is_needed = F.lit(True) if keep is None else keep
+        self._write("changes", batch, rows.where(is_needed))
+        if (self.key or keep is not None) and (batch + 1) % self.compact_every == 0:
+            self._write("snapshots", batch, self.read().where(is_needed).hint("rebalance"))
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as the next batch."""
@@ -84,16 +91,6 @@ class BatchTable:
         folder = f"{escape_glob(self.location)}/changes/batch={batch}"
         return self.spark.read.schema(ddl(self.columns)).parquet(folder)
 
-    def compact(self) -> None:
-        """Store the current rows as one snapshot, from which later reads start.
-
-        Folders with lower numbers are no longer needed for the current rows, and can be left to
-        the storage system's retention rules.
-        """
-        last = self.last_batch()
-        if last is not None and last not in self._complete("snapshots"):
-            self._write("snapshots", last, self.read().hint("rebalance"))
-
     def _complete(self, kind: str) -> list[int]:
         pattern = f"{escape_glob(self.location)}/{kind}/batch=*/{COMPLETE_MARKER}"
         folders = (marker.split("/")[-2] for marker in matching_paths(self.spark, pattern))
@@ -120,3 +117,9 @@ class BatchTable:
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         writer = replacing_writer(rows.selectExpr(*self.columns))
         writer.parquet(f"{self.location}/{kind}/batch={batch}")
+
+
+def commit_together(batch: int, *changes: tuple[BatchTable, DataFrame]) -> None:
+    """Commit the same batch to several tables side by side. None of them may read another."""
+    commits = [partial(table.commit, batch, rows) for table, rows in changes]
+    run_together(changes[0][0].spark, commits)

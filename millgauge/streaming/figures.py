@@ -19,7 +19,7 @@ from millgauge.sources.batch_table import BatchTable
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import ddl
 from millgauge.sources.warehouse import Warehouse
-from millgauge.streaming.live import Feed, LiveTable, each_batch, upserted
+from millgauge.streaming.live import Feed, LiveTable, upserted
 from millgauge.streaming.replay import replayed
 
 # What a stop's versions are compared by, in order of precedence.
@@ -95,8 +95,7 @@ def weekly_pareto(feed: Feed, plant: Plant, folder: str) -> LiveTable:
         weeks.commit(batch, _ranked_weeks(stack([weeks.read(keys_of=bookings), bookings])))
 
     identified = complete(feed.stops, "event_id").select("event_id", *_VERSION_COLUMNS)
-    writer = each_batch(identified, folder, book)
-    return LiveTable(feed.spark, lambda: weeks.read().where("n_stops > 0"), [writer])
+    return LiveTable(lambda: weeks.read().where("n_stops > 0"), identified, folder, book)
 
 
 def feed_quality(feed: Feed, plant: Plant, folder: str) -> LiveTable:

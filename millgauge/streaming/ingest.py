@@ -1,34 +1,25 @@
 """Getting live stops into stored tables: from delivered files, without copies, with their run."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgauge.functions.calendar import MICROS_PER_HOUR, time_slot
 from millgauge.jobs import job
-from millgauge.operators.rows import complete
-from millgauge.session import run_together
-from millgauge.sources.batch_table import BatchTable
+from millgauge.operators.rows import complete, is_among_dates, stack
+from millgauge.sources.batch_table import BatchTable, commit_together
 from millgauge.sources.csv_records import accepted, parse_records, rejected
 from millgauge.sources.folders import make_folder
 from millgauge.sources.landing import Delivery, land_files
 from millgauge.sources.plant import Plant, Source
-from millgauge.sources.schemas import STOP_COLUMNS
+from millgauge.sources.schemas import STOP_COLUMNS, STOP_EXPORT_COLUMNS
 from millgauge.sources.warehouse import LIVE, Warehouse
-from millgauge.streaming.live import (
-    WATERMARK_DELAY,
-    Feed,
-    LiveTable,
-    appended,
-    each_batch,
-    upserted,
-)
+from millgauge.streaming.live import DISORDER_HOURS, Feed, LiveTable
 from millgauge.streaming.replay import instalment_of, replayed
 
 MAX_FILES_PER_BATCH = 10_000
 MATCH_HOURS = 24
 
+_REACH = MATCH_HOURS * MICROS_PER_HOUR
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _REJECT_COLUMNS = {
     "folder": "string",
@@ -37,6 +28,17 @@ _REJECT_COLUMNS = {
     "column_name": "string",
     "text": "string",
 }
+_PAIR_COLUMNS = {
+    "event_id": "string",
+    "run_id": "string",
+    "reason_id": "string",
+    "duration_min": "bigint",
+    "product_id": "string",
+    "operator_id": "string",
+    "shift_id": "string",
+    "stop_exported_at": "timestamp",
+    "run_exported_at": "timestamp",
+}
 
 
 def delivered_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
@@ -54,8 +56,7 @@ def delivered_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
             delivery = Delivery(spark, landing, paths)
             parsed = parse_records(delivery.records("downtime_events"), STOP_COLUMNS)
             parsed = parsed.withColumn("folder", delivery.site_folder())
-            parts = ((stops, accepted(parsed)), (rejects, rejected(parsed)))
-            run_together(spark, [partial(table.commit, batch, rows) for table, rows in parts])
+            commit_together(batch, (stops, accepted(parsed)), (rejects, rejected(parsed)))
 
     make_folder(spark, landing)
     arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(
@@ -65,65 +66,81 @@ def delivered_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
         # Without this, Spark skips a file that is a week older than the newest one it has seen.
         maxFileAge="36500d",
     )
-    new_files = arrivals.load(landing).select("path")
-    return LiveTable(spark, stops.read, [each_batch(new_files, folder, load)])
+    return LiveTable(stops.read, arrivals.load(landing).select("path"), folder, load)
 
 
 def distinct_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     """Each distinct identified stop once. Rows without an id go to ``folder/unidentified``.
 
-    A copy may come any time later, so there is no watermark and the state keeps every stop. Unlike
-    ``dropDuplicates``, an aggregate collapses a flood of copies before the shuffle. A stop is new
-    if the first micro-batch that held it is also the latest.
+    A copy may come any time later, so ``dropDuplicates`` would have to keep every stop in its
+    state. The stored table serves as that memory instead. A copy has the date of its original, and
+    the table is sorted by date, so a micro-batch reads only the parts that hold its own dates.
     """
-    stamped = complete(feed.stops, "event_id").withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    seen = stamped.groupBy(*STOP_COLUMNS).agg(is_new.alias("is_new"))
-    distinct = upserted(seen.where("is_new").drop("is_new"), folder)
-    unidentified = appended(feed.stops.where(F.isnull("event_id")), f"{folder}/unidentified")
-    return LiveTable(feed.spark, distinct.read, [*distinct.writers, *unidentified.writers])
+    stops = BatchTable(feed.spark, f"{folder}/table", STOP_COLUMNS)
+    unidentified = BatchTable(feed.spark, f"{folder}/unidentified", STOP_EXPORT_COLUMNS)
+
+    def add(arrived: DataFrame, batch: int) -> None:
+        identified = complete(arrived, "event_id").select(*STOP_COLUMNS)
+        day = "production_date"
+        known = stops.read().where(F.isnull(day) | is_among_dates(day, identified))
+        fresh = identified.subtract(known).sortWithinPartitions(day)
+        commit_together(batch, (stops, fresh), (unidentified, arrived.where("event_id IS NULL")))
+
+    return LiveTable(stops.read, feed.stops, folder, add)
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    """The stops and runs among ``rows`` that match, where at least one of the two ``is_new``."""
+    # With the time slot in the key, a run id that is reused for months is not paired with itself
+    # across them. The two days that a run can reach touch exactly two slots.
+    first_slot = time_slot(F.timestamp_micros(F.col("micros") - _REACH), 2 * MATCH_HOURS)
+    runs = rows.where("is_run").withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    stops = rows.where("NOT is_run").withColumn("slot", time_slot("exported_at", 2 * MATCH_HOURS))
+    return (
+        stops.alias("stop")
+        .join(runs.alias("run"), ["run_id", "slot"])
+        .where(f"(stop.is_new OR run.is_new) AND abs(stop.micros - run.micros) <= {_REACH}")
+        .selectExpr(
+            "stop.event_id",
+            "run_id",
+            "stop.reason_id",
+            "stop.duration_min",
+            "run.product_id",
+            "run.operator_id",
+            "run.shift_id",
+            "stop.exported_at AS stop_exported_at",
+            "run.exported_at AS run_exported_at",
+        )
+    )
 
 
 def matched_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     """Each stop row with each row of its run that was exported within a day of it.
 
-    Either side waits in the state for a day at most. The time slot in the join key spreads a run id
-    that keeps being reused over many tasks; a run's two days of reach touch exactly two slots.
+    A stream-stream join would put every row into its state, and all rows of a busy run id into one
+    task. Here each micro-batch is an ordinary join, and only the rows that a later one can still
+    reach are kept waiting. Both feeds must come in the order of ``exported_at``.
     """
-    reach, micros = MATCH_HOURS * MICROS_PER_HOUR, F.unix_micros("exported_at")
-    stops = complete(feed.stops, "run_id").select(
-        "event_id",
-        "run_id",
-        "reason_id",
-        "duration_min",
-        F.col("exported_at").alias("stop_exported_at"),
-        micros.alias("stop_micros"),
-        time_slot("exported_at", 2 * MATCH_HOURS).alias("stop_slot"),
-    )
-    first_slot = time_slot(F.timestamp_micros(micros - reach), 2 * MATCH_HOURS)
-    runs = complete(feed.runs, "run_id").select(
-        F.col("run_id").alias("own_run_id"),
-        "product_id",
-        "operator_id",
-        "shift_id",
-        F.col("exported_at").alias("run_exported_at"),
-        micros.alias("run_micros"),
-        F.explode(F.array(first_slot, first_slot + 1)).alias("run_slot"),
-    )
-    # Spark clears the state by a condition on intervals, whose days stretch with daylight saving.
-    # So that condition has some slack, and the exact one is on microseconds.
-    stop_time, run_time = F.col("stop_exported_at"), F.col("run_exported_at")
-    kept_for = F.expr(f"INTERVAL {MATCH_HOURS + 2} HOURS")
-    pairs = stops.withWatermark("stop_exported_at", WATERMARK_DELAY).join(
-        runs.withWatermark("run_exported_at", WATERMARK_DELAY),
-        (F.col("run_id") == F.col("own_run_id"))
-        & (F.col("stop_slot") == F.col("run_slot"))
-        & stop_time.between(run_time - kept_for, run_time + kept_for)
-        & (F.abs(F.col("stop_micros") - F.col("run_micros")) <= reach),
-    )
-    of_stop = ("event_id", "run_id", "reason_id", "duration_min")
-    of_run = ("product_id", "operator_id", "shift_id")
-    return appended(pairs.select(*of_stop, *of_run, stop_time, run_time), folder)
+    stops = feed.stops.select("run_id", "exported_at", "event_id", "reason_id", "duration_min")
+    runs = feed.runs.select("run_id", "exported_at", "product_id", "operator_id", "shift_id")
+    sides = [stops.withColumn("is_run", F.lit(False)), runs.withColumn("is_run", F.lit(True))]
+    both = complete(stack(sides), "run_id").withColumn("micros", F.unix_micros("exported_at"))
+    waiting = BatchTable(feed.spark, f"{folder}/waiting", dict(both.dtypes))
+    pairs = BatchTable(feed.spark, f"{folder}/table", _PAIR_COLUMNS)
+
+    def match(arrived: DataFrame, batch: int) -> None:
+        micros = F.col("micros")
+        spans = arrived.groupBy("is_run").agg(F.min(micros), F.max(micros)).collect()
+        if not spans:
+            return
+        _, starts, ends = zip(*spans)
+        earlier = waiting.read().where(micros >= min(starts) - _REACH)
+        pairs.commit(batch, _pairs(stack([earlier, arrived.withColumn("is_new", F.lit(True))])))
+        # A feed that brought nothing may be far behind, so then no row can be given up.
+        horizon = min(ends) - _REACH - DISORDER_HOURS * MICROS_PER_HOUR
+        waiting.commit(batch, arrived, keep=micros >= horizon if len(ends) == 2 else None)
+
+    return LiveTable(pairs.read, both, folder, match)
 
 
 @job

@@ -1,11 +1,12 @@
 """The two ends of every streaming job: the watched feed, and the stored table that follows it."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from millgauge.session import is_local
 from millgauge.sources.batch_table import BatchTable
@@ -14,7 +15,7 @@ from millgauge.sources.schemas import RUN_EXPORT_COLUMNS, STOP_EXPORT_COLUMNS, C
 
 # Rows are stamped on receipt, so they come in the order of ``exported_at``. This is how long a
 # file may still be on its way after a later one has been read.
-WATERMARK_DELAY = "1 hour"
+DISORDER_HOURS = 1
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _LOG = logging.getLogger(__name__)
@@ -55,69 +56,56 @@ class Feed:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table, and the streaming queries that keep it current.
+    """A stored table, and the stream whose new or changed rows ``apply`` writes to it.
 
-    Table and checkpoints share one folder and must be kept or discarded together. The queries can
-    be stopped at any moment: started again, they neither lose nor double a row.
+    The stream can be stopped at any moment. ``apply`` may then see the last micro-batch again,
+    under the same number. Table and checkpoint share ``folder``, and are only valid together.
     """
 
-    spark: SparkSession
     read: Callable[[], DataFrame]
-    writers: Sequence[DataStreamWriter]
+    stream: DataFrame
+    folder: str
+    apply: Callable[[DataFrame, int], None]
 
-    def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
+    def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Start following the feed, with a micro-batch every ``interval``."""
-        return [self._started(writer.trigger(processingTime=interval)) for writer in self.writers]
+        return self._started(processingTime=interval)
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, and stop."""
-        queries = []
-        try:
-            for writer in self.writers:
-                queries.append(self._started(writer.trigger(availableNow=True)))
-            for query in queries:
-                query.awaitTermination()
-                _warn_of_dropped_rows(query)
-        finally:
-            for query in queries:
-                query.stop()
-
-    def _started(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query. On a single machine it gets no more state partitions than there are cores.
-
-        Spark cannot merge a stream's small partitions, and writes files for each in every batch.
-        """
-        usual = int(self.spark.conf.get(_PARTITIONS))
-        cores = self.spark.sparkContext.defaultParallelism
-        if usual <= cores or not is_local(self.spark):
-            return writer.start()
-        self.spark.conf.set(_PARTITIONS, cores)
+        query = self._started(availableNow=True)
         try:
-            return writer.start()
+            query.awaitTermination()
         finally:
-            self.spark.conf.set(_PARTITIONS, usual)
+            query.stop()
+        states = (state for progress in query.recentProgress for state in progress.stateOperators)
+        if any(state.numRowsDroppedByWatermark for state in states):
+            _LOG.warning("Rows came later than the watermark allows, and were left out.")
 
+    def _started(self, **trigger: str | bool) -> StreamingQuery:
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply)
+        with _few_state_partitions(self.stream.sparkSession):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        _LOG.warning("Rows came later than the watermark allows, and were left out.")
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, give a starting stream no more partitions than there are cores.
 
-def each_batch(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that hands the new or changed rows of each micro-batch to ``apply``.
-
-    After a stop, ``apply`` may see the last batch again, under the same number.
+    Spark cannot merge the small partitions of a state, and writes files for each in every batch.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    return writer.option("checkpointLocation", f"{folder}/checkpoint")
+    usual, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        spark.conf.set(_PARTITIONS, min(usual, cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
 
 
-def upserted(stream: DataFrame, folder: str, key: Sequence[str] = ()) -> LiveTable:
+def upserted(aggregate: DataFrame, folder: str, key: Sequence[str]) -> LiveTable:
     """Store each changed row of a streaming aggregate, in place of any earlier one with its key."""
-    table = BatchTable(stream.sparkSession, f"{folder}/table", dict(stream.dtypes), key)
+    table = BatchTable(aggregate.sparkSession, f"{folder}/table", dict(aggregate.dtypes), key)
 
     def store(changed: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
@@ -126,16 +114,4 @@ def upserted(stream: DataFrame, folder: str, key: Sequence[str] = ()) -> LiveTab
         else:
             table.commit(batch, changed)
 
-    return LiveTable(table.spark, table.read, [each_batch(stream, folder, store)])
-
-
-def appended(stream: DataFrame, folder: str) -> LiveTable:
-    """Store each row of a stream exactly once, through Spark's own file sink."""
-    spark, location = stream.sparkSession, f"{folder}/table"
-    options = {"path": location, "checkpointLocation": f"{folder}/checkpoint"}
-    make_folder(spark, location)
-    return LiveTable(
-        spark,
-        lambda: spark.read.schema(stream.schema).parquet(location),
-        [stream.writeStream.format("parquet").options(**options)],
-    )
+    return LiveTable(table.read, aggregate, folder, store)

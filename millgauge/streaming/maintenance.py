@@ -12,7 +12,7 @@ from millgauge.operators.stops import breakdowns, categorized_stops, services
 from millgauge.sources.batch_table import BatchTable
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import Warehouse
-from millgauge.streaming.live import WATERMARK_DELAY, Feed, LiveTable, each_batch, upserted
+from millgauge.streaming.live import DISORDER_HOURS, Feed, LiveTable, upserted
 from millgauge.streaming.replay import replayed
 
 ALERT_MIN, ALERT_WINDOW, ALERT_STEP = 240, "24 hours", "6 hours"
@@ -44,7 +44,7 @@ def downtime_alerts(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     stops = complete(feed.stops, "machine_id").where(F.col("duration_min") > 0)
     unplanned = categorized_stops(stops, plant.reasons).where(is_unplanned())
     windows = (
-        unplanned.withWatermark("exported_at", WATERMARK_DELAY)
+        unplanned.withWatermark("exported_at", f"{DISORDER_HOURS} hours")
         .groupBy("machine_id", F.window("exported_at", ALERT_WINDOW, ALERT_STEP))
         .agg(F.count("*").alias("n_stops"), F.sum("duration_min").alias("unplanned_min"))
     )
@@ -110,8 +110,8 @@ def breakdown_episodes(feed: Feed, plant: Plant, folder: str) -> LiveTable:
         table.commit(batch, _changed_episodes(reports, stored))
 
     reports = breakdowns(feed.stops, plant.reasons)
-    writer = each_batch(reports.select("machine_id", "exported_at", "duration_min"), folder, merge)
-    return LiveTable(feed.spark, lambda: table.read().where(is_standing), [writer])
+    reports = reports.select("machine_id", "exported_at", "duration_min")
+    return LiveTable(lambda: table.read().where(is_standing), reports, folder, merge)
 
 
 def _service_counters(news: DataFrame, stored: DataFrame) -> DataFrame:
@@ -154,8 +154,8 @@ def services_due(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     day = ("machine_id", "production_date")
     running = complete(feed.runs, *day).select(*day, "run_time_min")
     serviced = services(feed.stops).withColumnRenamed("production_date", "last_service_date")
-    writer = each_batch(stack([running, serviced]), folder, count)
-    return LiveTable(feed.spark, lambda: table.read().drop("days_since"), [writer])
+    both = stack([running, serviced])
+    return LiveTable(lambda: table.read().drop("days_since"), both, folder, count)
 
 
 @job

@@ -46,6 +46,14 @@ def test_batches_replace_their_keys_once_and_only_when_complete(spark, tmp_path)
     assert_rows(table.changes(2), [("c", 7)])
 
 
+def test_rows_that_are_no_longer_needed_go_with_the_next_snapshot(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), {"id": "bigint"}, compact_every=2)
+    table.commit(0, spark.range(0, 4), keep=F.col("id") >= 1)
+    assert_rows(table.read(), [(1,), (2,), (3,)])
+    table.commit(1, spark.range(4, 5), keep=F.col("id") >= 3)
+    assert_rows(table.read(), [(3,), (4,)])
+
+
 def test_exports_merge_to_the_same_table_backwards_and_twice(spark, odd_dir, warehouse):
     exports, table = Plant(spark, odd_dir).run_exports, LatestRuns(warehouse)
     for period in reversed(export_periods(EXPORT_CUTS)):

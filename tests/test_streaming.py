@@ -10,7 +10,7 @@ from millgauge.sources.plant import Plant
 from millgauge.sources.warehouse import LIVE
 from millgauge.statements import statement
 from millgauge.streaming import figures, ingest, maintenance
-from millgauge.streaming.live import Feed
+from millgauge.streaming.live import Feed, LiveTable
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import outage_after_commit
 from tests.plants import DAY, NOON, read_rows, run, stop, write_rows
@@ -89,6 +89,33 @@ def test_a_stop_waits_exactly_a_day_for_its_run(spark, plant_dir, tmp_path):
     assert_rows(pairs.select("event_id", "product_id"), [("waiting", "P1")] * 2)
 
 
+def test_pairs_are_whole_when_one_feed_lags_and_the_job_dies(spark, odd_dir, tmp_path):
+    runs, stops = (
+        sorted(read_rows(odd_dir, table), key=lambda row: row["exported_at"])
+        for table in ("production_runs", "downtime_events")
+    )
+    exporter = Exporter(spark, odd_dir, tmp_path, ingest.matched_stops)
+    exporter.send(downtime_events=stops[:500])
+    with outage_after_commit("table"), pytest.raises(StreamingQueryException, match="Outage"):
+        exporter.send(downtime_events=stops[500:900], production_runs=runs[:700])
+    pairs = exporter.send(downtime_events=stops[900:], production_runs=runs[700:])
+    assert_matches_sql(pairs, statement("stream_stop_run_match"), odd_dir)
+
+
+def test_a_micro_batch_is_planned_adaptively(spark, tmp_path):
+    """The joins inside a micro-batch count on this to split their hot keys."""
+    plans = []
+
+    def note_plan(rows, batch):
+        plans.append(rows.distinct()._jdf.queryExecution().executedPlan().toString())
+
+    def probe(feed, plant, folder):
+        return LiveTable(lambda: None, feed.stops, folder, note_plan)
+
+    Exporter(spark, "", tmp_path, probe).send(downtime_events=[stop()])
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_correction_withdraws_minutes_from_another_week(spark, plant_dir, tmp_path):
     exporter = Exporter(spark, plant_dir(), tmp_path, figures.weekly_pareto)
     assert_rows(exporter.send(downtime_events=[stop()]), [(DAY, "D207", 1, 10, 1)])
@@ -112,11 +139,11 @@ def test_a_running_stream_drops_copies_and_sets_rows_without_id_aside(spark, pla
     copy, correction = stop(exported_at=NOON + HOUR), stop(duration_min=11)
     exporter.drop(downtime_events=[copy, correction, stop(None)])
     live = exporter.live()
-    for query in live.start("100 milliseconds"):
-        query.processAllAvailable()
-        query.stop()
+    query = live.start("100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
     assert_rows(live.read().select("event_id", "duration_min"), [("E1", 10), ("E1", 11)])
-    assert spark.read.parquet(str(tmp_path / "unidentified" / "table")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "unidentified" / "changes")).count() == 2
 
 
 def test_a_delivered_file_is_loaded_once_across_an_outage(spark, plant_dir, warehouse):

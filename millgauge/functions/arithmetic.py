@@ -38,8 +38,17 @@ def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def is_smaller_ratio(one: tuple[str, str], other: tuple[str, str]) -> Column:
+    """Whether one quotient of two whole-number columns is exactly below the other.
+
+    The divisors must be positive.
+    """
+    (a, b), (c, d) = one, other
+    return F.expr(f"CAST({a} AS decimal(19, 0)) * {d} < CAST({c} AS decimal(19, 0)) * {b}")
+
+
 def exact_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
-    """A value that sorts and compares like the exact quotient of two whole numbers.
+    """A value that sorts like the exact quotient of two whole numbers.
 
     As doubles, the means of two very large groups can collide although they differ. This is the
     whole part and 36 decimals, enough to tell apart any two fractions whose positive divisors are

@@ -7,7 +7,7 @@ and shuffle nothing but partial sums.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.functions.arithmetic import exact_ratio, ratio, total
+from millgauge.functions.arithmetic import exact_ratio, is_smaller_ratio, ratio, total
 from millgauge.functions.calendar import is_weekend
 from millgauge.functions.measures import (
     COMPONENTS,
@@ -87,13 +87,11 @@ def machines_below_plant(measured: DataFrame, machines: DataFrame) -> DataFrame:
     def mean(name: str, of: str = "") -> Column:
         return mean_of_points(f"{of}{name}_points", f"{of}n_{name}")
 
-    def exact_mean(name: str, of: str = "") -> Column:
-        return exact_ratio(f"{of}{name}_points", f"{of}n_{name}")
-
     def lags(name: str) -> Column:
-        return exact_mean(name) < exact_mean(name, of="plant_")
+        own, plant = (f"{name}_points", f"n_{name}"), (f"plant_{name}_points", f"plant_n_{name}")
+        return is_smaller_ratio(own, plant)
 
-    sortable = sums.withColumn("exact_oee", exact_mean("oee"))
+    sortable = sums.withColumn("exact_oee", exact_ratio("oee_points", "n_oee"))
     worst_first = Ordering.of(sortable, [], ["exact_oee", "machine_id"])
     plant_sums = {f"plant_{name}": F.sum(name) for name in parts}
     compared = with_overall(sortable.join(machines, "machine_id"), sums, **plant_sums)

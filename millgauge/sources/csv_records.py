@@ -15,9 +15,6 @@ from millgauge.operators.joins import lookup
 from millgauge.sources.folders import materialize
 from millgauge.sources.schemas import Columns
 
-# Why a record with the right number of fields is rejected, in order of precedence.
-_CAUSE_BY_TYPE = {"date": "bad_date", "bigint": "bad_number"}
-
 
 def _computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add columns through a generator, so that a later filter does not compute them again."""
@@ -118,7 +115,7 @@ def check_records(records: DataFrame, tables: Mapping[str, Columns]) -> DataFram
     """Just the verdict of :func:`parse_records`, in one pass over records of any ``table_name``."""
     columns, owners = {}, defaultdict(list)
     for table, declared in tables.items():
-        for name in (name for name, kind in declared.items() if kind in _CAUSE_BY_TYPE):
+        for name in (name for name, kind in declared.items() if kind != "string"):
             columns[name] = declared[name]
             owners[name].append(f"table_name = '{table}'")
     applies = {name: " OR ".join(conditions) for name, conditions in owners.items()}
@@ -135,19 +132,22 @@ def _parsed(records: DataFrame, columns: Columns, applies: Mapping[str, str]) ->
     values = {name: typed_value(f"_field_{name}", kind) for name, kind in columns.items()}
     picked = with_fields(records).selectExpr("*", *places).selectExpr("*", *fields)
 
-    def fault(condition: str, precedence: int, place: str, cause: str, name: str) -> str:
-        parts = f"{precedence} AS precedence, {place} AS place, '{cause}' AS cause, {name} AS name"
-        return f"if({condition}, struct({parts}), NULL)"
-
-    faults = [fault("NOT is_aligned", 0, "0", "field_count", "string(NULL)")]
-    for precedence, (checked_kind, cause) in enumerate(_CAUSE_BY_TYPE.items(), start=1):
-        for name in (name for name, kind in columns.items() if kind == checked_kind):
-            is_unreadable = f"_field_{name} != '' AND {name} IS NULL"
-            faults.append(fault(is_unreadable, precedence, f"_place_{name}", cause, f"'{name}'"))
-    first_fault = f"least({', '.join(faults)}, NULL) AS fault"
-    judged = _computed_once(picked, **values).selectExpr("*", first_fault)
-    identity = [name for name in records.columns if name != "header"]
-    return judged.selectExpr(*identity, *columns, "fault.cause", "fault.name AS column_name")
+    def leftmost_fault(kind: str) -> str:
+        names = [name for name in columns if columns[name] == kind]
+        faults = [f"if(_field_{n} != '' AND {n} IS NULL, _place_{n}, NULL)" for n in names]
+        return f"least({', '.join([*faults, 'NULL', 'int(NULL)'])})"
+
+    judged = _computed_once(picked, **values).selectExpr(
+        "*", f"{leftmost_fault('date')} AS bad_date", f"{leftmost_fault('bigint')} AS bad_number"
+    )
+    return judged.selectExpr(
+        *(name for name in records.columns if name != "header"),
+        *columns,
+        """CASE WHEN NOT is_aligned THEN 'field_count'
+                WHEN bad_date IS NOT NULL THEN 'bad_date'
+                WHEN bad_number IS NOT NULL THEN 'bad_number' END AS cause""",
+        "if(is_aligned, get(header, nvl(bad_date, bad_number) - 1), NULL) AS column_name",
+    )
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

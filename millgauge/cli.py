@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from millgauge.jobs import Job, all_jobs
-from millgauge.plans.refresh import STAGES, refresh
+from millgauge.plans.refresh import STAGES, dashboard_figures, refresh
 from millgauge.quality.data_tests import DataTestError
 from millgauge.reports.selections import Selection, select
 from millgauge.session import build_session
@@ -112,6 +112,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     refresh(warehouse, arguments.landing, arguments.export, arguments.stages, arguments.strict)
+    if "export" in arguments.stages:
+        dashboard_figures(spark, arguments.export).where("panel = 'kpi'").drop("panel").show()
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:

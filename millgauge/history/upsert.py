@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millgauge.functions.calendar import export_periods
 from millgauge.jobs import job
 from millgauge.operators.joins import stored_keys
-from millgauge.operators.rows import complete
+from millgauge.operators.rows import complete, unseen_rows
 from millgauge.operators.versions import newer_versions
 from millgauge.session import run_together
 from millgauge.sources.batch_table import BatchTable
@@ -50,8 +50,8 @@ class LatestRuns:
         self.runs.append(newer_versions(arrived, known, "run_id", order))
 
     def _set_aside(self, export: DataFrame) -> None:
-        arrived = export.where(F.isnull("run_id")).select(*RUN_EXPORT_COLUMNS)
-        self.unidentified.append(arrived.subtract(self.unidentified.read()))
+        arrived = export.where(F.isnull("run_id"))
+        self.unidentified.append(unseen_rows(arrived, self.unidentified.read()))
 
 
 @job

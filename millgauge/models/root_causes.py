@@ -150,4 +150,4 @@ def oee_drop_root_causes(
         _evidence().alias("evidence"),
     )
     causes = materialize(complete(figures, "cause").select("*", "cause.*"))
-    return _with_description(causes, plant).select(*CAUSE_COLUMNS)
+    return _with_description(causes, plant).select(*CAUSE_COLUMNS).orderBy("cause_rank")

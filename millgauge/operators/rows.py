@@ -25,6 +25,16 @@ def label_rows(rows: DataFrame, name: str, conditions: Mapping[str, Column]) ->
     return complete(matching.withColumn(name, F.explode(labels)), name)
 
 
+def unseen_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that ``known`` lacks, in its columns, with null equal to null.
+
+    Unlike ``subtract``, this is a single aggregate, so copies collapse before the shuffle.
+    """
+    both = stack([rows, known.withColumn("_is_known", F.lit(True))])
+    counted = both.groupBy(*known.columns).agg(F.count("_is_known").alias("_n_known"))
+    return counted.where("_n_known = 0").drop("_n_known")
+
+
 def is_among_dates(column: str, rows: DataFrame) -> Column:
     """Whether ``column`` has one of its values in ``rows``, as constants that a scan can skip by.
 

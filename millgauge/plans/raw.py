@@ -18,7 +18,7 @@ from millgauge.sources.csv_records import (
     records_of_contents,
     rejected,
 )
-from millgauge.sources.folders import scratch_folder
+from millgauge.sources.folders import materialize, scratch_folder
 from millgauge.sources.landing import Delivery, land_files
 from millgauge.sources.literals import literal_rows
 from millgauge.sources.plant import Plant, Source
@@ -26,28 +26,36 @@ from millgauge.sources.schemas import RUN_COLUMNS, SOURCE_COLUMNS
 from millgauge.sources.warehouse import AUDIT, RAW, Warehouse
 
 
-def _rejects(records: DataFrame, file_column: str) -> DataFrame:
-    return rejected(check_records(records, SOURCE_COLUMNS)).selectExpr(
+def _rejects(checked: DataFrame, file_column: str) -> DataFrame:
+    return rejected(checked).selectExpr(
         file_column, "table_name", "record_no", "cause", "column_name", "text AS record_text"
     )
 
 
+def _parsed_once(records: DataFrame, table: str) -> DataFrame:
+    """One table's parsed records in scratch space. Only the rejects keep their text and place."""
+    parsed = parse_records(records.where(F.col("table_name") == table), SOURCE_COLUMNS[table])
+    origin = {name: F.expr(f"nvl2(cause, {name}, NULL)") for name in ("path", "record_no", "text")}
+    return materialize(parsed.withColumns(origin))
+
+
 def store_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
     """Replace the seven raw tables with the records of ``delivery``.
 
-    Records that cannot be loaded go to the audit table ``load_rejects``. A delivery without any CSV
-    file raises ``FileNotFoundError`` and leaves the tables as they are.
+    Records that cannot be loaded go to the audit table ``load_rejects``. No table is touched until
+    all files have been read. A delivery without any CSV file raises ``FileNotFoundError``.
     """
     if not delivery.file_counts:
         raise FileNotFoundError(f"There is no CSV file under {delivery.landing}.")
     records = delivery.records(*SOURCE_COLUMNS)
-
-    def load(table: str) -> None:
-        columns, own = SOURCE_COLUMNS[table], records.where(F.col("table_name") == table)
-        warehouse.store(RAW, table, accepted(parse_records(own, columns)).selectExpr(*columns))
-
-    quarantine = partial(warehouse.store, AUDIT, "load_rejects", _rejects(records, "path"))
-    run_together(warehouse.spark, [quarantine, *(partial(load, table) for table in SOURCE_COLUMNS)])
+    parsing = [partial(_parsed_once, records, table) for table in SOURCE_COLUMNS]
+    parsed = run_together(warehouse.spark, parsing)
+    loads = [
+        partial(warehouse.store, RAW, table, accepted(rows).selectExpr(*columns))
+        for (table, columns), rows in zip(SOURCE_COLUMNS.items(), parsed, strict=True)
+    ]
+    quarantine = partial(warehouse.store, AUDIT, "load_rejects", _rejects(stack(parsed), "path"))
+    run_together(warehouse.spark, [*loads, quarantine])
 
 
 def load_raw(warehouse: Warehouse, landing: str) -> DataFrame:
@@ -105,5 +113,5 @@ def raw_load_rejects(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     records = delivered_records(Plant(spark, source).export_files, *SOURCE_COLUMNS)
-    stored = warehouse.store(AUDIT, "rejected_records", _rejects(records, "file_id"))
-    return stored.drop("record_text")
+    rejects = _rejects(check_records(records, SOURCE_COLUMNS), "file_id")
+    return warehouse.store(AUDIT, "rejected_records", rejects).drop("record_text")

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.calendar import month_start, year_month
 from millgauge.functions.measures import MEASURES, mean_measure
-from millgauge.jobs import job
 from millgauge.operators.rows import stack
 from millgauge.plans.build import build_marts, record_tests
-from millgauge.plans.export import EXPORT_FOLDER, read_export
+from millgauge.plans.export import read_export
 from millgauge.plans.marts import MART_COLUMNS
 from millgauge.plans.raw import store_delivery
 from millgauge.plans.staging import build_staging
 from millgauge.quality.data_tests import gate, run_tests
 from millgauge.sources.csv_tables import write_tables
-from millgauge.sources.folders import scratch_folder
 from millgauge.sources.landing import Delivery
-from millgauge.sources.plant import Plant, Source
+from millgauge.sources.plant import Plant
 from millgauge.sources.schemas import SOURCE_COLUMNS
 from millgauge.sources.warehouse import MARTS, RAW, Warehouse
 
@@ -57,8 +55,9 @@ def refresh(
         write_tables(spark, warehouse.read_complete(MARTS, MART_COLUMNS), export)
 
 
-def dashboard_figures(production: DataFrame, downtime: DataFrame) -> DataFrame:
-    """The numbers behind the dashboard's panels, as rows of ``panel``, ``item`` and ``figure``."""
+def dashboard_figures(spark: SparkSession, export: str) -> DataFrame:
+    """What a dashboard on the files in ``export`` shows: ``panel``, ``item`` and ``figure``."""
+    production, downtime = read_export(spark, export, ("fct_production", "fct_downtime")).values()
     kpis = production.agg(*(mean_measure(name).alias(name) for name in MEASURES))
     machines = production.groupBy(F.col("machine_id").alias("item")).agg(
         mean_measure("oee").alias("machine")
@@ -74,16 +73,3 @@ def dashboard_figures(production: DataFrame, downtime: DataFrame) -> DataFrame:
     cards = kpis.withColumn("panel", F.lit("kpi")).unpivot("panel", None, "item", "figure")
     charts = [rows.unpivot("item", None, "panel", "figure") for rows in (machines, months, reasons)]
     return stack([cards, *charts])
-
-
-@job
-def full_refresh(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Deliver the source tables as CSV, refresh everything from them, and read the dashboard."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    landing, export = scratch_folder(spark), warehouse.folder(EXPORT_FOLDER)
-    write_tables(spark, Plant(spark, source).tables(), landing)
-    refresh(warehouse, landing, export)
-    facts = read_export(spark, export, ("fct_production", "fct_downtime"))
-    return dashboard_figures(facts["fct_production"], facts["fct_downtime"])

@@ -4,6 +4,7 @@
 """
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -33,7 +34,8 @@ def land_files(files: DataFrame, landing: str) -> None:
     """
     spark = files.sparkSession
     make_folder(spark, landing)
-    landing_uri = full_uri(spark, landing)
+    # Arrow knows Hadoop's s3a and s3n as plain s3.
+    landing_uri = re.sub(r"\As3[an]:", "s3:", full_uri(spark, landing))
 
     def encoded(name: str) -> str:
         text = quote(name, safe="")
@@ -45,7 +47,7 @@ def land_files(files: DataFrame, landing: str) -> None:
             for file in batch.to_pylist():
                 spare = f"@{file['file_id']}" if file["is_namesake"] else ""
                 folder = "/".join(filter(None, (root, encoded(file["folder"]), spare)))
-                unfinished = f"{folder}/.{file['file_id']}.part"
+                unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
                 file_system.create_dir(folder)
                 with file_system.open_output_stream(unfinished, compression=None) as sink:
                     sink.write(file["content"] or b"")

@@ -18,6 +18,11 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The SQL called ``name``, ready to run on views named after the source tables."""
-    template = Template(_FILES[name].read_text(encoding="utf-8"))
+    return expanded(_FILES[name])
+
+
+def expanded(file: Path) -> str:
+    """The SQL in ``file``, with the statements that it names filled in."""
+    template = Template(file.read_text(encoding="utf-8"))
     parts = {part: f"({statement(part)})" for part in template.get_identifiers()}
     return template.substitute(parts)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.calendar import MICROS_PER_HOUR, time_slot
 from millgauge.jobs import job
-from millgauge.operators.rows import complete, is_among_dates, stack
+from millgauge.operators.rows import complete, is_among_dates, stack, unseen_rows
 from millgauge.sources.batch_table import BatchTable, commit_together
 from millgauge.sources.csv_records import accepted, parse_records, rejected
 from millgauge.sources.folders import make_folder
@@ -80,10 +80,10 @@ def distinct_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     unidentified = BatchTable(feed.spark, f"{folder}/unidentified", STOP_EXPORT_COLUMNS)
 
     def add(arrived: DataFrame, batch: int) -> None:
-        identified = complete(arrived, "event_id").select(*STOP_COLUMNS)
+        identified = complete(arrived, "event_id")
         day = "production_date"
         known = stops.read().where(F.isnull(day) | is_among_dates(day, identified))
-        fresh = identified.subtract(known).sortWithinPartitions(day)
+        fresh = unseen_rows(identified, known).sortWithinPartitions(day)
         commit_together(batch, (stops, fresh), (unidentified, arrived.where("event_id IS NULL")))
 
     return LiveTable(stops.read, feed.stops, folder, add)

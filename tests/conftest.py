@@ -12,16 +12,6 @@ from millgauge.sources.folders import SCRATCH_SETTING
 from millgauge.sources.warehouse import Warehouse
 from tests.plants import odd_tables, write_plant
 
-# With these, small tables take the paths meant for large ones, in a time zone far from UTC.
-LARGE_DATA_SETTINGS = {
-    "spark.millgauge.localSolveEntries": "0",
-    "spark.millgauge.sliceRows": "4",
-    "spark.millgauge.streamBroadcastBytes": "0",
-    "spark.millgauge.streamSalts": "3",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -23,8 +23,8 @@ from millgauge.sources.plant import Plant
 from millgauge.sources.warehouse import MODELS
 from millgauge.statements import statement
 from tests.comparison import assert_rows, rows_of, run_sql
-from tests.conftest import LARGE_DATA_SETTINGS
 from tests.plants import DAY, run, run_scoring, stop
+from tests.settings import LARGE_DATA_SETTINGS
 
 MEASURED, HISTORY = f"({statement('measured_runs')})", f"({statement('machine_history')})"
 STOPS = f"({statement('categorized_stops')})"

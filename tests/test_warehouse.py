@@ -10,7 +10,7 @@ from millgauge.plans.build import warehouse_build
 from millgauge.plans.dashboard_model import linked_fields, load_model
 from millgauge.plans.export import bi_export, export_dimension_rows, read_export
 from millgauge.plans.marts import MART_COLUMNS, dim_shifts
-from millgauge.plans.refresh import STAGES, refresh
+from millgauge.plans.refresh import STAGES, dashboard_figures, refresh
 from millgauge.plans.staging import build_staging, stg_production_runs
 from millgauge.quality.data_tests import ColumnTests, DataTestError, gate, quality_report, run_tests
 from millgauge.sources.csv_tables import read_table, write_table, write_tables
@@ -155,6 +155,11 @@ def test_a_refresh_can_be_stopped_and_resumed(spark, plant_dir, warehouse, tmp_p
     refresh(warehouse, landing, export, ["export"])
     first = exported()
     assert [row[8] for row in first["fct_production"]] == [10, 10]
+    cards = {"availability": 1.0, "performance": 1.0, "quality": 0.9, "oee": 0.9}
+    charts = [("machine", "M1", 0.9), ("pareto", "D207", 10.0)]
+    charts += [("month_oee", "2024-03", 0.9), ("month_volume", "2024-03", 4800.0)]
+    figures = dashboard_figures(spark, export)
+    assert_rows(figures, [*(("kpi", *card) for card in cards.items()), *charts])
 
     with pytest.raises(Exception, match="power cut"):
         warehouse.store(RAW, "shifts", spark.sql("SELECT int(raise_error('power cut')) AS id"))

@@ -2,10 +2,9 @@
 
 import argparse
 import inspect
-import json
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -74,19 +73,28 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _job_options(job: Job, settings: Sequence[str]) -> dict[str, object]:
-    """Keyword arguments from ``NAME=VALUE`` texts: a date, else JSON, else the text itself."""
+    """Keyword arguments from ``NAME=VALUE`` texts, read as the type of each option's default."""
     parameters, options = inspect.signature(job).parameters, {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in parameters or name in ("spark", "source", "warehouse"):
             raise SystemExit(f"{job.__name__} has no option {name}.")
-        parse = date.fromisoformat if isinstance(parameters[name].default, date) else json.loads
-        try:
-            options[name] = parse(text)
-        except json.JSONDecodeError:
-            options[name] = text
+        default = parameters[name].default
+        if isinstance(default, tuple):
+            options[name] = [_value_like(default[0], part) for part in text.split(",") if part]
+        else:
+            options[name] = _value_like(default, text)
     return options
 
 
+def _value_like(default: object, text: str) -> object:
+    if isinstance(default, datetime):
+        instant = datetime.fromisoformat(text)
+        return instant.replace(tzinfo=instant.tzinfo or UTC)
+    if isinstance(default, date):
+        return date.fromisoformat(text)
+    return text if default is None else type(default)(text)
+
+
 def _selection(filters: Sequence[str]) -> Selection:
     chosen = {}
     for name, _, text in (one.partition("=") for one in filters):

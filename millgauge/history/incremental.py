@@ -53,7 +53,10 @@ class IncrementalFact:
         return None if applied is None else EPOCH + self._period(applied)[1] * datetime.resolution
 
     def update(self, until: datetime | None = None) -> None:
-        """Apply the exports that arrived before ``until``, or else all that have arrived."""
+        """Apply the exports that arrived before ``until``, or else all that have arrived.
+
+        The source must be complete that far: a row added later with an earlier stamp is missed.
+        """
         last, since = self._updates.last_batch(), None
         if last is not None:
             begun, since = self._period(last)

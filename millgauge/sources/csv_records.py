@@ -5,15 +5,21 @@ A *records* DataFrame has one row per data record: the columns that identify its
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millgauge.functions.csv_text import header_names, split_fields, split_records, typed_value
 from millgauge.operators.joins import lookup
 from millgauge.sources.folders import materialize
-from millgauge.sources.schemas import Columns
+from millgauge.sources.schemas import Columns, ddl
+
+_MARK_COLUMNS = {"follows_odd": "boolean", "opened_if_even": "bigint", "opened_if_odd": "bigint"}
 
 
 def _computed_once(rows: DataFrame, **columns: str) -> DataFrame:
@@ -69,22 +75,36 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 
 
 def _mark_lines(lines: DataFrame) -> DataFrame:
-    """Per line, the records opened in its block so far, after an even or an odd count of quotes."""
-    so_far = Window.partitionBy("path", "block").orderBy("line_no")
+    """Per line, the records opened in its block so far, after an even or an odd count of quotes.
+
+    A task reads a block's lines in order, so it can keep these running counts itself. A window
+    function would first shuffle the whole text.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts_by_block = defaultdict(lambda: (0, 0, 0))
+        for batch in batches:
+            changes = (pc.run_end_encode(batch[name]).run_ends for name in ("path", "block"))
+            for start, end in pairwise([0, *np.union1d(*changes)]):
+                part = batch[start:end]
+                block = (part["path"][0].as_py(), part["block"][0].as_py())
+                n_quotes, n_even, n_odd = counts_by_block[block]
+                quotes, is_filled = np.array(part["quotes"]), ~np.array(part["is_blank"])
+                follows_odd = (n_quotes + quotes.cumsum() - quotes) % 2 == 1
+                if_even = n_even + (is_filled & ~follows_odd).cumsum()
+                if_odd = n_odd + (is_filled & follows_odd).cumsum()
+                counts_by_block[block] = (n_quotes + quotes.sum(), if_even[-1], if_odd[-1])
+                marked = [*part.columns, follows_odd, if_even, if_odd]
+                yield pa.record_batch(marked, names=[*part.schema.names, *_MARK_COLUMNS])
+
     line = F.col("line")
     counted = lines.withColumns(
         {
             "quotes": F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'))),
             "is_blank": line.isin("", "\r"),
         }
-    ).withColumn("follows_odd", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1)
-    filled = ~F.col("is_blank")
-    return counted.withColumns(
-        {
-            "opened_if_even": F.count_if(filled & ~F.col("follows_odd")).over(so_far),
-            "opened_if_odd": F.count_if(filled & F.col("follows_odd")).over(so_far),
-        }
     )
+    return counted.mapInArrow(mark, ddl(dict(counted.dtypes) | _MARK_COLUMNS))
 
 
 def _join_lines(numbered: DataFrame, is_whole: Column) -> DataFrame:
@@ -93,7 +113,8 @@ def _join_lines(numbered: DataFrame, is_whole: Column) -> DataFrame:
     spanning = numbered.where(~is_whole).groupBy("path", "table_name", "record_no")
     joined = spanning.agg(F.array_join(in_order, "\n").alias("line"))
     records = numbered.where(is_whole).select(*joined.columns).union(joined)
-    return records.withColumn("text", F.regexp_replace("line", r"\r\z", "")).drop("line")
+    text = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    return records.withColumn("text", text).drop("line")
 
 
 def with_fields(records: DataFrame) -> DataFrame:

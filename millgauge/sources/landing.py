@@ -22,7 +22,7 @@ from millgauge.settings import WHOLE_FILE_BYTES
 from millgauge.sources.csv_records import records_of_contents, records_of_lines
 from millgauge.sources.folders import escape_glob, exists, full_uri, make_folder
 
-_TABLE_OF_PATH = r"/([^/]*)\.csv(?:/part-[^/]*)?$"
+_PART = "part-"
 
 
 def land_files(files: DataFrame, landing: str) -> None:
@@ -66,7 +66,7 @@ class Delivery:
     """The CSV files under a landing folder, at any depth, or just the given ``paths`` in it.
 
     A small file is split into records by the task that reads it. A file above
-    ``spark.millgauge.wholeFileBytes`` is read in blocks by many tasks, at the price of a shuffle.
+    ``spark.millgauge.wholeFileBytes`` is read in blocks by many tasks, by way of scratch space.
     """
 
     def __init__(self, spark: SparkSession, landing: str, paths: Sequence[str] = ()):
@@ -81,16 +81,21 @@ class Delivery:
     @cached_property
     def file_counts(self) -> Counter[str]:
         """The number of files per table. Taken from the listing, since scans skip empty files."""
-        return Counter(re.search(_TABLE_OF_PATH, uri)[1] for uri in self._files.inputFiles())
+        paths = map(PurePosixPath, self._files.inputFiles())
+        names = (path.parent.name if path.name.startswith(_PART) else path.name for path in paths)
+        return Counter(name.removesuffix(".csv") for name in names if name.endswith(".csv"))
 
     def records(self, *tables: str) -> DataFrame:
         """The records of ``tables``, with their file's ``path`` and their ``table_name``.
 
         A later filter on ``table_name`` skips the files of the other tables unread.
         """
-        table_name = F.regexp_extract("_metadata.file_path", _TABLE_OF_PATH, 1)
-        file = (F.col("_metadata.file_path").alias("path"), table_name.alias("table_name"))
-        is_wanted, is_large = table_name.isin(*tables), F.col("_metadata.file_size") > self._limit
+        path, own_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        folder_name = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+        name = F.when(own_name.startswith(_PART), folder_name).otherwise(own_name)
+        file = (path.alias("path"), F.substring_index(name, ".", 1).alias("table_name"))
+        is_wanted = name.isin([f"{table}.csv" for table in tables])
+        is_large = F.col("_metadata.file_size") > self._limit
         small = self._files.where(is_wanted & ~is_large)
         parts = [records_of_contents(small.select(*file, F.col("content").cast("string")))]
         if not self._files.where(is_wanted & is_large).select("path").isEmpty():

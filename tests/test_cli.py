@@ -7,7 +7,7 @@ from millgauge.jobs import all_jobs
 from millgauge.sources.csv_tables import write_tables
 from millgauge.sources.plant import Plant
 from tests.comparison import assert_rows
-from tests.plants import run, stop, write_rows
+from tests.plants import NOON, run, stop, write_rows
 
 
 def test_list_describes_every_job(capsys):
@@ -28,6 +28,14 @@ def test_run_takes_options_and_filters(spark, plant_dir, tmp_path):
         main(f"{command} --set colour=red".split())
 
 
+def test_options_are_read_as_instants_and_lists(spark, plant_dir, tmp_path):
+    source = plant_dir(downtime_events=[stop(), stop(production_date=None)])
+    options = "--set first_load_at=2024-03-04T12:00 --set months=2024-01,2024-03"
+    command = f"run month_backfill --data {source} --output {tmp_path}/result {options}"
+    assert main(command.split()) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), [("2024-03", 1, 10, NOON)])
+
+
 def test_a_strict_refresh_ends_with_the_failed_tests(spark, plant_dir, tmp_path, capsys):
     plant = Plant(spark, plant_dir(production_runs=[run(None)]))
     write_tables(spark, plant.tables(), f"{tmp_path}/in")

@@ -134,6 +134,7 @@ def delivered(request, spark, session_with, medium_dir, odd_files_dir):
     if request.param == "odd in blocks":
         settings = {
             "spark.millgauge.wholeFileBytes": "2",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
             "spark.sql.files.maxPartitionBytes": "61",
             "spark.sql.files.maxPartitionNum": "8",
         }

@@ -1,7 +1,7 @@
-"""Exact counts over many columns of many tables, with one scan per table and one large shuffle."""
+"""Exact counts over many columns of many tables, with a single large shuffle."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,10 @@ _SLOT_OF_TYPE = {
 
 
 class Field(NamedTuple):
-    """A column to count. Its values may have to occur in a ``parent`` table's column of the same
-    name, or in a list of ``accepted`` texts."""
+    """A column to count.
+
+    Its values may have to occur in the same column of a ``parent`` table, or among ``accepted``.
+    """
 
     table: str
     column: str
@@ -37,21 +39,29 @@ def _cell(field_no: int, column: str, kind: str, is_own: bool) -> dict[str, str]
     return marks | _BLANKS | {slot: f"nvl({value.format(column)}, {_BLANKS[slot]})"}
 
 
+def _selected(table: DataFrame, *cells: Mapping[str, str]) -> DataFrame:
+    return table.selectExpr(*(f"{sql} AS {name}" for cell in cells for name, sql in cell.items()))
+
+
 def _unpivoted(table: DataFrame, cells: Sequence[Mapping[str, str]]) -> DataFrame:
     """One row per row of ``table`` and entry of ``cells``, which gives the SQL of its columns."""
     apart = [{f"{name}_{no}": sql for name, sql in cell.items()} for no, cell in enumerate(cells)]
-    wide = table.selectExpr(*(f"{sql} AS {name}" for cell in apart for name, sql in cell.items()))
     groups = ", ".join(f"({', '.join(cell)})" for cell in apart)
     unpivot = f"UNPIVOT INCLUDE NULLS (({', '.join(cells[0])}) FOR cell IN ({groups}))"
-    return table.sparkSession.sql("SELECT * FROM {wide} " + unpivot, wide=wide)
+    return table.sparkSession.sql("SELECT * FROM {wide} " + unpivot, wide=_selected(table, *apart))
 
 
-def value_counts(tables: Mapping[str, DataFrame], fields: Sequence[Field]) -> DataFrame:
+def value_counts(
+    tables: Mapping[str, DataFrame], fields: Sequence[Field], by_column: Collection[str] = ()
+) -> DataFrame:
     """One row per field and value that occurs in it, null included.
 
     The columns are ``field_no`` (the index into ``fields``), ``is_null``, ``text`` (the value of a
     string field), ``n_rows`` and ``is_orphan``. Parent keys join the same aggregation as the values
     that refer to them, so there is no join, and hot values collapse before the shuffle.
+
+    Each table is scanned once, or once per field if it is named in ``by_column``. For a long
+    Parquet table that reads no more data, and gives more tasks with smaller hash tables.
     """
     kinds = {name: dict(table.dtypes) for name, table in tables.items()}
     cells = defaultdict(list)
@@ -60,8 +70,10 @@ def value_counts(tables: Mapping[str, DataFrame], fields: Sequence[Field]) -> Da
         cells[table].append(_cell(field_no, column, kind, is_own=True))
         if parent:
             cells[parent].append(_cell(field_no, column, kind, is_own=False))
+    scans = [_unpivoted(tables[name], cells[name]) for name in cells if name not in by_column]
+    scans += [_selected(tables[name], cell) for name in by_column for cell in cells[name]]
     return (
-        stack(_unpivoted(tables[name], own_cells) for name, own_cells in cells.items())
+        stack(scans)
         .groupBy("field_no", "is_null", *_BLANKS)
         .agg(F.expr("count_if(is_own) n_rows"), F.expr("every(is_own) AND NOT is_null is_orphan"))
         .where("n_rows > 0")
@@ -93,7 +105,9 @@ def _is_unaccepted(fields: Sequence[Field]) -> Column:
     return outside
 
 
-def profile(tables: Mapping[str, DataFrame], fields: Sequence[Field]) -> DataFrame:
+def profile(
+    tables: Mapping[str, DataFrame], fields: Sequence[Field], by_column: Collection[str] = ()
+) -> DataFrame:
     """:func:`field_names` with each field's counts, which are 0 in an empty table.
 
     ``n_rows``, ``n_null`` and ``n_orphaned`` count rows; the last is null without a parent.
@@ -109,7 +123,7 @@ def profile(tables: Mapping[str, DataFrame], fields: Sequence[Field]) -> DataFra
         "n_unaccepted": F.count_if(~is_null & _is_unaccepted(fields)),
     }
     named = [count.alias(name) for name, count in counts.items()]
-    measured = value_counts(tables, fields).groupBy("field_no").agg(*named)
+    measured = value_counts(tables, fields, by_column).groupBy("field_no").agg(*named)
     return (
         field_names(tables, fields)
         .join(measured, "field_no", "left")

@@ -95,7 +95,7 @@ def dq_unaccepted_categories(spark: SparkSession, source: Source) -> DataFrame:
 def dq_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the foreign-key values that have no parent row, and how many rows hold each."""
     tables = Plant(spark, source).tables()
-    orphans = value_counts(tables, FOREIGN_KEYS).where("is_orphan")
+    orphans = value_counts(tables, FOREIGN_KEYS, by_column=["downtime_events"]).where("is_orphan")
     models = {table: model for model, (table, _) in KEYED_MODELS.items()}
     names = field_names(tables, FOREIGN_KEYS).replace(models, subset="table_name")
     return orphans.join(names, "field_no").select(

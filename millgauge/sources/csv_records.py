@@ -156,6 +156,7 @@ def _parsed(records: DataFrame, columns: Columns, applies: Mapping[str, str]) ->
     def leftmost_fault(kind: str) -> str:
         names = [name for name in columns if columns[name] == kind]
         faults = [f"if(_field_{n} != '' AND {n} IS NULL, _place_{n}, NULL)" for n in names]
+        # ``least`` needs two arguments even if the table has no column of this kind.
         return f"least({', '.join([*faults, 'NULL', 'int(NULL)'])})"
 
     judged = _computed_once(picked, **values).selectExpr(

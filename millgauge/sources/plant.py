@@ -45,7 +45,11 @@ class Plant:
         return table
 
     def table(self, name: str) -> DataFrame:
-        """The declared columns of a source table."""
+        """The declared columns of a source table.
+
+        Files are not opened to check them, so one that lacks a column reads as null there. The
+        staging layer is where such a table is refused.
+        """
         if location := self.location(name):
             return self.spark.read.schema(ddl(SOURCE_COLUMNS[name])).parquet(location)
         return self._typed(name, SOURCE_COLUMNS[name])

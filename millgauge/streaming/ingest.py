@@ -14,7 +14,7 @@ from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import STOP_COLUMNS, STOP_EXPORT_COLUMNS
 from millgauge.sources.warehouse import LIVE, Warehouse
 from millgauge.streaming.live import DISORDER_HOURS, Feed, LiveTable
-from millgauge.streaming.replay import instalment_of, replayed
+from millgauge.streaming.replay import instalments, replayed
 
 MAX_FILES_PER_BATCH = 10_000
 MATCH_HOURS = 24
@@ -153,7 +153,7 @@ def stream_file_ingest(
     files, live = plant.export_files, delivered_stops(feed, plant, folder)
     # The files carry no time of arrival, so they come in the order of a ten-bit hash.
     turn = F.shiftright(F.hash("folder", "file_name"), 22)
-    instalment, n_instalments = instalment_of(files, turn)
+    instalment, n_instalments, _ = instalments(files, turn)
     for number in range(n_instalments):
         land_files(files.where(instalment == number), feed.folder)
         live.catch_up()

@@ -8,8 +8,9 @@ from its checkpoint for each instalment, and an interrupted replay can itself be
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millgauge.functions.arithmetic import clamp
@@ -30,28 +31,40 @@ from millgauge.sources.warehouse import LIVE, Warehouse
 from millgauge.streaming.live import Feed, LiveTable
 
 MIN_INSTALMENTS, MAX_INSTALMENTS = 3, 4_096
+MIN_FILE_ROWS = 20_000
 
 LiveTableFactory = Callable[[Feed, Plant, str], LiveTable]
 
 
-def instalment_of(rows: DataFrame, position: Column) -> tuple[Column, int]:
-    """Each row's instalment and the number of instalments, which are of about equal size.
+class Instalments(NamedTuple):
+    """Each row's instalment ``number`` from 0, how many instalments there are, and their size."""
+
+    number: Column
+    n_instalments: int
+    most_rows: int
+
+
+def instalments(rows: DataFrame, position: Column) -> Instalments:
+    """Cut ``rows`` into instalments of about equal size.
 
     They follow the order of ``position``: a coarse whole number, such as the hour of arrival.
     """
     spark = rows.sparkSession
     rows_at_once = REPLAY_ROWS_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+    counts, in_order = rows.groupBy(position.alias("position")).count(), Window.orderBy("position")
+
+    def cut_by(part: Column) -> list[Row]:
+        parts = counts.withColumn("part", part).groupBy("part")
+        return parts.agg(F.max("position").alias("end"), F.sum("count").alias("n_rows")).collect()
+
     n_all = F.sum("count").over(Window.partitionBy())
-    n_before = F.sum("count").over(Window.orderBy("position")) - F.col("count")
+    n_before = F.sum("count").over(in_order) - F.col("count")
     wanted = clamp(F.ceil(n_all / rows_at_once), MIN_INSTALMENTS, MAX_INSTALMENTS)
-    parts = (
-        rows.groupBy(position.alias("position"))
-        .count()
-        .withColumn("part", F.floor(n_before / n_all * wanted))
-        .groupBy("part")
-        .agg(F.max("position").alias("end"))
-    )
-    ends = sorted(part.end for part in parts.collect())[:-1]
+    parts = cut_by(F.floor(n_before / n_all * wanted))
+    if len(parts) < MIN_INSTALMENTS:
+        # One crowded position has swallowed a cut, so equal sizes are out of reach.
+        parts = cut_by(F.ntile(MIN_INSTALMENTS).over(in_order))
+    ends = sorted(part.end for part in parts)[:-1]
 
     def among(first: int, last: int) -> Column:
         if first == last:
@@ -60,17 +73,21 @@ def instalment_of(rows: DataFrame, position: Column) -> tuple[Column, int]:
         earlier, later = among(first, middle), among(middle + 1, last)
         return F.when(position <= ends[middle], earlier).otherwise(later)
 
-    return among(0, len(ends)), len(ends) + 1
+    most_rows = max((part.n_rows for part in parts), default=0)
+    return Instalments(among(0, len(ends)), len(ends) + 1, most_rows)
 
 
 def _stage(spark: SparkSession, archives: Mapping[str, DataFrame], folder: str) -> None:
     """Write the archives to ``folder/TABLE/instalment=N``, all cut at the same instants."""
     stamps = stack(rows.select("exported_at") for rows in archives.values())
-    instalment, _ = instalment_of(stamps, time_slot("exported_at", hours=1))
+    cut = instalments(stamps, time_slot("exported_at", hours=1))
+    # With a file for each core, a micro-batch keeps the whole cluster busy.
+    file_rows = max(cut.most_rows // spark.sparkContext.defaultParallelism, MIN_FILE_ROWS)
 
     def write(table: str) -> None:
-        writer = replacing_writer(archives[table].withColumn("instalment", instalment))
-        writer.partitionBy("instalment").parquet(f"{folder}/{table}")
+        writer = replacing_writer(archives[table].withColumn("instalment", cut.number))
+        writer = writer.partitionBy("instalment").option("maxRecordsPerFile", file_rows)
+        writer.parquet(f"{folder}/{table}")
 
     run_together(spark, [partial(write, table) for table in archives])
 

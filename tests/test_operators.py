@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from millgauge.operators.clusters import with_cluster
 from millgauge.operators.components import with_component
 from millgauge.operators.joins import lookup
 from millgauge.operators.ordering import Ordering
-from millgauge.sources.folders import SCRATCH_SETTING, materialize
+from millgauge.sources.folders import SCRATCH_SETTING, materialize, scratch_folder
 from tests.comparison import assert_rows, rows_of
 
 
@@ -111,3 +112,12 @@ def test_lineage_is_cut_in_the_checkpoint_folder(spark):
     folder = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(10)).inputFiles()
     assert files and all(folder.removeprefix("file:") in file for file in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = master
+    with pytest.raises(RuntimeError, match=SCRATCH_SETTING):
+        scratch_folder(cluster)

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millgauge.sources.plant import Plant
 from millgauge.sources.warehouse import LIVE
 from millgauge.statements import statement
 from millgauge.streaming import figures, ingest, maintenance
 from millgauge.streaming.live import Feed, LiveTable
+from millgauge.streaming.replay import instalments
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import outage_after_commit
 from tests.plants import DAY, NOON, read_rows, run, stop, write_rows
@@ -73,6 +75,21 @@ def test_an_interrupted_replay_resumes_and_then_follows_the_feed(spark, odd_dir,
     assert exporter.send(downtime_events=[newest]).where("machine_id = 'NEW'").count() == 4
 
 
+@pytest.mark.parametrize(
+    ("hour", "rows_per_core", "sizes"),
+    [
+        ("id div 10", 1_000, [40, 40, 40]),
+        ("id div 10", 10, [20] * 6),
+        ("least(id, 5)", 1_000, [2, 2, 116]),
+    ],
+)
+def test_instalments_keep_the_order_and_grow_in_number(session_with, hour, rows_per_core, sizes):
+    spark = session_with({"spark.millgauge.replayRowsPerCore": str(rows_per_core)})
+    rows = spark.range(120)
+    numbers = rows.orderBy("id").select(instalments(rows, F.expr(hour)).number).collect()
+    assert [number for (number,) in numbers] == [n for n, s in enumerate(sizes) for _ in range(s)]
+
+
 def test_rows_behind_the_watermark_are_reported(spark, plant_dir, tmp_path, caplog):
     exporter = Exporter(spark, plant_dir(), tmp_path, maintenance.downtime_alerts)
     exporter.send(downtime_events=[stop()])

@@ -13,6 +13,7 @@ from millgauge.plans.marts import MART_COLUMNS, dim_shifts
 from millgauge.plans.refresh import STAGES, dashboard_figures, refresh
 from millgauge.plans.staging import build_staging, stg_production_runs
 from millgauge.quality.data_tests import ColumnTests, DataTestError, gate, quality_report, run_tests
+from millgauge.quality.quarantine import fct_production_quarantine
 from millgauge.sources.csv_tables import read_table, write_table, write_tables
 from millgauge.sources.plant import MissingSourceError, Plant
 from millgauge.sources.schemas import RUN_COLUMNS
@@ -98,6 +99,20 @@ def test_own_tests_run_on_any_table(spark):
     )
 
 
+def test_a_corrected_run_moves_from_quarantine_to_the_published_table(spark, plant_dir, warehouse):
+    def stored(destination: str):
+        return warehouse.table(MARTS, f"fct_production_checked_{destination}")
+
+    faulty = run(machine_id="GONE", total_count=0)
+    fct_production_quarantine(spark, plant_dir(production_runs=[faulty]), warehouse)
+    assert_rows(stored("quarantined").select("failed_tests"), [("unknown_machine,null_oee",)])
+    assert stored("published").isEmpty()
+
+    fct_production_quarantine(spark, plant_dir(production_runs=[run()]), warehouse)
+    assert stored("published").dtypes == list(MART_COLUMNS["fct_production"].items())
+    assert (stored("published").count(), stored("quarantined").count()) == (1, 0)
+
+
 def test_awkward_text_survives_the_export(spark, plant_dir, warehouse):
     products = [(f"#{number}", text, text) for number, text in enumerate(AWKWARD_TEXTS)]
     products += [(text, "named by its id", None) for text in AWKWARD_TEXTS if text is not None]

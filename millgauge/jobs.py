@@ -12,7 +12,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import millgauge
+JOB_PACKAGES = ("plans", "quality", "history", "reports", "streaming", "models")
 
 Job = Callable[..., DataFrame]
 JobT = TypeVar("JobT", bound=Job)
@@ -27,7 +27,9 @@ def job(function: JobT) -> JobT:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(millgauge.__path__, "millgauge."):
-        importlib.import_module(module.name)
+    """Every job on a plant's tables, by name."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"millgauge.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -3,6 +3,11 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -11,6 +16,10 @@ from millgauge.session import is_local
 SCRATCH_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
 
+P = ParamSpec("P")
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -78,21 +87,55 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under the cluster's checkpoint folder, to last as long as the session."""
+    """Make a new folder under the cluster's checkpoint folder.
+
+    It lasts as long as the enclosing :func:`scratch_scope`, or else as long as the session.
+    """
     location = f"{_scratch_root(spark)}/millgauge-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(location)
     return location
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, free the scratch folders that this thread has made within."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for location in made:
+            file_system, path = _resolve(spark, location)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
+def _stored(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.mode("append").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors, computes a shared result once,
     and gives Spark its true size when it chooses a join strategy.
     """
-    spark = rows.sparkSession
-    location = scratch_folder(spark)
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def materialized(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function of a DataFrame store its result and free the scratch tables that led to it."""
+
+    @wraps(build)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = args[0].sparkSession
+        location = scratch_folder(spark)
+        with scratch_scope(spark):
+            return _stored(build(*args, **kwargs), location)
+
+    return run

@@ -4,10 +4,3 @@ Operators take a DataFrame with the columns that they name, mostly ``doc_id`` an
 that add columns replace any input column of the same name and pass all others through. An empty
 table gives an empty result. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,7 +4,7 @@ Statistics and verdicts are built-in functions throughout: one pass over the tex
 and no Python worker. Only the statistics of a bounded sample leave Spark, to learn the rules from.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,20 +33,32 @@ RATIOS = {
 }
 
 
+def _with_twin(ordered: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The items of a sorted array that have a twin before or after them."""
+
+    def has_twin(own: Column, place: Column) -> Column:
+        return are_twins(own, F.get(ordered, place - 1)) | are_twins(own, F.get(ordered, place + 1))
+
+    return F.filter(ordered, has_twin)
+
+
 def _n_repeat_words(words: Column) -> Column:
-    """Sort the windows so that equal ones meet, then count the words under those with a twin."""
+    """Sort the windows so that equal ones meet, then count the words under those with a twin.
+
+    Sorting strings is slow. So all windows are first sorted as numbers, each a hash with the
+    window's start in its low bits, and only those with an equal hash are sorted by their words.
+    """
     n_windows = F.size(words) - (WINDOW_WORDS - 1)
 
-    def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", *(words[start + k] for k in range(WINDOW_WORDS)))
-        return F.struct(joined.alias("words"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + k) for k in range(WINDOW_WORDS)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (own["words"] == before["words"]) | (own["words"] == after["words"])
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def n_covered(starts: Column) -> Column:
         def n_new(start: Column, place: Column) -> Column:
@@ -54,8 +66,13 @@ def _n_repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, n_new), F.lit(0), lambda total, n: total + n)
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), n_windows - 1), window))
-    return F.when(n_windows > 1, let(let(windows, repeated_starts), n_covered)).otherwise(0)
+    numbers = F.sort_array(F.transform(F.sequence(F.lit(0), n_windows - 1), numbered))
+    suspects = let(
+        numbers, lambda x: _with_twin(x, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    )
+    windows = F.sort_array(F.transform(suspects, spelled))
+    repeated = let(windows, lambda x: _with_twin(x, lambda a, b: a["words"] == b["words"]))
+    return F.when(n_windows > 1, let(F.sort_array(repeated["start"]), n_covered)).otherwise(0)
 
 
 def _counts(text: Column) -> Column:

@@ -6,7 +6,7 @@ tables that are joined, so neither has a size limit, and each distinct name is s
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millgauge.functions.arithmetic import total
 from millgauge.llm.batches import Columns, with_fields
 from millgauge.llm.columns import lower_ascii, text_or_empty
 from millgauge.operators.joins import lookup
@@ -80,7 +81,7 @@ def _segmented(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
         rows = lattices.to_pylist()
         return [[best_split(row["name"], dict(row["counts"]), total) for row in rows]]
 
-    def each(n: Column, substring) -> Column:
+    def each(n: Column, substring: Callable[[Column], Column]) -> Column:
         return F.transform(F.sequence(F.lit(1), n), substring)
 
     # A name travels as its digest, since it may be far longer than its substrings.
@@ -127,21 +128,24 @@ class UrlModel(NamedTuple):
 
 
 def fit_url_model(examples: DataFrame) -> UrlModel:
-    """Fit naive Bayes, with add-one smoothing, to all rows of ``tokens`` and ``is_blocked``.
+    """Fit naive Bayes to all rows of ``tokens`` and ``is_blocked``.
 
-    Rows without a label are skipped. Without examples of both kinds, no token has a weight.
+    Every token gets two more occurrences, split between the classes by their size. One more in each
+    would make any rare word count for the small class. Rows without a label are skipped, and
+    without tokens of both classes none has a weight.
     """
     flag = F.col("is_blocked")
     by_label = (F.count_if(flag).alias("blocked"), F.count_if(~flag).alias("allowed"))
     tokens = examples.select(F.explode("tokens").alias("token"), flag).where(flag.isNotNull())
     counts = materialize(tokens.groupBy("token").agg(*by_label))
     n_blocked, n_allowed = examples.agg(*by_label).first()
-    blocked, allowed = F.col("blocked") + 1, F.col("allowed") + 1
-    all_blocked, all_allowed = counts.agg(F.sum(blocked), F.sum(allowed)).first()
-    weight = F.log(blocked / all_blocked) - F.log(allowed / all_allowed)
-    weights = counts.select("token", weight.cast(_WEIGHT).alias("weight"))
-    prior = math.log((n_blocked + 1) / (n_allowed + 1))
-    return UrlModel(prior, weights.where(F.lit(n_blocked > 0 and n_allowed > 0)))
+    sizes = counts.agg(total("blocked"), total("allowed")).first()
+    blocked, allowed = (
+        F.log1p(F.col(name) * (sum(sizes) / (2 * size or 1)))
+        for name, size in zip(("blocked", "allowed"), sizes)
+    )
+    weights = counts.select("token", (blocked - allowed).cast(_WEIGHT).alias("weight"))
+    return UrlModel(math.log((n_blocked + 1) / (n_allowed + 1)), weights.where(F.lit(all(sizes))))
 
 
 def _longest_rule(rules: Mapping[str, str]) -> Column:

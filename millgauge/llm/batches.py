@@ -43,6 +43,12 @@ def _slices(rows: pa.Array | pa.RecordBatch, borders: np.ndarray, max_bytes: int
         yield from _slices(rows, borders[middle:], max_bytes)
 
 
+def slices(batches: Iterable[pa.Array | pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator:
+    """The rows of ``batches`` in slices of at most ``max_bytes``, or of one longer row."""
+    for batch in batches:
+        yield from _slices(batch, np.arange(len(batch) + 1), max_bytes)
+
+
 def with_fields(
     rows: DataFrame,
     source: Column | str,
@@ -55,9 +61,9 @@ def with_fields(
     schema = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
-    def computed(values: pa.Array) -> pa.Array:
-        parts = _slices(values, np.arange(len(values) + 1), slice_bytes)
-        return pa.concat_batches(_record_batch(compute(x), schema) for x in parts).to_struct_array()
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in slices(batches, slice_bytes):
+            yield _record_batch(compute(part), schema).to_struct_array()
 
     # Spark would copy a deterministic call into any filter on its result, and so run it twice.
     holder = struct.names[0]
@@ -72,9 +78,8 @@ def map_slices(
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, np.arange(len(batch) + 1), SLICE_BYTES):
-                yield _record_batch(compute(part), schema)
+        for part in slices(batches):
+            yield _record_batch(compute(part), schema)
 
     return rows.mapInArrow(run, fields)
 

@@ -3,38 +3,21 @@
 import json
 import os
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
-from millgauge.llm.batches import with_fields
+from millgauge.llm.batches import Columns, with_fields
+from millgauge.llm.bpe_words import split_words
 from millgauge.llm.ragged import Ragged, find_sorted, offsets_of, spread
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# How byte-level vocabularies split a text into the words within which bytes may merge.
-_WORDS = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-
-# Letters and numbers added after Unicode 16. The tokenizers library takes them for symbols.
-_NEWER_RANGES = """
-    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
-    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
-    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
-    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
-    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FFFF
-"""
-_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _NEWER_RANGES) + "]"
-
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
-_ENCODE_SLICE_BYTES = 2 << 20
+ENCODE_SLICE_BYTES = 2 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -120,9 +103,10 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array, match_special: bool = True) -> Ragged:
         """The token ids of each text. Each distinct word among them is merged only once."""
-        special_ids = self.special_ids if match_special else {}
-        words, word_offsets = _split(texts.fill_null(""), list(special_ids))
-        coded = words.dictionary_encode()
+        special_ids = {x.encode(): n for x, n in self.special_ids.items()} if match_special else {}
+        data = Ragged.of_bytes(texts)
+        words = split_words(data, special_ids)
+        coded = words.to_binary().dictionary_encode()
         spelled = Ragged.of_bytes(coded.dictionary)
         symbols = Ragged(self._byte_ids[spelled.values], spelled.offsets)
         is_kept = np.ones(len(symbols.values), bool)
@@ -130,8 +114,8 @@ class BytePairCodec:
             if (word := coded.dictionary.index(token).as_py()) >= 0:
                 symbols.values[symbols.starts[word]] = token_id
                 is_kept[symbols.starts[word] + 1 : symbols.ends[word]] = False
-        tokens = self._merged(symbols.keep(is_kept))
-        return tokens.take(coded.indices.to_numpy()).joined(word_offsets)
+        tokens = self._merged(symbols.keep(is_kept)).take(coded.indices.to_numpy())
+        return tokens.joined(np.searchsorted(words.offsets, data.offsets))
 
     def decode(self, ids: Ragged) -> list[str]:
         """The text of each row of ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
@@ -140,28 +124,6 @@ class BytePairCodec:
         return [text.decode(errors="replace") for text in spelled.to_binary().to_pylist()]
 
 
-def _split(texts: pa.Array, special_tokens: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts, a special token being one word, and the offsets of each text's."""
-    longest_first = map(regex.escape, sorted(special_tokens, key=len, reverse=True))
-    specials = regex.compile(f"({'|'.join(longest_first)})")
-
-    def split(text: str) -> list[str]:
-        found = []
-        for place, part in enumerate(specials.split(text) if special_tokens else [text]):
-            found += [part] if place % 2 else _WORDS.findall(part)
-        return found
-
-    words, offsets = [], [0]
-    stand_ins = pc.replace_substring_regex(texts, _NEWER, "\N{REPLACEMENT CHARACTER}")
-    for text, stand_in in zip(texts.to_pylist(), stand_ins.to_pylist()):
-        found = split(stand_in)
-        if stand_in != text:
-            found = [text[a:b] for a, b in pairwise(accumulate(map(len, found), initial=0))]
-        words += found
-        offsets.append(len(words))
-    return pa.array(words, pa.large_string()), np.array(offsets)
-
-
 def encode(documents: DataFrame, codec: BytePairCodec, match_special: bool = True) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole ``text``; a null or empty text has none.
 
@@ -169,10 +131,10 @@ def encode(documents: DataFrame, codec: BytePairCodec, match_special: bool = Tru
     ``match_special`` is false. Rows are encoded where they are read, without a shuffle.
     """
 
-    def token_ids(texts: pa.Array) -> list[pa.Array]:
+    def token_ids(texts: pa.Array) -> Columns:
         return [codec.encode(texts, match_special).to_lists()]
 
-    return with_fields(documents, "text", token_ids, "token_ids array<int>", _ENCODE_SLICE_BYTES)
+    return with_fields(documents, "text", token_ids, "token_ids array<int>", ENCODE_SLICE_BYTES)
 
 
 def decode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -181,8 +143,23 @@ def decode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     A null list gives an empty text, and null or unknown ids are skipped.
     """
 
-    def decoded(lists: pa.Array) -> list[list[str]]:
+    def decoded(lists: pa.Array) -> Columns:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return [codec.decode(Ragged(lists.flatten().fill_null(-1).to_numpy(), offsets_of(lengths)))]
 
     return with_fields(documents, "token_ids", decoded, "decoded string")
+
+
+def round_trip(documents: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two.
+
+    With ``packed``, ``token_ids`` is binary: each id as four bytes, the least significant first.
+    """
+
+    def both(texts: pa.Array) -> Columns:
+        ids = codec.encode(texts)
+        as_bytes = Ragged(ids.values.astype("<u4").view(np.uint8), 4 * ids.offsets)
+        return [as_bytes.to_binary() if packed else ids.to_lists(), codec.decode(ids)]
+
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    return with_fields(documents, "text", both, fields, ENCODE_SLICE_BYTES)

@@ -24,7 +24,6 @@ from millgauge.llm.line_quality import LineModel, fit_line_model, score_quality
 from millgauge.llm.minhash import Similarity
 from millgauge.llm.near_duplicates import near_duplicate_groups
 from millgauge.llm.quality_rules import apply_rules, fit_rules
-from millgauge.llm.ragged import Ragged
 from millgauge.llm.repeated_passages import remove_repeated_passages
 
 URL_RULES = {
@@ -125,18 +124,11 @@ def license_findings(spark: SparkSession, corpus: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest its ids (as 32-bit numbers) and its text."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        ids = Ragged.of_lists(lists)
-        rows = (ids.row(row).astype("<u4") for row in range(ids.n_rows))
-        return pa.array([sha256(row).hexdigest() for row in rows], pa.string())
-
     codec = bpe.BytePairCodec.from_file(vocabulary)
-    return bpe.decode(bpe.encode(_texts(spark, corpus), codec), codec).select(
+    return bpe.round_trip(_texts(spark, corpus), codec, packed=True).select(
         "doc_id",
-        _size("token_ids").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

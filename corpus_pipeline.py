@@ -43,7 +43,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, their number, and whether they decode to its text again."""
     codec = bpe.BytePairCodec.from_file()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), codec), codec)
+    coded = bpe.round_trip(docs.select("doc_id", "text"), codec)
     return coded.select(
         "doc_id",
         "token_ids",

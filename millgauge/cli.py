@@ -1,7 +1,8 @@
-"""The command line: list the jobs, run one, refresh the warehouse, or follow the live export."""
+"""The command line: list the jobs, run one, refresh or release the marts, or follow a feed."""
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -10,11 +11,12 @@ from pyspark.sql import SparkSession
 
 from millgauge.jobs import Job, all_jobs
 from millgauge.plans.refresh import STAGES, dashboard_figures, refresh
+from millgauge.plans.release import release_marts
 from millgauge.quality.data_tests import DataTestError
-from millgauge.reports.selections import Selection, select
+from millgauge.reports.selections import FILTER_COLUMNS, Selection, select
 from millgauge.session import build_session
 from millgauge.sources.plant import MissingSourceError, Plant
-from millgauge.sources.warehouse import LIVE, IncompleteTableError, Warehouse
+from millgauge.sources.warehouse import LAYERS, LIVE, IncompleteTableError, Warehouse
 from millgauge.streaming import figures, ingest, maintenance
 from millgauge.streaming.live import Feed
 
@@ -60,8 +62,15 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--export", required=True, help="folder for the exported marts")
     flow.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     flow.add_argument("--strict", action="store_true", help="stop if a data test fails")
+    flow.add_argument("--part-folders", action="store_true", help="TABLE.csv may be a folder")
     flow.set_defaults(action=_refresh)
 
+    release = commands.add_parser("release", help="test, compare and export built marts")
+    release.add_argument("--previous", required=True, help="the warehouse of the last release")
+    release.add_argument("--warehouse", required=True, help="the warehouse to release")
+    release.add_argument("--export", required=True, help="folder for the exported marts")
+    release.set_defaults(action=_release)
+
     watch = commands.add_parser("watch", help="keep a live table current")
     watch.add_argument("table", choices=LIVE_TABLES)
     watch.add_argument("--data", required=True, help="folder with the master tables")
@@ -96,12 +105,13 @@ def _value_like(default: object, text: str) -> object:
 
 
 def _selection(filters: Sequence[str]) -> Selection:
-    chosen = {}
+    kinds, chosen = FILTER_COLUMNS | {"first_date": "date", "last_date": "date"}, {}
+    readers = {"bigint": int, "date": date.fromisoformat, "boolean": json.loads, "string": str}
     for name, _, text in (one.partition("=") for one in filters):
-        if name not in vars(Selection()):
-            raise SystemExit(f"Runs can be filtered by {', '.join(vars(Selection()))}.")
-        is_date = name.endswith("_date")
-        chosen[name] = date.fromisoformat(text) if is_date else [*chosen.get(name, ()), text]
+        if name not in kinds:
+            raise SystemExit(f"Runs can be filtered by {', '.join(kinds)}.")
+        value = readers[kinds[name]](text)
+        chosen[name] = [*chosen.get(name, ()), value] if name in FILTER_COLUMNS else value
     return Selection(**chosen)
 
 
@@ -124,13 +134,17 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
         dashboard_figures(spark, arguments.export).where("panel = 'kpi'").drop("panel").show()
 
 
+def _release(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    previous = Warehouse(spark, arguments.previous, {name: f"previous_{name}" for name in LAYERS})
+    release_marts(previous, Warehouse(spark, arguments.warehouse), arguments.export).show()
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     folder = Warehouse(spark, arguments.warehouse).folder(LIVE, arguments.table)
     feed = Feed(spark, arguments.feed or f"{folder}/feed")
     live = LIVE_TABLES[arguments.table](feed, Plant(spark, arguments.data), folder)
     if arguments.every:
-        live.start(arguments.every)
-        spark.streams.awaitAnyTermination()
+        live.start(arguments.every).awaitTermination()
     else:
         live.catch_up()
         live.read().show(SHOWN_ROWS, truncate=40)

@@ -70,6 +70,20 @@ def is_weekend(day: ColumnOrName) -> Column:
     return day_of_week(day).isin(0, 6)
 
 
+def day_attributes(day: ColumnOrName) -> dict[str, Column]:
+    """What the calendar dimension says about ``day``, by column name."""
+    return {
+        "date_day": as_column(day),
+        "year": F.year(day).cast("bigint"),
+        "month": F.month(day).cast("bigint"),
+        "day": F.day(day).cast("bigint"),
+        "year_month": year_month(day),
+        "month_name": month_name(day),
+        "day_of_week": day_of_week(day).cast("bigint"),
+        "is_weekend": is_weekend(day),
+    }
+
+
 def time_slot(instant: ColumnOrName, hours: int) -> Column:
     """The number of the ``hours``-long slot that holds ``instant``, counted from the epoch."""
     micros, width = F.unix_micros(instant), F.lit(hours * MICROS_PER_HOUR)

@@ -1,8 +1,9 @@
 """The CSV dialect of the deliveries, as Spark SQL expressions over the SQL expressions passed in.
 
 Files are UTF-8 with an optional byte-order mark, commas, and LF or CRLF line ends. Empty lines are
-skipped. A field in double quotes may hold commas, line breaks and doubled quotes. A quote anywhere
-else makes its record unreadable. Nothing is trimmed, and an empty field is null.
+skipped. A field in double quotes may hold commas, line breaks and doubled quotes. A quote opens a field
+only at the field's start; anywhere else it makes its own record unreadable, and no other. A CR at
+the very end of a file counts as a line end. Nothing is trimmed, and an empty field is null.
 
 Spark's CSV reader does not fit these files: it assigns fields by position although each site orders
 its columns in its own way, accepts ``+5`` as a number, and cannot number a file's records.
@@ -11,13 +12,17 @@ its columns in its own way, accepts ``+5`` as a number, and cannot number a file
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # All repetition is possessive, which keeps matching linear and off the stack for any field length.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
+_QUOTED_PART = r'"(?:[^"\r\n]++|""|(?!\r?\n?\z)[\r\n])*+"?+'
+_RAW_FIELD = rf"(?:{_QUOTED_PART})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_RECORD = rf'[^"\r\n]++(?=\r?\n)|(?!\r?(?:\n|\z)){_RAW_FIELD}(?:,{_RAW_FIELD})*+'
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z"
 _FIELD_TEXT = r'\G("?)((?<=")(?:[^"]++|"")*+|[^",]*+)\1,'
 
 _VALUE_PATTERNS = {
     "bigint": r"\A-?[0-9]++\z",
+    "double": r"\A-?[0-9]++(?:\.[0-9]++)?\z",
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
@@ -32,9 +37,9 @@ def split_records(content: str) -> str:
     return f"regexp_extract_all({without_mark(content)}, r'{_RECORD}', 0)"
 
 
-def first_record(content: str) -> str:
-    """The first of :func:`split_records`, without looking at the rest; null if there is none."""
-    return f"regexp_substr({without_mark(content)}, r'{_RECORD}')"
+def ends_in_quotes(line: str) -> str:
+    """Whether a record that starts with ``line`` leaves a quoted field open at the line's end."""
+    return f"""contains({line}, '"') AND {line} RLIKE r'{_ENDS_IN_QUOTES}'"""
 
 
 def split_fields(record: str) -> str:

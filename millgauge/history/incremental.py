@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.calendar import EPOCH, epoch_micros, exported_between
 from millgauge.jobs import job
-from millgauge.operators.joins import present_in, stored_keys
+from millgauge.operators.joins import stored_keys
 from millgauge.operators.rows import stack
 from millgauge.operators.stops import DOWNTIME_COLUMNS, run_downtime
 from millgauge.plans.marts import MART_COLUMNS, production_fact
 from millgauge.sources.batch_table import BatchTable
+from millgauge.sources.folders import materialize
 from millgauge.sources.literals import literal_rows
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import RUN_COLUMNS, Columns
@@ -21,31 +22,36 @@ from millgauge.sources.warehouse import HISTORY, Warehouse
 # The first build takes the exports before the first instant; each update goes up to the next.
 UPDATE_CUTS = (datetime(2024, 6, 1, tzinfo=UTC), datetime(2024, 6, 16, tzinfo=UTC))
 
-_UPDATE_COLUMNS = {"update_no": "bigint", "since_micros": "bigint", "until_micros": "bigint"}
+_UPDATE_COLUMNS = {"since_micros": "bigint", "until_micros": "bigint"}
 
 
 class IncrementalFact:
     """``fct_production`` over the runs and stops exported so far.
 
-    An update first records the period of exports that it covers. It then appends the period's stop
-    minutes per run to a ledger, where they also wait for runs that have not arrived yet, and last
-    writes the new and the restated fact rows. All three writes carry the update's number and do
-    nothing when repeated, so an interrupted update is simply done again.
+    An update first records the period of exports that it covers, which never reaches past the data.
+    More rows may yet arrive with the period's very last stamp, so those that have it now are noted
+    too. The update then appends the period's stop minutes per run to a ledger, where they also wait
+    for runs that have not arrived yet, and last writes the new and the restated fact rows. All
+    writes carry the update's number and do nothing when repeated, so an interrupted update is
+    simply done again.
 
     A change to a machine's cycle time or a reason's category reaches only the rows that are
     restated after it; applying it to all rows takes a full rebuild.
     """
 
     def __init__(self, warehouse: Warehouse, plant: Plant):
-        def table(name: str, columns: Columns, key: Sequence[str] = ()) -> BatchTable:
-            return BatchTable(warehouse.spark, warehouse.folder(HISTORY, name), columns, key)
+        def table(name: str, columns: Columns, **layout) -> BatchTable:
+            return BatchTable(warehouse.spark, warehouse.folder(HISTORY, name), columns, **layout)
 
+        runs, stops = plant.run_exports, plant.stop_exports
+        self._plant = plant
+        self._exports = stack([runs.withColumn("is_run", F.lit(True)), stops])
         minutes = {"run_id": "string"} | dict.fromkeys(DOWNTIME_COLUMNS, "bigint")
-        self.fact = table("fct_production", MART_COLUMNS["fct_production"], key=["run_id"])
-        self._ledger = table("fct_production_stop_minutes", minutes)
+        columns = MART_COLUMNS["fct_production"]
+        self.fact = table("fct_production", columns, key=["run_id"], has_crowded_keys=True)
+        self._ledger = table("fct_production_stop_minutes", minutes, order="run_id")
         self._updates = table("fct_production_updates", _UPDATE_COLUMNS)
-        self._plant = plant
-        self._runs, self._stops = plant.run_exports, plant.stop_exports
+        self._edges = table("fct_production_last_exports", dict(self._exports.dtypes))
 
     def applied_until(self) -> datetime | None:
         """All exports before this instant are in the fact; None before the first build."""
@@ -55,7 +61,7 @@ class IncrementalFact:
     def update(self, until: datetime | None = None) -> None:
         """Apply the exports that arrived before ``until``, or else all that have arrived.
 
-        The source must be complete that far: a row added later with an earlier stamp is missed.
+        Stamps must not run backwards: a row added behind a later one that was applied is missed.
         """
         last, since = self._updates.last_batch(), None
         if last is not None:
@@ -63,34 +69,47 @@ class IncrementalFact:
             if not self.fact.has_batch(last):
                 self._apply(last, begun, since)
 
-        end = self._end_of_exports() if until is None else epoch_micros(until)
-        if end is not None and (since is None or since < end):
+        recent = self._exports.where(exported_between(None if since is None else since - 1, None))
+        end, n_recent = recent.agg(F.unix_micros(F.max("exported_at")) + 1, F.count("*")).first()
+        if end is None or (last is not None and n_recent == self._edges.changes(last).count()):
+            return
+        end = end if until is None else min(end, epoch_micros(until))
+        if since is None or since <= end:
             update_no = 0 if last is None else last + 1
-            record = literal_rows(self._plant.spark, _UPDATE_COLUMNS, [(update_no, since, end)])
+            record = literal_rows(self._plant.spark, _UPDATE_COLUMNS, [(since, end)])
             self._updates.commit(update_no, record)
             self._apply(update_no, since, end)
 
     def _period(self, update_no: int) -> tuple[int | None, int]:
-        recorded = self._updates.read().where(F.col("update_no") == update_no)
-        return tuple(recorded.select("since_micros", "until_micros").collect()[0])
+        return tuple(self._updates.changes(update_no).first())
+
+    def _arrivals(self, update_no: int, since: int | None, until: int) -> DataFrame:
+        """The exports that an update applies, the same however often it is tried."""
+
+        def exported(start: int | None, end: int) -> DataFrame:
+            return self._exports.where(exported_between(start, end))
 
-    def _end_of_exports(self) -> int | None:
-        stamps = stack(rows.select("exported_at") for rows in (self._runs, self._stops))
-        return stamps.agg(F.unix_micros(F.max("exported_at")) + 1).first()[0]
+        self._edges.commit(update_no, exported(until - 1, until))
+        edge = self._edges.changes(update_no)
+        if since is not None:
+            at_edges = stack([exported(since - 1, min(since, until - 1)), edge])
+            edge = materialize(at_edges.exceptAll(self._edges.changes(update_no - 1)))
+        return stack([exported(since, until - 1), edge])
 
     def _apply(self, update_no: int, since: int | None, until: int) -> None:
-        is_new = exported_between(since, until)
-        runs, stops = self._runs.where(is_new), self._stops.where(is_new)
+        arrived = self._arrivals(update_no, since, until)
+        runs, stops = arrived.where("is_run"), arrived.where("is_run IS NULL")
         self._ledger.commit(update_no, run_downtime(stops, self._plant.reasons))
         if since is None:
             minutes = self._ledger.read()
         else:
-            touched = stored_keys(stack([runs, stops]), "run_id")
-            runs = stack([runs, self.fact.read(keys_of=touched)]).select(*RUN_COLUMNS)
+            touched = stored_keys(arrived, "run_id")
+            narrowing = {"keys_of": touched, "where": self.fact.near(touched)}
+            runs = materialize(stack([runs, self.fact.read(**narrowing)]).select(*RUN_COLUMNS))
             sums = [F.sum(name).alias(name) for name in DOWNTIME_COLUMNS]
-            booked = present_in(self._ledger.read(), touched, "run_id")
-            minutes = booked.groupBy("run_id").agg(*sums)
-        self.fact.commit(update_no, production_fact(runs, self._plant.machines, minutes))
+            minutes = self._ledger.read(**narrowing).groupBy("run_id").agg(*sums)
+        fact = production_fact(runs.select(*RUN_COLUMNS), self._plant.machines, minutes)
+        self.fact.commit(update_no, fact)
 
 
 @job

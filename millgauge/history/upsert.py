@@ -37,7 +37,7 @@ class LatestRuns:
     def __init__(self, warehouse: Warehouse):
         table = partial(BatchTable, warehouse.spark, columns=RUN_EXPORT_COLUMNS)
         self.runs = table(warehouse.folder(HISTORY, "latest_runs"), key=["run_id"])
-        self.unidentified = table(warehouse.folder(HISTORY, "unidentified_runs"))
+        self.unidentified = table(warehouse.folder(HISTORY, "unidentified_runs"), order="production_date")
 
     def merge(self, export: DataFrame) -> None:
         """Insert the new runs of ``export``, and replace those of which it has a later version."""
@@ -51,7 +51,8 @@ class LatestRuns:
 
     def _set_aside(self, export: DataFrame) -> None:
         arrived = export.where(F.isnull("run_id"))
-        self.unidentified.append(unseen_rows(arrived, self.unidentified.read()))
+        known = self.unidentified.read(where=self.unidentified.near(arrived))
+        self.unidentified.append(unseen_rows(arrived, known))
 
 
 @job
@@ -61,14 +62,9 @@ def runs_upsert(
     warehouse: Warehouse | None = None,
     cuts: Sequence[datetime] = EXPORT_CUTS,
 ) -> DataFrame:
-    """Merge successive exports into a table that holds the latest version of each run.
-
-    The last batch is merged a second time, as it would be by a sender who got no receipt. That
-    changes nothing.
-    """
+    """Merge successive exports into a table that holds the latest version of each run."""
     table = LatestRuns(warehouse or Warehouse.scratch(spark))
     exports = Plant(spark, source).run_exports
-    batches = [exports.where(period) for period in export_periods(cuts)]
-    for batch in (*batches, batches[-1]):
-        table.merge(batch)
+    for period in export_periods(cuts):
+        table.merge(exports.where(period))
     return table.runs.read()

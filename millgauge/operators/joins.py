@@ -8,6 +8,9 @@ the join's partitioning. A side that was just aggregated by the key, or a ``grou
 right after the join, silently leaves the hot key in one task. Adding the key's hash as a leading
 join column gives the join shuffles of its own, so that it can always be split.
 
+Spark judges a partition by its compressed bytes, and so can overlook a crowd of near-equal rows, or
+one that multiplies in the join. :func:`salted_join` finds such keys by their rows instead.
+
 A stateful stream is not re-planned at run time. There the static side is measured first, and is
 broadcast if it is small enough and salted if it is not.
 """
@@ -17,13 +20,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgauge.settings import STREAM_BROADCAST_BYTES, STREAM_SALTS
+from millgauge.settings import SLICE_ROWS, STREAM_BROADCAST_BYTES, STREAM_SALTS
 from millgauge.sources.folders import materialize
 
 Keys = str | Sequence[str]
 
 _SPREAD = "_spread"
 
+# Only the most crowded keys are salted. Any further one has under a thousandth of the rows.
+MAX_SALTED_KEYS = 1_024
+SAMPLES_PER_SALT = 32
+
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -52,6 +59,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     return left.join(right, [_SPREAD, *names], how).drop(_SPREAD)
 
 
+def _n_salts(rows: DataFrame, key: Column) -> Column | None:
+    """Into how many parts a sample of ``rows`` suggests to cut each ``key``; None if all are small."""
+    slice_rows = SLICE_ROWS.get(rows.sparkSession)
+    per_salt = min(SAMPLES_PER_SALT, slice_rows)
+    sample = rows.select(key.alias("key")).sample(per_salt / slice_rows, seed=1)
+    counts = sample.groupBy("key").agg(F.ceil(F.count("*") / per_salt).alias("n")).where("n > 1")
+    crowded = counts.orderBy(F.desc("n")).take(MAX_SALTED_KEYS)
+    if not crowded:
+        return None
+    salts = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in crowded)})")
+    return F.when(key.isin([row.key for row in crowded]), salts[key]).otherwise(1)
+
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
+    """A left or inner join that deals the rows of a crowded key to as many tasks as they need.
+
+    The rows of ``other`` with that key go to each of these. ``rows`` should be cheap to scan, since
+    they are sampled first. Exact copies part ways by the task that reads them.
+    """
+    names = _names(keys)
+    of_row = of_other = key = F.xxhash64(*names)
+    if (n_salts := _n_salts(rows, key)) is not None:
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+        other = other.withColumn(_SPREAD, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        of_row, of_other = F.xxhash64(key, salt), F.xxhash64(key, _SPREAD)
+    left, right = rows.withColumn(_SPREAD, of_row), other.withColumn(_SPREAD, of_other)
+    return left.join(right, [_SPREAD, *names], how).drop(_SPREAD)
+
+
 def stored_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """The distinct keys of ``rows``, stored so that Spark knows their size before it plans a join.
 

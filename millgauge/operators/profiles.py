@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from millgauge.functions.arithmetic import total, total_if
 from millgauge.operators.rows import stack
 from millgauge.sources.literals import literal_rows
+from millgauge.sources.schemas import quoted
 
 # A value goes into the slot of its type, which spares numbers and dates the conversion to text.
 # The other slots get these blanks, because Spark groups faster by keys that cannot be null.
 _BLANKS = {"text": "''", "whole": "0L", "real": "0D"}
 _SLOT_OF_TYPE = {
-    "bigint": ("whole", "`{}`"),
-    "date": ("whole", "bigint(unix_date(`{}`))"),
-    "double": ("real", "`{}`"),
+    "bigint": ("whole", "{}"),
+    "date": ("whole", "bigint(unix_date({}))"),
+    "double": ("real", "{}"),
 }
 
 
@@ -34,8 +35,9 @@ class Field(NamedTuple):
 
 
 def _cell(field_no: int, column: str, kind: str, is_own: bool) -> dict[str, str]:
-    slot, value = _SLOT_OF_TYPE.get(kind, ("text", "string(`{}`)"))
-    marks = {"field_no": str(field_no), "is_own": str(is_own), "is_null": f"`{column}` IS NULL"}
+    slot, value = _SLOT_OF_TYPE.get(kind, ("text", "string({})"))
+    column = quoted(column)
+    marks = {"field_no": str(field_no), "is_own": str(is_own), "is_null": f"{column} IS NULL"}
     return marks | _BLANKS | {slot: f"nvl({value.format(column)}, {_BLANKS[slot]})"}
 
 
@@ -52,9 +54,12 @@ def _unpivoted(table: DataFrame, cells: Sequence[Mapping[str, str]]) -> DataFram
 
 
 def value_counts(
-    tables: Mapping[str, DataFrame], fields: Sequence[Field], by_column: Collection[str] = ()
+    tables: Mapping[str, DataFrame],
+    fields: Sequence[Field],
+    by_column: Collection[str] = (),
+    scope: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per field and value that occurs in it, null included.
+    """One row per field and value that occurs in it, null included, within each ``scope``.
 
     The columns are ``field_no`` (the index into ``fields``), ``is_null``, ``text`` (the value of a
     string field), ``n_rows`` and ``is_orphan``. Parent keys join the same aggregation as the values
@@ -64,17 +69,17 @@ def value_counts(
     Parquet table that reads no more data, and gives more tasks with smaller hash tables.
     """
     kinds = {name: dict(table.dtypes) for name, table in tables.items()}
-    cells = defaultdict(list)
+    cells, scoped = defaultdict(list), {name: quoted(name) for name in scope}
     for field_no, (table, column, parent, _) in enumerate(fields):
         kind = kinds[table][column]
-        cells[table].append(_cell(field_no, column, kind, is_own=True))
+        cells[table].append(_cell(field_no, column, kind, is_own=True) | scoped)
         if parent:
-            cells[parent].append(_cell(field_no, column, kind, is_own=False))
+            cells[parent].append(_cell(field_no, column, kind, is_own=False) | scoped)
     scans = [_unpivoted(tables[name], cells[name]) for name in cells if name not in by_column]
     scans += [_selected(tables[name], cell) for name in by_column for cell in cells[name]]
     return (
         stack(scans)
-        .groupBy("field_no", "is_null", *_BLANKS)
+        .groupBy(*scope, "field_no", "is_null", *_BLANKS)
         .agg(F.expr("count_if(is_own) n_rows"), F.expr("every(is_own) AND NOT is_null is_orphan"))
         .where("n_rows > 0")
         .drop("whole", "real")
@@ -106,12 +111,17 @@ def _is_unaccepted(fields: Sequence[Field]) -> Column:
 
 
 def profile(
-    tables: Mapping[str, DataFrame], fields: Sequence[Field], by_column: Collection[str] = ()
+    tables: Mapping[str, DataFrame],
+    fields: Sequence[Field],
+    by_column: Collection[str] = (),
+    scopes: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`field_names` with each field's counts, which are 0 in an empty table.
 
     ``n_rows``, ``n_null`` and ``n_orphaned`` count rows; the last is null without a parent.
-    ``n_distinct``, ``n_repeated`` and ``n_unaccepted`` count non-null values.
+    ``n_distinct``, ``n_repeated`` and ``n_unaccepted`` count non-null values, and ``n_text_chars``
+    code points. With ``scopes``, the distinct values of some columns that all tables have, there
+    is a profile for each of these.
     """
     is_null = F.col("is_null")
     counts = {
@@ -121,12 +131,15 @@ def profile(
         "n_distinct": F.count_if(~is_null),
         "n_repeated": F.count_if(~is_null & (F.col("n_rows") > 1)),
         "n_unaccepted": F.count_if(~is_null & _is_unaccepted(fields)),
+        "n_text_chars": total(F.length("text") * F.col("n_rows")),
     }
     named = [count.alias(name) for name, count in counts.items()]
-    measured = value_counts(tables, fields, by_column).groupBy("field_no").agg(*named)
+    listed, scope = field_names(tables, fields), [] if scopes is None else scopes.columns
+    if scope:
+        listed = scopes.select("*", F.inline(listed.agg(F.collect_list(F.struct("*"))).scalar()))
+    counted = value_counts(tables, fields, by_column, scope)
     return (
-        field_names(tables, fields)
-        .join(measured, "field_no", "left")
+        listed.join(counted.groupBy(*scope, "field_no").agg(*named), [*scope, "field_no"], "left")
         .fillna(0, list(counts))
         .withColumn("n_orphaned", F.when(F.isnotnull("parent_name"), F.col("n_orphaned")))
         .drop("field_no")

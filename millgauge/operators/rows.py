@@ -35,16 +35,6 @@ def unseen_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     return counted.where("_n_known = 0").drop("_n_known")
 
 
-def is_among_dates(column: str, rows: DataFrame) -> Column:
-    """Whether ``column`` has one of its values in ``rows``, as constants that a scan can skip by.
-
-    The list cannot be longer than the calendar.
-    """
-    days = complete(rows, column).select(column).distinct().selectExpr(f"string({column})")
-    listed = ", ".join(f"DATE '{day}'" for (day,) in days.collect())
-    return F.expr(f"{column} IN ({listed or 'NULL'})")
-
-
 def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the greatest row by the ``order`` columns: nulls lowest, text by code point.
 

@@ -8,22 +8,25 @@ from millgauge.operators.joins import lookup
 from millgauge.operators.rows import complete
 
 
-def with_machine(rows: DataFrame, machines: DataFrame) -> DataFrame:
-    """Add the machine's line and ideal cycle time, and ``is_listed``; all null if it is unknown."""
-    listed = machines.select(
-        "machine_id", "production_line", "ideal_cycle_time_sec", F.lit(True).alias("is_listed")
-    )
-    return lookup(rows, listed, "machine_id")
+def with_machine(rows: DataFrame, machines: DataFrame, *scope: str) -> DataFrame:
+    """Add the machine's line and ideal cycle time, and ``is_listed``; all null if it is unknown.
+
+    Ids match only among rows that agree in the ``scope`` columns.
+    """
+    keys, is_listed = [*scope, "machine_id"], F.lit(True).alias("is_listed")
+    listed = machines.select(*keys, "production_line", "ideal_cycle_time_sec", is_listed)
+    return lookup(rows, listed, keys)
 
 
-def measured_runs(runs: DataFrame, machines: DataFrame) -> DataFrame:
+def measured_runs(runs: DataFrame, machines: DataFrame, *scope: str) -> DataFrame:
     """Every run row with its machine's columns, availability, performance, quality and oee."""
     components = {
         "availability": measures.availability(),
         "performance": measures.performance(),
         "quality": measures.quality(),
     }
-    return with_machine(runs, machines).withColumns(components).withColumn("oee", measures.oee())
+    measured = with_machine(runs, machines, *scope).withColumns(components)
+    return measured.withColumn("oee", measures.oee())
 
 
 def scored_runs(runs: DataFrame, machines: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Stops with their category, their totals per run, and the days of breakdowns and services."""
+"""Stops with their category, their totals per run, and the days of breakdowns and services.
+
+Where ``scope`` columns are given, such as the site, ids match only among rows that agree in them.
+"""
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millgauge.functions.arithmetic import total, total_if
 from millgauge.functions.categories import is_breakdown, is_planned, is_service, is_unplanned
-from millgauge.operators.joins import lookup
+from millgauge.operators.joins import lookup, salted_join
 from millgauge.operators.rows import complete, stack
 
 DOWNTIME_COLUMNS = ("downtime_min", "planned_downtime_min", "unplanned_downtime_min")
@@ -15,9 +18,10 @@ def _machine_dates() -> WindowSpec:
     return Window.partitionBy("machine_id").orderBy("production_date")
 
 
-def categorized_stops(stops: DataFrame, reasons: DataFrame) -> DataFrame:
+def categorized_stops(stops: DataFrame, reasons: DataFrame, *scope: str) -> DataFrame:
     """Every stop row with its ``reason_category``, null if the reason is unknown."""
-    return lookup(stops, reasons.select("reason_id", "reason_category"), "reason_id")
+    keys = [*scope, "reason_id"]
+    return lookup(stops, reasons.select(*keys, "reason_category"), keys)
 
 
 def minutes_per_run(stops: DataFrame) -> DataFrame:
@@ -38,11 +42,11 @@ def costliest_reasons(stops: DataFrame) -> DataFrame:
     )
 
 
-def run_downtime(stops: DataFrame, reasons: DataFrame) -> DataFrame:
+def run_downtime(stops: DataFrame, reasons: DataFrame, *scope: str) -> DataFrame:
     """Total, planned and unplanned minutes per run id. Other categories add to the total only."""
     return (
-        categorized_stops(complete(stops, "run_id"), reasons)
-        .groupBy("run_id")
+        categorized_stops(complete(stops, "run_id"), reasons, *scope)
+        .groupBy(*scope, "run_id")
         .agg(
             total("duration_min").alias("downtime_min"),
             total_if(is_planned(), "duration_min").alias("planned_downtime_min"),
@@ -51,10 +55,10 @@ def run_downtime(stops: DataFrame, reasons: DataFrame) -> DataFrame:
     )
 
 
-def with_downtime(runs: DataFrame, downtime: DataFrame) -> DataFrame:
+def with_downtime(runs: DataFrame, downtime: DataFrame, *scope: str) -> DataFrame:
     """Add the sums of :func:`run_downtime` to each run row, 0 for a run without stops."""
     zeroed = {name: F.coalesce(name, F.lit(0)) for name in DOWNTIME_COLUMNS}
-    return lookup(runs, downtime, "run_id").withColumns(zeroed)
+    return salted_join(runs, downtime, [*scope, "run_id"]).withColumns(zeroed)
 
 
 def breakdowns(stops: DataFrame, reasons: DataFrame) -> DataFrame:

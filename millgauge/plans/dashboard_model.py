@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millgauge.jobs import job
 from millgauge.operators.profiles import Field, profile
 from millgauge.plans.export import EXPORT_FOLDER, read_export
-from millgauge.plans.marts import star_schema
+from millgauge.plans.marts import current_marts
 from millgauge.sources.csv_tables import write_tables
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import Warehouse
@@ -64,10 +64,11 @@ def bi_model_load(
 ) -> DataFrame:
     """Export the marts, load the files as the dashboard's model, and show how its tables link.
 
-    ``n_unlinked`` counts the rows that no selection in the linked table can reach.
+    ``n_unlinked`` counts the rows that no selection in the linked table can reach. If ``warehouse``
+    has been built, its stored marts are exported and the source is not read.
     """
     folder = (warehouse or Warehouse.scratch(spark)).folder(EXPORT_FOLDER)
-    write_tables(spark, star_schema(Plant(spark, source).tables()), folder)
+    write_tables(spark, current_marts(Plant(spark, source), warehouse), folder)
     model = load_model(spark, folder)
     fields = linked_fields({name: rows.columns for name, rows in model.items()})
     return profile(model, fields).selectExpr(

@@ -1,10 +1,12 @@
 """The star schema: six dimensions around the production and downtime facts.
 
 The marts keep every source row. Copies, null ids and unknown keys are for the data tests to
-report, not for the build to hide.
+report, not for the build to hide. Where several sites share the tables, ``scope`` columns keep the
+ids of one from matching those of another.
 """
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,6 @@ from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import SOURCE_COLUMNS, Columns
 from millgauge.sources.warehouse import MARTS, Warehouse
 
-TableReader = Callable[[str], DataFrame]
-
 # Column names and types of each mart, in the order in which they are stored and exported.
 MART_COLUMNS: dict[str, Columns] = {
     "fct_production": {
@@ -69,69 +69,86 @@ MART_COLUMNS: dict[str, Columns] = {
 }
 
 
-def production_fact(runs: DataFrame, machines: DataFrame, downtime: DataFrame) -> DataFrame:
+def production_fact(
+    runs: DataFrame, machines: DataFrame, downtime: DataFrame, *scope: str
+) -> DataFrame:
     """One row per run row, with its stop minutes and its measures.
 
     ``downtime`` has one row per run id, so the number of stops never multiplies a run.
     """
-    fact = measured_runs(with_downtime(runs, downtime), machines)
-    return fact.select(*MART_COLUMNS["fct_production"])
+    fact = measured_runs(with_downtime(runs, downtime, *scope), machines, *scope)
+    return fact.select(*scope, *MART_COLUMNS["fct_production"])
 
 
-def downtime_fact(stops: DataFrame) -> DataFrame:
+def downtime_fact(stops: DataFrame, *scope: str) -> DataFrame:
     """One row per stop row."""
-    return stops.select(*MART_COLUMNS["fct_downtime"])
+    return stops.select(*scope, *MART_COLUMNS["fct_downtime"])
 
 
-def operator_dimension(operators: DataFrame, shifts: DataFrame) -> DataFrame:
+def operator_dimension(operators: DataFrame, shifts: DataFrame, *scope: str) -> DataFrame:
     """One row per operator row, with the name of the home shift; null if that is unknown."""
-    return lookup(operators, shifts, "shift_id").select(*MART_COLUMNS["dim_operators"])
+    named = lookup(operators, shifts, [*scope, "shift_id"])
+    return named.select(*scope, *MART_COLUMNS["dim_operators"])
 
 
-def date_dimension(runs: DataFrame) -> DataFrame:
+def date_dimension(runs: DataFrame, *scope: str) -> DataFrame:
     """One row per day from the first to the last production date of ``runs``."""
-    first, last = F.min("production_date"), F.max("production_date")
-    span = runs.agg(F.sequence(F.unix_date(first), F.unix_date(last)).alias("day_numbers"))
-    days = span.select(F.explode("day_numbers").alias("day_number"))
-    return days.select(F.date_from_unix_date("day_number").alias("date_day")).withColumns(
-        {
-            "year": F.year("date_day").cast("bigint"),
-            "month": F.month("date_day").cast("bigint"),
-            "day": F.day("date_day").cast("bigint"),
-            "year_month": calendar.year_month("date_day"),
-            "month_name": calendar.month_name("date_day"),
-            "day_of_week": calendar.day_of_week("date_day").cast("bigint"),
-            "is_weekend": calendar.is_weekend("date_day"),
-        }
-    )
-
+    first, last = F.unix_date(F.min("production_date")), F.unix_date(F.max("production_date"))
+    span = runs.groupBy(*scope).agg(F.sequence(first, last).alias("day_numbers"))
+    days = span.select(*scope, F.explode("day_numbers").alias("day_number"))
+    described = days.withColumns(calendar.day_attributes(F.date_from_unix_date("day_number")))
+    return described.drop("day_number")
 
-def _production_mart(read: TableReader) -> DataFrame:
-    downtime = run_downtime(read("downtime_events"), read("downtime_reasons"))
-    return production_fact(read("production_runs"), read("machines"), downtime)
 
-
-# How each mart is made from the source tables. No mart depends on another.
-_RECIPES: dict[str, Callable[[TableReader], DataFrame]] = {
-    "fct_production": _production_mart,
-    "fct_downtime": lambda read: downtime_fact(read("downtime_events")),
-    "dim_machines": lambda read: read("machines"),
-    "dim_products": lambda read: read("products"),
-    "dim_operators": lambda read: operator_dimension(read("operators"), read("shifts")),
-    "dim_shifts": lambda read: read("shifts"),
-    "dim_dates": lambda read: date_dimension(read("production_runs")),
-    "dim_downtime_reasons": lambda read: read("downtime_reasons"),
+def _production_mart(
+    runs: DataFrame, machines: DataFrame, stops: DataFrame, reasons: DataFrame, *scope: str
+) -> DataFrame:
+    return production_fact(runs, machines, run_downtime(stops, reasons, *scope), *scope)
+
+
+class Recipe(NamedTuple):
+    """A mart has the rows of its ``source`` table, and takes columns from the ``lookups``."""
+
+    source: str
+    lookups: tuple[str, ...] = ()
+    make: Callable[..., DataFrame] = lambda rows, *scope: rows
+
+    @property
+    def parents(self) -> tuple[str, ...]:
+        """The source tables that ``make`` takes, before any scope columns."""
+        return (self.source, *self.lookups)
+
+
+# No mart depends on another.
+RECIPES = {
+    "fct_production": Recipe(
+        "production_runs", ("machines", "downtime_events", "downtime_reasons"), _production_mart
+    ),
+    "fct_downtime": Recipe("downtime_events", make=downtime_fact),
+    "dim_machines": Recipe("machines"),
+    "dim_products": Recipe("products"),
+    "dim_operators": Recipe("operators", ("shifts",), operator_dimension),
+    "dim_shifts": Recipe("shifts"),
+    "dim_dates": Recipe("production_runs", make=date_dimension),
+    "dim_downtime_reasons": Recipe("downtime_reasons"),
 }
 
 
 def mart(plant: Plant, name: str) -> DataFrame:
-    """One mart, unevaluated. Only the source tables that it is made from have to exist."""
-    return _RECIPES[name](plant.table)
+    """One mart, not yet stored. Only the source tables that it is made from have to exist."""
+    return RECIPES[name].make(*map(plant.table, RECIPES[name].parents))
 
 
 def star_schema(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The eight marts, unevaluated, from the seven source tables."""
-    return {name: recipe(sources.__getitem__) for name, recipe in _RECIPES.items()}
+    """The eight marts, not yet stored, from the seven source tables."""
+    return {name: one.make(*map(sources.get, one.parents)) for name, one in RECIPES.items()}
+
+
+def current_marts(plant: Plant, warehouse: Warehouse | None) -> dict[str, DataFrame]:
+    """The marts that ``warehouse`` has stored; if it lacks any, all as the sources would give them."""
+    if warehouse and warehouse.has_complete(MARTS, MART_COLUMNS):
+        return warehouse.read_complete(MARTS, MART_COLUMNS)
+    return star_schema(plant.tables())
 
 
 def store_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

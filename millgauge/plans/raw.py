@@ -10,7 +10,6 @@ from millgauge.jobs import job
 from millgauge.operators.profiles import manifest
 from millgauge.operators.rows import stack
 from millgauge.session import run_together
-from millgauge.settings import WHOLE_FILE_BYTES
 from millgauge.sources.csv_records import (
     accepted,
     check_records,
@@ -18,9 +17,8 @@ from millgauge.sources.csv_records import (
     records_of_contents,
     rejected,
 )
-from millgauge.sources.folders import materialize, scratch_folder
+from millgauge.sources.folders import scratch_folder
 from millgauge.sources.landing import Delivery, land_files
-from millgauge.sources.literals import literal_rows
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import RUN_COLUMNS, SOURCE_COLUMNS
 from millgauge.sources.warehouse import AUDIT, RAW, Warehouse
@@ -32,41 +30,38 @@ def _rejects(checked: DataFrame, file_column: str) -> DataFrame:
     )
 
 
-def _parsed_once(records: DataFrame, table: str) -> DataFrame:
-    """One table's parsed records in scratch space. Only the rejects keep their text and place."""
-    parsed = parse_records(records.where(F.col("table_name") == table), SOURCE_COLUMNS[table])
-    origin = {name: F.expr(f"nvl2(cause, {name}, NULL)") for name in ("path", "record_no", "text")}
-    return materialize(parsed.withColumns(origin))
+def typed_rows(records: DataFrame, table: str) -> DataFrame:
+    """The accepted records of one source table, with its declared columns."""
+    own = records.where(F.col("table_name") == table)
+    return accepted(parse_records(own, SOURCE_COLUMNS[table]))
 
 
 def store_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
     """Replace the seven raw tables with the records of ``delivery``.
 
-    Records that cannot be loaded go to the audit table ``load_rejects``. No table is touched until
-    all files have been read. A delivery without any CSV file raises ``FileNotFoundError``.
+    Accepted records go straight from the files to their table. The others go to the audit table
+    ``load_rejects``, by a lighter pass that reads only the typed columns. A delivery without any
+    CSV file raises ``FileNotFoundError``.
     """
-    if not delivery.file_counts:
-        raise FileNotFoundError(f"There is no CSV file under {delivery.landing}.")
+    delivery.require_files()
     records = delivery.records(*SOURCE_COLUMNS)
-    parsing = [partial(_parsed_once, records, table) for table in SOURCE_COLUMNS]
-    parsed = run_together(warehouse.spark, parsing)
-    loads = [
-        partial(warehouse.store, RAW, table, accepted(rows).selectExpr(*columns))
-        for (table, columns), rows in zip(SOURCE_COLUMNS.items(), parsed, strict=True)
-    ]
-    quarantine = partial(warehouse.store, AUDIT, "load_rejects", _rejects(stack(parsed), "path"))
-    run_together(warehouse.spark, [*loads, quarantine])
+
+    def load(table: str) -> None:
+        warehouse.store(RAW, table, typed_rows(records, table).selectExpr(*SOURCE_COLUMNS[table]))
+
+    def quarantine() -> None:
+        rejects = _rejects(check_records(records, SOURCE_COLUMNS), "path")
+        warehouse.store(AUDIT, "load_rejects", rejects)
+
+    run_together(warehouse.spark, [quarantine, *(partial(load, table) for table in SOURCE_COLUMNS)])
 
 
 def load_raw(warehouse: Warehouse, landing: str) -> DataFrame:
     """Load the CSV files under ``landing`` into the raw tables, and count what each now holds."""
     delivery = Delivery(warehouse.spark, landing)
     store_delivery(warehouse, delivery)
-    received = literal_rows(
-        warehouse.spark,
-        {"table_name": "string", "n_files": "bigint"},
-        [(table, delivery.file_counts[table]) for table in SOURCE_COLUMNS],
-    )
+    received = delivery.listing.where(F.col("table_name").isin(*SOURCE_COLUMNS))
+    received = received.selectExpr("table_name", "1L AS n_files")
     stored = manifest(warehouse.read_complete(RAW, SOURCE_COLUMNS))
     refused = warehouse.table(AUDIT, "load_rejects").selectExpr("table_name", "1L AS n_rejected")
     counts = ("n_files", "n_rows", "n_rejected", "n_null_cells", "n_text_chars")
@@ -74,18 +69,14 @@ def load_raw(warehouse: Warehouse, landing: str) -> DataFrame:
     return report.agg(*(total(count).alias(count) for count in counts))
 
 
-def table_files(files: DataFrame, *tables: str) -> DataFrame:
-    """The ``export_files`` rows named ``TABLE.csv`` for one of ``tables``, with ``table_name``."""
-    named = files.where(F.col("file_name").isin([f"{table}.csv" for table in tables]))
-    return named.withColumn("table_name", F.substring_index("file_name", ".", 1))
-
-
 def delivered_records(files: DataFrame, *tables: str) -> DataFrame:
-    """The records of :func:`table_files`. Those of a long text are spread over many tasks."""
-    named = table_files(files, *tables)
-    is_long = F.octet_length("content") > WHOLE_FILE_BYTES.get(files.sparkSession)
-    spread = records_of_contents(named.where(is_long)).hint("rebalance")
-    return records_of_contents(named.where(~is_long)).union(spread)
+    """The records of the ``export_files`` rows named ``TABLE.csv``, with their ``table_name``.
+
+    Each text is read once, by one task. Files too large for that belong in a landing folder.
+    """
+    named = files.where(F.col("file_name").isin([f"{table}.csv" for table in tables]))
+    table_name = F.substring_index("file_name", ".", 1)
+    return records_of_contents(named.withColumn("table_name", table_name))
 
 
 @job

@@ -3,17 +3,15 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millgauge.functions.calendar import month_start, year_month
-from millgauge.functions.measures import MEASURES, mean_measure
-from millgauge.operators.rows import stack
 from millgauge.plans.build import build_marts, record_tests
 from millgauge.plans.export import read_export
 from millgauge.plans.marts import MART_COLUMNS
 from millgauge.plans.raw import store_delivery
 from millgauge.plans.staging import build_staging
 from millgauge.quality.data_tests import gate, run_tests
+from millgauge.reports.dashboard import redraw
+from millgauge.reports.selections import Selection
 from millgauge.sources.csv_tables import write_tables
 from millgauge.sources.landing import Delivery
 from millgauge.sources.plant import Plant
@@ -29,6 +27,7 @@ def refresh(
     export: str,
     stages: Collection[str] = STAGES,
     strict: bool = False,
+    part_folders: bool = False,
 ) -> None:
     """Load the CSV files under ``landing``, build and test the marts, and write them to ``export``.
 
@@ -37,13 +36,14 @@ def refresh(
     is lost or doubled. A stage refuses input that an interrupted stage left unfinished.
 
     Failed tests are always recorded. With ``strict`` they also raise ``DataTestError``, which
-    leaves the previous export in place.
+    leaves the previous export in place. With ``part_folders``, a delivered ``TABLE.csv`` may also
+    be a folder of part files.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}.")
     spark = warehouse.spark
     if "load" in stages:
-        store_delivery(warehouse, Delivery(spark, landing))
+        store_delivery(warehouse, Delivery(spark, landing, part_folders=part_folders))
     if "build" in stages:
         warehouse.require_complete(RAW, SOURCE_COLUMNS)
         build_marts(warehouse, build_staging(warehouse, Plant(spark, warehouse.folder(RAW))))
@@ -57,19 +57,5 @@ def refresh(
 
 def dashboard_figures(spark: SparkSession, export: str) -> DataFrame:
     """What a dashboard on the files in ``export`` shows: ``panel``, ``item`` and ``figure``."""
-    production, downtime = read_export(spark, export, ("fct_production", "fct_downtime")).values()
-    kpis = production.agg(*(mean_measure(name).alias(name) for name in MEASURES))
-    machines = production.groupBy(F.col("machine_id").alias("item")).agg(
-        mean_measure("oee").alias("machine")
-    )
-    months = (
-        production.groupBy(month_start("production_date").alias("item"))
-        .agg(mean_measure("oee").alias("month_oee"), F.sum("total_count").alias("month_volume"))
-        .withColumn("item", year_month("item"))
-    )
-    reasons = downtime.groupBy(F.col("reason_id").alias("item")).agg(
-        F.sum("duration_min").cast("double").alias("pareto")
-    )
-    cards = kpis.withColumn("panel", F.lit("kpi")).unpivot("panel", None, "item", "figure")
-    charts = [rows.unpivot("item", None, "panel", "figure") for rows in (machines, months, reasons)]
-    return stack([cards, *charts])
+    facts = read_export(spark, export, ("fct_production", "fct_downtime"))
+    return redraw(facts, {"all": Selection()}).drop("selection")

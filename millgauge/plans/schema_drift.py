@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.functions.csv_text import first_record, header_names, typed_value
+from millgauge.functions.csv_text import typed_value
 from millgauge.jobs import job
 from millgauge.operators.joins import lookup
-from millgauge.plans.raw import delivered_records, table_files
+from millgauge.plans.raw import delivered_records
 from millgauge.sources.csv_records import with_fields
 from millgauge.sources.literals import literal_rows
 from millgauge.sources.plant import Plant, Source
@@ -23,13 +23,21 @@ _FITS = {
 }
 
 
-def infer_types(records: DataFrame) -> DataFrame:
-    """Per file and column position, the narrowest type that fits all its values; null for text."""
+def infer_types(records: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` and ``column_name``, the narrowest ``inferred_type`` that fits all values.
+
+    The keys are columns of ``records``, or ``offset``, a column's place in its file. The earliest
+    such place is ``first_offset``. A column without values is ``string``.
+    """
     aligned = with_fields(records).where("is_aligned")
-    cells = aligned.select("file_id", F.posexplode("fields").alias("offset", "value"))
-    kinds = (F.when(F.bool_and(F.expr(fits)), kind) for kind, fits in _FITS.items())
-    filled = cells.where(F.col("value") != "")
-    return filled.groupBy("file_id", "offset").agg(F.coalesce(*kinds).alias("inferred_type"))
+    cells = aligned.select("*", F.posexplode("fields").alias("offset", "value")).withColumns(
+        {"column_name": F.get("header", "offset"), "is_filled": F.expr("record_no > 0 AND value != ''")}
+    )
+    verdicts = {kind: F.expr(f"bool_and(if(is_filled, {fits}, NULL))") for kind, fits in _FITS.items()}
+    narrowest = F.coalesce(*(F.when(fits, kind) for kind, fits in verdicts.items()), F.lit("string"))
+    return cells.groupBy(*keys, "column_name").agg(
+        narrowest.alias("inferred_type"), F.min("offset").alias("first_offset")
+    )
 
 
 @job
@@ -39,23 +47,17 @@ def csv_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
     Every non-empty value counts, not a sample. A column without values is ``string``, and
     ``declared_type`` is null for a column that the source table does not declare.
     """
-    files = Plant(spark, source).export_files
-    headers = (
-        table_files(files, *SOURCE_COLUMNS)
-        .selectExpr("file_id", "table_name", f"{first_record('content')} AS record")
-        .selectExpr("*", f"posexplode({header_names('record')}) AS (offset, column_name)")
-    )
+    records = delivered_records(Plant(spark, source).export_files, *SOURCE_COLUMNS)
     declared = literal_rows(
         spark,
         {"table_name": "string", "column_name": "string", "declared_type": "string"},
         [(table, *column) for table in SOURCE_COLUMNS for column in SOURCE_COLUMNS[table].items()],
     )
-    inferred = infer_types(delivered_records(files, *SOURCE_COLUMNS))
-    compared = lookup(headers, declared, ["table_name", "column_name"])
-    return compared.join(inferred, ["file_id", "offset"], "left").select(
+    inferred = infer_types(records, "file_id", "table_name", "offset")
+    return lookup(inferred, declared, ["table_name", "column_name"]).select(
         "file_id",
         (F.col("offset") + 1).cast("bigint").alias("column_position"),
         "column_name",
-        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
+        "inferred_type",
         "declared_type",
     )

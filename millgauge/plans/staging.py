@@ -36,7 +36,7 @@ def build_staging(
             home = (STAGING, f"given_{table}")
             warehouse.store(*home, sources[table])
         query = f"SELECT {', '.join(casts(columns))} FROM {warehouse.name(*home)}"
-        views[table] = warehouse.define_view(STAGING, f"stg_{table}", query)
+        views[table] = warehouse.define_view(STAGING, f"stg_{table}", columns, query)
     return views
 
 

@@ -1,20 +1,42 @@
 """A stored summary that answers the dashboard's common filters without a scan of the runs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgauge.functions.arithmetic import total
 from millgauge.functions.calendar import month_start, year_month
-from millgauge.functions.measures import mean_of_points, oee_sums
+from millgauge.functions.measures import POINTS, mean_of_points, oee_sums
 from millgauge.jobs import job
 from millgauge.operators.joins import lookup
+from millgauge.operators.rows import label_rows, stack
 from millgauge.operators.runs import measured_runs
+from millgauge.reports.selections import Selection, all_of
+from millgauge.sources.literals import literal_rows
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import MARTS, Warehouse
 
 _LABELS = ("production_line", "shift_id", "product_category")
 _COUNTS = ("n_runs", "n_scored", "total_count", "good_count")
 
+DIMENSIONS = (*_LABELS, "year_month")
+CUBE_COLUMNS = {
+    "rollup_mask": "bigint",
+    **dict.fromkeys(DIMENSIONS, "string"),
+    **dict.fromkeys(_COUNTS, "bigint"),
+    "mean_oee": "double",
+}
+
+# The bookmarks on the dashboard's drill-down page.
+SAVED_DRILLDOWNS = {
+    "all": Selection(),
+    "late_quarter": Selection(shift_id=["SB", "SC"], year_month=["2024-01", "2024-02", "2024-03"]),
+    "pooled_categories": Selection(
+        production_line="Setor Comum", product_category=["Tubos", "Vedações"]
+    ),
+}
+
 
 def summary_cube(measured: DataFrame, products: DataFrame) -> DataFrame:
     """Output and effectiveness for every subset of line, shift, product category and month.
@@ -39,7 +61,33 @@ def summary_cube(measured: DataFrame, products: DataFrame) -> DataFrame:
         *(total(name).alias(name) for name in _COUNTS),
         mean_of_points(F.sum("oee_points"), F.sum("n_scored")).alias("mean_oee"),
     )
-    return cube.select("rollup_mask", *_LABELS, "year_month", *_COUNTS, "mean_oee")
+    return cube.select(*CUBE_COLUMNS)
+
+
+def drill_down(cube: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+    """Each selection's total, and its split by each ``dimension``, from :func:`summary_cube` alone.
+
+    Every answer is added up from the coarsest subset that has the dimensions it needs.
+    """
+    for one in selections.values():
+        if one.first_date or one.last_date or one.values.keys() - set(DIMENSIONS):
+            raise ValueError(f"The summary can only be filtered by {', '.join(DIMENSIONS)}.")
+    names = literal_rows(cube.sparkSession, {"selection": "string"}, [(x,) for x in selections])
+    parts = [names.withColumn("dimension", F.lit("total"))]
+    for dimension in ("total", *DIMENSIONS):
+        conditions = {}
+        for name, selection in selections.items():
+            needed = {dimension, *selection.values}
+            mask = sum(8 >> bit for bit, one in enumerate(DIMENSIONS) if one not in needed)
+            conditions[name] = all_of([F.col("rollup_mask") == mask, *selection.filters(DIMENSIONS)])
+        member = F.col(dimension) if dimension in DIMENSIONS else F.lit(None).cast("string")
+        labelled = label_rows(cube, "selection", conditions)
+        parts.append(labelled.withColumns({"dimension": F.lit(dimension), "member": member}))
+    summed = F.sum(F.rint(F.col("mean_oee") * F.col("n_scored") * POINTS).cast("bigint"))
+    return stack(parts).groupBy("selection", "dimension", "member").agg(
+        *(total(name).alias(name) for name in ("n_runs", "total_count", "good_count")),
+        mean_of_points(summed, F.sum("n_scored")).alias("mean_oee"),
+    )
 
 
 @job
@@ -48,3 +96,21 @@ def oee_cube(spark: SparkSession, source: Source, warehouse: Warehouse | None =
     plant = Plant(spark, source)
     cube = summary_cube(measured_runs(plant.runs, plant.machines), plant.products)
     return (warehouse or Warehouse.scratch(spark)).store(MARTS, "oee_cube", cube)
+
+
+@job
+def cube_drilldown(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    selections: Mapping[str, Selection] | None = None,
+) -> DataFrame:
+    """Answer filters and drill-downs by line, shift, category and month from the stored summary.
+
+    If ``warehouse`` has ``oee_cube`` already, no run and no other table is read.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not warehouse.has_complete(MARTS, ["oee_cube"]):
+        oee_cube(spark, source, warehouse)
+    (cube,) = warehouse.read_complete(MARTS, {"oee_cube": CUBE_COLUMNS}).values()
+    return drill_down(cube, selections or SAVED_DRILLDOWNS)

@@ -1,12 +1,12 @@
-"""The dashboard's filters: choose machines, shifts, products or a period, and both facts follow.
+"""The dashboard's filters: choose values of any dimension, and both facts follow.
 
-A selection picks run rows. Stops follow through their run id, whatever machine and date they carry
-themselves, and count once however often their run repeats.
+Filters on stop reasons pick stop rows, and all others pick run rows. Each fact then follows the
+other through the run id, whatever machine and date a stop carries itself. A row counts once,
+however many rows it matches.
 """
 
 import operator
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -14,44 +14,65 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgauge.functions.arithmetic import total
+from millgauge.functions.calendar import day_attributes
 from millgauge.functions.measures import mean_measure
 from millgauge.jobs import job
-from millgauge.operators.joins import flag_present, lookup, present_in, stored_keys
+from millgauge.operators.joins import flag_present, lookup, stored_keys
 from millgauge.operators.rows import complete, label_rows, stack
 from millgauge.operators.runs import measured_runs
+from millgauge.plans.marts import MART_COLUMNS
 from millgauge.sources.literals import literal_rows
 from millgauge.sources.plant import Plant, Source
-from millgauge.sources.schemas import RUN_COLUMNS, STOP_COLUMNS
+from millgauge.sources.schemas import RUN_COLUMNS, SOURCE_COLUMNS, STOP_COLUMNS
+
+MasterReader = Callable[[str], DataFrame]
+
+# The columns of each master table, its key first. A shift is always that of the run.
+_RUN_MASTERS = {name: list(SOURCE_COLUMNS[name]) for name in ("machines", "products", "shifts")}
+_RUN_MASTERS["operators"] = ["operator_id", "operator_name"]
+_STOP_MASTERS = {"downtime_reasons": list(SOURCE_COLUMNS["downtime_reasons"])}
+
+# Every column that a selection can filter on, with its type.
+FILTER_COLUMNS = {
+    name: kind
+    for mart, columns in MART_COLUMNS.items()
+    for name, kind in columns.items()
+    if mart.startswith("dim_")
+}
 
 
-@dataclass(frozen=True)
 class Selection:
-    """Filters that a run must all meet. Each lists the values to keep; an empty one keeps all."""
-
-    machine_id: Sequence[str] = ()
-    production_line: Sequence[str] = ()
-    shift_id: Sequence[str] = ()
-    shift_name: Sequence[str] = ()
-    product_id: Sequence[str] = ()
-    product_category: Sequence[str] = ()
-    operator_id: Sequence[str] = ()
-    first_date: date | None = None
-    last_date: date | None = None
-
-    def filters(self) -> list[Column]:
-        """One condition per filter that is set, on runs that carry the columns named above."""
-        chosen = {name: value for name, value in vars(self).items() if value}
-        bounds = {"first_date": operator.ge, "last_date": operator.le}
-        return [
-            bounds[name](F.col("production_date"), value)
-            if name in bounds
-            else F.col(name).isin(value if isinstance(value, str) else list(value))
-            for name, value in chosen.items()
-        ]
-
-    def condition(self) -> Column:
-        """Whether a run meets all of :meth:`filters`."""
-        return reduce(operator.and_, self.filters(), F.lit(True))
+    """Filters that must all be met: one or several values for any columns of the dimensions.
+
+    ``Selection(is_weekend=True, shift_id=["SB", "SC"])`` is an example. An empty list keeps all
+    rows, text matches exactly, and null never matches. The two dates bound the production date.
+    """
+
+    def __init__(self, first_date: date | None = None, last_date: date | None = None, **values):
+        if unknown := values.keys() - FILTER_COLUMNS.keys():
+            raise ValueError(f"No dimension has a column {', '.join(sorted(unknown))}.")
+        self.first_date, self.last_date = first_date, last_date
+        self.values: dict[str, list] = {}
+        for name, value in values.items():
+            is_several = isinstance(value, Collection) and not isinstance(value, str)
+            if listed := list(value) if is_several else [value]:
+                self.values[name] = listed
+
+    def filters(self, names: Iterable[str]) -> list[Column]:
+        """The conditions on those of the columns ``names`` that are filtered."""
+        return [F.col(name).isin(self.values[name]) for name in names if name in self.values]
+
+    def date_filters(self) -> list[Column]:
+        """The conditions on ``production_date``, which need no join with the calendar."""
+        day, names = F.col("production_date"), self.values.keys() & MART_COLUMNS["dim_dates"].keys()
+        bounds = ((operator.ge, self.first_date), (operator.le, self.last_date))
+        by_attribute = [day_attributes(day)[name].isin(self.values[name]) for name in sorted(names)]
+        return by_attribute + [compare(day, bound) for compare, bound in bounds if bound]
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether all ``conditions`` are met; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
 
 
 # The bookmarks on the dashboard's front page.
@@ -72,13 +93,58 @@ SAVED_SELECTIONS = {
 }
 
 
-def _with_labels(runs: DataFrame, plant: Plant, selections: Collection[Selection]) -> DataFrame:
-    """Join in the shift names and product categories, if any of ``selections`` filters on them."""
-    if any(selection.shift_name for selection in selections):
-        runs = lookup(runs, plant.shifts.select("shift_id", "shift_name"), "shift_id")
-    if any(selection.product_category for selection in selections):
-        runs = lookup(runs, plant.products.select("product_id", "product_category"), "product_id")
-    return runs
+def _narrowed(
+    rows: DataFrame,
+    own: Sequence[list[Column]],
+    other: DataFrame,
+    theirs: Sequence[list[Column]],
+    key: str,
+) -> tuple[DataFrame, list[list[Column]]]:
+    """Add to each selection's ``own`` conditions that an ``other`` row with that key meets ``theirs``.
+
+    All selections share one join, with a flag for each. Without conditions there is no join.
+    """
+    flags = {no: f"_{key}_picked_{no}" for no, conditions in enumerate(theirs) if conditions}
+    if flags:
+        met = {flag: all_of(theirs[no]) for no, flag in flags.items()}
+        picked = other.where(reduce(operator.or_, met.values())).groupBy(key)
+        rows = lookup(rows, picked.agg(*(F.bool_or(met[flag]).alias(flag) for flag in met)), key)
+    return rows, [[*one, F.col(flags[no])] if no in flags else one for no, one in enumerate(own)]
+
+
+def _by_masters(
+    rows: DataFrame,
+    own: Sequence[list[Column]],
+    masters: Mapping[str, Sequence[str]],
+    read: MasterReader,
+    selections: Collection[Selection],
+) -> tuple[DataFrame, Sequence[list[Column]]]:
+    """Add the filters on ``masters``. Ids are matched in the rows themselves, so unlisted ones count."""
+    for master, (key, *attributes) in masters.items():
+        own = [[*one, *selection.filters([key])] for one, selection in zip(own, selections)]
+        if any(theirs := [selection.filters(attributes) for selection in selections]):
+            rows, own = _narrowed(rows, own, read(master), theirs, key)
+    return rows, own
+
+
+def cross_filter(
+    runs: DataFrame, stops: DataFrame, read: MasterReader, selections: Mapping[str, Selection]
+) -> tuple[DataFrame, DataFrame]:
+    """The run rows and the stop rows, each once for every ``selection`` that leaves it.
+
+    ``read`` gives a master table by name. More selections add neither scans nor joins.
+    """
+    chosen = selections.values()
+    by_date = [selection.date_filters() for selection in chosen]
+    runs, on_runs = _by_masters(runs, by_date, _RUN_MASTERS, read, chosen)
+    stops, on_stops = _by_masters(stops, [[]] * len(chosen), _STOP_MASTERS, read, chosen)
+    facts = (
+        _narrowed(runs, on_runs, stops, on_stops, "run_id"),
+        _narrowed(stops, on_stops, runs, on_runs, "run_id"),
+    )
+    return tuple(
+        label_rows(rows, "selection", dict(zip(selections, map(all_of, own)))) for rows, own in facts
+    )
 
 
 def select(spark: SparkSession, source: Source, selection: Selection) -> Source:
@@ -86,40 +152,28 @@ def select(spark: SparkSession, source: Source, selection: Selection) -> Source:
 
     Without a filter nothing is reduced, so stops of unknown runs stay as well.
     """
-    if not selection.filters():
+    if not (selection.values or selection.date_filters()):
         return source
     plant = Plant(spark, source)
-    runs = plant.checked("production_runs", RUN_COLUMNS)
-    labelled = _with_labels(runs, plant, [selection])
-    if selection.production_line:
-        lines = plant.machines.select("machine_id", "production_line")
-        labelled = lookup(labelled, lines, "machine_id")
-    chosen = labelled.where(selection.condition()).select(*runs.columns)
-    stops = present_in(plant.checked("downtime_events", STOP_COLUMNS), chosen, "run_id")
-    return plant.tables() | {"production_runs": chosen, "downtime_events": stops}
+    facts = {
+        "production_runs": plant.checked("production_runs", RUN_COLUMNS),
+        "downtime_events": plant.checked("downtime_events", STOP_COLUMNS),
+    }
+    left = cross_filter(*facts.values(), plant.table, {"chosen": selection})
+    return plant.tables() | {name: x.select(*facts[name].columns) for name, x in zip(facts, left)}
 
 
 def summarize(plant: Plant, selections: Mapping[str, Selection]) -> DataFrame:
-    """One row of run and stop figures per named selection. More selections add no scans."""
-    runs = _with_labels(measured_runs(plant.runs, plant.machines), plant, selections.values())
-    conditions = {name: selection.condition() for name, selection in selections.items()}
-
-    picks = [F.bool_or(met).alias(f"picked_{no}") for no, met in enumerate(conditions.values())]
-    narrowing = [conditions[name] for name, selection in selections.items() if selection.filters()]
-    picked = runs.where(reduce(operator.or_, narrowing, F.lit(False))).groupBy("run_id").agg(*picks)
-    stopped = plant.stops.groupBy("run_id").agg(
+    """One row of run and stop figures per named selection. Stops are summed before any join."""
+    by_reason = any(one.filters(_STOP_MASTERS["downtime_reasons"]) for one in selections.values())
+    stopped = plant.stops.groupBy(["run_id", "reason_id"] if by_reason else ["run_id"]).agg(
         F.count("*").alias("n_stops"), F.sum("duration_min").alias("downtime_min")
     )
-    follows = {
-        name: F.col(f"picked_{no}") if selection.filters() else F.lit(True)
-        for no, (name, selection) in enumerate(selections.items())
-    }
-
+    runs = measured_runs(plant.runs, plant.machines)
+    run_rows, stop_rows = cross_filter(runs, stopped, plant.table, selections)
     names = literal_rows(plant.spark, {"selection": "string"}, [(name,) for name in selections])
-    run_rows = label_rows(runs, "selection", conditions).withColumn("is_run", F.lit(True))
-    stop_rows = label_rows(stopped.join(picked, "run_id", "left"), "selection", follows)
     return (
-        stack([names, run_rows, stop_rows])
+        stack([names, run_rows.withColumn("is_run", F.lit(True)), stop_rows])
         .groupBy("selection")
         .agg(
             F.count("is_run").alias("n_runs"),

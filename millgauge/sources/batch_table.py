@@ -1,122 +1,162 @@
 """A Parquet table that grows by whole, numbered batches.
 
-Incremental and streaming jobs need three things from a stored table: a write costs as much as the
+Incremental and streaming jobs need three things from a stored table: an update costs as much as the
 change and not as the table, readers never see half a write, and repeating a write does nothing.
 Here each batch is a folder of its own, ``changes/batch=N``, that counts once Spark has marked it
-complete. Nothing that a reader can see is ever rewritten or deleted.
+complete. Its files are sorted, so a read for some keys skips the pages of all others. Nothing that
+a reader can see is ever rewritten or deleted.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.operators.joins import lookup, present_in
+from millgauge.operators.joins import lookup, present_in, salted_join
+from millgauge.operators.ranges import near_values
 from millgauge.operators.rows import stack
 from millgauge.session import run_together
-from millgauge.sources.folders import (
-    COMPLETE_MARKER,
-    escape_glob,
-    exists,
-    matching_paths,
-    replacing_writer,
-)
+from millgauge.sources.folders import COMPLETE_MARKER, escape_glob, exists, replacing_writer
 from millgauge.sources.literals import literal_rows
 from millgauge.sources.schemas import Columns, ddl
 
+# A page is the least that a read has to take from a file.
+PAGE_ROWS = 2_000
+
 
 @dataclass(frozen=True)
 class BatchTable:
     """With a ``key``, a batch replaces all earlier rows of the keys it holds; else it only adds.
 
-    Rows whose key is null are never replaced. After every ``compact_every`` batches, a table that
-    can shrink is stored as one snapshot, from which later reads start. Folders with lower numbers
-    can then be left to the storage system's retention rules. There may be one writer at a time.
+    Rows whose key is null are never replaced. Set ``has_crowded_keys`` if one key may have very many
+    rows. Files are sorted by the column ``order``, by default the first of the key.
+
+    Every ``compact_every`` batches are merged into one folder, as many of these into a larger one,
+    and so on. Thus both the folders that a read opens and the times that a row is rewritten grow
+    only with the logarithm of the number of batches. What a larger folder covers can be left to the
+    storage system's retention rules. There may be one writer at a time.
     """
 
     spark: SparkSession
     location: str
     columns: Columns
     key: Sequence[str] = ()
-    compact_every: int = 50
+    order: str | None = None
+    has_crowded_keys: bool = False
+    compact_every: int = 10
 
     def last_batch(self) -> int | None:
         """The number of the last complete batch; None while the table is new."""
-        return max(self._complete("changes") + self._complete("snapshots"), default=None)
+        return max((batch for _, batch in self._cover()), default=None)
 
     def has_batch(self, batch: int) -> bool:
         """Whether ``batch`` has been written in full."""
-        return exists(self.spark, f"{self.location}/changes/batch={batch}/{COMPLETE_MARKER}")
+        return batch < self._next_batch()
 
-    def commit(self, batch: int, rows: DataFrame, keep: Column | None = None) -> None:
+    def commit(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as batch number ``batch``, unless that has been done already.
 
-        ``keep`` tells which rows are still needed. Other new rows are not stored, and other earlier
-        ones go if it is time to compact.
+        Numbers that were skipped become empty batches.
         """
-        if self.has_batch(batch):
-            return
-        is_needed = F.lit(True) if keep is None else keep
-        self._write("changes", batch, rows.where(is_needed))
-        if (self.key or keep is not None) and (batch + 1) % self.compact_every == 0:
-            self._write("snapshots", batch, self.read().where(is_needed).hint("rebalance"))
+        for number in range(self._next_batch(), batch + 1):
+            self._write(1, number, rows if number == batch else rows.limit(0))
+            size = 1
+            while (number + 1) % (size * self.compact_every) == 0:
+                size *= self.compact_every
+            if size > 1:
+                merged = self._current([part for part in self._cover() if part[1] > number - size])
+                self._write(size, number, merged.repartitionByRange(self._order, F.hash(*self.columns)))
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as the next batch."""
-        last = self.last_batch()
-        self.commit(0 if last is None else last + 1, rows)
+        self.commit(self._next_batch(), rows)
+
+    def near(self, rows: DataFrame) -> Column:
+        """A condition that keeps the values of ``order`` in ``rows``, and lets a read skip most others."""
+        return near_values(self._order, rows) if self.has_batch(0) else F.lit(False)
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+    def read(self, keys_of: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows.
 
-        ``keys_of`` has some or all of the key columns. It narrows the result to the values that
-        occur in it, ahead of all other work.
+        ``keys_of`` has some or all of the key columns, or for a table without a key the ``order``
+        column. It narrows the result to the values that occur in it. ``where`` narrows the scan, by
+        default to what is :meth:`near` these. If it keeps a row, it must keep its replacement too.
         """
-        rows, batches = self._scan(keys_of)
-        if self.key and len(batches) > 1:
-            # The oldest batch, usually the bulk of the table, replaces nothing: it is not grouped.
-            later = rows.where(F.col("batch") > batches[0])
-            newest = later.groupBy(*self.key).agg(F.max("batch").alias("newest"))
-            rows = lookup(rows, newest, self.key).where("newest IS NULL OR batch = newest")
-        return rows.selectExpr(*self.columns)
+        return self._current(self._cover(), keys_of, where)
 
     def log(self, keys_of: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, but cheaper, because it may leave replaced rows in."""
-        return self._scan(keys_of)[0].selectExpr(*self.columns)
+        return self._scan(self._cover(), keys_of, None).selectExpr(*self.columns)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one complete batch brought."""
-        folder = f"{escape_glob(self.location)}/changes/batch={batch}"
-        return self.spark.read.schema(ddl(self.columns)).parquet(folder)
-
-    def _complete(self, kind: str) -> list[int]:
-        pattern = f"{escape_glob(self.location)}/{kind}/batch=*/{COMPLETE_MARKER}"
-        folders = (marker.split("/")[-2] for marker in matching_paths(self.spark, pattern))
-        return sorted(int(folder.removeprefix("batch=")) for folder in folders)
+        return self._current([(1, batch)])
+
+    @property
+    def _order(self) -> str:
+        return self.order or [*self.key, *self.columns][0]
+
+    def _folder(self, size: int) -> str:
+        return f"{self.location}/{'changes' if size == 1 else f'merged-{size}'}"
+
+    def _next_batch(self) -> int:
+        return sum(size for size, _ in self._cover())
+
+    def _cover(self) -> list[tuple[int, int]]:
+        """The fewest complete folders that hold all batches, by their size and their last batch."""
+        largest, step = 1, self.compact_every
+        while any(exists(self.spark, self._folder(largest * step**n)) for n in (1, 2)):
+            largest *= step
+        cover, n_covered, size = [], 0, largest
+        while size:
+            last = n_covered + size - 1
+            marker = f"{self._folder(size)}/batch={last}/{COMPLETE_MARKER}"
+            if n_covered % size == 0 and exists(self.spark, marker):
+                cover.append((size, last))
+                n_covered, size = last + 1, largest
+            else:
+                size //= step
+        return cover
+
+    def _current(
+        self,
+        cover: Sequence[tuple[int, int]],
+        keys_of: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        rows = self._scan(cover, keys_of, where)
+        if self.key and len(cover) > 1:
+            # The oldest folder, usually the bulk of the table, replaces nothing: it is not grouped.
+            later = rows.where(F.col("batch") > cover[0][1])
+            newest = later.groupBy(*self.key).agg(F.max("batch").alias("newest"))
+            join = salted_join if self.has_crowded_keys else lookup
+            rows = join(rows, newest, self.key).where("newest IS NULL OR batch = newest")
+        return rows.selectExpr(*self.columns)
 
-    def _scan(self, keys_of: DataFrame | None) -> tuple[DataFrame, list[int]]:
-        """The rows of the last snapshot and of the batches after it, and their batch numbers."""
+    def _scan(
+        self, cover: Sequence[tuple[int, int]], keys_of: DataFrame | None, where: Column | None
+    ) -> DataFrame:
         columns = {**self.columns, "batch": "bigint"}
-        snapshot = self._complete("snapshots")[-1:]
-        changes = [n for n in self._complete("changes") if not snapshot or n > snapshot[0]]
-        if not snapshot and not changes:
-            return literal_rows(self.spark, columns).limit(0), []
+        if not cover:
+            return literal_rows(self.spark, columns).limit(0)
         rows = stack(
             self.spark.read.schema(ddl(columns))
-            .option("basePath", f"{self.location}/{kind}")
-            .parquet(*(f"{escape_glob(self.location)}/{kind}/batch={n}" for n in numbers))
-            for kind, numbers in (("snapshots", snapshot), ("changes", changes))
-            if numbers
+            .option("basePath", self._folder(size))
+            .parquet(*(f"{escape_glob(self._folder(size))}/batch={last}" for _, last in parts))
+            for size, parts in groupby(cover, key=lambda part: part[0])
         )
-        if keys_of is not None:
-            rows = present_in(rows, keys_of, [name for name in self.key if name in keys_of.columns])
-        return rows, snapshot + changes
-
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        writer = replacing_writer(rows.selectExpr(*self.columns))
-        writer.parquet(f"{self.location}/{kind}/batch={batch}")
+        if keys_of is None:
+            return rows if where is None else rows.where(where)
+        names = [name for name in self.key if name in keys_of.columns] or [self._order]
+        return present_in(rows.where(self.near(keys_of) if where is None else where), keys_of, names)
+
+    def _write(self, size: int, batch: int, rows: DataFrame) -> None:
+        writer = replacing_writer(rows.selectExpr(*self.columns).sortWithinPartitions(self._order))
+        writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(f"{self._folder(size)}/batch={batch}")
 
 
 def commit_together(batch: int, *changes: tuple[BatchTable, DataFrame]) -> None:

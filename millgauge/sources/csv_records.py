@@ -1,7 +1,7 @@
 """From CSV text to numbered records, and from records to typed rows and rejects.
 
-A *records* DataFrame has one row per data record: the columns that identify its file, the file's
-``header`` names, ``record_no`` from 1, and the record's original ``text``.
+A *records* DataFrame has one row per record: the columns that identify its file, the file's
+``header`` names, ``record_no``, and the record's original ``text``. Record 0 is the header itself.
 """
 
 from collections import defaultdict
@@ -14,12 +14,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgauge.functions.csv_text import header_names, split_fields, split_records, typed_value
+from millgauge.functions.csv_text import (
+    ends_in_quotes,
+    header_names,
+    split_fields,
+    split_records,
+    typed_value,
+)
 from millgauge.operators.joins import lookup
 from millgauge.sources.folders import materialize
 from millgauge.sources.schemas import Columns, ddl
 
-_MARK_COLUMNS = {"follows_odd": "boolean", "opened_if_even": "bigint", "opened_if_odd": "bigint"}
+# A block of lines begins outside or inside a quoted field. For either case, a line is marked with
+# the records begun so far in its block, and with whether it starts and ends in quotes.
+_CASES = ("outside", "inside")
+_MARK_COLUMNS = {"n_begun": "bigint", "starts_open": "boolean", "ends_open": "boolean"}
 
 
 def _computed_once(rows: DataFrame, **columns: str) -> DataFrame:
@@ -35,7 +44,7 @@ def records_of_contents(files: DataFrame) -> DataFrame:
         files.selectExpr(*identity, f"{split_records('content')} AS records")
         .selectExpr("*", f"{header_names('get(records, 0)')} AS header")
         .selectExpr(*identity, "header", "posexplode_outer(records) AS (record_no, text)")
-        .where("record_no > 0")
+        .where("record_no IS NOT NULL")
         .selectExpr(*identity, "header", "bigint(record_no) AS record_no", "text")
     )
 
@@ -45,66 +54,77 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``path``, ``table_name``, ``block``, ``line_no`` (ascending within a block) and
     ``line``. Whether a line opens a record or continues a quoted field depends on all quotes before
-    it. So each block numbers its records under both assumptions about its own start, and a running
-    count over the blocks then settles which one holds.
+    it. So each block numbers its records under both assumptions about its own start, and a scan
+    over the blocks then settles which one holds.
     """
     marked = materialize(_mark_lines(lines))
-    blocks = marked.groupBy("path", "block").agg(
-        F.sum("quotes").alias("block_quotes"),
-        F.max("opened_if_even").alias("if_even"),
-        F.max("opened_if_odd").alias("if_odd"),
-    )
-    so_far, starts_odd = Window.partitionBy("path").orderBy("block"), F.col("starts_odd")
-    is_odd = (F.sum("block_quotes").over(so_far) - F.col("block_quotes")) % 2 == 1
-    in_block = F.when(starts_odd, F.col("if_odd")).otherwise(F.col("if_even"))
-    starts = blocks.withColumn("starts_odd", is_odd).select(
-        "path", "block", "starts_odd", (F.sum(in_block).over(so_far) - in_block).alias("n_before")
+    blocks = marked.groupBy("path", "block").agg(*(F.max_by(c, "line_no").alias(c) for c in _CASES))
+
+    # A block either settles the state at its end, or hands on its start's, perhaps inverted.
+    so_far = Window.partitionBy("path").orderBy("block")
+    settles = F.col("outside.ends_open") == F.col("inside.ends_open")
+    is_inverted = F.count_if(F.col("outside.ends_open") & ~settles).over(so_far) % 2 == 1
+    settled = F.when(settles, F.col("outside.ends_open") != F.col("is_inverted"))
+    ends_inside = F.coalesce(F.last(settled, True).over(so_far), F.lit(False)) != F.col("is_inverted")
+    own = F.expr("if(starts_inside, inside, outside)")
+    starts = (
+        blocks.withColumn("is_inverted", is_inverted)
+        .withColumn("ends_inside", ends_inside)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(so_far))
+        .withColumn("n_before", F.sum(own["n_begun"]).over(so_far) - own["n_begun"])
+        .select("path", "block", "starts_inside", "n_before")
     )
 
-    opened = F.when(starts_odd, F.col("opened_if_odd")).otherwise(F.col("opened_if_even"))
-    continues = starts_odd != F.col("follows_odd")
     numbered = (
         lookup(marked, materialize(starts), ["path", "block"])
-        .where(continues | ~F.col("is_blank"))
-        .withColumn("record_no", F.col("n_before") + opened - 1)
+        .where(own["starts_open"] | ~F.col("is_blank"))
+        .withColumn("record_no", F.col("n_before") + own["n_begun"] - 1)
     )
-    records = _join_lines(numbered, is_whole=~continues & (F.col("quotes") % 2 == 0))
+    records = _join_lines(numbered, is_whole=~own["starts_open"] & ~own["ends_open"])
     headers = records.where("record_no = 0").selectExpr("path", f"{header_names('text')} AS header")
-    data = lookup(records.where("record_no > 0"), materialize(headers), "path")
-    return data.select("path", "table_name", "header", "record_no", "text")
+    headed = lookup(records, materialize(headers), "path")
+    return headed.select("path", "table_name", "header", "record_no", "text")
+
+
+def _marks(lines: pa.RecordBatch, n_begun: int, is_open: bool) -> pa.StructArray:
+    """The marks of consecutive lines, from the state in which the first one starts."""
+    from_outside, from_inside = (np.array(lines[f"open_from_{case}"]) for case in _CASES)
+    is_inverted = np.logical_xor.accumulate(from_outside & ~from_inside)
+    settling = np.where(from_outside == from_inside, np.arange(1, len(lines) + 1), 0)
+    settled = np.append(is_open, from_outside ^ is_inverted)[np.maximum.accumulate(settling)]
+    ends_open = settled ^ is_inverted
+    starts_open = np.append(is_open, ends_open[:-1])
+    begun = n_begun + np.cumsum(~starts_open & ~np.array(lines["is_blank"]))
+    return pa.StructArray.from_arrays([begun, starts_open, ends_open], list(_MARK_COLUMNS))
 
 
 def _mark_lines(lines: DataFrame) -> DataFrame:
-    """Per line, the records opened in its block so far, after an even or an odd count of quotes.
+    """Add each line's marks for both :data:`_CASES`.
 
-    A task reads a block's lines in order, so it can keep these running counts itself. A window
+    A task reads a block's lines in order, so it can keep the running state itself. A window
     function would first shuffle the whole text.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts_by_block = defaultdict(lambda: (0, 0, 0))
+        states = defaultdict(lambda: [(0, False), (0, True)])
         for batch in batches:
             changes = (pc.run_end_encode(batch[name]).run_ends for name in ("path", "block"))
             for start, end in pairwise([0, *np.union1d(*changes)]):
                 part = batch[start:end]
                 block = (part["path"][0].as_py(), part["block"][0].as_py())
-                n_quotes, n_even, n_odd = counts_by_block[block]
-                quotes, is_filled = np.array(part["quotes"]), ~np.array(part["is_blank"])
-                follows_odd = (n_quotes + quotes.cumsum() - quotes) % 2 == 1
-                if_even = n_even + (is_filled & ~follows_odd).cumsum()
-                if_odd = n_odd + (is_filled & follows_odd).cumsum()
-                counts_by_block[block] = (n_quotes + quotes.sum(), if_even[-1], if_odd[-1])
-                marked = [*part.columns, follows_odd, if_even, if_odd]
-                yield pa.record_batch(marked, names=[*part.schema.names, *_MARK_COLUMNS])
-
-    line = F.col("line")
-    counted = lines.withColumns(
-        {
-            "quotes": F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'))),
-            "is_blank": line.isin("", "\r"),
-        }
+                marks = [_marks(part, *state) for state in states[block]]
+                lasts = (case[-1].as_py() for case in marks)
+                states[block] = [(last["n_begun"], last["ends_open"]) for last in lasts]
+                yield pa.record_batch([*part.columns, *marks], [*part.schema.names, *_CASES])
+
+    judged = lines.selectExpr(
+        "*",
+        f"{ends_in_quotes('line')} AS open_from_outside",
+        f"{ends_in_quotes('(char(34) || line)')} AS open_from_inside",
+        r"line IN ('', '\r') AS is_blank",
     )
-    return counted.mapInArrow(mark, ddl(dict(counted.dtypes) | _MARK_COLUMNS))
+    marks = dict.fromkeys(_CASES, f"struct<{ddl(_MARK_COLUMNS)}>")
+    return judged.mapInArrow(mark, ddl(dict(judged.dtypes) | marks))
 
 
 def _join_lines(numbered: DataFrame, is_whole: Column) -> DataFrame:
@@ -151,7 +171,8 @@ def _parsed(records: DataFrame, columns: Columns, applies: Mapping[str, str]) ->
     ]
     fields = [f"get(fields, _place_{name} - 1) AS _field_{name}" for name in columns]
     values = {name: typed_value(f"_field_{name}", kind) for name, kind in columns.items()}
-    picked = with_fields(records).selectExpr("*", *places).selectExpr("*", *fields)
+    data = with_fields(records.where("record_no > 0"))
+    picked = data.selectExpr("*", *places).selectExpr("*", *fields)
 
     def leftmost_fault(kind: str) -> str:
         names = [name for name in columns if columns[name] == kind]

@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import lru_cache, wraps
 from typing import ParamSpec
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from millgauge.session import is_local
 
@@ -68,6 +69,32 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that ``scan`` would read. The list never passes through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
+@lru_cache(maxsize=256)
+def _parquet_schema(spark: SparkSession, location: str, modified: int, length: int) -> StructType:
+    return spark.read.parquet(location).schema
+
+
+def read_parquet(spark: SparkSession, location: str) -> DataFrame:
+    """Read a Parquet table. Finding its schema takes a Spark job, so that is done once per version.
+
+    Where the storage gives a folder no time of modification, it is done every time.
+    """
+    file_system, path = _resolve(spark, location)
+    status = file_system.getFileStatus(path)
+    if not (modified := status.getModificationTime()):
+        return spark.read.parquet(location)
+    schema = _parquet_schema(spark, location, modified, status.getLen())
+    return spark.read.schema(schema).parquet(location)
+
+
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole table and marks it complete, whatever the session says."""
     options = {

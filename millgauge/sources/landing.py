@@ -1,7 +1,4 @@
-"""The landing folder: ``SITE/TABLE.csv`` files as the sites deliver them.
-
-``TABLE.csv`` may also be a folder of ``part-*.csv`` files, which is how Spark writes a table.
-"""
+"""The landing folder: ``SITE/TABLE.csv`` files as the sites deliver them."""
 
 import re
 import uuid
@@ -20,38 +17,48 @@ from millgauge.operators.joins import lookup
 from millgauge.operators.rows import stack
 from millgauge.settings import WHOLE_FILE_BYTES
 from millgauge.sources.csv_records import records_of_contents, records_of_lines
-from millgauge.sources.folders import escape_glob, exists, full_uri, make_folder
+from millgauge.sources.folders import escape_glob, exists, full_uri, listed_files, make_folder
 
 _PART = "part-"
 
+# File systems allow names of 255 bytes. A longer one goes on in a subfolder, after this mark.
+_MAX_NAME_BYTES, _FOLD = 200, "%/%"
+
+
+def _encoded(name: str) -> str:
+    text = quote(name, safe="")
+    if text.startswith((".", "_")):
+        text = f"%{ord(text[0]):02X}{text[1:]}"
+    ends = reversed(range(len(text), 0, -_MAX_NAME_BYTES))
+    return _FOLD.join(text[max(end - _MAX_NAME_BYTES, 0) : end] for end in ends)
+
 
 def land_files(files: DataFrame, landing: str) -> None:
     """Write each row of an ``export_files`` table, unchanged, to ``landing/folder/file_name``.
 
-    Names are percent-encoded, so none can leave the landing folder or be taken for a hidden file.
-    A further file of the same name goes to the subfolder ``@file_id``. Executors write the files;
-    each appears only when complete, and a repeated task writes the same files again.
+    Names are percent-encoded and folded, so none can leave the landing folder, be taken for a
+    hidden file or be too long. A further file of the same name goes to the subfolder ``@file_id``.
+    Executors write the files; each appears only when complete, and a repeated task writes the same
+    files again.
     """
     spark = files.sparkSession
     make_folder(spark, landing)
     # Arrow knows Hadoop's s3a and s3n as plain s3.
     landing_uri = re.sub(r"\As3[an]:", "s3:", full_uri(spark, landing))
 
-    def encoded(name: str) -> str:
-        text = quote(name, safe="")
-        return f"%{ord(text[0]):02X}{text[1:]}" if text.startswith((".", "_")) else text
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(landing_uri)
         for batch in batches:
             for file in batch.to_pylist():
                 spare = f"@{file['file_id']}" if file["is_namesake"] else ""
-                folder = "/".join(filter(None, (root, encoded(file["folder"]), spare)))
+                parts = (root, _encoded(file["folder"]), spare, _encoded(file["file_name"]) or "%")
+                path = "/".join(filter(None, parts))
+                folder = path.rpartition("/")[0]
                 unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
                 file_system.create_dir(folder)
                 with file_system.open_output_stream(unfinished, compression=None) as sink:
                     sink.write(file["content"] or b"")
-                file_system.move(unfinished, f"{folder}/{encoded(file['file_name']) or '%'}")
+                file_system.move(unfinished, path)
             yield batch.select(["file_id"])
 
     place = ["folder", "file_name"]
@@ -67,34 +74,50 @@ class Delivery:
 
     A small file is split into records by the task that reads it. A file above
     ``spark.millgauge.wholeFileBytes`` is read in blocks by many tasks, by way of scratch space.
+    With ``part_folders``, ``TABLE.csv`` may also be a folder of ``part-*.csv`` files, which is how
+    Spark writes a table.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, paths: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        paths: Sequence[str] = (),
+        part_folders: bool = False,
+    ):
         if not exists(spark, landing):
             raise FileNotFoundError(f"There is no landing folder {landing}.")
-        self._spark, self.landing = spark, landing
+        self._spark, self.landing, self._part_folders = spark, landing, part_folders
         self._depth = len(PurePosixPath(urlsplit(full_uri(spark, landing)).path).parts) - 1
         self._patterns = [escape_glob(path) for path in paths or [landing]]
         self._limit = WHOLE_FILE_BYTES.get(spark)
         self._files = self._reader().format("binaryFile").load(self._patterns)
 
     @cached_property
-    def file_counts(self) -> Counter[str]:
-        """The number of files per table. Taken from the listing, since scans skip empty files."""
-        paths = map(PurePosixPath, self._files.inputFiles())
-        names = (path.parent.name if path.name.startswith(_PART) else path.name for path in paths)
-        return Counter(name.removesuffix(".csv") for name in names if name.endswith(".csv"))
+    def listing(self) -> DataFrame:
+        """A row with the ``table_name`` of each file. Unlike a scan, it includes the empty ones."""
+        files = listed_files(self._files)
+        return files.select(self._table_name(F.col("path")).alias("table_name"))
+
+    def require_files(self) -> None:
+        """Raise ``FileNotFoundError`` if there is no CSV file at all."""
+        if self.listing.isEmpty():
+            raise FileNotFoundError(f"There is no CSV file under {self.landing}.")
+
+    def _table_name(self, path: Column) -> Column:
+        if self._part_folders:
+            path = F.regexp_replace(path, rf"(?<=\.csv)/{_PART}[^/]*\z", "")
+        name = _percent_decoded(F.substring_index(_unfolded(path), "/", -1))
+        return F.regexp_replace(name, r"\.csv\z", "")
 
     def records(self, *tables: str) -> DataFrame:
-        """The records of ``tables``, with their file's ``path`` and their ``table_name``.
+        """The records of ``tables``, or of all files, with their ``path`` and ``table_name``.
 
         A later filter on ``table_name`` skips the files of the other tables unread.
         """
-        path, own_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        folder_name = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-        name = F.when(own_name.startswith(_PART), folder_name).otherwise(own_name)
-        file = (path.alias("path"), F.substring_index(name, ".", 1).alias("table_name"))
-        is_wanted = name.isin([f"{table}.csv" for table in tables])
+        path = F.col("_metadata.file_path")
+        file = (path.alias("path"), self._table_name(path).alias("table_name"))
+        is_wanted = self._table_name(path).isin(*tables) if tables else F.lit(True)
         is_large = F.col("_metadata.file_size") > self._limit
         small = self._files.where(is_wanted & ~is_large)
         parts = [records_of_contents(small.select(*file, F.col("content").cast("string")))]
@@ -114,8 +137,7 @@ class Delivery:
         landing = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{self._depth}}}"
         below_landing = landing + r"(.*?)(?:/@-?\d+)?/[^/]+\z"
         escaped = F.substr(F.regexp_extract("path", below_landing, 1), F.lit(2))
-        # Once for the URI that Spark reports, once for the encoding of ``land_files``.
-        return _percent_decoded(_percent_decoded(escaped))
+        return _percent_decoded(_unfolded(escaped))
 
     def _reader(self) -> DataFrameReader:
         return self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
@@ -123,3 +145,8 @@ class Delivery:
 
 def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _unfolded(uri: Column) -> Column:
+    """A path that Spark reports, with each name in one piece as :func:`land_files` encoded it."""
+    return F.replace(_percent_decoded(uri), F.lit(_FOLD))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millgauge.sources.folders import exists
+from millgauge.sources.folders import exists, read_parquet
 from millgauge.sources.schemas import (
     EXPORT_FILE_COLUMNS,
     RUN_EXPORT_COLUMNS,
@@ -39,19 +39,16 @@ class Plant:
         location = self.location(name)
         if not (exists(self.spark, location) if location else name in self.source):
             raise MissingSourceError(f"Source table {location or name} is missing.")
-        table = self.spark.read.parquet(location) if location else self.source[name]
+        table = read_parquet(self.spark, location) if location else self.source[name]
         if absent := [column for column in columns if column not in table.columns]:
             raise MissingSourceError(f"Source table {name} lacks {', '.join(absent)}.")
         return table
 
     def table(self, name: str) -> DataFrame:
-        """The declared columns of a source table.
+        """The declared columns of a source table, cast to their declared types.
 
-        Files are not opened to check them, so one that lacks a column reads as null there. The
-        staging layer is where such a table is refused.
+        A missing table or column raises ``MissingSourceError``.
         """
-        if location := self.location(name):
-            return self.spark.read.schema(ddl(SOURCE_COLUMNS[name])).parquet(location)
         return self._typed(name, SOURCE_COLUMNS[name])
 
     def tables(self) -> dict[str, DataFrame]:

@@ -75,6 +75,11 @@ EXPORT_FILE_COLUMNS = {
 }
 
 
+def quoted(identifier: str) -> str:
+    """Any name, ready for use in SQL."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def ddl(columns: Columns) -> str:
     """``columns`` as a schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

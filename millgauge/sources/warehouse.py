@@ -4,8 +4,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from millgauge.sources.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 from millgauge.sources.folders import (
     COMPLETE_MARKER,
     absolute,
@@ -14,7 +15,7 @@ from millgauge.sources.folders import (
     replacing_writer,
     scratch_folder,
 )
-from millgauge.sources.schemas import Columns, ddl
+from millgauge.sources.schemas import Columns, ddl, quoted
 
 RAW, STAGING, MARTS, AUDIT, MODELS = LAYERS = ("raw", "staging", "marts", "audit", "models")
 
@@ -26,8 +27,16 @@ class IncompleteTableError(RuntimeError):
     """A table was never written, or its last write was interrupted."""
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def _comment(text: str | None) -> str:
+    """The SQL clause that sets a description, if there is one."""
+    return f' COMMENT r"{text}"' if text else ""
+
+
+def _described(table: str, schema: StructType) -> StructType:
+    """``schema`` with the descriptions of its columns, if the table is a documented one."""
+    texts = COLUMN_DESCRIPTIONS if table in TABLE_DESCRIPTIONS else {}
+    comments = {name: {"comment": text} for name, text in texts.items()}
+    return StructType([StructField(f.name, f.dataType, True, comments.get(f.name)) for f in schema])
 
 
 @dataclass(frozen=True)
@@ -36,7 +45,8 @@ class Warehouse:
 
     ``databases`` maps a layer to its database name, which is used verbatim. A layer that it leaves
     out goes to the session's current database. Tables lie at ``root/LAYER/TABLE.parquet``, so the
-    raw layer's folder is a valid ``source`` for the reports.
+    raw layer's folder is a valid ``source`` for the reports. Whenever a documented table or view
+    is named in the catalog, its descriptions go with it.
     """
 
     spark: SparkSession
@@ -59,17 +69,24 @@ class Warehouse:
 
     def name(self, layer: str, table: str) -> str:
         """The full name of a table or view, quoted for use in SQL."""
-        return f"{self._database(layer)}.{_quoted(table)}"
+        return f"{self._database(layer)}.{quoted(table)}"
 
     def table(self, layer: str, table: str) -> DataFrame:
         """Read a table or view by name."""
         return self.spark.table(self.name(layer, table))
 
+    def has_complete(self, layer: str, tables: Iterable[str]) -> bool:
+        """Whether the last write of each of ``tables`` has ended."""
+        markers = (f"{self.location(layer, table)}/{COMPLETE_MARKER}" for table in tables)
+        return all(exists(self.spark, marker) for marker in markers)
+
     def require_complete(self, layer: str, tables: Iterable[str]) -> None:
         """Raise ``IncompleteTableError`` unless the last write of each of ``tables`` has ended."""
         for table in tables:
-            if not exists(self.spark, f"{self.location(layer, table)}/{COMPLETE_MARKER}"):
-                raise IncompleteTableError(f"Table {table} of the {layer} layer is not complete.")
+            if not self.has_complete(layer, [table]):
+                raise IncompleteTableError(
+                    f"Table {table} of the {layer} layer is missing or not complete in {self.root}."
+                )
 
     def read_complete(self, layer: str, tables: Mapping[str, Columns]) -> dict[str, DataFrame]:
         """Read stored tables from their files. This also works in a session with a new catalog."""
@@ -114,16 +131,19 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
         else:
             raise FileExistsError(f"The name {name} is taken by a view or a managed table.")
-        return catalog.createTable(name, absolute(self.spark, location), "parquet", schema)
+        path, described = absolute(self.spark, location), _described(table, schema)
+        return catalog.createTable(name, path, "parquet", described, TABLE_DESCRIPTIONS.get(table))
 
-    def define_view(self, layer: str, view: str, query: str) -> DataFrame:
-        """Create or replace a view, and return its rows."""
+    def define_view(self, layer: str, view: str, columns: Iterable[str], query: str) -> DataFrame:
+        """Create or replace a view with the ``columns`` of ``query``, and return its rows."""
         self._create_database(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query}")
+        listed = ", ".join(quoted(name) + _comment(COLUMN_DESCRIPTIONS.get(name)) for name in columns)
+        head = f"{self.name(layer, view)} ({listed}){_comment(TABLE_DESCRIPTIONS.get(view))}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {head} AS {query}")
         return self.table(layer, view)
 
     def _database(self, layer: str) -> str:
-        return _quoted(self.databases.get(layer) or self.spark.catalog.currentDatabase())
+        return quoted(self.databases.get(layer) or self.spark.catalog.currentDatabase())
 
     def _create_database(self, layer: str) -> None:
         self.spark.sql(

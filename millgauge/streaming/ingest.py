@@ -5,24 +5,26 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.calendar import MICROS_PER_HOUR, time_slot
 from millgauge.jobs import job
-from millgauge.operators.rows import complete, is_among_dates, stack, unseen_rows
+from millgauge.operators.joins import salted_join
+from millgauge.operators.rows import complete, stack, unseen_rows
 from millgauge.sources.batch_table import BatchTable, commit_together
-from millgauge.sources.csv_records import accepted, parse_records, rejected
+from millgauge.sources.csv_records import accepted, parse_records
 from millgauge.sources.folders import make_folder
 from millgauge.sources.landing import Delivery, land_files
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import STOP_COLUMNS, STOP_EXPORT_COLUMNS
 from millgauge.sources.warehouse import LIVE, Warehouse
-from millgauge.streaming.live import DISORDER_HOURS, Feed, LiveTable
+from millgauge.streaming.live import Feed, LiveTable
 from millgauge.streaming.replay import instalments, replayed
 
 MAX_FILES_PER_BATCH = 10_000
 MATCH_HOURS = 24
 
-_REACH = MATCH_HOURS * MICROS_PER_HOUR
+_SLOT_HOURS = 2 * MATCH_HOURS
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_REJECT_COLUMNS = {
+_RECORD_COLUMNS = {
     "folder": "string",
+    **STOP_COLUMNS,
     "record_no": "bigint",
     "cause": "string",
     "column_name": "string",
@@ -45,18 +47,21 @@ def delivered_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     """The accepted records of every ``SITE/downtime_events.csv`` that arrives in the feed.
 
     The stream only tells which files are new. They are then read just as in a batch load, so a
-    large one is split among many tasks. Rejected records go to the table ``folder/rejects``.
+    large one is split among many tasks. Each is parsed and written once: the stored table also
+    holds the rejected records, with their ``cause`` and ``text``.
     """
     spark, landing = feed.spark, feed.folder
-    stops = BatchTable(spark, f"{folder}/table", {"folder": "string", **STOP_COLUMNS})
-    rejects = BatchTable(spark, f"{folder}/rejects", _REJECT_COLUMNS)
+    records = BatchTable(spark, f"{folder}/table", _RECORD_COLUMNS)
 
     def load(new_files: DataFrame, batch: int) -> None:
         if paths := [file.path for file in new_files.collect()]:
             delivery = Delivery(spark, landing, paths)
             parsed = parse_records(delivery.records("downtime_events"), STOP_COLUMNS)
-            parsed = parsed.withColumn("folder", delivery.site_folder())
-            commit_together(batch, (stops, accepted(parsed)), (rejects, rejected(parsed)))
+            kept = {"folder": delivery.site_folder(), "text": F.expr("nvl2(cause, text, NULL)")}
+            records.commit(batch, parsed.withColumns(kept))
+
+    def stops() -> DataFrame:
+        return accepted(records.read()).select("folder", *STOP_COLUMNS)
 
     make_folder(spark, landing)
     arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(
@@ -66,7 +71,7 @@ def delivered_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
         # Without this, Spark skips a file that is a week older than the newest one it has seen.
         maxFileAge="36500d",
     )
-    return LiveTable(stops.read, arrivals.load(landing).select("path"), folder, load)
+    return LiveTable(stops, arrivals.load(landing).select("path"), folder, load)
 
 
 def distinct_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
@@ -76,84 +81,77 @@ def distinct_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     state. The stored table serves as that memory instead. A copy has the date of its original, and
     the table is sorted by date, so a micro-batch reads only the parts that hold its own dates.
     """
-    stops = BatchTable(feed.spark, f"{folder}/table", STOP_COLUMNS)
+    stops = BatchTable(feed.spark, f"{folder}/table", STOP_COLUMNS, order="production_date")
     unidentified = BatchTable(feed.spark, f"{folder}/unidentified", STOP_EXPORT_COLUMNS)
 
     def add(arrived: DataFrame, batch: int) -> None:
         identified = complete(arrived, "event_id")
-        day = "production_date"
-        known = stops.read().where(F.isnull(day) | is_among_dates(day, identified))
-        fresh = unseen_rows(identified, known).sortWithinPartitions(day)
+        fresh = unseen_rows(identified, stops.read(where=stops.near(identified)))
         commit_together(batch, (stops, fresh), (unidentified, arrived.where("event_id IS NULL")))
 
     return LiveTable(stops.read, feed.stops, folder, add)
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    """The stops and runs among ``rows`` that match, where at least one of the two ``is_new``."""
-    # With the time slot in the key, a run id that is reused for months is not paired with itself
-    # across them. The two days that a run can reach touch exactly two slots.
-    first_slot = time_slot(F.timestamp_micros(F.col("micros") - _REACH), 2 * MATCH_HOURS)
-    runs = rows.where("is_run").withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-    stops = rows.where("NOT is_run").withColumn("slot", time_slot("exported_at", 2 * MATCH_HOURS))
-    return (
-        stops.alias("stop")
-        .join(runs.alias("run"), ["run_id", "slot"])
-        .where(f"(stop.is_new OR run.is_new) AND abs(stop.micros - run.micros) <= {_REACH}")
-        .selectExpr(
-            "stop.event_id",
-            "run_id",
-            "stop.reason_id",
-            "stop.duration_min",
-            "run.product_id",
-            "run.operator_id",
-            "run.shift_id",
-            "stop.exported_at AS stop_exported_at",
-            "run.exported_at AS run_exported_at",
-        )
+def _pairs(with_stops: DataFrame, with_runs: DataFrame) -> DataFrame:
+    """The stops of the one table with the matching runs of the other.
+
+    With the slot in the key, a run id that is reused for months is not paired with itself across
+    them. The stops of a busy run id are dealt to many tasks.
+    """
+    stops = with_stops.where("NOT is_run").selectExpr(
+        "run_id", "slot", "event_id", "reason_id", "duration_min", "exported_at AS stop_exported_at"
     )
+    runs = _in_reachable_slots(with_runs.where("is_run")).selectExpr(
+        "run_id", "slot", "product_id", "operator_id", "shift_id", "exported_at AS run_exported_at"
+    )
+    gap = F.abs(F.unix_micros("stop_exported_at") - F.unix_micros("run_exported_at"))
+    pairs = salted_join(stops, runs, ["run_id", "slot"], "inner")
+    return pairs.where(gap <= MATCH_HOURS * MICROS_PER_HOUR)
+
+
+def _in_reachable_slots(rows: DataFrame) -> DataFrame:
+    """Each row once per ``slot`` that its partners can lie in. Its reach touches exactly two."""
+    earliest = F.timestamp_micros(F.unix_micros("exported_at") - MATCH_HOURS * MICROS_PER_HOUR)
+    first = time_slot(earliest, _SLOT_HOURS)
+    return rows.withColumn("slot", F.explode(F.array(first, first + 1)))
 
 
 def matched_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     """Each stop row with each row of its run that was exported within a day of it.
 
-    A stream-stream join would put every row into its state, and all rows of a busy run id into one
-    task. Here each micro-batch is an ordinary join, and only the rows that a later one can still
-    reach are kept waiting. Both feeds must come in the order of ``exported_at``.
+    A stream-stream join would drop late rows, and put all rows of a busy run id into one task. Here
+    all rows are stored by their time slot. A micro-batch reads just the slots that it can reach and
+    is joined like any table, so the feeds may come in any order.
     """
     stops = feed.stops.select("run_id", "exported_at", "event_id", "reason_id", "duration_min")
     runs = feed.runs.select("run_id", "exported_at", "product_id", "operator_id", "shift_id")
     sides = [stops.withColumn("is_run", F.lit(False)), runs.withColumn("is_run", F.lit(True))]
-    both = complete(stack(sides), "run_id").withColumn("micros", F.unix_micros("exported_at"))
-    waiting = BatchTable(feed.spark, f"{folder}/waiting", dict(both.dtypes))
+    both = complete(stack(sides), "run_id").withColumn("slot", time_slot("exported_at", _SLOT_HOURS))
+    seen = BatchTable(feed.spark, f"{folder}/seen", dict(both.dtypes), order="slot")
     pairs = BatchTable(feed.spark, f"{folder}/table", _PAIR_COLUMNS)
 
     def match(arrived: DataFrame, batch: int) -> None:
-        micros = F.col("micros")
-        spans = arrived.groupBy("is_run").agg(F.min(micros), F.max(micros)).collect()
-        if not spans:
-            return
-        _, starts, ends = zip(*spans)
-        earlier = waiting.read().where(micros >= min(starts) - _REACH)
-        pairs.commit(batch, _pairs(stack([earlier, arrived.withColumn("is_new", F.lit(True))])))
-        # A feed that brought nothing may be far behind, so then no row can be given up.
-        horizon = min(ends) - _REACH - DISORDER_HOURS * MICROS_PER_HOUR
-        waiting.commit(batch, arrived, keep=micros >= horizon if len(ends) == 2 else None)
+        earlier = seen.read(where=seen.near(_in_reachable_slots(arrived)))
+        new_pairs = [_pairs(arrived, stack([earlier, arrived])), _pairs(earlier, arrived)]
+        pairs.commit(batch, stack(new_pairs))
+        seen.commit(batch, arrived)
 
     return LiveTable(pairs.read, both, folder, match)
 
 
 @job
 def stream_file_ingest(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, turn: str = "0"
 ) -> DataFrame:
-    """Load stop files continuously as sites deliver them, each exactly once."""
+    """Load stop files continuously as sites deliver them, each exactly once.
+
+    ``turn`` is SQL for a coarse whole number per file, in whose order the files are handed over.
+    By default they all come at once.
+    """
     folder = (warehouse or Warehouse.scratch(spark)).folder(LIVE, "delivered_stops")
     plant, feed = Plant(spark, source), Feed(spark, f"{folder}/feed")
     files, live = plant.export_files, delivered_stops(feed, plant, folder)
-    # The files carry no time of arrival, so they come in the order of a ten-bit hash.
-    turn = F.shiftright(F.hash("folder", "file_name"), 22)
-    instalment, n_instalments, _ = instalments(files, turn)
+    instalment, n_instalments, _ = instalments(files, F.expr(turn))
     for number in range(n_instalments):
         land_files(files.where(instalment == number), feed.folder)
         live.catch_up()

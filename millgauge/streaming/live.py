@@ -1,8 +1,6 @@
 """The two ends of every streaming job: the watched feed, and the stored table that follows it."""
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millgauge.session import is_local
 from millgauge.sources.batch_table import BatchTable
-from millgauge.sources.folders import make_folder
+from millgauge.sources.folders import make_folder, scratch_scope
 from millgauge.sources.schemas import RUN_EXPORT_COLUMNS, STOP_EXPORT_COLUMNS, Columns, ddl
 
-# Rows are stamped on receipt, so they come in the order of ``exported_at``. This is how long a
-# file may still be on its way after a later one has been read.
-DISORDER_HOURS = 1
-
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_LOG = logging.getLogger(__name__)
+
+
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """On a single machine, a copy of the session with no more partitions than there are cores.
+
+    Spark cannot merge the small partitions of a state, and writes files for each in every batch.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if not is_local(spark) or int(spark.conf.get(_PARTITIONS)) <= cores:
+        return spark
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(_PARTITIONS, cores)
+    return copy
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,8 @@ class Feed:
 
     def _watch(self, table: str, columns: Columns) -> DataFrame:
         make_folder(self.spark, self.location(table))
-        reader = self.spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
+        reader = _stream_session(self.spark).readStream.schema(ddl(columns))
+        reader = reader.option("recursiveFileLookup", True)
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.parquet(self.location(table))
@@ -78,29 +85,14 @@ class LiveTable:
             query.awaitTermination()
         finally:
             query.stop()
-        states = (state for progress in query.recentProgress for state in progress.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in states):
-            _LOG.warning("Rows came later than the watermark allows, and were left out.")
 
     def _started(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply)
-        with _few_state_partitions(self.stream.sparkSession):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
-
-
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, give a starting stream no more partitions than there are cores.
+        def apply(rows: DataFrame, batch: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                self.apply(rows, batch)
 
-    Spark cannot merge the small partitions of a state, and writes files for each in every batch.
-    """
-    usual, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
-    if is_local(spark):
-        spark.conf.set(_PARTITIONS, min(usual, cores))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(apply)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
 def upserted(aggregate: DataFrame, folder: str, key: Sequence[str]) -> LiveTable:

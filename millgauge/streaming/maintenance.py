@@ -10,15 +10,22 @@ from millgauge.jobs import job
 from millgauge.operators.rows import complete, stack
 from millgauge.operators.stops import breakdowns, categorized_stops, services
 from millgauge.sources.batch_table import BatchTable
+from millgauge.sources.folders import materialize
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.warehouse import Warehouse
-from millgauge.streaming.live import DISORDER_HOURS, Feed, LiveTable, upserted
+from millgauge.streaming.live import Feed, LiveTable
 from millgauge.streaming.replay import replayed
 
-ALERT_MIN, ALERT_WINDOW, ALERT_STEP = 240, "24 hours", "6 hours"
+ALERT_MIN, ALERT_WINDOW_HOURS, ALERT_STEP_HOURS = 240, 24, 6
 EPISODE_GAP_HOURS = 12
 SERVICE_INTERVAL_MIN = 20_000
 
+_WINDOW_COLUMNS = {
+    "first_slot": "bigint",
+    "machine_id": "string",
+    "n_stops": "bigint",
+    "unplanned_min": "bigint",
+}
 _EPISODE_COLUMNS = {
     "machine_id": "string",
     "first_reported_at": "timestamp",
@@ -38,24 +45,32 @@ _SERVICE_COLUMNS = {
 def downtime_alerts(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     """One row per machine and sliding day in which it reported too much unplanned downtime.
 
-    An alert is stored as soon as the limit is reached, and grows until its window closes. The
-    watermark then drops the window from the state.
+    Each micro-batch is added to the stored sums of its windows, and an alert shows as soon as a sum
+    reaches the limit. There is no watermark, so a stop counts however late it comes.
     """
+    key, n_slots = ["first_slot", "machine_id"], ALERT_WINDOW_HOURS // ALERT_STEP_HOURS
+    table = BatchTable(feed.spark, f"{folder}/table", _WINDOW_COLUMNS, key)
+    sums = [F.sum(name).alias(name) for name in ("n_stops", "unplanned_min")]
+
+    def add(stops: DataFrame, batch: int) -> None:
+        slot = time_slot("exported_at", ALERT_STEP_HOURS)
+        windowed = stops.withColumn("first_slot", F.explode(F.sequence(slot - n_slots + 1, slot)))
+        counted = windowed.selectExpr(*key, "1L AS n_stops", "duration_min AS unplanned_min")
+        news = materialize(counted.groupBy(*key).agg(*sums))
+        table.commit(batch, stack([table.read(keys_of=news), news]).groupBy(*key).agg(*sums))
+
+    def alerts() -> DataFrame:
+        def instant(slots_on: int) -> Column:
+            hours = (F.col("first_slot") + slots_on) * ALERT_STEP_HOURS
+            return F.timestamp_micros(hours * MICROS_PER_HOUR)
+
+        window = (instant(0).alias("window_start"), instant(n_slots).alias("window_end"))
+        reached = table.read().where(F.col("unplanned_min") >= ALERT_MIN)
+        return reached.select("machine_id", *window, "n_stops", "unplanned_min")
+
     stops = complete(feed.stops, "machine_id").where(F.col("duration_min") > 0)
     unplanned = categorized_stops(stops, plant.reasons).where(is_unplanned())
-    windows = (
-        unplanned.withWatermark("exported_at", f"{DISORDER_HOURS} hours")
-        .groupBy("machine_id", F.window("exported_at", ALERT_WINDOW, ALERT_STEP))
-        .agg(F.count("*").alias("n_stops"), F.sum("duration_min").alias("unplanned_min"))
-    )
-    alerts = windows.where(F.col("unplanned_min") >= ALERT_MIN).select(
-        "machine_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "n_stops",
-        "unplanned_min",
-    )
-    return upserted(alerts, folder, ["machine_id", "window_start"])
+    return LiveTable(alerts, unplanned.select("machine_id", "exported_at", "duration_min"), folder, add)
 
 
 def _changed_episodes(reports: DataFrame, stored: DataFrame) -> DataFrame:
@@ -99,19 +114,25 @@ def breakdown_episodes(feed: Feed, plant: Plant, folder: str) -> LiveTable:
 
     Spark's session windows show an episode only after it has ended, which is too late for the crew.
     Here each micro-batch is merged into the stored episodes, so the open ones show too, and the
-    order of arrival does not matter.
+    order of arrival does not matter. Episodes that ended well before the batch are not read.
     """
-    key = ["machine_id", "first_reported_at"]
-    table = BatchTable(feed.spark, f"{folder}/table", _EPISODE_COLUMNS, key)
+    key, columns = ["machine_id", "first_reported_at"], _EPISODE_COLUMNS | {"last_slot": "bigint"}
+    table = BatchTable(feed.spark, f"{folder}/table", columns, key, order="last_slot")
     is_standing = F.col("n_breakdowns") > 0
 
     def merge(reports: DataFrame, batch: int) -> None:
-        stored = table.read(keys_of=reports).where(is_standing)
-        table.commit(batch, _changed_episodes(reports, stored))
+        earliest = reports.agg(F.min(time_slot("exported_at", EPISODE_GAP_HOURS)) - 1).first()[0]
+        stored = table.read(keys_of=reports, where=F.col("last_slot") >= earliest)
+        changed = _changed_episodes(reports, stored.where(is_standing))
+        last_slot = time_slot("last_reported_at", EPISODE_GAP_HOURS)
+        table.commit(batch, changed.withColumn("last_slot", last_slot))
+
+    def episodes() -> DataFrame:
+        return table.read().where(is_standing).select(*_EPISODE_COLUMNS)
 
     reports = breakdowns(feed.stops, plant.reasons)
     reports = reports.select("machine_id", "exported_at", "duration_min")
-    return LiveTable(lambda: table.read().where(is_standing), reports, folder, merge)
+    return LiveTable(episodes, reports, folder, merge)
 
 
 def _service_counters(news: DataFrame, stored: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ def test_run_takes_options_and_filters(spark, plant_dir, tmp_path):
     source = plant_dir(production_runs=[run(), run(shift_id="SB"), run(machine_id="M2")])
     command = f"run oee_by_machine --data {source} --output {tmp_path}/result --set target=0.95"
     filters = "--only shift_id=SA --only shift_id=SC --only first_date=2024-03-01"
+    filters += " --only is_weekend=false --only year=2024"
     assert main(f"{command} {filters}".split()) == 0
     result = spark.read.parquet(f"{tmp_path}/result").select("machine_id", "n_runs", "meets_target")
     assert_rows(result, [("M1", 1, False), ("M2", 1, False)])
@@ -40,7 +41,7 @@ def test_a_strict_refresh_ends_with_the_failed_tests(spark, plant_dir, tmp_path,
     plant = Plant(spark, plant_dir(production_runs=[run(None)]))
     write_tables(spark, plant.tables(), f"{tmp_path}/in")
     folders = f"--landing {tmp_path}/in --warehouse {tmp_path}/kept --export {tmp_path}/out"
-    assert main(f"refresh {folders} --strict".split()) == 1
+    assert main(f"refresh {folders} --strict --part-folders".split()) == 1
     assert "not_null on fct_production.run_id" in capsys.readouterr().err
 
 

@@ -1,23 +1,34 @@
 """Loading delivered CSV files, held against a character-by-character reading of the same files."""
 
+import random
 import re
+from collections import defaultdict
 from datetime import date
 
 import pytest
 
+from millgauge.plans.inferred import catalog_name, raw_load_inferred
 from millgauge.plans.raw import load_raw, raw_load, raw_load_rejects, raw_load_runs
 from millgauge.plans.schema_drift import csv_schema_inference
-from millgauge.sources.landing import land_files
+from millgauge.sources.landing import Delivery, land_files
 from millgauge.sources.plant import Plant
 from millgauge.sources.schemas import RUN_COLUMNS, SOURCE_COLUMNS, STOP_COLUMNS
 from millgauge.sources.warehouse import AUDIT, RAW, Warehouse
 from millgauge.streaming.ingest import stream_file_ingest
 from tests.comparison import assert_rows, rows_of
+from tests.plans import checked_writes
 from tests.plants import AWKWARD_TEXTS, read_rows, write_plant
 
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 RUN_HEADER, STOP_HEADER = ",".join(RUN_COLUMNS), ",".join(STOP_COLUMNS)
 
+IN_BLOCKS = {
+    "spark.millgauge.wholeFileBytes": "2",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    "spark.sql.files.maxPartitionBytes": "61",
+    "spark.sql.files.maxPartitionNum": "8",
+}
+
 # Deliberately corrupted values, made up for the test.
 NUMBERS = ["7", "-7", "007", "-0", "+7", " 7", "7 ", "7.0", "7.", "1e3", "-", '"7"', '""', '"7\n"']
 NUMBERS += ["\N{ARABIC-INDIC DIGIT SEVEN}", "0" * 30, *map(str, (2**63 - 1, 2**63, -(2**63)))]
@@ -34,7 +45,14 @@ ODD_PRODUCTS = "product_id,product_name\n" + "".join(f"P,{quoted(t)}\n" for t in
 ODD_OPERATORS = "\n\noperator_id,duration_min,production_date\nW1,x,y\nW1,x,y\nW2\nW,1,2,3\n"
 ODD_RUNS = "good_count,production_date\n" + "\n".join(f"1,{day}\nx,{day}" for day in DATES)
 ODD_FOLDERS = ["", "..", "_x", ".x", "x/y", "x y+z%20", "x=1", "[x]*{,}", "São:#?", "@1", "2", "2"]
+ODD_FOLDERS += ["工場" * 60]
 ODD_FILES = [
+    ("c", "products.csv", 'product_id,product_name\nP0,12" pipe\n' + "P1,fine\n" * 40),
+    ("c", "machines.csv", "machine_id,ideal_cycle_time_sec\r\nM1,12\r"),
+    ("c", "Odd `table`.v2.csv", "a.b,`c`,it's\n-0.0,1,2024-02-29\n0,2.5,\n1,2"),
+    ("c", "帳票" * 30 + ".csv", "n\n1\n"),
+    ("c", "帳票" * 30 + ".txt", "a stray file"),
+    ("shifts.csv", "part-old.csv", "shift_id\nIGNORED\n"),
     ("a", "machines.csv", ODD_MACHINES),
     ("a", "products.csv", ODD_PRODUCTS),
     ("a", "operators.csv", ODD_OPERATORS),
@@ -62,13 +80,15 @@ def split_file(content: str | None) -> list[list[str]]:
     records, fields, in_quotes = [], [""], False
     text = (content or "").removeprefix(MARK) + "\n"
     for place, char in enumerate(text):
-        in_quotes ^= char == '"'
+        in_quotes ^= char == '"' and fields[-1][:1] in ("", '"')
         if in_quotes or not (char in ",\n" or text.startswith("\r\n", place)):
             fields[-1] += char
         elif char == ",":
             fields.append("")
         elif char == "\n":
-            if fields != [""]:
+            if any('"' in field and field[0] != '"' for field in fields):
+                records.append([])
+            elif fields != [""]:
                 records.append([f[1:-1].replace('""', '"') if f[:1] == '"' else f for f in fields])
             fields = [""]
     return records
@@ -132,13 +152,7 @@ def odd_files_dir(tmp_path_factory):
 @pytest.fixture(params=["sample", "odd", "odd in blocks"])
 def delivered(request, spark, session_with, medium_dir, odd_files_dir):
     if request.param == "odd in blocks":
-        settings = {
-            "spark.millgauge.wholeFileBytes": "2",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
-            "spark.sql.files.maxPartitionBytes": "61",
-            "spark.sql.files.maxPartitionNum": "8",
-        }
-        return session_with(settings), odd_files_dir
+        return session_with(IN_BLOCKS), odd_files_dir
     return spark, medium_dir if request.param == "sample" else odd_files_dir
 
 
@@ -168,7 +182,8 @@ def test_rejects_have_their_place_and_first_cause(delivered):
 
 
 def test_streamed_files_equal_a_batch_load(delivered):
-    assert_rows(stream_file_ingest(*delivered), read_by_hand(delivered[1])[0]["downtime_events"])
+    streamed = stream_file_ingest(*delivered, turn="pmod(hash(folder), 3)")
+    assert_rows(streamed, read_by_hand(delivered[1])[0]["downtime_events"])
 
 
 def test_inferred_types_fit_every_value(delivered):
@@ -181,6 +196,48 @@ def test_inferred_types_fit_every_value(delivered):
     assert_rows(csv_schema_inference(*delivered), expected)
 
 
+def test_undeclared_tables_load_with_the_types_that_fit(delivered):
+    session, data_dir = delivered
+    columns, rows, n_rejected = defaultdict(set), defaultdict(list), defaultdict(int)
+    for file in read_rows(data_dir, "export_files"):
+        if (stem := file["file_name"].removesuffix(".csv")) != file["file_name"]:
+            header, *records = split_file(file["content"]) or [[]]
+            columns[stem].update(header)
+            rows[stem] += [dict(zip(header, row)) for row in records if len(row) == len(header)]
+            n_rejected[stem] += sum(len(row) != len(header) for row in records)
+    expected = []
+    for stem, name in ((stem, name) for stem in columns for name in columns[stem]):
+        values = [row[name] for row in rows[stem] if row.get(name)]
+        kind, n_rows = type_by_hand(values), len(rows[stem])
+        n_distinct = len({float(x) if kind == "double" else as_value(x, kind) for x in values})
+        n_chars = sum(map(len, values)) if kind == "string" else 0
+        counts = (n_rows, n_rejected[stem], n_rows - len(values), n_distinct, n_chars)
+        expected.append((stem, name, kind, *counts))
+    warehouse = Warehouse.scratch(session)
+    assert_rows(raw_load_inferred(session, data_dir, warehouse), expected)
+    assert all(warehouse.has_complete(RAW, [catalog_name(row[0])]) for row in expected)
+
+
+def test_whole_files_and_blocks_give_the_same_records_for_any_text(spark, session_with, tmp_path):
+    # Deliberately corrupted text, made up for the test.
+    rng, pieces = random.Random(3), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "é"]
+    for number in range(60):
+        text = "".join(rng.choices(pieces, k=rng.randrange(120)))
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    in_blocks = session_with(IN_BLOCKS | {"spark.sql.files.maxPartitionBytes": "23"})
+    whole, split = (Delivery(session, str(tmp_path)).records() for session in (spark, in_blocks))
+    assert rows_of(whole) == rows_of(split)
+
+
+def test_texts_are_scanned_once_and_accepted_rows_written_once(spark, odd_files_dir, warehouse):
+    for job in (raw_load_runs, csv_schema_inference):
+        plan = job(spark, odd_files_dir)._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan") == 1
+    with checked_writes() as written:
+        raw_load(spark, odd_files_dir, warehouse)
+    assert len(written) == len(SOURCE_COLUMNS) + 1
+
+
 def test_quarantine_keeps_the_original_text(spark, plant_dir, warehouse):
     # Deliberately corrupted records, made up for the test.
     content = 'shift_id,start_hour\r\n"S,\nA",six\r\nSB,14\r\nS"C",22\r\n'

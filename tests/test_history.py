@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from millgauge.functions.calendar import export_periods
 from millgauge.history.audit import month_close_restatement, run_version_history
 from millgauge.history.backfill import MonthlyDowntime
-from millgauge.history.incremental import IncrementalFact
+from millgauge.history.incremental import IncrementalFact, fct_production_incremental
 from millgauge.history.upsert import EXPORT_CUTS, LatestRuns
+from millgauge.operators.ranges import near_values
 from millgauge.sources.batch_table import BatchTable
 from millgauge.sources.plant import Plant
 from millgauge.statements import statement
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.faults import Outage, outage_after_commit
+from tests.plans import rows_scanned
 from tests.plants import NOON, run, stop
 
 A_DAY = timedelta(days=1)
@@ -46,12 +48,48 @@ def test_batches_replace_their_keys_once_and_only_when_complete(spark, tmp_path)
     assert_rows(table.changes(2), [("c", 7)])
 
 
-def test_rows_that_are_no_longer_needed_go_with_the_next_snapshot(spark, tmp_path):
+def test_a_table_that_only_grows_is_read_from_a_few_folders(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), {"id": "bigint"}, compact_every=2)
-    table.commit(0, spark.range(0, 4), keep=F.col("id") >= 1)
-    assert_rows(table.read(), [(1,), (2,), (3,)])
-    table.commit(1, spark.range(4, 5), keep=F.col("id") >= 3)
-    assert_rows(table.read(), [(3,), (4,)])
+    for batch in (0, 1, 2, 4, 5, 6, 7, 8):
+        table.commit(batch, spark.range(batch, batch + 1))
+    assert_rows(table.read(), [(batch,) for batch in range(9) if batch != 3])
+    folders = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
+    assert folders == {"merged-8/batch=7", "changes/batch=8"}
+
+
+def test_a_read_for_some_keys_costs_the_same_in_a_tenfold_table(session_with, tmp_path):
+    spark, n_read = session_with({"spark.sql.adaptive.enabled": "false"}), []
+    for n_rows in (60_000, 600_000):
+        ids = spark.range(n_rows).selectExpr("format_string('R%08d', id) AS run_id", "id")
+        table = BatchTable(spark, str(tmp_path / str(n_rows)), dict(ids.dtypes), key=["run_id"])
+        table.append(ids.repartition("id"))
+        recent_and_late = ids.where(f"id >= {n_rows - 500} OR id IN (7, 20007, 40007)")
+        found = table.read(keys_of=recent_and_late)
+        n_read.append(rows_scanned(found))
+        assert found.count() == 503
+    assert n_read[1] < 1.5 * n_read[0] < 60_000
+
+
+@pytest.mark.parametrize("value", ["id * id * id", "date_add(date'1582-01-01', int(id))", "'é\\'' || id"])
+def test_ranges_hold_all_values_of_any_kind(spark, value):
+    rows = spark.range(-3000, 3000).selectExpr(f"if(id = 0, NULL, {value}) AS value", "id")
+    some = rows.where("id % 37 = 0 AND id < 1000")
+    assert some.where(near_values("value", some)).count() == some.count()
+    assert rows.where(near_values("value", rows.limit(0))).isEmpty()
+
+
+def test_a_kept_fact_equals_a_rebuild_after_every_call(spark, plant_dir, warehouse):
+    runs, stops = [run("R1")], [stop()]
+    arrivals = [
+        ([run("next day", exported_at=NOON + A_DAY)], []),
+        ([run("next day", exported_at=NOON + A_DAY)], [stop(exported_at=NOON + A_DAY)]),
+        ([run(None, exported_at=NOON + A_DAY)], [stop(exported_at=NOON + 200 * A_DAY)]),
+    ]
+    for more_runs, more_stops in [([], []), *arrivals]:
+        runs, stops = runs + more_runs, stops + more_stops
+        source = plant_dir(production_runs=runs, downtime_events=stops)
+        kept = fct_production_incremental(spark, source, warehouse)
+        assert_matches_sql(kept, statement("fct_production_incremental"), source)
 
 
 def test_exports_merge_to_the_same_table_backwards_and_twice(spark, odd_dir, warehouse):

@@ -43,6 +43,8 @@ class Exporter:
     ("keep", "stated_as", "last_write"),
     [
         (ingest.distinct_stops, "stream_stop_dedup", "table"),
+        (ingest.matched_stops, "stream_stop_run_match", "table"),
+        (maintenance.downtime_alerts, "stream_downtime_alerts", "table"),
         (figures.daily_oee, "stream_daily_oee", "table"),
         (figures.weekly_pareto, "stream_corrected_pareto", "versions"),
         (figures.feed_quality, "stream_quality_monitor", "table"),
@@ -90,12 +92,19 @@ def test_instalments_keep_the_order_and_grow_in_number(session_with, hour, rows_
     assert [number for (number,) in numbers] == [n for n, s in enumerate(sizes) for _ in range(s)]
 
 
-def test_rows_behind_the_watermark_are_reported(spark, plant_dir, tmp_path, caplog):
+def test_a_stop_raises_its_alerts_however_old_it_is(spark, plant_dir, tmp_path):
     exporter = Exporter(spark, plant_dir(), tmp_path, maintenance.downtime_alerts)
-    exporter.send(downtime_events=[stop()])
-    assert "watermark" not in caplog.text
-    exporter.send(downtime_events=[stop(exported_at=NOON - 100 * HOUR)])
-    assert "watermark" in caplog.text
+    exporter.send(downtime_events=[stop(duration_min=240)])
+    ancient = stop(duration_min=240, exported_at=NOON.replace(year=1969))
+    assert exporter.send(downtime_events=[ancient]).count() == 8
+
+
+def test_a_stream_leaves_the_session_s_partitions_alone(session_with, plant_dir, tmp_path):
+    spark = session_with({"spark.sql.shuffle.partitions": "50"})
+    exporter = Exporter(spark, plant_dir(), tmp_path, figures.daily_oee)
+    assert exporter.send(production_runs=[run()]).count() == 1
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
 
 
 def test_a_stop_waits_exactly_a_day_for_its_run(spark, plant_dir, tmp_path):
@@ -167,6 +176,6 @@ def test_a_delivered_file_is_loaded_once_across_an_outage(spark, plant_dir, ware
     files = [(n, f"site-{n}", "downtime_events.csv", "event_id\nE1\nE1\n") for n in range(6)]
     source = plant_dir(export_files=files)
     with outage_after_commit("table"), pytest.raises(StreamingQueryException, match="Outage"):
-        ingest.stream_file_ingest(spark, source, warehouse)
-    stops = ingest.stream_file_ingest(spark, source, warehouse)
+        ingest.stream_file_ingest(spark, source, warehouse, turn="file_id")
+    stops = ingest.stream_file_ingest(spark, source, warehouse, turn="file_id")
     assert_rows(stops.groupBy("folder").count(), [(f"site-{n}", 2) for n in range(6)])

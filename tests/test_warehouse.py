@@ -165,7 +165,7 @@ def test_a_refresh_can_be_stopped_and_resumed(spark, plant_dir, warehouse, tmp_p
         return {name: rows_of(rows) for name, rows in read_export(spark, export).items()}
 
     with pytest.raises(DataTestError, match="unique on fct_production.run_id"):
-        refresh(warehouse, landing, export, strict=True)
+        refresh(warehouse, landing, export, strict=True, part_folders=True)
     assert not Path(export).exists()
     refresh(warehouse, landing, export, ["export"])
     first = exported()
@@ -181,5 +181,5 @@ def test_a_refresh_can_be_stopped_and_resumed(spark, plant_dir, warehouse, tmp_p
     with pytest.raises(IncompleteTableError, match="shifts"):
         refresh(warehouse, landing, export, ["build"])
     for stage in STAGES:
-        refresh(warehouse, landing, export, [stage])
+        refresh(warehouse, landing, export, [stage], part_folders=True)
     assert exported() == first

@@ -161,7 +161,7 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
         links = minhash.spanning_links(sets, partners, groups, similarity.min_percent)
         return list(np.array(links, np.int64).reshape(-1, 2).T)
 
-    members = candidates.join(texts.dropDuplicates(_TEXT_KEY), _TEXT_KEY)
+    members = candidates.join(texts, _TEXT_KEY)
     return map_groups(members, ["tile"], ["doc_id"], confirm, "a bigint, b bigint")
 
 
@@ -171,6 +171,8 @@ def _groups(texts: DataFrame, similarity: Similarity, block_documents: int) -> D
     originals = materialize(_first_rows(sketches.where("n_shingles > 0"), "fingerprint"))
     prefixes = materialize(_prefixes(originals, similarity.min_collisions))
     postings = materialize(_postings(prefixes, block_documents))
+    posted = prefixes.select(*_TEXT_KEY).join(postings, "doc_id", "left_semi")
+    texts = materialize(texts.dropDuplicates(_TEXT_KEY).join(posted, _TEXT_KEY, "left_semi"))
 
     def joined(groups: DataFrame, tiles: DataFrame) -> DataFrame:
         candidates = materialize(_candidates(tiles, prefixes, similarity.min_collisions))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.functions.arithmetic import array_sum, clamp, ratio
+from millgauge.functions.arithmetic import array_sum, ratio
 from millgauge.functions.measures import speed_ratio
 from millgauge.jobs import job
 from millgauge.operators.joins import lookup, with_overall
@@ -18,10 +18,12 @@ from millgauge.sources.warehouse import MODELS, Warehouse
 
 SIGNALS = ("speed", "scrap", "planned_stops", "unplanned_stops")
 
-# Signals are counted in bins of a thousandth up to this size, which bounds every histogram.
-BINS_PER_UNIT, MAX_SIGNAL = 1_000, 10.0
+# Signals are counted in bins that are a thousandth wide near zero, and a thousandth of the value
+# far from it. That keeps every histogram small, whatever the size of the values.
+BINS_PER_UNIT = 1_000
 # From the tenth to the ninetieth percentile, a normal distribution spans this many deviations.
 DECILE_SPAN = 2.563
+# No spread is less than this, or than this share of its centre.
 MIN_SPREAD = 0.01
 
 
@@ -52,13 +54,13 @@ def usual_profiles(signals: DataFrame, min_runs: int) -> DataFrame:
     """
     owners = F.explode(F.array_distinct(F.array("machine_id", F.lit(None))))
     values = complete(signals.unpivot("machine_id", SIGNALS, "signal", "value"), "value")
-    binned = F.rint(clamp(F.col("value"), -MAX_SIGNAL, MAX_SIGNAL) * BINS_PER_UNIT) / BINS_PER_UNIT
+    binned = F.sinh(F.rint(F.asinh("value") * BINS_PER_UNIT) / BINS_PER_UNIT)
     histograms = cumulative_counts(
         values.select(owners.alias("machine_id"), "signal", binned.alias("value")),
         Ordering(("machine_id", "signal"), ("value",)),
     )
     low, centre, high = (interpolated("value", percent) for percent in (10, 50, 90))
-    spread = F.greatest((high - low) / DECILE_SPAN, F.lit(MIN_SPREAD))
+    spread = F.greatest((high - low) / DECILE_SPAN, F.lit(MIN_SPREAD), MIN_SPREAD * F.abs(centre))
     return (
         histograms.where((F.col("n_values") >= min_runs) | F.isnull("machine_id"))
         .groupBy("machine_id", "signal")

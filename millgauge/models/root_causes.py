@@ -3,8 +3,12 @@
 Each run of the month adds its distance from the previous month's mean, divided by the month's runs;
 each run of the previous month takes away its own. These contributions add up to the change of the
 mean exactly. Summed over a slice, they show both that it got worse and that a weak slice grew.
+
+Among thousands of slices some always look bad. So a slice counts as a cause only if it fell further
+behind the other runs than the worst of that many slices would by chance.
 """
 
+import math
 import operator
 from collections.abc import Mapping
 from datetime import date
@@ -14,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.functions.arithmetic import ratio, total
+from millgauge.functions.arithmetic import ratio, total, total_if
 from millgauge.functions.calendar import month_start, year_month
 from millgauge.functions.measures import mean_measure
 from millgauge.jobs import job
@@ -39,6 +43,9 @@ CAUSE_COLUMNS = {
     "mean_oee_before": "double",
     "mean_oee": "double",
     "contribution": "double",
+    "rate_effect": "double",
+    "mix_effect": "double",
+    "kind": "string",
     "share_of_fall": "double",
     "evidence": "double",
 }
@@ -47,63 +54,106 @@ CAUSE_COLUMNS = {
 def _clearest_fall(runs: DataFrame, month: str | None) -> Row | None:
     """The figures of ``month`` if it fell, or else of the fall that stands out most from chance."""
     months = runs.groupBy(month_start("production_date").alias("month")).agg(
-        F.count("*").alias("n_runs"), mean_measure("oee").alias("mean")
+        F.count("*").alias("n_runs"),
+        mean_measure("oee").alias("mean"),
+        F.var_pop("oee").alias("noise"),
+    )
+    before = months.selectExpr(
+        "add_months(month, 1) month", "n_runs n_before", "mean before", "noise noise_before"
     )
-    before = months.selectExpr("add_months(month, 1) month", "n_runs n_before", "mean before")
     changes = months.join(before, "month").withColumn("change", F.col("mean") - F.col("before"))
     falls = changes.where(F.col("change") < 0)
     if month:
         falls = falls.where(F.col("month") == date.fromisoformat(f"{month}-01"))
-    noise = F.sqrt(1 / F.col("n_runs") + 1 / F.col("n_before"))
-    return falls.orderBy(F.col("change") / noise, "month").first()
+    error = F.sqrt(1 / F.col("n_runs") + 1 / F.col("n_before"))
+    return falls.orderBy(F.col("change") / error, "month").first()
 
 
 def _contributions(runs: DataFrame, stops: DataFrame, fall: Row) -> DataFrame:
-    """The runs of the two months, each with its costliest stop reason and its ``contribution``."""
+    """The runs of the two months, with their costliest stop reason, ``contribution`` and ``score``.
+
+    The score is much like a rank from -1 to 1, so a few freak runs are no evidence.
+    """
     day, start = F.col("production_date"), F.lit(fall.month)
     compared = runs.where(day.between(F.add_months(start, -1), F.last_day(start)))
     reasons = costliest_reasons(present_in(stops, compared, "run_id"))
     reasons = reasons.withColumnRenamed("top_reason_id", "reason_id")
     is_before = day < start
     weight = F.when(is_before, -1 / fall.n_before).otherwise(1 / fall.n_runs)
+    spread = math.sqrt((fall.noise + fall.noise_before) / 2) or 1.0
     return lookup(compared, reasons, "run_id").select(
         *DIMENSIONS,
         "oee",
         is_before.alias("is_before"),
         ((F.col("oee") - fall.before) * weight).alias("contribution"),
+        F.tanh((F.col("oee") - fall.before) / spread).alias("score"),
     )
 
 
-def _evidence() -> Column:
-    """Aggregate: the slice's part in the fall, in standard errors; at most 1 for one freak run."""
-    contribution = F.col("contribution")
-    return ratio(-F.sum(contribution), F.sqrt(F.sum(contribution * contribution)))
+def _evidence(runs: DataFrame) -> Column | None:
+    """Aggregate: by how many standard errors a slice fell behind all ``runs``, if these vary."""
+    figures = ("count(*) AS n", "avg(score) AS mean", "var_pop(score) AS noise")
+    months = runs.groupBy("is_before").agg(*map(F.expr, figures)).collect()
+    if len(months) < 2 or max(month.noise for month in months) < 1e-12:
+        return None
+    pooled = sum(month.n * month.noise for month in months) / sum(month.n for month in months)
+    shortfall = variance = F.lit(0.0)
+    for month in months:
+        in_month = F.col("is_before") == month.is_before
+        share = F.count_if(in_month) / month.n
+        lead = total_if(in_month, F.col("score") - month.mean) / month.n
+        shortfall += lead if month.is_before else -lead
+        variance += pooled * share * (1 - share) / month.n
+    return F.round(ratio(shortfall, F.sqrt(variance)), 9)
 
 
-def _strongest_slice(runs: DataFrame, max_depth: int) -> dict[str, str] | None:
-    """The values of up to ``max_depth`` dimensions that have the most evidence against them."""
-    sets = [list(dims) for n in range(1, max_depth + 1) for dims in combinations(DIMENSIONS, n)]
-    depth = len(DIMENSIONS) - F.bit_count(F.grouping_id())
+def _strongest_slice(runs: DataFrame, false_alarm_rate: float) -> Row | None:
+    """The ``evidence`` and the values of the worst slice that chance would not have made.
+
+    Slices that fix more dimensions are more numerous, and have to clear a higher bar.
+    """
+    if (evidence := _evidence(runs)) is None:
+        return None
+    depths = range(1, len(DIMENSIONS) + 1)
+    sets = [list(dimensions) for n in depths for dimensions in combinations(DIMENSIONS, n)]
+    n_open = F.bit_count(F.grouping_id()).alias("n_open")
     slices = runs.groupingSets(sets, *DIMENSIONS).agg(
-        depth.alias("depth"), F.round(_evidence(), 9).alias("evidence")
+        n_open, evidence.alias("evidence"), F.sum("contribution").alias("contribution")
+    )
+    n_named = F.size(F.array_compact(F.array(*DIMENSIONS)))
+    suspect = F.when(F.col("contribution") < 0, F.struct("evidence", "n_open", *DIMENSIONS))
+    named = slices.where(n_named + F.col("n_open") == len(DIMENSIONS))
+    by_depth = complete(named, "evidence").groupBy("n_open").agg(F.count("*"), F.max(suspect))
+    beyond_chance = (
+        worst
+        for _, n_slices, worst in by_depth.collect()
+        if worst and worst.evidence > _chance_level(n_slices * len(depths), false_alarm_rate)
     )
-    is_named = F.col("depth") == F.size(F.array_compact(F.array(*DIMENSIONS)))
-    suspects = slices.where(is_named & (F.col("evidence") > 0))
-    best = suspects.orderBy(F.desc("evidence"), "depth", *DIMENSIONS).first()
-    return best and {name: best[name] for name in DIMENSIONS if best[name] is not None}
+    return max(beyond_chance, key=lambda worst: (worst.evidence, worst.n_open), default=None)
+
+
+def _chance_level(n_trials: int, false_alarm_rate: float) -> float:
+    """The standard errors that the worst of so many trials exceeds at most at this rate."""
+    return math.sqrt(2 * math.log(n_trials / false_alarm_rate))
 
 
 def _is_in(values: Mapping[str, str]) -> Column:
     return reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
 
 
+def _label(**values: str | float | None) -> Column:
+    names = ("cause_rank", "evidence", *DIMENSIONS)
+    return F.struct(*(F.lit(values.get(x)).cast(CAUSE_COLUMNS[x]).alias(x) for x in names))
+
+
 def _with_description(causes: DataFrame, plant: Plant) -> DataFrame:
     masters = (plant.machines, plant.products, plant.operators, plant.shifts, plant.reasons)
     for master in masters:
         key, name = master.columns[:2]
         causes = causes.join(master.groupBy(key).agg(F.min(name).alias(f"{key}_name")), key, "left")
     labels = (F.coalesce(F.nullif(f"{key}_name", F.lit("")), key) for key in DIMENSIONS)
-    return causes.withColumn("description", F.concat_ws(" / ", *labels))
+    described = F.when(F.isnull("cause_rank"), "All other runs")
+    return causes.withColumn("description", described.otherwise(F.concat_ws(" / ", *labels)))
 
 
 @job
@@ -112,33 +162,33 @@ def oee_drop_root_causes(
     source: Source,
     month: str | None = None,
     max_causes: int = 5,
-    max_depth: int = 2,
+    false_alarm_rate: float = 0.05,
 ) -> DataFrame:
     """Explain a month's fall in effectiveness by the few slices of runs that are behind it.
 
     ``month`` (``yyyy-MM``) defaults to the clearest fall; a month that did not fall has no rows. A
-    slice fixes some of machine, product, operator, shift and the run's costliest stop reason, and
+    slice fixes any of machine, product, operator, shift and the run's costliest stop reason, and
     is null in the others. The strongest slice is taken out before the next is sought, so no run
-    counts twice. Shares can add up to more than 1 when other runs improved.
+    counts twice. A last row without a rank holds all other runs, so the shares add up to 1.
+
+    ``rate_effect`` is what the slice cost by getting worse, and ``mix_effect`` by growing while
+    weak or shrinking while strong; ``kind`` names the greater. Pure noise gives a cause in at most
+    about ``false_alarm_rate`` of all months, and a fall that hit all runs alike gives none.
     """
     plant = Plant(spark, source)
     runs = scored_runs(complete(plant.runs, "production_date"), plant.machines)
-    no_causes = literal_rows(spark, CAUSE_COLUMNS)
     if not (fall := _clearest_fall(runs, month)):
-        return no_causes
+        return literal_rows(spark, CAUSE_COLUMNS)
 
     compared = unexplained = materialize(_contributions(runs, plant.stops, fall))
     labels = []
-    while len(labels) < max_causes and (values := _strongest_slice(unexplained, max_depth)):
-        fixed = (F.lit(values.get(name)).cast("string").alias(name) for name in DIMENSIONS)
-        rank = F.lit(len(labels) + 1).cast("bigint").alias("cause_rank")
-        labels.append(F.when(_is_in(values), F.struct(rank, *fixed)))
-        unexplained = unexplained.where(~_is_in(values))
-    if not labels:
-        return no_causes
+    while len(labels) < max_causes and (best := _strongest_slice(unexplained, false_alarm_rate)):
+        is_inside = _is_in({name: best[name] for name in DIMENSIONS if best[name] is not None})
+        labels.append(F.when(is_inside, _label(cause_rank=len(labels) + 1, **best.asDict())))
+        unexplained = unexplained.where(~is_inside)
 
     is_before = F.col("is_before")
-    figures = compared.groupBy(F.coalesce(*labels).alias("cause")).agg(
+    figures = compared.groupBy(F.coalesce(*labels, _label()).alias("cause")).agg(
         year_month(F.lit(fall.month)).alias("year_month"),
         F.lit(fall.change).alias("plant_change"),
         F.count_if(is_before).alias("n_runs_before"),
@@ -147,7 +197,13 @@ def oee_drop_root_causes(
         mean_measure("if(is_before, NULL, oee)").alias("mean_oee"),
         total("contribution").alias("contribution"),
         (total("contribution") / fall.change).alias("share_of_fall"),
-        _evidence().alias("evidence"),
     )
-    causes = materialize(complete(figures, "cause").select("*", "cause.*"))
-    return _with_description(causes, plant).select(*CAUSE_COLUMNS).orderBy("cause_rank")
+    worsening = F.coalesce(F.col("mean_oee") - F.col("mean_oee_before"), F.lit(0.0))
+    causes = materialize(
+        figures.select("*", "cause.*")
+        .withColumn("rate_effect", worsening * F.col("n_runs") / fall.n_runs)
+        .withColumn("mix_effect", F.col("contribution") - F.col("rate_effect"))
+        .withColumn("kind", F.expr("if(rate_effect <= mix_effect, 'rate', 'mix')"))
+    )
+    described = _with_description(causes, plant).select(*CAUSE_COLUMNS)
+    return described.orderBy(F.asc_nulls_last("cause_rank"))

@@ -1,74 +1,86 @@
 """K-means with many starts, for points of a few dimensions.
 
-One start of k-means often ends far from the best split, and each start on the cluster would cost
-dozens of passes. So Spark first sums the points up to a bounded number of grid cells. The starts
-run on the cells' weighted centres, and Spark then assigns every point to the centres that won.
+One start of k-means often ends far from the best split, and each start costs dozens of passes. So
+all starts share their passes: one aggregation over all points takes every start a step further,
+and only the starts' centres come back.
 """
 
-from bisect import bisect_left
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CELLS = 4_096
 N_STARTS = 64
-MAX_STEPS = 100
 
-# The widths that a cell can have. The finest keeps apart all standardized points that differ.
-_WIDTHS = [2.0**exponent for exponent in range(-60, 21)]
+# A start has settled once a step lowers its cost by less than this share.
+TOLERANCE = 1e-4
 
+Centres = list[list[float]]
 
-def _cells(points: DataFrame, axes: Sequence[str], width: float) -> DataFrame:
-    places = (F.col(axis) / width for axis in axes)
-    corners = (place - F.pmod(place, 1.0) for place in places)
-    sums = points.groupBy(*corners).agg(F.count("*").alias("n"), *(F.avg(a).alias(a) for a in axes))
-    return sums.select("n", *axes)
 
-
-def _finest_cells(points: DataFrame, axes: Sequence[str], max_cells: int) -> np.ndarray:
-    """Weight and centre of each cell, for the finest grid that has at most ``max_cells`` in use."""
-
-    def fits(width: float) -> bool:
-        return _cells(points, axes, width).count() <= max_cells
-
-    finest = 0 if fits(_WIDTHS[0]) else bisect_left(_WIDTHS, True, key=fits)
-    return np.array(sorted(_cells(points, axes, _WIDTHS[finest]).collect()))
-
-
-def _distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _one_start(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, list]:
-    """Cost and centres from k-means++ and Lloyd's steps; infinite cost if a cluster dies out."""
-    random = np.random.default_rng(seed)
-    centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
-    while len(centres) < min(k, len(cells)):
-        chances = weights * _distances(cells, centres).min(axis=1)
-        centres = np.vstack([centres, cells[random.choice(len(cells), p=chances / chances.sum())]])
-
-    for _ in range(MAX_STEPS):
-        members = _distances(cells, centres).argmin(axis=1) == np.arange(len(centres))[:, None]
-        if not members.any(axis=1).all():
-            return np.inf, centres.tolist()
-        shares = members * weights
-        centres, before = shares @ cells / shares.sum(axis=1, keepdims=True), centres
-        if np.array_equal(centres, before):
-            break
-    return weights @ _distances(cells, centres).min(axis=1), centres.tolist()
+def _distances(axes: Sequence[str], k: int) -> Column:
+    """A point's squared distance to each of the ``k`` ``centres`` in its row."""
+    sums = (
+        " + ".join(f"power(`{axis}` - centres[{centre}][{no}], 2)" for no, axis in enumerate(axes))
+        for centre in range(k)
+    )
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _assigned(points: DataFrame, axes: Sequence[str], starts: Mapping[int, Centres]) -> DataFrame:
+    """Each point once per ``start``, with the nearest centre's ``cluster`` and ``distance``."""
+    listed = json.dumps([{"start": start, "centres": own} for start, own in starts.items()])
+    constant = F.from_json(F.lit(listed), "array<struct<start int, centres array<array<double>>>>")
+    k = max(map(len, starts.values()))
+    distances = _distances(axes, k) if k else F.array(F.lit(1.0))
+    nearest = F.array_min(distances)
+    return points.select("*", F.inline(constant)).withColumns(
+        {"cluster": F.array_position(distances, nearest), "distance": nearest}
+    )
 
 
-def with_cluster(
-    points: DataFrame, axes: Sequence[str], k: int, max_cells: int = MAX_CELLS
-) -> DataFrame:
-    """Add ``cluster``, one of ``k`` numbers, to standardized ``points`` that are cheap to scan."""
-    cells = _finest_cells(points, axes, max_cells)
-    if not len(cells):
-        return points.limit(0).withColumn("cluster", F.lit(1))
-    _, centres = min(_one_start(cells[:, 1:], cells[:, 0], k, seed) for seed in range(N_STARTS))
-    distances = F.array(
-        *(sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres)
-    )
-    return points.withColumn("cluster", F.array_position(distances, F.array_min(distances)))
+def _seeded(points: DataFrame, axes: Sequence[str], k: int) -> dict[int, Centres]:
+    """K-means++: draw each next centre with a chance in proportion to its squared distance.
+
+    The draw is a race of exponential waiting times, so it takes one aggregation.
+    """
+    starts = {start: [] for start in range(N_STARTS)}
+    for step in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(step), "start", *axes), 11) + 1) / 2.0**53
+        entrant = F.struct((-F.log(uniform) / F.col("distance")), F.array(*axes).alias("point"))
+        racing = _assigned(points, axes, starts).where(F.col("distance") > 0)
+        for start, winner in racing.groupBy("start").agg(F.min(entrant)["point"]).collect():
+            starts[start].append(winner)
+    return starts
+
+
+def _best_centres(points: DataFrame, axes: Sequence[str], starts: Mapping[int, Centres]) -> Centres:
+    """Take Lloyd's steps until each start has settled or lost a cluster, and pick the cheapest."""
+    reached: dict[int, tuple[float, Centres]] = {}
+    means = F.array(*(F.avg(axis) for axis in axes)).alias("mean")
+    while starts:
+        assigned, clusters = _assigned(points, axes, starts), defaultdict(list)
+        sums = assigned.groupBy("start", "cluster").agg(F.sum("distance").alias("cost"), means)
+        for row in sorted(sums.collect()):
+            clusters[row.start].append(row)
+        moved = {}
+        for start, own in clusters.items():
+            cost = sum(row.cost for row in own)
+            if len(own) == len(starts[start]):
+                if start not in reached or cost < (1 - TOLERANCE) * reached[start][0]:
+                    moved[start] = [row.mean for row in own]
+                reached[start] = (cost, starts[start])
+        starts = moved
+    return min(reached.values())[1]
+
+
+def with_cluster(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+    """Add ``cluster``, from 1, to ``points`` that are cheap to scan.
+
+    There are ``k`` clusters, or one per distinct point if these are fewer.
+    """
+    starts = _seeded(points, axes, k)
+    centres = _best_centres(points, axes, starts) if starts[0] else [[0.0] * len(axes)]
+    return _assigned(points, axes, {0: centres}).select(*points.columns, "cluster")

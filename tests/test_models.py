@@ -296,9 +296,48 @@ def test_a_planted_cause_explains_the_fall(spark, plant_dir):
         )
     ]
     source = plant_dir(production_runs=runs)
-    (cause,) = oee_drop_root_causes(spark, source).collect()
+    cause, rest = oee_drop_root_causes(spark, source).collect()
+    assert (rest.cause_rank, rest.n_runs, rest.share_of_fall) == (None, 36, pytest.approx(0))
     assert (cause.year_month, cause.description) == ("2024-03", "Lathe / Pipe")
     assert (cause.machine_id, cause.product_id, cause.operator_id) == ("M2", "P1", None)
     assert (cause.plant_change, cause.share_of_fall) == pytest.approx((-0.075, 1))
     assert (cause.n_runs_before, cause.n_runs) == (12, 12)
     assert oee_drop_root_causes(spark, source, month="2024-04").isEmpty()
+
+
+def test_a_wrong_cycle_time_makes_no_run_unusual(spark, plant_dir):
+    machines = [("M1", "Press", "North", 12), ("M2", "Twin", "North", 144)]
+    runs = [
+        run(f"R{n}", machine_id=machine_id, total_count=2300 + n, scrap_count=240)
+        for machine_id, n in itertools.product(("M1", "M2"), range(60))
+    ]
+    scores = run_anomaly_scores(spark, plant_dir(machines=machines, production_runs=runs))
+    assert scores.where("NOT is_anomaly").count() == 120
+
+
+def noisy_runs(change) -> list[dict]:
+    """Two months of random runs. ``change`` gives what a March run with these ids loses."""
+    rng, runs = np.random.default_rng(8), []
+    for month in (2, 3) * 1_500:
+        names = ("machine", "product", "operator", "shift")
+        ids = {f"{name}_id": f"{name}{rng.integers(3)}" for name in names}
+        oee = 0.85 - rng.exponential(0.05) - (0.004 + change(ids) if month == 3 else 0)
+        runs.append(run_scoring(oee, production_date=date(2024, month, 1), **ids))
+    return runs
+
+
+def test_a_fall_that_is_only_noise_has_no_cause(spark, plant_dir):
+    runs = [*noisy_runs(lambda ids: 0), run_scoring(0.01, operator_id="unlucky")]
+    found = oee_drop_root_causes(spark, plant_dir(production_runs=runs))
+    assert_rows(found.select("cause_rank", "share_of_fall"), [(None, 1.0)])
+
+
+def test_a_three_way_cause_and_a_change_of_mix_are_told_apart(spark, plant_dir):
+    culprit = {"machine_id": "machine0", "product_id": "product1", "shift_id": "shift2"}
+    runs = noisy_runs(lambda ids: 0.3 * (culprit.items() <= ids.items()))
+    runs += [run_scoring(0.5, machine_id=None, shift_id=None, operator_id=None)] * 20
+    causes = oee_drop_root_causes(spark, plant_dir(production_runs=runs))
+    assert_rows(
+        causes.where("cause_rank > 0").select(*culprit, "operator_id", "kind"),
+        [(*culprit.values(), None, "rate"), (None, "P1", None, None, "mix")],
+    )

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from millgauge.operators.joins import lookup, with_overall
 from millgauge.operators.rows import complete, stack
 from millgauge.settings import LOCAL_SOLVE_ENTRIES
-from millgauge.sources.folders import materialize
+from millgauge.sources.folders import materialize, materialized
 
 OVERALL = "overall"
 
 # Conjugate gradients stop once the squared residual has shrunk by this factor.
 TOLERANCE = 1e-12
 MAX_STEPS = 2_000
+STEPS_PER_STORE = 3
 
 
 class NoConvergenceError(ArithmeticError):
@@ -110,28 +111,57 @@ def _solve_in_memory(levels: DataFrame, links: DataFrame) -> DataFrame:
     raise NoConvergenceError(f"The effects have not settled after {MAX_STEPS} steps.")
 
 
+@materialized
 def _solve_by_joins(levels: DataFrame, links: DataFrame) -> DataFrame:
-    """The same method with the vectors as columns: one join and one stored table per step."""
-    links = links.union(links.select("b", "a", "n_rows"))
+    """The same method with the vectors as columns: one join and one action per step.
+
+    The links are partitioned and cached once, so a step shuffles only vectors. Those are cached
+    from step to step and stored every few steps, which bounds both the plan and what a lost
+    executor costs.
+    """
     diagonal, residual, direction, response = map(
         F.col, ("diagonal", "residual", "direction", "response")
     )
+    vectors = ("diagonal", "residual", "effect", "direction", "response")
+    pairs = ((residual, residual), (residual, response), (response, response))
+    products = [F.sum(direction * response), *(F.sum(x * y / diagonal) for x, y in pairs)]
     state = levels.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
-    error = first_error = state.agg(F.sum(residual * direction)).first()[0] or 0.0
-    for _ in range(MAX_STEPS):
-        if error <= first_error * TOLERANCE:
-            return state.select("a", "effect")
-        pulls = lookup(links, state.select(F.col("a").alias("b"), direction), "b", "inner")
-        parts = [
-            pulls.select("a", (F.col("n_rows") * direction).alias("response")),
-            state.withColumn("response", diagonal * direction),
-        ]
-        vectors = ("diagonal", "residual", "effect", "direction", "response")
-        state = materialize(stack(parts).groupBy("a").agg(*(F.sum(v).alias(v) for v in vectors)))
-
-        stride = error / state.agg(F.sum(direction * response)).first()[0]
-        state = state.withColumn("effect", F.col("effect") + stride * direction)
-        state = state.withColumn("residual", residual - stride * response)
-        error, last_error = state.agg(F.sum(residual * residual / diagonal)).first()[0], error
-        state = state.withColumn("direction", residual / diagonal + error / last_error * direction)
+    next_error = first_error = state.agg(F.sum(residual * direction)).first()[0] or 0.0
+
+    both_ways = links.union(links.select("b", "a", "n_rows"))
+    links, cached = both_ways.repartition("b").sortWithinPartitions("b").persist(), []
+    try:
+        for step in range(1, MAX_STEPS + 1):
+            if next_error <= first_error * TOLERANCE:
+                return materialize(state.select("a", "effect"))
+            pulls = links.join(state.select(F.col("a").alias("b"), direction), "b")
+            parts = [
+                pulls.select("a", (F.col("n_rows") * direction).alias("response")),
+                state.withColumn("response", diagonal * direction),
+            ]
+            state = stack(parts).groupBy("a").agg(*(F.sum(v).alias(v) for v in vectors))
+            if step % STEPS_PER_STORE:
+                cached.append(state.persist())
+            else:
+                state = materialize(state)
+                _release(cached)
+
+            curvature, error, overlap, strength = state.agg(*products).first()
+            stride = error / curvature
+            next_error = error - 2 * stride * overlap + stride**2 * strength
+            left = residual - stride * response
+            state = state.withColumns(
+                {
+                    "effect": F.col("effect") + stride * direction,
+                    "residual": left,
+                    "direction": left / diagonal + next_error / error * direction,
+                }
+            )
+    finally:
+        _release([links, *cached])
     raise NoConvergenceError(f"The effects have not settled after {MAX_STEPS} steps.")
+
+
+def _release(cached: list[DataFrame]) -> None:
+    while cached:
+        cached.pop().unpersist()

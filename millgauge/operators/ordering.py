@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from millgauge.operators.rows import stack
 from millgauge.settings import SLICE_ROWS
 from millgauge.sources.folders import materialize
 
@@ -51,6 +52,7 @@ class Ordering:
     order: tuple[str, ...]
     cuts: Column | None = None
     n_cuts: int = 0
+    is_crowded: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
@@ -71,11 +73,13 @@ class Ordering:
         # A cut without a place sorts before all rows of its group and opens the first slice.
         cuts = inner.select("group", F.explode(F.array("place", F.lit(None))).alias("place"))
         found = F.sort_array(F.collect_set(F.struct("group", "place")))
-        text, n_cuts = cuts.agg(F.to_json(found), F.size(found)).first()
+        hashes = F.collect_set(F.xxhash64("group"))
+        text, n_cuts, crowded = cuts.agg(F.to_json(found), F.size(found), hashes).first()
         if not n_cuts:
             return plain
         constant = F.from_json(F.lit(text), ArrayType(cuts.schema))
-        return cls(plain.keys, plain.order, constant, n_cuts)
+        is_crowded = F.xxhash64(_group(keys)).isin(crowded)
+        return cls(plain.keys, plain.order, constant, n_cuts, is_crowded)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """``rows`` partitioned by group, provided that no group is crowded.
@@ -134,11 +138,12 @@ class Ordering:
         """The rows, the window to use on them, and what each takes over from other slices.
 
         ``per_slice`` sums up one slice; ``across_slices`` combines these summaries over a window
-        of the group's slices. Rows of uncrowded groups take over null.
+        of the group's slices. Only the rows of crowded groups are sliced and stored; the others go
+        straight to the window, and take over null.
         """
         if not self.n_cuts:
             return rows, Window.partitionBy(*self.keys).orderBy(*self.order), F.lit(None)
-        sliced = materialize(self._sliced(rows))
+        sliced = materialize(self._sliced(rows.where(self.is_crowded)))
         summaries = (
             sliced.where(F.col(_SLICE).isNotNull())
             .groupBy(*self.keys, _SLICE)
@@ -147,7 +152,8 @@ class Ordering:
         carried = across_slices(Window.partitionBy(*self.keys).orderBy(_SLICE))
         handover = F.broadcast(summaries.select(_SLICE, carried.alias(_CARRIED)))
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        return sliced.join(handover, _SLICE, "left"), window, F.col(_CARRIED)
+        both = stack([rows.where(~self.is_crowded), sliced.join(handover, _SLICE, "left")])
+        return both, window, F.col(_CARRIED)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add the number of the last cut at or before each row, if that cut is in its group."""

@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from millgauge.functions.arithmetic import exact_ratio
 from millgauge.operators.clusters import with_cluster
 from millgauge.operators.components import with_component
-from millgauge.operators.joins import lookup
+from millgauge.operators.joins import lookup, salted_join
 from millgauge.operators.ordering import Ordering
-from millgauge.sources.folders import SCRATCH_SETTING, materialize, scratch_folder
+from millgauge.sources.folders import (
+    SCRATCH_SETTING,
+    exists,
+    materialize,
+    materialized,
+    scratch_folder,
+)
 from tests.comparison import assert_rows, rows_of
+from tests.plans import checked_writes
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +84,32 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(session_with):
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_crowded_key_is_salted_whatever_its_bytes(session_with):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    settings |= {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.millgauge.sliceRows": "200"}
+    spark = session_with(settings)
+    rows = spark.range(12_000, numPartitions=12).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    joined = salted_join(rows, spark.range(9_000).selectExpr("id AS key", "id + 1 AS value"), "key")
+    assert joined.where("value = key + 1").count() == 10_500 and joined.count() == 12_000
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3_000
+
+
+def test_only_the_rows_of_crowded_groups_are_stored_for_slicing(session_with):
+    spark = session_with({"spark.millgauge.sliceRows": "100"})
+    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    with checked_writes() as written:
+        ranked = Ordering.of(rows, ["key"], ["id"]).with_rank(rows, "place")
+    assert spark.read.parquet(*written).count() == 1_000
+    assert ranked.where("place = if(key = 0, id / 3 + 1, 1)").count() == 3_000
+
+
+def test_scratch_tables_on_the_way_to_a_result_are_freed(spark):
+    doubled = materialized(lambda rows: materialize(rows).selectExpr("2 * id"))
+    with checked_writes() as written:
+        assert_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert [exists(spark, folder) for folder in written] == [False, True]
+
+
 def test_exact_ratios_order_fractions_that_collide_as_doubles(spark):
     big = 10**17
     pairs = [(big + 1, big), (big + 2, big + 1), (-big, 3 * big + 1)]
@@ -99,11 +132,11 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     assert groups == [chain, hub, sorted(ring), *([name] for name in names[590:])]
 
 
-def test_clusters_are_found_from_a_coarse_grid(spark):
-    centres = np.repeat([[0, 0], [3, 0], [0, 3], [40, 40]], [900, 600, 497, 3], axis=0)
+def test_a_tiny_cluster_is_found_among_thousands_of_points(spark):
+    centres = np.repeat([[0, 0], [3, 0], [0, 3], [40, 40]], [2700, 1800, 1497, 3], axis=0)
     x, y = (centres + np.random.default_rng(1).normal(0, 0.2, centres.shape)).T
     points = spark.createDataFrame(pa.table({"x": x, "y": y, "home": centres @ [1, 2]}))
-    clustered = with_cluster(points, ["x", "y"], k=4, max_cells=64)
+    clustered = with_cluster(points, ["x", "y"], k=4)
     pairs = rows_of(clustered.select("home", "cluster").distinct())
     assert sorted(cluster for _, cluster in pairs) == [1, 2, 3, 4]
 

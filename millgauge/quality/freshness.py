@@ -4,39 +4,47 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millgauge.jobs import job
-from millgauge.operators.joins import with_overall
+from millgauge.operators.joins import lookup
 from millgauge.operators.rows import complete
 from millgauge.sources.plant import Plant, Source
 
+# A date with no other production date this near comes from a wrong clock.
+STRAY_DAYS = 7
+
+
+def working_days(runs: DataFrame) -> DataFrame:
+    """The dates on which the plant worked, each with the number of such ``days_after`` it."""
+    day, in_time = F.col("production_date"), Window.orderBy("production_date")
+    gaps = (F.abs(F.datediff(day, shift(day).over(in_time))) for shift in (F.lag, F.lead))
+    dates = complete(runs, "production_date").select(day).distinct()
+    worked = dates.withColumn("gap", F.least(*gaps)).where(F.col("gap") <= STRAY_DAYS)
+    latest_first = F.row_number().over(Window.orderBy(day.desc())).cast("bigint")
+    return worked.select(day, (latest_first - 1).alias("days_after"))
+
 
 @job
 def dq_silent_machines(spark: SparkSession, source: Source, min_days: int = 3) -> DataFrame:
     """Find listed machines that have booked no run for longer than ever before.
 
     Such a machine is out of service, or its terminal has stopped exporting and the plant's figures
-    lack it. Silence lasts until the plant's last production date, and counts from ``min_days`` on.
+    lack it. Silences and pauses are counted in the plant's working days, so neither closed days nor
+    stray dates add to them. A silence counts from ``min_days`` on.
     """
     plant = Plant(spark, source)
-    runs = plant.runs.select("machine_id", "production_date")
+    booked = plant.runs.select("machine_id", "production_date").distinct()
     in_time = Window.partitionBy("machine_id").orderBy("production_date")
-    before = F.lag("production_date").over(in_time)
-    habits = (
-        complete(runs, *runs.columns)
-        .distinct()
-        .withColumn("pause", F.coalesce(F.datediff("production_date", before) - 1, F.lit(0)))
-        .groupBy("machine_id")
-        .agg(F.max("production_date").alias("last_run_date"), F.max("pause").alias("longest"))
-        .join(plant.machines, "machine_id")
-    )
-    silence = F.datediff("today", "last_run_date")
+    pause = F.lag("days_after").over(in_time) - F.col("days_after") - 1
+    silence = F.col("silent_days")
     return (
-        with_overall(habits, runs, today=F.max("production_date"))
-        .where((silence > F.col("longest")) & (silence >= min_days))
-        .select(
-            "machine_id",
-            "production_line",
-            "last_run_date",
-            silence.cast("bigint").alias("silent_days"),
-            F.col("longest").cast("bigint").alias("longest_pause_days"),
+        lookup(booked, working_days(booked), "production_date", "inner")
+        .withColumn("pause", F.coalesce(pause, F.lit(0)))
+        .groupBy("machine_id")
+        .agg(
+            F.max("production_date").alias("last_run_date"),
+            F.min("days_after").alias("silent_days"),
+            F.max("pause").alias("longest_pause_days"),
         )
+        .where((silence > F.col("longest_pause_days")) & (silence >= min_days))
+        .join(plant.machines, "machine_id")
+        .select("machine_id", "production_line", "last_run_date", silence, "longest_pause_days")
     )

@@ -89,12 +89,13 @@ def approx_kpi_preview(
 ) -> DataFrame:
     """Preview monthly effectiveness from a random share of the runs, with a 95% margin of error.
 
-    A row's lot depends on the seed and on its place in its file. So copies are drawn independently,
-    and the same files give the same sample on any cluster. Runs that are given as a DataFrame are
-    drawn by their place in their partition.
+    A row's lot depends on the seed, its file's path within the table, and its place in that file.
+    So copies are drawn independently, and the same files give the same sample on any cluster. Runs
+    that are given as a DataFrame are drawn by their place in their partition.
     """
     plant = Plant(spark, source)
-    by_place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index") / 2.0**64 + 0.5
+    file = F.substring_index("_metadata.file_path", "/production_runs.parquet", -1)
+    by_place = F.xxhash64(F.lit(seed), file, "_metadata.row_index") / 2.0**64 + 0.5
     lot = by_place if plant.location("production_runs") else F.rand(seed)
     sample = complete(plant.runs.where(lot < fraction), "production_date")
     margin = MARGIN_ERRORS * F.stddev_samp("oee") / F.sqrt(F.count("*"))

@@ -56,7 +56,7 @@ def with_fields(
     fields: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Add the columns ``fields``, which ``compute`` derives row by row from slices of ``source``."""
+    """Add the columns ``fields``, which ``compute`` derives from slices of ``source``."""
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 

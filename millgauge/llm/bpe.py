@@ -95,7 +95,8 @@ class BytePairCodec:
 
             moved = offsets_of(stays)
             places = places[stays]
-            ranks = Ragged(ranks.values[stays], moved[np.append(0, ranks.ends[stays[ranks.starts]])])
+            ends = moved[ranks.ends[stays[ranks.starts]]]
+            ranks = Ragged(ranks.values[stays], np.append(0, ends))
             for left in (moved[merging] - 1, moved[merging]):
                 right = places.take(left + 1, mode="wrap")
                 ranks.values[left] = self._ranks(symbols[places[left]], symbols[right])

@@ -33,7 +33,7 @@ non-commercial      commercial    not for commercial use|commercial use is prohi
 non-commercial      personal      for personal use only
 research-only       research      for (?:academic )?research (?:use|purposes) only
 no-training         train         may not be used to train (?:\S+ ){0,3}(?:models|systems)
-no-training         mining        text and data mining (?:rights )?(?:is|are) (?:prohibited|reserved)
+no-training         mining        text and data mining (?:is prohibited|rights are reserved)
 public-domain       domain        (?:released|placed|dedicated) (?:in|into|to) the public domain
 public-domain       domain        this (?:work|file|code|text|software) is in the public domain
 public-domain       restrictions  no known copyright restrictions
@@ -233,7 +233,7 @@ unicode             unicode       unicode license
 unlicense           unlicense     (?:the|identifier) unlicense
 upl-1.0             universal     universal permissive license
 vim                 vim           vim license
-w3c                 w3c           w3c (?:software|document) (?:and document )?(?:notice and )?license
+w3c                 w3c           w3c (?:software |document |and |notice )+license
 wtfpl               wtfpl         wtfpl
 x11                 x11           the x11 license
 zlib                zlib          zlib (?:libpng )?license
@@ -276,7 +276,7 @@ json                evil          the software shall be used for good not evil
 lgpl-2.0            library       gnu library general public license as published (?:\S+ ){1,7}~2
 lgpl-2.1            lesser        gnu lesser general public license as published (?:\S+ ){1,7}~2 1
 lgpl-3.0            lesser        gnu lesser general public license as published (?:\S+ ){1,7}~3
-mit                 hereby        permission is hereby granted free of charge to any person obtaining
+mit                 hereby        is hereby granted free of charge to any person obtaining
 mpl-2.0             mpl           if a copy of the mpl was not distributed with this file
 unlicense           unencumbered  free and unencumbered software released into the public domain
 zlib                origin        the origin of this software must not be misrepresented

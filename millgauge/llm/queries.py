@@ -1,8 +1,8 @@
 """Each text operator applied to a whole corpus, with a compact result that is easy to audit.
 
 A corpus is a folder of ``TABLE.parquet`` tables: ``documents`` (``doc_id``, ``text``), ``labels``
-(``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``,
-``html``). Long outputs are reported as their SHA-256 digests.
+(``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``,
+``url``, ``html``). Long outputs are reported as their SHA-256 digests.
 """
 
 from collections.abc import Iterable, Iterator
@@ -163,7 +163,7 @@ def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
-    """Tell for each document whether it holds benchmark passages, how many words, and from where."""
+    """Tell for each document whether it holds benchmark passages, how many words, and whose."""
     flagged = flag_contamination(_texts(spark, corpus), corpus_table(spark, corpus, "benchmark"))
     n_leaked = _size("leaked_words").alias("n_leaked_words")
     return flagged.select("doc_id", "contaminated", n_leaked, "item_ids")

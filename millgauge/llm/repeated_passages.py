@@ -77,7 +77,8 @@ def _union(spans: Column) -> Column:
 
     def runs(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda at, k: (k == 0) | (at > F.get(ends, k - 1)))
-        closing = F.filter(ends, lambda at, k: (k == F.size(ends) - 1) | (at < F.get(starts, k + 1)))
+        last = F.size(ends) - 1
+        closing = F.filter(ends, lambda at, k: (k == last) | (at < F.get(starts, k + 1)))
         return F.arrays_zip(opening, closing).cast(_SPANS)
 
     all_starts, all_ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])

@@ -28,7 +28,7 @@ def token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> Dat
 
 
 def _scan(files: DataFrame, separator: int, dtype: np.dtype, block_tokens: int) -> DataFrame:
-    """Per block, the ``ends`` of its documents: its separators, and the file's end if it is open."""
+    """Per block, the ``ends`` of its documents: its separators, and an open end of the file."""
     fields = "path string, file_tokens bigint, block bigint, ends array<bigint>"
     as_table = table_maker(fields)
 

@@ -45,7 +45,7 @@ def _names(text: Column) -> Column:
 def count_words(texts: DataFrame, assured: Iterable[str] = (), floor: int = 100) -> DataFrame:
     """A unigram vocabulary, ``word`` and ``n``, of the runs of a-z in every ``text``.
 
-    The ``assured`` words get ``floor`` more occurrences, so they are known even if no text has them.
+    The ``assured`` words get ``floor`` more occurrences, so they are known in any case.
     """
     seen = texts.select(F.explode(_names(F.col("text"))).alias("word"), F.lit(1).alias("n"))
     listed = F.explode(F.lit(list(assured)).cast("array<string>"))
@@ -55,7 +55,7 @@ def count_words(texts: DataFrame, assured: Iterable[str] = (), floor: int = 100)
 
 
 def best_split(name: str, counts: Mapping[str, int], total: int) -> list[str]:
-    """The likeliest words that spell ``name``. Each letter makes an unknown word ten times rarer."""
+    """The likeliest words that spell ``name``. An unknown word is ten times rarer per letter."""
 
     def cost(word: str) -> float:
         if word in counts:
@@ -162,7 +162,7 @@ def _longest_rule(rules: Mapping[str, str]) -> Column:
 def judge_urls(
     pages: DataFrame, rules: Mapping[str, str], urls: DataFrame, model: UrlModel
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` to rows with a ``url``.
+    """Add each ``url``'s ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict``.
 
     ``rules`` maps ``HOST/PATH`` to ``allow`` or ``block``. A rule fits its host and all subdomains
     if the path starts with its own. The longest wins, and of equally long ones the blocking one.

@@ -78,6 +78,7 @@ def test_repeated_rows_missing_ids_and_extra_columns(spark):
 
 def test_the_sample_corpus_is_flagged_where_it_quotes_the_benchmark(spark, medium_dir):
     items = [" ".join(words_of(row["text"])[1:-1]) for row in sample_rows(medium_dir, "benchmark")]
-    texts = {x["doc_id"]: " ".join(words_of(x["text"])) for x in sample_rows(medium_dir, "documents")}
+    rows = sample_rows(medium_dir, "documents")
+    texts = {row["doc_id"]: " ".join(words_of(row["text"])) for row in rows}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
     assert_rows(benchmark_leaks(spark, medium_dir).select("doc_id", "contaminated"), expected)

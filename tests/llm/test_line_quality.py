@@ -74,4 +74,5 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, medium_dir, tmp_
 
     flipped = [(doc_id, quality ^ (doc_id in held_out)) for doc_id, quality in labels.items()]
     rows = [tuple(row.values()) for row in sample_rows(medium_dir, "documents")]
-    assert by_id(quality_scores(spark, write_corpus(tmp_path, documents=rows, labels=flipped))) == found
+    relabelled = write_corpus(tmp_path, documents=rows, labels=flipped)
+    assert by_id(quality_scores(spark, relabelled)) == found

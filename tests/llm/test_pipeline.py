@@ -24,7 +24,7 @@ CORPUS_QUERIES = [
 def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     rng = random.Random(19)
     clean, item, own = [prose(rng, 200) for _ in range(90)], prose(rng, 18), prose(rng, 180)
-    planted = [clean[0], edited(rng, clean[1], 1), f"{own}\n{clean[2]}", prose(rng, 90) + " " + item]
+    planted = [clean[0], edited(rng, clean[1], 1), f"{own}\n{clean[2]}", f"{prose(rng, 90)} {item}"]
     texts = [*clean, *planted, *(junk(rng, 100) for _ in range(40))]
     corpus = write_corpus(
         tmp_path,

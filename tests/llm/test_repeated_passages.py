@@ -39,7 +39,8 @@ def test_the_suffix_array_is_the_sorted_order(blocks, picks):
 
 
 @pytest.mark.parametrize(
-    ("width", "shard_bytes", "sort_bytes"), [(50, 8 << 20, 1 << 20), (50, 9000, 500), (7, 9000, 4000)]
+    ("width", "shard_bytes", "sort_bytes"),
+    [(50, 8 << 20, 1 << 20), (50, 9000, 500), (7, 9000, 4000)],
 )
 def test_removal_is_exact_however_the_work_is_split(spark, width, shard_bytes, sort_bytes):
     rng = random.Random(11)

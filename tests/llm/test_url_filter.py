@@ -60,7 +60,8 @@ def test_naive_bayes_gives_the_hand_worked_probability_on_an_unseen_name(spark):
         (["host:win"], None),
         (None, None),
     ]
-    model = url_filter.fit_url_model(table(spark, examples, "tokens array<string>, is_blocked boolean"))
+    labelled = table(spark, examples, "tokens array<string>, is_blocked boolean")
+    model = url_filter.fit_url_model(labelled)
     urls = [("http://cashwin/",), ("http://newsnews/cash",)]
     pages = cluttered(table(spark, urls, "url string"), "host", "rule", "block_probability")
     vocabulary = url_filter.count_words(documents(spark, ["Win cash, news!", None]))

@@ -1,9 +1,9 @@
 """The CSV dialect of the deliveries, as Spark SQL expressions over the SQL expressions passed in.
 
 Files are UTF-8 with an optional byte-order mark, commas, and LF or CRLF line ends. Empty lines are
-skipped. A field in double quotes may hold commas, line breaks and doubled quotes. A quote opens a field
-only at the field's start; anywhere else it makes its own record unreadable, and no other. A CR at
-the very end of a file counts as a line end. Nothing is trimmed, and an empty field is null.
+skipped. A field in double quotes may hold commas, line breaks and doubled quotes. A quote opens a
+field only at the field's start; anywhere else it makes its own record unreadable, and no other. A
+CR at the very end of a file counts as a line end. Nothing is trimmed, and an empty field is null.
 
 Spark's CSV reader does not fit these files: it assigns fields by position although each site orders
 its columns in its own way, accepts ``+5`` as a number, and cannot number a file's records.

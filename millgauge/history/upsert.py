@@ -37,7 +37,9 @@ class LatestRuns:
     def __init__(self, warehouse: Warehouse):
         table = partial(BatchTable, warehouse.spark, columns=RUN_EXPORT_COLUMNS)
         self.runs = table(warehouse.folder(HISTORY, "latest_runs"), key=["run_id"])
-        self.unidentified = table(warehouse.folder(HISTORY, "unidentified_runs"), order="production_date")
+        self.unidentified = table(
+            warehouse.folder(HISTORY, "unidentified_runs"), order="production_date"
+        )
 
     def merge(self, export: DataFrame) -> None:
         """Insert the new runs of ``export``, and replace those of which it has a later version."""

@@ -60,7 +60,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
 
 
 def _n_salts(rows: DataFrame, key: Column) -> Column | None:
-    """Into how many parts a sample of ``rows`` suggests to cut each ``key``; None if all are small."""
+    """Into how many parts to cut each ``key``, by a sample of ``rows``; None if all are small."""
     slice_rows = SLICE_ROWS.get(rows.sparkSession)
     per_salt = min(SAMPLES_PER_SALT, slice_rows)
     sample = rows.select(key.alias("key")).sample(per_salt / slice_rows, seed=1)

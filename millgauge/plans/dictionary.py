@@ -12,7 +12,15 @@ from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import SOURCE_COLUMNS
 from millgauge.sources.warehouse import MARTS, STAGING, Warehouse
 
-_COLUMNS = "model_name column_name data_type model_comment column_comment test_names parents".split()
+_COLUMNS = (
+    "model_name",
+    "column_name",
+    "data_type",
+    "model_comment",
+    "column_comment",
+    "test_names",
+    "parents",
+)
 
 
 def lineage() -> dict[tuple[str, str], list[str]]:

@@ -26,7 +26,7 @@ _NAME_COLUMNS = dict.fromkeys(("table_name", "column_name", "data_type", "stored
 
 
 def catalog_name(stem: str) -> str:
-    """The table for the files ``STEM.csv``: the stem, if the catalog can tell it from all others."""
+    """The table for the files ``STEM.csv``: the stem, if the catalog can tell it from others."""
     if re.fullmatch("[a-z0-9][a-z0-9_]{0,99}", stem):
         return stem
     words = re.findall("[a-z0-9]+", stem.lower()[:80])
@@ -71,8 +71,8 @@ def load_inferred(warehouse: Warehouse, landing: str) -> DataFrame:
     records = delivery.records()
     misfits = with_fields(records.where("record_no > 0")).where("NOT is_aligned")
     misfits = misfits.selectExpr("path", "table_name", "record_no", "text AS record_text")
-    steps = [partial(_found_schemas, records), partial(warehouse.store, AUDIT, "inferred_rejects", misfits)]
-    schemas, rejects = run_together(spark, steps)
+    quarantine = partial(warehouse.store, AUDIT, "inferred_rejects", misfits)
+    schemas, rejects = run_together(spark, [partial(_found_schemas, records), quarantine])
     loads = [partial(_store, warehouse, records, *schema) for schema in schemas.items()]
     tables = dict(zip(schemas, run_together(spark, loads), strict=True))
 

@@ -145,7 +145,7 @@ def star_schema(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def current_marts(plant: Plant, warehouse: Warehouse | None) -> dict[str, DataFrame]:
-    """The marts that ``warehouse`` has stored; if it lacks any, all as the sources would give them."""
+    """The marts that ``warehouse`` has stored; if it lacks any, all as the sources give them."""
     if warehouse and warehouse.has_complete(MARTS, MART_COLUMNS):
         return warehouse.read_complete(MARTS, MART_COLUMNS)
     return star_schema(plant.tables())

@@ -30,11 +30,11 @@ def infer_types(records: DataFrame, *keys: str) -> DataFrame:
     such place is ``first_offset``. A column without values is ``string``.
     """
     aligned = with_fields(records).where("is_aligned")
-    cells = aligned.select("*", F.posexplode("fields").alias("offset", "value")).withColumns(
-        {"column_name": F.get("header", "offset"), "is_filled": F.expr("record_no > 0 AND value != ''")}
-    )
-    verdicts = {kind: F.expr(f"bool_and(if(is_filled, {fits}, NULL))") for kind, fits in _FITS.items()}
-    narrowest = F.coalesce(*(F.when(fits, kind) for kind, fits in verdicts.items()), F.lit("string"))
+    cells = aligned.select("*", F.posexplode("fields").alias("offset", "value"))
+    cells = cells.withColumn("column_name", F.get("header", "offset"))
+    is_filled = F.expr("record_no > 0 AND value != ''")
+    fits_all = {kind: F.bool_and(F.when(is_filled, F.expr(fits))) for kind, fits in _FITS.items()}
+    narrowest = F.coalesce(*(F.when(fits_all[kind], kind) for kind in _FITS), F.lit("string"))
     return cells.groupBy(*keys, "column_name").agg(
         narrowest.alias("inferred_type"), F.min("offset").alias("first_offset")
     )

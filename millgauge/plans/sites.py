@@ -25,7 +25,7 @@ from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import SOURCE_COLUMNS
 from millgauge.sources.warehouse import AUDIT, MARTS, RAW, Warehouse
 
-# The main plant's site is null, which matches nothing. Joins use this stand-in, which is never null.
+# The main plant's site is null, which matches nothing. Joins use this stand-in instead.
 _SCOPE = "site_key"
 
 # The lists in which a site may repeat an id, although the facts look values up there.
@@ -47,7 +47,7 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 
 
 def site_sources(warehouse: Warehouse, plant: Plant) -> dict[str, DataFrame]:
-    """Store the deliveries as the raw tables ``site_TABLE``, and add the main plant's rows to each."""
+    """Store the deliveries as the raw tables ``site_TABLE``, and add the main plant's rows."""
     own, files = plant.tables(), plant.export_files
 
     def load(table: str) -> DataFrame:
@@ -58,7 +58,9 @@ def site_sources(warehouse: Warehouse, plant: Plant) -> dict[str, DataFrame]:
     return dict(zip(own, run_together(plant.spark, [partial(load, x) for x in own]), strict=True))
 
 
-def build_site_marts(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def build_site_marts(
+    warehouse: Warehouse, sources: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
     """Store each mart of all sites as ``site_MART``. Ids never match across sites."""
     keyed = {table: _keyed(rows) for table, rows in sources.items()}
     lookups = keyed | {table: _one_per_id(keyed[table]) for table in _LISTS}
@@ -102,9 +104,9 @@ def site_consolidation(
 ) -> DataFrame:
     """Build and test one star schema for the main plant and all sites, and rank the sites.
 
-    A site is a folder of ``export_files``, and the main plant's ``site`` is null. Where a site lists
-    a machine, shift or reason twice, lookups take the greatest value and multiply no row. A site
-    that fails tests stays in; the audit table ``site_test_results`` tells which.
+    A site is a folder of ``export_files``, and the main plant's ``site`` is null. Where a site
+    lists a machine, shift or reason twice, lookups take the greatest value and multiply no row. A
+    site that fails tests stays in; the audit table ``site_test_results`` tells which.
     """
     warehouse, plant = warehouse or Warehouse.scratch(spark), Plant(spark, source)
     marts = build_site_marts(warehouse, site_sources(warehouse, plant))

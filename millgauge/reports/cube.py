@@ -79,7 +79,8 @@ def drill_down(cube: DataFrame, selections: Mapping[str, Selection]) -> DataFram
         for name, selection in selections.items():
             needed = {dimension, *selection.values}
             mask = sum(8 >> bit for bit, one in enumerate(DIMENSIONS) if one not in needed)
-            conditions[name] = all_of([F.col("rollup_mask") == mask, *selection.filters(DIMENSIONS)])
+            is_chosen = all_of(selection.filters(DIMENSIONS))
+            conditions[name] = is_chosen & (F.col("rollup_mask") == mask)
         member = F.col(dimension) if dimension in DIMENSIONS else F.lit(None).cast("string")
         labelled = label_rows(cube, "selection", conditions)
         parts.append(labelled.withColumns({"dimension": F.lit(dimension), "member": member}))

@@ -60,7 +60,8 @@ def panels(runs: DataFrame, stops: DataFrame, selections: list[str]) -> DataFram
     shown = figures.where("n_runs > 0 OR NOT (by_machine OR by_month)")
     reasons = stops.groupBy("selection", "reason_id").agg(F.sum("duration_min").alias("minutes"))
     bars = F.array(_cell("pareto", F.col("reason_id"), "minutes"))
-    return shown.select("selection", F.inline(cells)).union(reasons.select("selection", F.inline(bars)))
+    of_runs = shown.select("selection", F.inline(cells))
+    return of_runs.union(reasons.select("selection", F.inline(bars)))
 
 
 def redraw(marts: Mapping[str, DataFrame], selections: Mapping[str, Selection]) -> DataFrame:

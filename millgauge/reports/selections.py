@@ -100,7 +100,7 @@ def _narrowed(
     theirs: Sequence[list[Column]],
     key: str,
 ) -> tuple[DataFrame, list[list[Column]]]:
-    """Add to each selection's ``own`` conditions that an ``other`` row with that key meets ``theirs``.
+    """Add to each selection's ``own`` conditions that a linked ``other`` row meets ``theirs``.
 
     All selections share one join, with a flag for each. Without conditions there is no join.
     """
@@ -119,7 +119,7 @@ def _by_masters(
     read: MasterReader,
     selections: Collection[Selection],
 ) -> tuple[DataFrame, Sequence[list[Column]]]:
-    """Add the filters on ``masters``. Ids are matched in the rows themselves, so unlisted ones count."""
+    """Add the filters on ``masters``. Ids are matched in ``rows``, so unlisted ones count too."""
     for master, (key, *attributes) in masters.items():
         own = [[*one, *selection.filters([key])] for one, selection in zip(own, selections)]
         if any(theirs := [selection.filters(attributes) for selection in selections]):
@@ -143,7 +143,8 @@ def cross_filter(
         _narrowed(stops, on_stops, runs, on_runs, "run_id"),
     )
     return tuple(
-        label_rows(rows, "selection", dict(zip(selections, map(all_of, own)))) for rows, own in facts
+        label_rows(rows, "selection", dict(zip(selections, map(all_of, conditions))))
+        for rows, conditions in facts
     )
 
 

@@ -31,8 +31,8 @@ PAGE_ROWS = 2_000
 class BatchTable:
     """With a ``key``, a batch replaces all earlier rows of the keys it holds; else it only adds.
 
-    Rows whose key is null are never replaced. Set ``has_crowded_keys`` if one key may have very many
-    rows. Files are sorted by the column ``order``, by default the first of the key.
+    Rows whose key is null are never replaced. Set ``has_crowded_keys`` if one key may have very
+    many rows. Files are sorted by the column ``order``, by default the first of the key.
 
     Every ``compact_every`` batches are merged into one folder, as many of these into a larger one,
     and so on. Thus both the folders that a read opens and the times that a row is rewritten grow
@@ -68,14 +68,15 @@ class BatchTable:
                 size *= self.compact_every
             if size > 1:
                 merged = self._current([part for part in self._cover() if part[1] > number - size])
-                self._write(size, number, merged.repartitionByRange(self._order, F.hash(*self.columns)))
+                ranged = merged.repartitionByRange(self._order, F.hash(*self.columns))
+                self._write(size, number, ranged)
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as the next batch."""
         self.commit(self._next_batch(), rows)
 
     def near(self, rows: DataFrame) -> Column:
-        """A condition that keeps the values of ``order`` in ``rows``, and lets a read skip most others."""
+        """A condition that keeps the values of ``order`` in ``rows`` and skips most others."""
         return near_values(self._order, rows) if self.has_batch(0) else F.lit(False)
 
     def read(self, keys_of: DataFrame | None = None, where: Column | None = None) -> DataFrame:
@@ -151,7 +152,8 @@ class BatchTable:
         if keys_of is None:
             return rows if where is None else rows.where(where)
         names = [name for name in self.key if name in keys_of.columns] or [self._order]
-        return present_in(rows.where(self.near(keys_of) if where is None else where), keys_of, names)
+        nearby = rows.where(self.near(keys_of) if where is None else where)
+        return present_in(nearby, keys_of, names)
 
     def _write(self, size: int, batch: int, rows: DataFrame) -> None:
         writer = replacing_writer(rows.selectExpr(*self.columns).sortWithinPartitions(self._order))

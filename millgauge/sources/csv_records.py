@@ -65,7 +65,8 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     settles = F.col("outside.ends_open") == F.col("inside.ends_open")
     is_inverted = F.count_if(F.col("outside.ends_open") & ~settles).over(so_far) % 2 == 1
     settled = F.when(settles, F.col("outside.ends_open") != F.col("is_inverted"))
-    ends_inside = F.coalesce(F.last(settled, True).over(so_far), F.lit(False)) != F.col("is_inverted")
+    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(False))
+    ends_inside = last_settled != F.col("is_inverted")
     own = F.expr("if(starts_inside, inside, outside)")
     starts = (
         blocks.withColumn("is_inverted", is_inverted)

@@ -21,7 +21,7 @@ TABLE_DESCRIPTIONS = {
     "dim_shifts": "One row per shift.",
     "dim_dates": "One row per day from the first to the last production date.",
     "dim_downtime_reasons": "One row per stop reason.",
-    "oee_cube": "Output and effectiveness for every combination of line, shift, category and month.",
+    "oee_cube": "Output and effectiveness by any combination of line, shift, category and month.",
 }
 
 # A column name means the same in every table.

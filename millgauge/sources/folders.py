@@ -156,7 +156,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialized(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Make a function of a DataFrame store its result and free the scratch tables that led to it."""
+    """Make a function of a DataFrame store its result and free the scratch tables on the way."""
 
     @wraps(build)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:

@@ -137,7 +137,8 @@ class Warehouse:
     def define_view(self, layer: str, view: str, columns: Iterable[str], query: str) -> DataFrame:
         """Create or replace a view with the ``columns`` of ``query``, and return its rows."""
         self._create_database(layer)
-        listed = ", ".join(quoted(name) + _comment(COLUMN_DESCRIPTIONS.get(name)) for name in columns)
+        described = (quoted(name) + _comment(COLUMN_DESCRIPTIONS.get(name)) for name in columns)
+        listed = ", ".join(described)
         head = f"{self.name(layer, view)} ({listed}){_comment(TABLE_DESCRIPTIONS.get(view))}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {head} AS {query}")
         return self.table(layer, view)

@@ -126,7 +126,8 @@ def matched_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     stops = feed.stops.select("run_id", "exported_at", "event_id", "reason_id", "duration_min")
     runs = feed.runs.select("run_id", "exported_at", "product_id", "operator_id", "shift_id")
     sides = [stops.withColumn("is_run", F.lit(False)), runs.withColumn("is_run", F.lit(True))]
-    both = complete(stack(sides), "run_id").withColumn("slot", time_slot("exported_at", _SLOT_HOURS))
+    slot = time_slot("exported_at", _SLOT_HOURS)
+    both = complete(stack(sides), "run_id").withColumn("slot", slot)
     seen = BatchTable(feed.spark, f"{folder}/seen", dict(both.dtypes), order="slot")
     pairs = BatchTable(feed.spark, f"{folder}/table", _PAIR_COLUMNS)
 

@@ -70,7 +70,8 @@ def downtime_alerts(feed: Feed, plant: Plant, folder: str) -> LiveTable:
 
     stops = complete(feed.stops, "machine_id").where(F.col("duration_min") > 0)
     unplanned = categorized_stops(stops, plant.reasons).where(is_unplanned())
-    return LiveTable(alerts, unplanned.select("machine_id", "exported_at", "duration_min"), folder, add)
+    reports = unplanned.select("machine_id", "exported_at", "duration_min")
+    return LiveTable(alerts, reports, folder, add)
 
 
 def _changed_episodes(reports: DataFrame, stored: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def assert_scalable(rows: DataFrame) -> None:
 
 @contextmanager
 def checked_writes() -> Iterator[list[str]]:
-    """A context in which every plan that is written must be scalable. It lists the folders written."""
+    """A context in which every plan that is written must be scalable. It lists their folders."""
     write, folders = DataFrameWriter.parquet, []
 
     def check_and_write(writer: DataFrameWriter, folder: str) -> None:

@@ -70,7 +70,9 @@ def test_a_read_for_some_keys_costs_the_same_in_a_tenfold_table(session_with, tm
     assert n_read[1] < 1.5 * n_read[0] < 60_000
 
 
-@pytest.mark.parametrize("value", ["id * id * id", "date_add(date'1582-01-01', int(id))", "'é\\'' || id"])
+@pytest.mark.parametrize(
+    "value", ["id * id * id", "date_add(date'1582-01-01', int(id))", "'é\\'' || id"]
+)
 def test_ranges_hold_all_values_of_any_kind(spark, value):
     rows = spark.range(-3000, 3000).selectExpr(f"if(id = 0, NULL, {value}) AS value", "id")
     some = rows.where("id % 37 = 0 AND id < 1000")

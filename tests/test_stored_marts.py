@@ -102,11 +102,11 @@ def test_the_catalog_documents_every_model_and_survives_a_rebuild(spark, source,
     dictionary = warehouse_catalog(spark, source, warehouse)
     found = {(row.model_name, row.column_name): row for row in dictionary.collect()}
     assert len(found) == 85 and all(row.model_comment for row in found.values())
-    machine, day = found["fct_production", "machine_id"], found["stg_production_runs", "production_date"]
+    machine = found["fct_production", "machine_id"]
     assert machine.test_names == "not_null,relationships" and machine.column_comment
-    assert machine.parents.split(",") == [
-        f"stg_{name}" for name in ("downtime_events", "downtime_reasons", "machines", "production_runs")
-    ]
+    parents = "stg_downtime_events,stg_downtime_reasons,stg_machines,stg_production_runs"
+    assert machine.parents == parents
+    day = found["stg_production_runs", "production_date"]
     assert (day.data_type, day.test_names, day.parents) == ("date", None, "production_runs")
     assert day.column_comment and spark.catalog.getTable(warehouse.name(RAW, "shifts")).description
     warehouse_build(spark, source, warehouse)
@@ -114,7 +114,8 @@ def test_the_catalog_documents_every_model_and_survives_a_rebuild(spark, source,
 
 
 def test_sites_share_the_marts_but_not_their_ids(spark, plant_dir, warehouse):
-    runs = "run_id,machine_id,planned_time_min,run_time_min,total_count,good_count\nR1,M1,10,10,10,9"
+    header = "run_id,machine_id,planned_time_min,run_time_min,total_count,good_count"
+    runs = f"{header}\nR1,M1,10,10,10,9"
     files = [
         ("", "production_runs.csv", runs),
         ("east", "production_runs.csv", runs),

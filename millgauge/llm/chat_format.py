@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from millgauge.llm.batches import Columns, map_groups, span_lists
 from millgauge.llm.columns import text_or_empty
 from millgauge.llm.ragged import Ragged, offsets_of, spread
+from millgauge.operators.ordering import Ordering
+from millgauge.sources.folders import materialize
 
 _SEGMENTS_PER_TURN, _TEXT_SEGMENT = 5, 3
+_TURN_ORDER = ("turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -88,17 +91,32 @@ def _segments(turns: pa.RecordBatch, template: ChatTemplate) -> Ragged:
     return Ragged(buffer, offsets)
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``. Only overlong conversations are ranked for this, and in many tasks."""
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = materialize(sizes.where(F.col("count") > turns_per_part))
+    whole = rows.withColumn("part", F.lit(0).cast("bigint"))
+    if long.isEmpty():
+        return whole
+    is_long, order = F.col("conv_id").eqNullSafe(F.col("long_id")), [*_TURN_ORDER, "copy"]
+    cut = rows.join(long, is_long, "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    cut = materialize(cut)
+    ranked = Ordering.of(cut, ["conv_id"], order).with_rank(cut, "place")
+    parts = ranked.select(*rows.columns, F.expr(f"(place - 1) DIV {turns_per_part:d} AS part"))
+    return whole.join(long, is_long, "left_anti").union(parts)
+
+
 def format_chats(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Collection[str] = ("assistant",),
     turns_per_part: int = 1024,
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn`` (a running number), ``role`` and ``text``.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     The result has ``conv_id``, ``part``, ``text`` and ``loss_spans``: the ``start`` and ``end``, in
-    code points, of what the ``loss_roles`` say. A conversation is one row, part 0, unless its turn
-    numbers reach ``turns_per_part``. Then it goes on in further parts, which different tasks
+    code points, of what the ``loss_roles`` say. A conversation is one row, part 0, unless it has
+    more than ``turns_per_part`` turns. Then it goes on in further parts, which different tasks
     format and whose texts can simply be joined.
 
     A null role or text is empty, and the rows without a ``conv_id`` are one conversation. Null
@@ -121,11 +139,10 @@ def format_chats(
             span_lists(starts, ends, np.searchsorted(lossy, chats)),
         ]
 
-    part = F.greatest(F.expr(f"turn DIV {turns_per_part:d}"), F.lit(0))
     filled = (text_or_empty(name).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", part.alias("part"), "turn", *filled)
+    rows = _with_parts(turns.select("conv_id", "turn", *filled), turns_per_part)
     fields = (
         f"conv_id {rows.dtypes[0][1]}, part bigint, text string, "
         "loss_spans array<struct<start: bigint, end: bigint>>"
     )
-    return map_groups(rows, ["conv_id", "part"], ["turn", "role", "text"], assemble, fields)
+    return map_groups(rows, ["conv_id", "part"], _TURN_ORDER, assemble, fields)

@@ -100,6 +100,7 @@ def learn_rules(examples: Examples, targets: np.ndarray, min_precision: float) -
         pruned = max((Rule(tuple(grown[: n + 1])) for n in range(len(grown))), key=precision)
         if precision(pruned) < min_precision:
             break
-        rules.append(pruned)
+        # Of two bounds on the same side of a statistic, the later one is the tighter.
+        rules.append(Rule(tuple({bound[:2]: bound for bound in pruned.conditions}.values())))
         left &= ~pruned.covers(examples)
     return rules

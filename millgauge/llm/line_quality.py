@@ -143,6 +143,7 @@ def fit_line_model(
 ) -> LineModel:
     """Learn from at most ``max_documents`` whole labelled documents with ``max_lines`` in all.
 
+    A document that alone has a hundredth of these lines is not drawn, lest it crowd out the others.
     Without any label, the model takes every line for good.
     """
 
@@ -150,7 +151,6 @@ def fit_line_model(
         features, _, n_lines = line_features(texts)
         return [n_lines, Ragged(features.ravel(), offsets_of(n_lines) * _N_FEATURES).to_lists()]
 
-    # No single document may crowd out the others.
     is_modest = F.regexp_count("text", F.lit("\n")) < max_lines // 100
     sample = labelled_sample(documents, labels, max_documents).where(is_modest)
     rows = (

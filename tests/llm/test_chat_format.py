@@ -35,7 +35,7 @@ def test_hostile_texts_and_roles_read_back_exactly(session_with, template):
         for text in texts
         for role in [rng.choice(["user", "assistant", "assistant", None, hostile()])]
     ]
-    turns += turns[:50]
+    turns += turns[:50] + [(99, k, "assistant", hostile()) for k in range(2500)]
     chats = defaultdict(list)
     for conv_id, turn, role, text in turns:
         chats[conv_id].append((-9 if turn is None else turn, role or "", text or ""))
@@ -49,11 +49,14 @@ def test_hostile_texts_and_roles_read_back_exactly(session_with, template):
         assert found[conv_id][1:5] == (len(own), digests[0], len(loss), digests[1])
 
 
-def test_an_endless_conversation_is_cut_into_parts_that_join_up(spark):
-    turns = table(spark, [(1, k, "user", f"turn {k}") for k in range(25)], TURNS)
-    parts = sorted(format_chats(turns, turns_per_part=10).collect())
-    assert [part.part for part in parts] == [0, 1, 2]
-    assert "".join(part.text for part in parts) == format_chats(turns).first().text
+def test_an_endless_conversation_is_cut_into_parts_that_join_up(session_with):
+    spark = session_with({"spark.millgauge.sliceRows": "8"})
+    endless = [(None, k % 3, "user", f"turn {min(k, 20)}") for k in range(45)]
+    turns = table(spark, [*endless, (1, 10**12, "user", "short")], TURNS)
+    cut = format_chats(turns, turns_per_part=10).orderBy("conv_id", "part").collect()
+    assert [len(ChatTemplate().parse(part.text)) for part in cut] == [10, 10, 10, 10, 5, 1]
+    whole = format_chats(turns).orderBy("conv_id").collect()
+    assert "".join(part.text for part in cut) == "".join(chat.text for chat in whole)
 
 
 def test_no_turns_give_no_chats(spark):

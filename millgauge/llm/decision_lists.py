@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _COMPARISONS = {"<=": operator.le, ">": operator.gt}
+_HITS_PER_CONDITION = 3
 
 Examples = dict[str, np.ndarray]
 
@@ -82,25 +83,35 @@ def _grow(examples: Examples, targets: np.ndarray, among: np.ndarray) -> list[Co
     return conditions
 
 
+def _next_rule(examples: Examples, targets: np.ndarray) -> Rule | None:
+    """Grow a rule on two thirds of each class, and cut it back to its best start on the rest."""
+    for_pruning = np.where(targets, np.cumsum(targets), np.cumsum(~targets)) % 3 == 0
+
+    def worth(rule: Rule) -> float:
+        covered = targets[for_pruning & rule.covers(examples)]
+        return (covered.sum() + 1) / (len(covered) + 2)
+
+    grown = _grow(examples, targets, ~for_pruning)
+    best = max((Rule(tuple(grown[: n + 1])) for n in range(len(grown))), key=worth, default=None)
+    if best is None or worth(best) < 0.5:
+        return None
+    # Of two bounds on the same side of a statistic, the later one is the tighter.
+    return Rule(tuple({bound[:2]: bound for bound in best.conditions}.values()))
+
+
 def learn_rules(examples: Examples, targets: np.ndarray, min_precision: float) -> list[Rule]:
     """Rules that together cover the ``targets`` among examples that come in random order.
 
-    A rule is grown on two thirds of the examples that earlier rules have left, and cut back to the
-    start that does best on the other third. Learning ends at the first rule whose precision there,
-    with one hit and one miss added for caution, is under ``min_precision``.
+    Each rule is learned from the examples that the earlier ones have left. Learning ends at the
+    first rule that fails in pruning, lacks ``min_precision``, or is too long for its few hits.
     """
-    rules, left = [], np.ones(len(targets), bool)
-    for_pruning = np.arange(len(targets)) % 3 == 2
-
-    def precision(rule: Rule) -> float:
-        covered = targets[left & for_pruning & rule.covers(examples)]
-        return (covered.sum() + 1) / (len(covered) + 2)
-
-    while grown := _grow(examples, targets, left & ~for_pruning):
-        pruned = max((Rule(tuple(grown[: n + 1])) for n in range(len(grown))), key=precision)
-        if precision(pruned) < min_precision:
+    rules = []
+    while rule := _next_rule(examples, targets):
+        is_covered = rule.covers(examples)
+        hits = targets[is_covered]
+        if hits.mean() < min_precision or hits.sum() < _HITS_PER_CONDITION * len(rule.conditions):
             break
-        # Of two bounds on the same side of a statistic, the later one is the tighter.
-        rules.append(Rule(tuple({bound[:2]: bound for bound in pruned.conditions}.values())))
-        left &= ~pruned.covers(examples)
+        rules.append(rule)
+        examples = {name: values[~is_covered] for name, values in examples.items()}
+        targets = targets[~is_covered]
     return rules

@@ -9,7 +9,7 @@ right after the join, silently leaves the hot key in one task. Adding the key's
 join column gives the join shuffles of its own, so that it can always be split.
 
 Spark judges a partition by its compressed bytes, and so can overlook a crowd of near-equal rows, or
-one that multiplies in the join. :func:`salted_join` finds such keys by their rows instead.
+one that multiplies in the join. The salted joins here find such keys by their rows instead.
 
 A stateful stream is not re-planned at run time. There the static side is measured first, and is
 broadcast if it is small enough and salted if it is not.
@@ -59,28 +59,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     return left.join(right, [_SPREAD, *names], how).drop(_SPREAD)
 
 
-def _n_salts(rows: DataFrame, key: Column) -> Column | None:
-    """Into how many parts to cut each ``key``, by a sample of ``rows``; None if all are small."""
-    slice_rows = SLICE_ROWS.get(rows.sparkSession)
-    per_salt = min(SAMPLES_PER_SALT, slice_rows)
-    sample = rows.select(key.alias("key")).sample(per_salt / slice_rows, seed=1)
-    counts = sample.groupBy("key").agg(F.ceil(F.count("*") / per_salt).alias("n")).where("n > 1")
-    crowded = counts.orderBy(F.desc("n")).take(MAX_SALTED_KEYS)
-    if not crowded:
-        return None
-    salts = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in crowded)})")
-    return F.when(key.isin([row.key for row in crowded]), salts[key]).otherwise(1)
+def _counted(rows: DataFrame, keys: Keys, name: str) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*_names(keys)).alias("key")).agg(F.count("*").alias(name))
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
-    """A left or inner join that deals the rows of a crowded key to as many tasks as they need.
+def _salted(rows: DataFrame, other: DataFrame, keys: Keys, how: str, salts: DataFrame) -> DataFrame:
+    """Join with the ``rows`` of each hashed ``key`` in ``salts`` dealt to ``n_salts`` tasks.
 
-    The rows of ``other`` with that key go to each of these. ``rows`` should be cheap to scan, since
-    they are sampled first. Exact copies part ways by the task that reads them.
+    The rows of ``other`` with that key go to each of these. Exact copies part ways by the task that
+    reads them, which unlike a random salt comes out the same when a task is repeated.
     """
     names = _names(keys)
     of_row = of_other = key = F.xxhash64(*names)
-    if (n_salts := _n_salts(rows, key)) is not None:
+    crowded = salts.where("n_salts > 1").orderBy(F.desc("n_salts")).take(MAX_SALTED_KEYS)
+    if crowded:
+        by_key = F.expr(f"map({', '.join(f'{row.key}L, {row.n_salts}' for row in crowded)})")
+        n_salts = F.when(key.isin([row.key for row in crowded]), by_key[key]).otherwise(1)
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
         other = other.withColumn(_SPREAD, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         of_row, of_other = F.xxhash64(key, salt), F.xxhash64(key, _SPREAD)
@@ -88,6 +82,22 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Keys, how: str = "left"
     return left.join(right, [_SPREAD, *names], how).drop(_SPREAD)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
+    """A :func:`lookup` that salts the keys which a sample of ``rows`` shows to be crowded."""
+    slice_rows = SLICE_ROWS.get(rows.sparkSession)
+    per_salt = min(SAMPLES_PER_SALT, slice_rows)
+    sample = rows.select(*_names(keys)).sample(per_salt / slice_rows, seed=1)
+    salts = _counted(sample, keys, "n").withColumn("n_salts", F.ceil(F.col("n") / per_salt))
+    return _salted(rows, table, keys, "left", salts)
+
+
+def salted_pairs(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
+    """An inner join in which both sides may repeat a key. It salts the keys with many pairs."""
+    sizes = _counted(rows, keys, "n").join(_counted(other, keys, "m"), "key")
+    n_salts = F.least("n", F.ceil(F.col("n") / SLICE_ROWS.get(rows.sparkSession) * F.col("m")))
+    return _salted(rows, other, keys, "inner", sizes.withColumn("n_salts", n_salts))
+
+
 def stored_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """The distinct keys of ``rows``, stored so that Spark knows their size before it plans a join.
 

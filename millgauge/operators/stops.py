@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.arithmetic import total, total_if
 from millgauge.functions.categories import is_breakdown, is_planned, is_service, is_unplanned
-from millgauge.operators.joins import lookup, salted_join
+from millgauge.operators.joins import lookup, salted_lookup
 from millgauge.operators.rows import complete, stack
 
 DOWNTIME_COLUMNS = ("downtime_min", "planned_downtime_min", "unplanned_downtime_min")
@@ -58,7 +58,7 @@ def run_downtime(stops: DataFrame, reasons: DataFrame, *scope: str) -> DataFrame
 def with_downtime(runs: DataFrame, downtime: DataFrame, *scope: str) -> DataFrame:
     """Add the sums of :func:`run_downtime` to each run row, 0 for a run without stops."""
     zeroed = {name: F.coalesce(name, F.lit(0)) for name in DOWNTIME_COLUMNS}
-    return salted_join(runs, downtime, [*scope, "run_id"]).withColumns(zeroed)
+    return salted_lookup(runs, downtime, [*scope, "run_id"]).withColumns(zeroed)
 
 
 def breakdowns(stops: DataFrame, reasons: DataFrame) -> DataFrame:

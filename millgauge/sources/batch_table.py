@@ -15,7 +15,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.operators.joins import lookup, present_in, salted_join
+from millgauge.operators.joins import lookup, present_in, salted_lookup
 from millgauge.operators.ranges import near_values
 from millgauge.operators.rows import stack
 from millgauge.session import run_together
@@ -133,7 +133,7 @@ class BatchTable:
             # The oldest folder, usually the bulk of the table, replaces nothing: it is not grouped.
             later = rows.where(F.col("batch") > cover[0][1])
             newest = later.groupBy(*self.key).agg(F.max("batch").alias("newest"))
-            join = salted_join if self.has_crowded_keys else lookup
+            join = salted_lookup if self.has_crowded_keys else lookup
             rows = join(rows, newest, self.key).where("newest IS NULL OR batch = newest")
         return rows.selectExpr(*self.columns)
 

@@ -13,7 +13,6 @@ from millgauge.sources.schemas import (
     STOP_EXPORT_COLUMNS,
     Columns,
     casts,
-    ddl,
 )
 
 Source = str | Mapping[str, DataFrame]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.calendar import MICROS_PER_HOUR, time_slot
 from millgauge.jobs import job
-from millgauge.operators.joins import salted_join
+from millgauge.operators.joins import salted_pairs
 from millgauge.operators.rows import complete, stack, unseen_rows
 from millgauge.sources.batch_table import BatchTable, commit_together
 from millgauge.sources.csv_records import accepted, parse_records
@@ -105,7 +105,7 @@ def _pairs(with_stops: DataFrame, with_runs: DataFrame) -> DataFrame:
         "run_id", "slot", "product_id", "operator_id", "shift_id", "exported_at AS run_exported_at"
     )
     gap = F.abs(F.unix_micros("stop_exported_at") - F.unix_micros("run_exported_at"))
-    pairs = salted_join(stops, runs, ["run_id", "slot"], "inner")
+    pairs = salted_pairs(stops, runs, ["run_id", "slot"])
     return pairs.where(gap <= MATCH_HOURS * MICROS_PER_HOUR)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millgauge.functions.arithmetic import exact_ratio
 from millgauge.operators.clusters import with_cluster
 from millgauge.operators.components import with_component
-from millgauge.operators.joins import lookup, salted_join
+from millgauge.operators.joins import lookup, salted_lookup, salted_pairs
 from millgauge.operators.ordering import Ordering
 from millgauge.sources.folders import (
     SCRATCH_SETTING,
@@ -89,9 +89,14 @@ def test_a_crowded_key_is_salted_whatever_its_bytes(session_with):
     settings |= {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.millgauge.sliceRows": "200"}
     spark = session_with(settings)
     rows = spark.range(12_000, numPartitions=12).selectExpr("if(id % 2 = 0, 0, id) AS key")
-    joined = salted_join(rows, spark.range(9_000).selectExpr("id AS key", "id + 1 AS value"), "key")
+    table = spark.range(9_000).selectExpr("id AS key", "id + 1 AS value")
+    joined = salted_lookup(rows, table, "key")
     assert joined.where("value = key + 1").count() == 10_500 and joined.count() == 12_000
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3_000
+    few = spark.range(100).withColumn("key", F.col("id") % 1)
+    pairs = salted_pairs(few, few.withColumnRenamed("id", "other"), "key")
+    assert pairs.count() == pairs.distinct().count() == 10_000
+    for result in (joined, pairs):
+        assert result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3_000
 
 
 def test_only_the_rows_of_crowded_groups_are_stored_for_slicing(session_with):

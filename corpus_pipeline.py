@@ -14,7 +14,7 @@ from millgauge.llm.line_quality import drop_low_quality
 from millgauge.llm.near_duplicates import drop_near_duplicates
 from millgauge.llm.queries import corpus_line_model, corpus_table
 from millgauge.llm.repeated_passages import cut_repeated_passages
-from millgauge.sources.folders import materialize
+from millgauge.sources.folders import materialized
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents, each reading what the last one wrote."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the corpus's documents.
+
+    Each stage's result is written as Parquet and read by the next, and freed once that has ended.
+    """
+
+    @materialized
+    def through(docs: DataFrame, stages: list) -> DataFrame:
+        *earlier, (_, last) = stages
+        return last(spark, through(docs, earlier) if earlier else docs, sf_dir)
+
+    return through(corpus_table(spark, sf_dir, "documents"), STAGES)

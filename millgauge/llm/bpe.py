@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from millgauge.llm.batches import Columns, with_fields
 from millgauge.llm.bpe_words import split_words
+from millgauge.llm.columns import valid_text
 from millgauge.llm.ragged import Ragged, find_sorted, offsets_of, spread
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -135,7 +136,8 @@ def encode(documents: DataFrame, codec: BytePairCodec, match_special: bool = Tru
     def token_ids(texts: pa.Array) -> Columns:
         return [codec.encode(texts, match_special).to_lists()]
 
-    return with_fields(documents, "text", token_ids, "token_ids array<int>", ENCODE_SLICE_BYTES)
+    fields = "token_ids array<int>"
+    return with_fields(documents, valid_text(), token_ids, fields, ENCODE_SLICE_BYTES)
 
 
 def decode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -163,4 +165,4 @@ def round_trip(documents: DataFrame, codec: BytePairCodec, packed: bool = False)
         return [as_bytes.to_binary() if packed else ids.to_lists(), codec.decode(ids)]
 
     fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
-    return with_fields(documents, "text", both, fields, ENCODE_SLICE_BYTES)
+    return with_fields(documents, valid_text(), both, fields, ENCODE_SLICE_BYTES)

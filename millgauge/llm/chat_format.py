@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.llm.batches import Columns, map_groups, span_lists
-from millgauge.llm.columns import text_or_empty
+from millgauge.llm.columns import valid_text
 from millgauge.llm.ragged import Ragged, offsets_of, spread
 from millgauge.operators.ordering import Ordering
 from millgauge.sources.folders import materialize
@@ -139,8 +139,8 @@ def format_chats(
             span_lists(starts, ends, np.searchsorted(lossy, chats)),
         ]
 
-    filled = (text_or_empty(name).alias(name) for name in ("role", "text"))
-    rows = _with_parts(turns.select("conv_id", "turn", *filled), turns_per_part)
+    filled = turns.select("conv_id", "turn", valid_text("role"), valid_text("text"))
+    rows = _with_parts(filled, turns_per_part)
     fields = (
         f"conv_id {rows.dtypes[0][1]}, part bigint, text string, "
         "loss_spans array<struct<start: bigint, end: bigint>>"

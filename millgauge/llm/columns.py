@@ -12,6 +12,11 @@ def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """The text with any broken UTF-8, which Spark lets pass and Arrow does not, as U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(column)).alias(column)
+
+
 def lower_ascii(text: Column | str) -> Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.llm.batches import Columns, map_slices
-from millgauge.llm.columns import boxed, let, unboxed
+from millgauge.llm.columns import boxed, let, unboxed, valid_text
 from millgauge.llm.hashing import AT_PUNCTUATION, padded, pattern_hashes, word_hashes
 from millgauge.llm.ragged import Ragged, spread
 from millgauge.sources.folders import materialize, materialized
@@ -145,14 +145,14 @@ def _matched_positions(overlap: Overlap) -> Column:
 
 @materialized
 def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text")
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), valid_text())
     n_needed = F.least("n_words", F.lit(overlap.window - overlap.max_substitutions))
     known = materialize(
         _seeds(items, overlap, _BEYOND_ITEM, lambda hashes: np.arange(len(hashes)))
         .groupBy("seed", F.col("context").alias("item_context"), n_needed.alias("n_needed"))
         .agg(F.min("id").alias("item_id"))
     )
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), valid_text())
     hits = _seeds(texts, overlap, _BEYOND_DOCUMENT, _bloom_filter(known)).join(known, "seed")
     matches = hits.select("id", "item_id", F.explode(_matched_positions(overlap)).alias("word"))
     return matches.groupBy("id").agg(

@@ -51,3 +51,15 @@ def test_a_corpus_without_any_text(spark, tmp_path, query, n_rows):
     rows = [(k,) for k in range(n_rows)]
     corpus = write_corpus(tmp_path, documents=rows, labels=rows, benchmark=rows, pages=rows)
     assert len(query(spark, corpus).collect()) == n_rows
+
+
+@pytest.mark.parametrize("query", CORPUS_QUERIES[:-1])
+def test_broken_utf8_stops_no_operator(spark, tmp_path, query):
+    corpus = write_corpus(tmp_path, labels=[(0, 1)], benchmark=[(0, "one two three " * 5)])
+    # Deliberately corrupted text, made up for the test.
+    broken = "repeat('one two ' || string(X'FF20C3'), 20)"
+    rows = spark.range(2).selectExpr("id AS doc_id", "id AS page_id", f"{broken} AS text")
+    rows = rows.selectExpr("*", "'http://' || text AS url", "text AS html")
+    for name in ("documents", "pages"):
+        rows.write.mode("overwrite").parquet(f"{corpus}/{name}.parquet")
+    assert query(spark, corpus).toArrow().num_rows == 2

@@ -129,7 +129,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
-    refresh(warehouse, arguments.landing, arguments.export, arguments.stages, arguments.strict)
+    options = (arguments.stages, arguments.strict, arguments.part_folders)
+    refresh(warehouse, arguments.landing, arguments.export, *options)
     if "export" in arguments.stages:
         dashboard_figures(spark, arguments.export).where("panel = 'kpi'").drop("panel").show()
 

@@ -37,13 +37,16 @@ def refresh(
 
     Failed tests are always recorded. With ``strict`` they also raise ``DataTestError``, which
     leaves the previous export in place. With ``part_folders``, a delivered ``TABLE.csv`` may also
-    be a folder of part files.
+    be a folder of part files. A delivery without any of the seven tables is refused, since it would
+    only empty the warehouse.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}.")
     spark = warehouse.spark
     if "load" in stages:
-        store_delivery(warehouse, Delivery(spark, landing, part_folders=part_folders))
+        delivery = Delivery(spark, landing, part_folders=part_folders)
+        delivery.require_files(*SOURCE_COLUMNS)
+        store_delivery(warehouse, delivery)
     if "build" in stages:
         warehouse.require_complete(RAW, SOURCE_COLUMNS)
         build_marts(warehouse, build_staging(warehouse, Plant(spark, warehouse.folder(RAW))))

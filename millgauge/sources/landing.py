@@ -98,10 +98,12 @@ class Delivery:
         files = listed_files(self._files)
         return files.select(self._table_name(F.col("path")).alias("table_name"))
 
-    def require_files(self) -> None:
-        """Raise ``FileNotFoundError`` if there is no CSV file at all."""
-        if self.listing.isEmpty():
-            raise FileNotFoundError(f"There is no CSV file under {self.landing}.")
+    def require_files(self, *tables: str) -> None:
+        """Raise ``FileNotFoundError`` if there is no CSV file, or none of any of ``tables``."""
+        files = self.listing.where(F.col("table_name").isin(*tables)) if tables else self.listing
+        if files.isEmpty():
+            wanted = "CSV file of a source table" if tables else "CSV file"
+            raise FileNotFoundError(f"There is no {wanted} under {self.landing}.")
 
     def _table_name(self, path: Column) -> Column:
         if self._part_folders:

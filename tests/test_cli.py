@@ -41,6 +41,8 @@ def test_a_strict_refresh_ends_with_the_failed_tests(spark, plant_dir, tmp_path,
     plant = Plant(spark, plant_dir(production_runs=[run(None)]))
     write_tables(spark, plant.tables(), f"{tmp_path}/in")
     folders = f"--landing {tmp_path}/in --warehouse {tmp_path}/kept --export {tmp_path}/out"
+    assert main(f"refresh {folders}".split()) == 1
+    assert "no CSV file of a source table" in capsys.readouterr().err
     assert main(f"refresh {folders} --strict --part-folders".split()) == 1
     assert "not_null on fct_production.run_id" in capsys.readouterr().err
 

@@ -18,8 +18,10 @@ from millgauge.reports.dashboard import dashboard_cross_filter
 from millgauge.reports.selections import Selection
 from millgauge.sources.plant import Plant
 from millgauge.sources.warehouse import AUDIT, MARTS, RAW, Warehouse
-from tests.comparison import assert_rows, rows_of
-from tests.plants import run, run_scoring, stop, write_plant
+from millgauge.statements import statement
+from tests.comparison import assert_rows, rows_of, run_sql
+from tests.plants import read_rows, run, run_scoring, stop, write_plant
+from tests.test_csv_loading import read_by_hand
 
 NO_SOURCE = {}
 SUNDAY = date(2024, 3, 3)
@@ -141,3 +143,26 @@ def test_sites_share_the_marts_but_not_their_ids(spark, plant_dir, warehouse):
     assert warehouse.table(AUDIT, "site_test_results").count() == 4 * 24
     machines = warehouse.table(MARTS, "site_dim_machines").groupBy("site").count()
     assert_rows(machines, [(None, 2), ("east", 3)])
+
+
+def figures_of_one_plant(folder: str) -> tuple:
+    sql = f"""
+        WITH machines AS (
+            SELECT machine_id, max(COLUMNS(* EXCLUDE machine_id)) FROM machines GROUP BY 1
+        ), downtime_reasons AS (
+            SELECT reason_id, max(COLUMNS(* EXCLUDE reason_id)) FROM downtime_reasons GROUP BY 1
+        )
+        SELECT count(*), (SELECT count(*) FROM downtime_events),
+               ifnull(sum(good_count), 0), ifnull(sum(unplanned_downtime_min), 0),
+               avg(availability), avg(performance), avg(quality), avg(oee)
+        FROM ({statement("fct_production")})"""
+    n_failed = sum(not test[-1] for test in run_sql(statement("quality_report"), folder)[1])
+    return (*run_sql(sql, folder)[1][0], n_failed)
+
+
+def test_each_sample_site_has_the_figures_of_a_plant_of_its_own(spark, small_dir, plant_dir):
+    loaded, expected = read_by_hand(small_dir)[0], [(None, *figures_of_one_plant(small_dir))]
+    for site in {file["folder"] for file in read_rows(small_dir, "export_files")}:
+        own = {table: [row[1:] for row in rows if row[0] == site] for table, rows in loaded.items()}
+        expected.append((site, *figures_of_one_plant(plant_dir(**own))))
+    assert_rows(site_consolidation(spark, small_dir).drop("oee_rank"), expected)

@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millgauge.llm import minhash
@@ -79,9 +79,13 @@ def _prefixes(originals: DataFrame, min_collisions: int) -> DataFrame:
 
 
 def _postings(prefixes: DataFrame, block_documents: int) -> DataFrame:
-    """The prefix lists of two or more: ``token``, ``doc_id``, its ``load``, and ``n_blocks``."""
+    """The entries of the prefix lists of two or more, with the ``n_blocks`` that their list fills.
+
+    An entry has ``token``, ``doc_id``, the token's ``place`` in the prefix and the text's ``load``.
+    """
     load = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_documents // 2))
-    postings = prefixes.select(F.explode("prefix").alias("token"), "doc_id", load.alias("load"))
+    entries = F.posexplode("prefix").alias("place", "token")
+    postings = prefixes.select(entries, "doc_id", load.alias("load"))
     lists = (
         postings.groupBy("token")
         .agg(F.count("*").alias("n"), F.ceil(F.sum("load") / block_documents).alias("n_blocks"))
@@ -95,8 +99,14 @@ def _random_block(n_blocks: Column | str, *salts: str) -> Column:
 
 
 def _tiles_within_blocks(postings: DataFrame) -> DataFrame:
-    """A short list as one tile. A long one is dealt twice, so that its blocks interlock."""
-    dealt = postings.withColumn("deal", F.explode(F.expr("sequence(1, least(n_blocks, 2))")))
+    """A short list as one tile, and a long one in random blocks.
+
+    A pair is compared only in its first common list. So that the blocks of a crowd still interlock,
+    each document is dealt twice in the first of its long lists.
+    """
+    first_long = F.min(F.expr("if(n_blocks > 1, place, NULL)")).over(Window.partitionBy("doc_id"))
+    counted = postings.withColumn("n_deals", F.when(F.col("place") == first_long, 2).otherwise(1))
+    dealt = counted.withColumn("deal", F.explode(F.sequence(F.lit(1), "n_deals")))
     tile = F.xxhash64("token", "deal", _random_block("n_blocks", "deal"))
     own = F.col("doc_id")
     return dealt.select(tile.alias("tile"), "token", own, own.alias("side"), own.alias("group"))

@@ -3,13 +3,14 @@
 import random
 from itertools import combinations
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from millgauge.llm import minhash
+from millgauge.llm import minhash, near_duplicates
 from millgauge.llm.minhash import Similarity
 from millgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from millgauge.llm.queries import near_duplicate_components
@@ -48,6 +49,15 @@ def test_crowds_chains_and_borderline_pairs_equal_all_pairs(spark, similarity, b
     assert_rows(found, all_pairs(texts, similarity))
 
 
+def test_a_crowd_is_connected_without_meeting_across_its_blocks(spark):
+    rng = random.Random(6)
+    base = prose(rng, 400)
+    crowd = documents(spark, [edited(rng, base, 1) for _ in range(600)])
+    with patch.object(near_duplicates, "_confirmed", wraps=near_duplicates._confirmed) as confirmed:
+        found = near_duplicate_groups(crowd, block_documents=32)
+    assert found.where("component_id = 0").count() == 600 and confirmed.call_count == 1
+
+
 def test_a_pair_exactly_at_the_limit_is_linked_and_one_below_is_not(spark):
     texts = [" ".join(f"{kind}{k}" for k in range(n)) for kind, n in zip("aabb", (20, 17, 20, 16))]
     found = near_duplicate_groups(documents(spark, texts), Similarity(1, 85))

@@ -7,7 +7,9 @@ anchors of two or more documents; any other window is unique and need not move.
 have the same route, and the passage travels in one piece to where its copies go.
 
 Each shard reports an anchor once, however many documents hold it. Anchors are cut to 32 bits within
-their bucket. A collision only sends a piece along for nothing.
+their bucket. A collision only sends a piece along for nothing. What passes between one shard and
+one bucket is a *pack* of fixed-width records. In a large corpus packs are many and tiny, so they
+are only slices of one buffer and never handled one by one.
 """
 
 from collections.abc import Iterator
@@ -15,11 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgauge.llm.batches import Columns, each_run, table_maker
+from millgauge.llm.batches import Columns, table_maker
 from millgauge.llm.hashing import mix, rolling_hashes
 from millgauge.llm.ragged import Ragged, find_sorted, run_offsets
 
@@ -30,6 +31,11 @@ _ANCHOR_SHARE = 0.64
 _PAGE_BYTES = 4096
 _MAX_PIECE_WINDOWS = 1 << 16
 
+# A sighting's page number may wrap around in a huge shard. Two pages then share a route.
+_SIGHTING = np.dtype([("anchor", "<u4"), ("value", "<u2")])
+_ROUTE = np.dtype([("anchor", "<u4"), ("value", "<i8")])
+_PACK_FIELDS = "bucket bigint, shard bigint, pack binary"
+
 
 class _Runs(NamedTuple):
     """Stretches of a shard's windows that have one anchor and lie in one document."""
@@ -67,27 +73,21 @@ def _anchor_runs(texts: Ragged, width: int, n_buckets: int) -> Iterator[_Runs]:
         yield _Runs(anchors[fits], rows[fits], starts[fits], ends[fits])
 
 
-def _pack(anchors: np.ndarray, values: np.ndarray) -> bytes:
-    """Sorted anchors with a number each, in about four bytes: gaps, in byte planes, compressed."""
-    numbers = np.column_stack([np.diff(anchors, prepend=0), values])
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(numbers.nbytes)
-    blocks = [
-        compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in numbers.view(np.uint8).T
-    ]
-    return b"".join([*blocks, compressor.flush()])
+def _pack(anchors: np.ndarray, shards: np.ndarray, values: np.ndarray, record: np.dtype) -> Columns:
+    """A row with the :data:`_PACK_FIELDS` for each run of anchors of one bucket and shard."""
+    records = np.empty(len(anchors), record)
+    records["anchor"], records["value"] = anchors, values
+    borders = run_offsets(anchors >> 32, shards)
+    packs = Ragged(records.view(np.uint8), borders * record.itemsize)
+    return [anchors[borders[:-1]] >> 32, shards[borders[:-1]], packs.to_binary()]
 
 
-def _unpack(packs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The anchors and numbers of all packs, one pack after the other, and the packs' sizes."""
-    parts = []
-    for pack in packs.to_pylist():
-        planes = np.frombuffer(zstandard.decompress(pack), np.uint8).reshape(16, -1)
-        numbers = planes.T.copy().view(np.int64)
-        numbers[:, 0] = np.cumsum(numbers[:, 0])
-        parts.append(numbers)
-    anchors, values = np.concatenate([np.empty((0, 2), np.int64), *parts]).T.copy()
-    return anchors, values, [len(part) for part in parts]
+def _unpack(rows: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors, shards and values that went into :func:`_pack`, one pack after the other."""
+    packs = Ragged.of_bytes(rows["pack"].combine_chunks())
+    records, sizes = packs.values.view(record), packs.lengths // record.itemsize
+    buckets, shards = (np.repeat(rows[name].to_numpy(), sizes) for name in ("bucket", "shard"))
+    return buckets << 32 | records["anchor"], shards, records["value"].astype(np.int64)
 
 
 def _in_order(shard: pa.Table) -> tuple[pa.Table, Ragged]:
@@ -106,14 +106,12 @@ def _report(shard: pa.Table, width: int, n_buckets: int) -> Columns:
     first, last = np.minimum.reduceat(order, borders), np.maximum.reduceat(order, borders)
     anchors, sightings = anchors[first], starts[first] // _PAGE_BYTES << 1
     sightings |= rows[first] != rows[last]
-    packs = {bucket: _pack(anchors[at], sightings[at]) for bucket, at in each_run(anchors >> 32)}
-    return [list(packs), shard["shard"][:1].to_pylist() * len(packs), list(packs.values())]
+    return _pack(anchors, np.full(len(anchors), shard["shard"][0].as_py()), sightings, _SIGHTING)
 
 
 def _census(reports: pa.Table) -> Columns:
     """Per shard, those of a bucket's anchors that several rows hold, with their routes."""
-    anchors, sightings, sizes = _unpack(reports["pack"])
-    shards = np.repeat(reports["shard"].to_numpy(), sizes)
+    anchors, shards, sightings = _unpack(reports, _SIGHTING)
     order = np.argsort(anchors)
     borders = run_offsets(anchors[order])
     n_shards = np.diff(borders)
@@ -121,15 +119,14 @@ def _census(reports: pa.Table) -> Columns:
     is_shared = (n_shards > 1) | (sightings[order[borders[:-1]]] & 1 == 1)
     routes = np.empty_like(anchors)
     routes[order] = np.repeat(np.where(is_shared, first_pages, -1), n_shards)
-    anchors, shards, routes = (values[routes >= 0] for values in (anchors, shards, routes))
-    packs = {shard: _pack(anchors[at], routes[at]) for shard, at in each_run(shards)}
-    return [list(packs), list(packs.values())]
+    has_route = routes >= 0
+    return _pack(anchors[has_route], shards[has_route], routes[has_route], _ROUTE)
 
 
 def _cut_pieces(shard: pa.Table, answers: pa.Table, width: int, n_buckets: int) -> Columns:
     """The longest stretches of a shard's windows that take one route, with their bytes."""
     shard, texts = _in_order(shard)
-    shared, all_routes, _ = _unpack(answers["pack"])
+    shared, _, all_routes = _unpack(answers, _ROUTE)
     order = np.argsort(shared)
     shared, all_routes = shared[order], all_routes[order]
     pieces = [np.empty((4, 0), np.int64)]
@@ -157,14 +154,12 @@ def shared_pieces(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     n_shards = max(n_bytes // shard_bytes + 1, texts.sparkSession.sparkContext.defaultParallelism)
     sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "version"), F.lit(n_shards)))
 
-    report_fields = "bucket bigint, shard bigint, pack binary"
-    answer_fields = "shard bigint, pack binary"
-    as_report, as_answer, as_pieces = map(table_maker, (report_fields, answer_fields, PIECE_FIELDS))
+    as_packs, as_pieces = table_maker(_PACK_FIELDS), table_maker(PIECE_FIELDS)
     reports = sharded.groupBy("shard").applyInArrow(
-        lambda shard: as_report(_report(shard, width, n_shards)), report_fields
+        lambda shard: as_packs(_report(shard, width, n_shards)), _PACK_FIELDS
     )
     answers = reports.groupBy("bucket").applyInArrow(
-        lambda bucket: as_answer(_census(bucket)), answer_fields
+        lambda bucket: as_packs(_census(bucket)), _PACK_FIELDS
     )
     answered = sharded.groupBy("shard").cogroup(answers.groupBy("shard"))
     return answered.applyInArrow(

@@ -1,7 +1,6 @@
 """Running NumPy code on Spark's Arrow batches, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,13 +71,16 @@ def with_fields(
 
 
 def map_slices(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], fields: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Columns],
+    fields: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows with the columns ``fields`` that ``compute`` makes of each slice of ``rows``."""
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, slice_bytes):
             yield _record_batch(compute(part), schema)
 
     return rows.mapInArrow(run, fields)
@@ -125,9 +127,3 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.
     """Lists of ``(start, end)``, list ``i`` holding the spans from ``offsets[i]`` on."""
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
-
-
-def each_run(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each run of equal ``keys``, as the key and the slice that it takes up."""
-    for start, end in pairwise(run_offsets(keys)):
-        yield int(keys[start]), slice(start, end)

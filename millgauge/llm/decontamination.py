@@ -4,6 +4,10 @@ Both sides are hashed under *spaced seeds*, masks that ignore some word position
 2002). The hashes are joined, and the words around each hit are compared. Before the join, a Bloom
 filter of bounded size discards nearly all training hashes where they are made, so no text and very
 few hashes are shuffled. A benchmark that overfills the filter costs time, never a result.
+
+A seed is *crowded* if the benchmark has it in many wordings, as where its items share a template.
+Its hits are not compared with each of these. Both sides *complete* it instead, in every way that
+would suffice for a leak, and a completed seed has one wording. So a hit costs a bounded amount.
 """
 
 import operator
@@ -18,10 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgauge.llm.batches import Columns, map_slices
+from millgauge.llm.batches import SLICE_BYTES, Columns, map_slices
 from millgauge.llm.columns import boxed, let, unboxed, valid_text
-from millgauge.llm.hashing import AT_PUNCTUATION, padded, pattern_hashes, word_hashes
+from millgauge.llm.hashing import (
+    AT_PUNCTUATION,
+    mix,
+    multipliers,
+    padded,
+    pattern_hashes,
+    word_hashes,
+)
 from millgauge.llm.ragged import Ragged, spread
+from millgauge.operators.joins import absent_from, present_in
 from millgauge.sources.folders import materialize, materialized
 
 # The filter has slots of 64 bits, 32 MiB at most. A seed sets a few bits in one slot.
@@ -30,6 +42,9 @@ _MAX_SLOT_BITS, _SPARE_SLOT_BITS, _BITS_PER_SEED = 22, 3, 5
 # What lies beyond the ends of a text, and so equals nothing on the other side.
 _BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
 
+# Gives the indices of those hashes that are worth a row.
+_Choice = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -64,6 +79,23 @@ class Overlap:
         """How many words before a hit its window can begin."""
         return self.window - 1 - min(places[-1] for places in self.places)
 
+    @property
+    def min_equal(self) -> int:
+        """How many words of a window must match."""
+        return self.window - self.max_substitutions
+
+    def completions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sets of words around a hit that can make a leak, and per mask those that include it.
+
+        A set is a row of flags. It is a window less the substitutions, or a whole short item.
+        """
+        sets = set()
+        for first in range(self.lead + 1):
+            sets.update(combinations(range(first, first + self.window), self.min_equal))
+            sets.update(tuple(range(first, first + n)) for n in range(1, self.min_equal))
+        flags = np.array([np.isin(np.arange(self.lead + self.window), x) for x in sorted(sets)])
+        return flags, np.array([flags[:, self.lead :][:, x].all(axis=1) for x in self.places])
+
 
 def _words(texts: pa.Array) -> Ragged:
     """Hashes of the lower-cased runs of letters and digits."""
@@ -71,9 +103,16 @@ def _words(texts: pa.Array) -> Ragged:
     return word_hashes(Ragged.of_bytes(plain), AT_PUNCTUATION)
 
 
-def _seeds(
-    texts: DataFrame, overlap: Overlap, filler: int, choose: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
+def _every(hashes: np.ndarray) -> np.ndarray:
+    return np.arange(len(hashes))
+
+
+def _context_lists(contexts: np.ndarray) -> pa.Array:
+    n_rows, width = contexts.shape
+    return Ragged(contexts.ravel().view(np.int64), np.arange(n_rows + 1) * width).to_lists()
+
+
+def _seeds(texts: DataFrame, overlap: Overlap, filler: int, choose: _Choice) -> DataFrame:
     """The seeds of ``texts`` (``id``, ``text``) at the indices that ``choose`` picks."""
     around = np.arange(-overlap.lead, overlap.window)
 
@@ -81,27 +120,62 @@ def _seeds(
         words = _words(rows["text"])
         flat, starts = padded(words, overlap.window, filler)
         found = []
-        for places in overlap.places:
+        for mask, places in enumerate(overlap.places):
             at = spread(starts, np.maximum(words.lengths - places[-1], 0))
             hashes = pattern_hashes(flat, places)[at]
             chosen = choose(hashes)
-            found.append(np.stack([hashes[chosen].view(np.int64), at[chosen]]))
-        hashes, at = np.concatenate(found, axis=1)
+            masks = np.full(len(chosen), mask)
+            found.append(np.stack([hashes[chosen].view(np.int64), masks, at[chosen]]))
+        hashes, masks, at = np.concatenate(found, axis=1)
         owners = np.searchsorted(starts, at, "right") - 1
-        contexts = flat.view(np.int64)[at[:, None] + around].ravel()
         return [
             hashes,
-            Ragged(contexts, np.arange(len(at) + 1) * len(around)).to_lists(),
+            _context_lists(flat[at[:, None] + around]),
+            masks,
             rows["id"].take(owners),
             at - starts[owners],
             words.lengths[owners],
         ]
 
-    fields = "seed bigint, context array<bigint>, id bigint, position bigint, n_words bigint"
+    fields = (
+        "seed bigint, context array<bigint>, mask int, id bigint, position bigint, n_words bigint"
+    )
     return map_slices(texts, seeds, fields)
 
 
-def _bloom_filter(seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+def _completed(
+    seeds: DataFrame, crowded: DataFrame, overlap: Overlap, filler: int, choose: _Choice
+) -> DataFrame:
+    """``seeds``, with each ``crowded`` one replaced by its completions that ``choose`` picks.
+
+    The context of a completion shows only the words that it hashes.
+    """
+    flags, includes_mask = overlap.completions()
+    factors = multipliers(flags.shape[1])
+    carried = seeds.drop("seed", "context").columns
+
+    def complete(rows: pa.RecordBatch) -> Columns:
+        words = Ragged.of_lists(rows["context"]).values.view(np.uint64).reshape(len(rows), -1)
+        owners, sets = np.nonzero(includes_mask[rows["mask"].to_numpy()])
+        contexts = np.where(flags[sets], words[owners], np.uint64(filler))
+        hashes = mix(np.einsum("ij,ij,j->i", contexts, flags[sets], factors))
+        chosen = choose(hashes)
+        others = rows.select(carried).take(owners[chosen]).columns
+        return [hashes[chosen].view(np.int64), _context_lists(contexts[chosen]), *others]
+
+    due = present_in(seeds, crowded, "seed").select("seed", "context", *carried)
+    slice_bytes = SLICE_BYTES // includes_mask.sum(axis=1).max()
+    completed = map_slices(due, complete, due.schema.toNullable().toDDL(), slice_bytes)
+    return absent_from(seeds, crowded, "seed").unionByName(completed)
+
+
+def _wordings(seeds: DataFrame) -> DataFrame:
+    """The benchmark's ``seeds``, each stored once per context with the first item that has it."""
+    alike = seeds.groupBy("seed", "context", "n_needed")
+    return materialize(alike.agg(F.min("mask").alias("mask"), F.min("id").alias("id")))
+
+
+def _bloom_filter(seeds: DataFrame) -> _Choice:
     """A function that gives the indices of those hashes that may be among the ``seeds``."""
     slot_bits = min(seeds.count().bit_length() + _SPARE_SLOT_BITS, _MAX_SLOT_BITS)
     shifts = range(0, 6 * _BITS_PER_SEED, 6)
@@ -144,37 +218,50 @@ def _matched_positions(overlap: Overlap) -> Column:
 
 
 @materialized
-def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _leaks(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap, max_wordings: int
+) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), valid_text())
-    n_needed = F.least("n_words", F.lit(overlap.window - overlap.max_substitutions))
-    known = materialize(
-        _seeds(items, overlap, _BEYOND_ITEM, lambda hashes: np.arange(len(hashes)))
-        .groupBy("seed", F.col("context").alias("item_context"), n_needed.alias("n_needed"))
-        .agg(F.min("id").alias("item_id"))
-    )
     texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), valid_text())
-    hits = _seeds(texts, overlap, _BEYOND_DOCUMENT, _bloom_filter(known)).join(known, "seed")
-    matches = hits.select("id", "item_id", F.explode(_matched_positions(overlap)).alias("word"))
-    return matches.groupBy("id").agg(
+    n_needed = F.least("n_words", F.lit(overlap.min_equal))
+    known = _wordings(_seeds(items, overlap, _BEYOND_ITEM, _every).withColumn("n_needed", n_needed))
+    hits = _seeds(texts, overlap, _BEYOND_DOCUMENT, _bloom_filter(known))
+
+    crowded = materialize(known.groupBy("seed").count().where(F.col("count") > max_wordings))
+    if not crowded.isEmpty():
+        known = _wordings(_completed(known, crowded, overlap, _BEYOND_ITEM, _every))
+        hits = materialize(hits)
+        hits = _completed(hits, crowded, overlap, _BEYOND_DOCUMENT, _bloom_filter(known))
+
+    known = known.selectExpr("seed", "context AS item_context", "n_needed", "id AS item_id")
+    word = F.explode(_matched_positions(overlap)).alias("word")
+    matches = hits.join(known, "seed").select("id", "item_id", word)
+    sources = matches.groupBy("id", "word").agg(F.min("item_id").alias("item_id"))
+    return sources.groupBy("id").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.sort_array(F.collect_set("word")).alias("leaked_words"),
+        F.sort_array(F.collect_list("word")).alias("leaked_words"),
     )
 
 
 def flag_contamination(
-    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    overlap: Overlap = Overlap(),
+    max_wordings: int = 256,
 ) -> DataFrame:
     """Add ``item_ids``, ``leaked_words`` and ``contaminated`` to rows of ``doc_id`` and ``text``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared without case and punctuation.
     ``leaked_words`` are the positions, from 0, of the matching words, and ``item_ids`` the items
-    that they come from; of items with the same wording there, the first stands for all.
+    that they come from; where a word matches several items, the first stands for all.
 
     Null and empty texts match nothing. Items without an id count but are not listed. Rows with the
-    same ``doc_id``, null included, share their findings.
+    same ``doc_id``, null included, share their findings. A seed with more than ``max_wordings`` is
+    crowded, which changes the work and not the result.
     """
     found = F.col("contaminated")
-    leaks = _leaks(documents, benchmark, overlap).select(F.struct("*").alias("contaminated"))
+    leaks = _leaks(documents, benchmark, overlap, max_wordings)
+    leaks = leaks.select(F.struct("*").alias("contaminated"))
     is_own = found["id"].eqNullSafe(F.col("doc_id"))
     none = F.array().cast("array<bigint>")
     lists = {name: F.coalesce(found[name], none) for name in ("item_ids", "leaked_words")}

@@ -61,6 +61,30 @@ def test_leaks_equal_all_alignments_even_with_a_full_filter(spark, monkeypatch,
     assert 50 < sum(row.contaminated for row in found.values()) < 180
 
 
+@pytest.mark.parametrize("max_wordings", [256, 3, 0])
+def test_items_with_one_template_leak_alike_whether_or_not_seeds_are_crowded(spark, max_wordings):
+    rng = random.Random(21)
+    template = prose(rng, 12).split()
+
+    def item() -> str:
+        shared = " ".join(template[: rng.choice([7, 9, 10, 12])])
+        return f"{prose(rng, rng.choice([0, 1, 5]))} {shared} {prose(rng, rng.choice([1, 2, 8]))}"
+
+    items = [item() for _ in range(40)]
+    quoted = [rng.choice([item(), rng.choice(items)]) for _ in range(120)]
+    texts = [f"{prose(rng, rng.randrange(3))} {edited(rng, x, rng.randrange(3))}" for x in quoted]
+    benchmark = table(spark, enumerate(items), ITEMS)
+    found = by_id(flag_contamination(documents(spark, texts), benchmark, max_wordings=max_wordings))
+    for doc_id, text in enumerate(texts):
+        first_items = {}
+        for item_id, wording in enumerate(items):
+            for word in aligned_words(words_of(text), words_of(wording)):
+                first_items.setdefault(word, item_id)
+        assert found[doc_id].leaked_words == sorted(first_items)
+        assert found[doc_id].item_ids == sorted(set(first_items.values()))
+    assert 30 < sum(row.contaminated for row in found.values()) < 100
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask survives"):
         Overlap(masks=("1111111",))

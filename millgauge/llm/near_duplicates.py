@@ -223,6 +223,14 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of the one document that stays of each group, and those without an id."""
+    """The one document that stays of each group, and all rows without an id.
+
+    Of rows that repeat both id and text, one stays. Only repeated ids are shuffled for that.
+    """
     dropped = near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id")
-    return documents.join(materialize(dropped), "doc_id", "left_anti")
+    kept = documents.join(materialize(dropped), "doc_id", "left_anti")
+    repeated = materialize(documents.groupBy("doc_id").count().where("count > 1").dropna())
+    if repeated.isEmpty():
+        return kept
+    collapsed = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").union(collapsed)

@@ -75,12 +75,12 @@ def test_collisions_follow_the_binomial_law_that_sets_the_threshold():
 
 def test_repeated_rows_missing_ids_and_extra_columns(spark):
     rows = [(-5, "a b c"), (-5, "a b c"), (2**62, "A b  c"), (None, "a b c"), (7, "x"), (7, "y")]
-    given = cluttered(with_ids(spark, rows), "kept", "component_id")
+    given = cluttered(with_ids(spark, rows), "kept", "component_id", "count")
     expected = [(-5, 1, -5, True), (2**62, 1, -5, False), (7, 1, 7, True)]
     assert_rows(near_duplicate_groups(given), expected)
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
-    assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[0] != 2**62])
+    assert_rows(kept.select("doc_id", "text"), [rows[0], *rows[3:]])
 
 
 def test_the_sample_corpus_gives_the_stated_groups(spark, small_dir):

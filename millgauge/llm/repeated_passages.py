@@ -6,20 +6,24 @@ which is the text that prefix-free parsing sorts well (see :mod:`millgauge.llm.s
 its suffix array equal windows are neighbours, and all but those of the first document go.
 
 A partition that is too large is salted. Each part then removes what it can by itself, and only the
-windows that are the first in their part meet again, grouped by their bytes.
+windows that are the first in their part meet again, in a further suffix array. If that no longer
+halves them, they hardly repeat, and what is left is grouped by its bytes.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgauge.llm.anchors import shared_pieces
+from millgauge.llm.anchors import PIECE_FIELDS, shared_pieces
 from millgauge.llm.batches import Columns, map_groups
 from millgauge.llm.columns import boxed, let, text_or_empty, unboxed
 from millgauge.llm.ragged import Ragged
 from millgauge.llm.suffix_arrays import equal_windows
 from millgauge.operators.joins import lookup
+from millgauge.operators.rows import stack
 from millgauge.sources.folders import materialize, materialized
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -43,14 +47,14 @@ def _sorted_out(pieces: DataFrame, width: int, sort_bytes: int) -> DataFrame:
         owners = texts.rows_at(starts)
         shifts = (rows["start"].to_numpy() - texts.starts)[owners]
         contents = texts.spans(starts, np.where(is_open[starts], ends, starts)).to_binary()
-        names = (rows[name].take(owners) for name in ("doc_id", "version"))
-        return [*names, starts + shifts, ends + shifts, contents]
+        names = (rows[name].take(owners) for name in ("route", "doc_id", "version"))
+        return [*names, starts + shifts, contents, ends + shifts]
 
     n_salts = F.ceil(F.sum(F.length("content")) / sort_bytes).alias("n_salts")
     crowded = pieces.groupBy("route").agg(n_salts).where("n_salts > 1")
     salt = F.pmod(F.xxhash64("doc_id", "start"), "n_salts")
     salted = pieces.join(materialize(crowded), "route", "left").withColumn("salt", salt)
-    fields = "doc_id bigint, version bigint, start bigint, end bigint, content binary"
+    fields = f"{PIECE_FIELDS}, end bigint"
     return map_groups(salted.drop("n_salts"), ["route", "salt"], [], judge, fields)
 
 
@@ -88,10 +92,16 @@ def _union(spans: Column) -> Column:
 @materialized
 def _repeated_spans(texts: DataFrame, width: int, shard_bytes: int, sort_bytes: int) -> DataFrame:
     pieces = materialize(shared_pieces(texts, width, shard_bytes))
-    judged = materialize(_sorted_out(pieces, width, sort_bytes))
-    is_decided = F.length("content") == 0
-    spans = judged.where(is_decided).drop("content")
-    spans = spans.unionByName(_settled(judged.where(~is_decided), width))
+    is_decided, found, n_bytes = F.length("content") == 0, [], math.inf
+    while n_bytes:
+        judged = materialize(_sorted_out(pieces, width, sort_bytes))
+        found.append(judged.where(is_decided).drop("route", "content"))
+        pieces, n_before = judged.where(~is_decided).drop("end"), n_bytes
+        n_bytes = pieces.agg(F.sum(F.length("content"))).first()[0] or 0
+        if 2 * n_bytes > n_before:
+            found.append(_settled(pieces, width))
+            break
+    spans = stack(found)
     by_text = spans.repartition("doc_id", "version").groupBy("doc_id", "version")
     listed = by_text.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return listed.withColumn("spans", _union(F.col("spans")))

@@ -14,6 +14,7 @@ from millgauge.llm.repeated_passages import cut_repeated_passages, remove_repeat
 from millgauge.llm.suffix_arrays import suffix_array
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, prose, sample_rows, with_ids
+from tests.plans import work_done
 
 
 def plain_removal(texts: list[str | None], width: int) -> list[tuple[list, bytes]]:
@@ -77,3 +78,12 @@ def test_the_sample_corpus_loses_exactly_its_repeats(spark, small_dir):
         for n in [len(row["text"].encode())]
     ]
     assert_rows(passage_removals(spark, small_dir), expected)
+
+
+def test_a_crowd_of_copies_is_settled_without_a_row_for_each_window(spark):
+    texts = [prose(random.Random(5), 300)] * 200
+    with work_done(spark) as work:
+        found = by_id(remove_repeated_passages(documents(spark, texts), sort_bytes=20_000))
+    for doc_id, (spans, kept) in enumerate(plain_removal(texts, 50)):
+        assert (found[doc_id].removed_spans, found[doc_id].kept_bytes) == (spans, kept)
+    assert 0 < work["shuffleWriteRecords"] < 8 * len(texts)

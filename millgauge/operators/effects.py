@@ -15,20 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.operators.joins import lookup, with_overall
-from millgauge.operators.rows import complete, stack
+from millgauge.operators.linear_systems import (
+    MAX_STEPS,
+    TOLERANCE,
+    NoConvergenceError,
+    solve_in_blocks,
+)
+from millgauge.operators.rows import complete
 from millgauge.settings import LOCAL_SOLVE_ENTRIES
-from millgauge.sources.folders import materialize, materialized
+from millgauge.sources.folders import materialize
 
 OVERALL = "overall"
 
-# Conjugate gradients stop once the squared residual has shrunk by this factor.
-TOLERANCE = 1e-12
-MAX_STEPS = 2_000
-STEPS_PER_STORE = 3
-
-
-class NoConvergenceError(ArithmeticError):
-    """The solver did not reach its tolerance."""
+# A system that is solved on the cluster has a block for about every so many coefficients.
+BLOCK_ENTRIES = 1_000_000
 
 
 def with_summed_effects(
@@ -51,7 +51,7 @@ def fit_effects(rows: DataFrame, factors: Sequence[str], target: str, penalty: f
     their own squares, which pulls the effect of a level with few rows towards zero.
 
     One pass reduces the rows to the normal equations: how often two levels occur together. These
-    are solved in memory if they are few, and by repeated joins if not.
+    are solved in memory if they are few, and in blocks on the cluster if not.
     """
     entries = materialize(_co_occurrences(rows, factors, target))
     is_overall, is_diagonal = F.col("a") == OVERALL, F.col("a") == F.col("b")
@@ -64,8 +64,10 @@ def fit_effects(rows: DataFrame, factors: Sequence[str], target: str, penalty: f
         (F.col("n_rows") + float(penalty)).alias("diagonal"),
         (F.col("summed") - F.col("n_rows") * (mean or 0.0)).alias("residual"),
     )
-    is_small = n_entries <= LOCAL_SOLVE_ENTRIES.get(rows.sparkSession)
-    solved = (_solve_in_memory if is_small else _solve_by_joins)(levels, links)
+    if n_entries <= LOCAL_SOLVE_ENTRIES.get(rows.sparkSession):
+        solved = _solve_in_memory(levels, links)
+    else:
+        solved = solve_in_blocks(levels, links, n_entries // BLOCK_ENTRIES + 2)
     parts = F.split("a", "=", 2)
     return entries.where(is_diagonal).join(solved, "a", "left").select(
         parts[0].alias("factor"),
@@ -109,59 +111,3 @@ def _solve_in_memory(levels: DataFrame, links: DataFrame) -> DataFrame:
         error, last_error = residual @ (residual / diagonal), error
         direction = residual / diagonal + error / last_error * direction
     raise NoConvergenceError(f"The effects have not settled after {MAX_STEPS} steps.")
-
-
-@materialized
-def _solve_by_joins(levels: DataFrame, links: DataFrame) -> DataFrame:
-    """The same method with the vectors as columns: one join and one action per step.
-
-    The links are partitioned and cached once, so a step shuffles only vectors. Those are cached
-    from step to step and stored every few steps, which bounds both the plan and what a lost
-    executor costs.
-    """
-    diagonal, residual, direction, response = map(
-        F.col, ("diagonal", "residual", "direction", "response")
-    )
-    vectors = ("diagonal", "residual", "effect", "direction", "response")
-    pairs = ((residual, residual), (residual, response), (response, response))
-    products = [F.sum(direction * response), *(F.sum(x * y / diagonal) for x, y in pairs)]
-    state = levels.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
-    next_error = first_error = state.agg(F.sum(residual * direction)).first()[0] or 0.0
-
-    both_ways = links.union(links.select("b", "a", "n_rows"))
-    links, cached = both_ways.repartition("b").sortWithinPartitions("b").persist(), []
-    try:
-        for step in range(1, MAX_STEPS + 1):
-            if next_error <= first_error * TOLERANCE:
-                return materialize(state.select("a", "effect"))
-            pulls = links.join(state.select(F.col("a").alias("b"), direction), "b")
-            parts = [
-                pulls.select("a", (F.col("n_rows") * direction).alias("response")),
-                state.withColumn("response", diagonal * direction),
-            ]
-            state = stack(parts).groupBy("a").agg(*(F.sum(v).alias(v) for v in vectors))
-            if step % STEPS_PER_STORE:
-                cached.append(state.persist())
-            else:
-                state = materialize(state)
-                _release(cached)
-
-            curvature, error, overlap, strength = state.agg(*products).first()
-            stride = error / curvature
-            next_error = error - 2 * stride * overlap + stride**2 * strength
-            left = residual - stride * response
-            state = state.withColumns(
-                {
-                    "effect": F.col("effect") + stride * direction,
-                    "residual": left,
-                    "direction": left / diagonal + next_error / error * direction,
-                }
-            )
-    finally:
-        _release([links, *cached])
-    raise NoConvergenceError(f"The effects have not settled after {MAX_STEPS} steps.")
-
-
-def _release(cached: list[DataFrame]) -> None:
-    while cached:
-        cached.pop().unpersist()

@@ -31,5 +31,5 @@ STREAM_SALTS = Setting("spark.millgauge.streamSalts", 16)
 # An archive is replayed in instalments of about this many rows for each core of the cluster.
 REPLAY_ROWS_PER_CORE = Setting("spark.millgauge.replayRowsPerCore", 1_000_000)
 
-# A linear system with up to this many coefficients is solved in memory; a larger one by joins.
+# A linear system with up to this many coefficients is solved in memory; a larger one in blocks.
 LOCAL_SOLVE_ENTRIES = Setting("spark.millgauge.localSolveEntries", 1_000_000)

@@ -1,10 +1,12 @@
 """Looking at the plans that Spark has run."""
 
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -35,3 +37,25 @@ def rows_scanned(rows: DataFrame) -> int:
     scans = (leaves.apply(no) for no in range(leaves.size()))
     files = (scan for scan in scans if "parquet" in scan.nodeName())
     return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """A context that, on leaving, has summed some task metrics of all stages that ran within."""
+    context, sums = spark.sparkContext, Counter()
+
+    def new_stage() -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        spark.range(0, 1, 1, 1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    first = new_stage()
+    yield sums
+    for number in range(first + 1, new_stage()):
+        if context.statusTracker().getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            for name in ("shuffleWriteRecords", "numCompleteTasks", "peakExecutionMemory"):
+                sums[name] += getattr(stage, name)()

@@ -17,12 +17,13 @@ from millgauge.models.failures import breakdown_risk, failure_weibull_fit, sched
 from millgauge.models.forecast import FORECAST_FROM, oee_forecast
 from millgauge.models.groups import machine_loss_clusters
 from millgauge.models.root_causes import oee_drop_root_causes
-from millgauge.models.scrap import scrap_rate_model
+from millgauge.models.scrap import scrap_rate_model, train_scrap_model
 from millgauge.models.stop_categories import stop_category_model
 from millgauge.sources.plant import Plant
 from millgauge.sources.warehouse import MODELS
 from millgauge.statements import statement
 from tests.comparison import assert_rows, rows_of, run_sql
+from tests.plans import work_done
 from tests.plants import DAY, run, run_scoring, stop
 from tests.settings import LARGE_DATA_SETTINGS
 
@@ -341,3 +342,16 @@ def test_a_three_way_cause_and_a_change_of_mix_are_told_apart(spark, plant_dir):
         causes.where("cause_rank > 0").select(*culprit, "operator_id", "kind"),
         [(*culprit.values(), None, "rate"), (None, "P1", None, None, "mix")],
     )
+
+
+def test_a_large_scrap_model_is_solved_without_shuffling_its_levels_at_each_step(session_with):
+    def trained(spark):
+        names = ("machine_id", "product_id", "product_category", "operator_id", "shift_id")
+        ids = (f"string(pmod(hash(id, '{name}'), 200)) AS {name}" for name in names)
+        return train_scrap_model(spark.range(400).selectExpr(*ids, "id % 7 / 50 AS actual_rate"))
+
+    expected = {row[:3]: pytest.approx(row.effect) for row in trained(session_with({})).collect()}
+    spark = session_with(LARGE_DATA_SETTINGS)
+    with work_done(spark) as work:
+        assert {row[:3]: row.effect for row in trained(spark).collect()} == expected
+    assert 0 < work["shuffleWriteRecords"] < 20_000

@@ -355,3 +355,14 @@ def test_a_large_scrap_model_is_solved_without_shuffling_its_levels_at_each_step
     with work_done(spark) as work:
         assert {row[:3]: row.effect for row in trained(spark).collect()} == expected
     assert 0 < work["shuffleWriteRecords"] < 20_000
+
+
+def test_adjusted_effects_shuffle_their_equations_only_once(session_with, plant_dir):
+    rng, spark = np.random.default_rng(3), session_with(LARGE_DATA_SETTINGS)
+    runs = [
+        run_scoring(rng.uniform(0.4, 0.9), **{name: str(rng.integers(200)) for name in FACTORS})
+        for _ in range(400)
+    ]
+    with work_done(spark) as work:
+        assert_ridge_solution(spark, plant_dir(production_runs=runs))
+    assert 0 < work["shuffleWriteRecords"] < 13_000

@@ -15,6 +15,7 @@ A stateful stream is not re-planned at run time. There the static side is measur
 broadcast if it is small enough and salted if it is not.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -92,9 +93,23 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
 
 
 def salted_pairs(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
-    """An inner join in which both sides may repeat a key. It salts the keys with many pairs."""
-    sizes = _counted(rows, keys, "n").join(_counted(other, keys, "m"), "key")
-    n_salts = F.least("n", F.ceil(F.col("n") / SLICE_ROWS.get(rows.sparkSession) * F.col("m")))
+    """An inner join in which both sides may repeat a key. It salts the keys with many pairs.
+
+    Such a key has at least the root of that many rows on one side, so a sample finds it.
+    """
+    names, slice_rows = _names(keys), SLICE_ROWS.get(rows.sparkSession)
+    share = min(SAMPLES_PER_SALT / math.sqrt(slice_rows), 1.0)
+
+    def sampled(side: DataFrame, is_own: bool) -> DataFrame:
+        sample = side.select(*names).sample(share, seed=1)
+        return sample.select(F.xxhash64(*names).alias("key"), F.lit(is_own).alias("is_own"))
+
+    def estimate(is_own: bool) -> Column:
+        return F.greatest(F.ceil(F.count_if(F.col("is_own") == is_own) / share), F.lit(1))
+
+    both = sampled(rows, True).union(sampled(other, False))
+    sizes = both.groupBy("key").agg(estimate(True).alias("n"), estimate(False).alias("m"))
+    n_salts = F.least("n", F.ceil(F.col("n") / slice_rows * F.col("m")))
     return _salted(rows, other, keys, "inner", sizes.withColumn("n_salts", n_salts))
 
 

@@ -28,7 +28,11 @@ def near_values(column: str, rows: DataFrame) -> Column:
     of a batch and its few late ones are told apart from the many that lie in between.
     """
     name, kind = f"`{column}`", dict(rows.dtypes)[column]
-    values = rows.selectExpr(f"{name} AS value", f"string({name}) AS text")
+    values = rows.selectExpr(f"{name} AS value")
+    if kind != "string":
+        # Days and time slots repeat, so that little is left to be counted at every length.
+        values = values.distinct()
+    values = values.selectExpr("value", "string(value) AS text")
     counts = (f"approx_count_distinct(left(text, {n}), 0.2)" for n in _PREFIX_LENGTHS)
     n_groups = zip(_PREFIX_LENGTHS, values.selectExpr(*counts).first(), strict=True)
     length = max((length for length, n in n_groups if n <= MAX_RANGES), default=0)

@@ -32,7 +32,7 @@ class BatchTable:
     """With a ``key``, a batch replaces all earlier rows of the keys it holds; else it only adds.
 
     Rows whose key is null are never replaced. Set ``has_crowded_keys`` if one key may have very
-    many rows. Files are sorted by the column ``order``, by default the first of the key.
+    many rows. Files are sorted by the column ``order``, by default the first of the key, if any.
 
     Every ``compact_every`` batches are merged into one folder, as many of these into a larger one,
     and so on. Thus both the folders that a read opens and the times that a row is rewritten grow
@@ -156,8 +156,10 @@ class BatchTable:
         return present_in(nearby, keys_of, names)
 
     def _write(self, size: int, batch: int, rows: DataFrame) -> None:
-        writer = replacing_writer(rows.selectExpr(*self.columns).sortWithinPartitions(self._order))
-        writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+        rows = rows.selectExpr(*self.columns)
+        if self.order or self.key:
+            rows = rows.sortWithinPartitions(self._order)
+        writer = replacing_writer(rows).option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.parquet(f"{self._folder(size)}/batch={batch}")
 
 

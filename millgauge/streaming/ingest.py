@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millgauge.functions.calendar import MICROS_PER_HOUR, time_slot
 from millgauge.jobs import job
 from millgauge.operators.joins import salted_pairs
+from millgauge.operators.ranges import near_values
 from millgauge.operators.rows import complete, stack, unseen_rows
 from millgauge.sources.batch_table import BatchTable, commit_together
 from millgauge.sources.csv_records import accepted, parse_records
@@ -133,7 +134,10 @@ def matched_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
 
     def match(arrived: DataFrame, batch: int) -> None:
         earlier = seen.read(where=seen.near(_in_reachable_slots(arrived)))
-        new_pairs = [_pairs(arrived, stack([earlier, arrived])), _pairs(earlier, arrived)]
+        new_pairs = [_pairs(arrived, stack([earlier, arrived]))]
+        if batch:
+            reaches_back = near_values("slot", _in_reachable_slots(earlier))
+            new_pairs.append(_pairs(earlier, arrived.where(reaches_back)))
         pairs.commit(batch, stack(new_pairs))
         seen.commit(batch, arrived)
 

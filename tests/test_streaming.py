@@ -15,6 +15,7 @@ from millgauge.streaming.live import Feed, LiveTable
 from millgauge.streaming.replay import instalments
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import outage_after_commit
+from tests.plans import work_done
 from tests.plants import DAY, NOON, read_rows, run, stop, write_rows
 
 HOUR = timedelta(hours=1)
@@ -179,3 +180,19 @@ def test_a_delivered_file_is_loaded_once_across_an_outage(spark, plant_dir, ware
         ingest.stream_file_ingest(spark, source, warehouse, turn="file_id")
     stops = ingest.stream_file_ingest(spark, source, warehouse, turn="file_id")
     assert_rows(stops.groupBy("folder").count(), [(f"site-{n}", 2) for n in range(6)])
+
+
+def test_matching_shuffles_little_more_than_the_rows_that_it_joins(session_with, tmp_path):
+    def day(number: int) -> dict[str, list[dict]]:
+        ids, at = [f"R{number}-{n}" for n in range(2_000)], NOON + timedelta(days=number)
+        return {
+            "production_runs": [run(run_id, exported_at=at) for run_id in ids],
+            "downtime_events": [stop(run_id=run_id, exported_at=at) for run_id in ids],
+        }
+
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    exporter = Exporter(spark, "", tmp_path, ingest.matched_stops)
+    exporter.send(**day(0))
+    with work_done(spark) as work:
+        assert exporter.send(**day(9)).count() == 4_000
+    assert 0 < work["shuffleWriteRecords"] < 8_000

@@ -39,6 +39,14 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def session_copy(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A copy of the session with other ``settings``. The session itself keeps its own."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one machine's JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millgauge.operators.joins import lookup
 from millgauge.operators.rows import stack
+from millgauge.session import session_copy
 from millgauge.settings import WHOLE_FILE_BYTES
 from millgauge.sources.csv_records import records_of_contents, records_of_lines
 from millgauge.sources.folders import escape_glob, exists, full_uri, listed_files, make_folder
@@ -68,6 +69,20 @@ def land_files(files: DataFrame, landing: str) -> None:
     marked.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that lists many small files in one task per core.
+
+    Spark would start a task for each path and ask where its blocks lie. What such a task reports
+    back is many times larger than the name and size that it found.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.sources.ignoreDataLocality": True,
+    }
+    return session_copy(spark, settings)
+
+
 class Delivery:
     """The CSV files under a landing folder, at any depth, or just the given ``paths`` in it.
 
@@ -86,7 +101,8 @@ class Delivery:
     ):
         if not exists(spark, landing):
             raise FileNotFoundError(f"There is no landing folder {landing}.")
-        self._spark, self.landing, self._part_folders = spark, landing, part_folders
+        self._spark = listing_session(spark)
+        self.landing, self._part_folders = landing, part_folders
         self._depth = len(PurePosixPath(urlsplit(full_uri(spark, landing)).path).parts) - 1
         self._patterns = [escape_glob(path) for path in paths or [landing]]
         self._limit = WHOLE_FILE_BYTES.get(spark)

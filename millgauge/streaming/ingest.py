@@ -11,7 +11,7 @@ from millgauge.operators.rows import complete, stack, unseen_rows
 from millgauge.sources.batch_table import BatchTable, commit_together
 from millgauge.sources.csv_records import accepted, parse_records
 from millgauge.sources.folders import make_folder
-from millgauge.sources.landing import Delivery, land_files
+from millgauge.sources.landing import Delivery, land_files, listing_session
 from millgauge.sources.plant import Plant, Source
 from millgauge.sources.schemas import STOP_COLUMNS, STOP_EXPORT_COLUMNS
 from millgauge.sources.warehouse import LIVE, Warehouse
@@ -65,7 +65,7 @@ def delivered_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
         return accepted(records.read()).select("folder", *STOP_COLUMNS)
 
     make_folder(spark, landing)
-    arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(
+    arrivals = listing_session(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA).options(
         recursiveFileLookup=True,
         pathGlobFilter="downtime_events.csv",
         maxFilesPerTrigger=MAX_FILES_PER_BATCH,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millgauge.session import is_local
+from millgauge.session import is_local, session_copy
 from millgauge.sources.batch_table import BatchTable
 from millgauge.sources.folders import make_folder, scratch_scope
 from millgauge.sources.schemas import RUN_EXPORT_COLUMNS, STOP_EXPORT_COLUMNS, Columns, ddl
@@ -22,9 +22,7 @@ def _stream_session(spark: SparkSession) -> SparkSession:
     cores = spark.sparkContext.defaultParallelism
     if not is_local(spark) or int(spark.conf.get(_PARTITIONS)) <= cores:
         return spark
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    copy.conf.set(_PARTITIONS, cores)
-    return copy
+    return session_copy(spark, {_PARTITIONS: cores})
 
 
 @dataclass(frozen=True)

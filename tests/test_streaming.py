@@ -196,3 +196,10 @@ def test_matching_shuffles_little_more_than_the_rows_that_it_joins(session_with,
     with work_done(spark) as work:
         assert exporter.send(**day(9)).count() == 4_000
     assert 0 < work["shuffleWriteRecords"] < 8_000
+
+
+def test_delivered_files_are_not_listed_by_a_task_each(spark, plant_dir):
+    files = [(n, f"site-{n}", "downtime_events.csv", "event_id\nE1\n") for n in range(150)]
+    with work_done(spark) as work:
+        assert ingest.stream_file_ingest(spark, plant_dir(export_files=files)).count() == 150
+    assert 0 < work["numCompleteTasks"] < 75

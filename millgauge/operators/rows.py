@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millgauge.operators.grouping import aggregate_by_rare
+
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
@@ -28,10 +30,10 @@ def label_rows(rows: DataFrame, name: str, conditions: Mapping[str, Column]) ->
 def unseen_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows that ``known`` lacks, in its columns, with null equal to null.
 
-    Unlike ``subtract``, this is a single aggregate, so copies collapse before the shuffle.
+    Unlike ``subtract``, this is one aggregate, so crowds of copies collapse before the shuffle.
     """
     both = stack([rows, known.withColumn("_is_known", F.lit(True))])
-    counted = both.groupBy(*known.columns).agg(F.count("_is_known").alias("_n_known"))
+    counted = aggregate_by_rare(both, known.columns, F.count("_is_known").alias("_n_known"))
     return counted.where("_n_known = 0").drop("_n_known")
 
 

@@ -15,7 +15,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.operators.joins import lookup, present_in, salted_lookup
+from millgauge.operators.joins import lookup, present_in, salted_lookup, stored_keys
 from millgauge.operators.ranges import near_values
 from millgauge.operators.rows import stack
 from millgauge.session import run_together
@@ -92,6 +92,22 @@ class BatchTable:
         """Like :meth:`read`, but cheaper, because it may leave replaced rows in."""
         return self._scan(self._cover(), keys_of, None).selectExpr(*self.columns)
 
+    def candidates(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """A part of the :meth:`log` with all rows that equal one of ``rows`` in ``names``.
+
+        Null equals null, and ``names`` include the ``order`` column. A row that sorts after all
+        stored ones has no equal. The others are usually so few that Spark can broadcast their
+        hashes, and then the stored rows are sifted where they are read.
+        """
+        nearby = self._scan(self._cover(), None, self.near(rows)).selectExpr(*self.columns)
+        if not self.has_batch(0):
+            return nearby
+        order = F.col(self._order)
+        late = rows.where(order.isNull() | (order <= nearby.agg(F.max(order)).first()[0]))
+        hashes = stored_keys(late.select(F.hash(*names).alias("_hash")), "_hash")
+        hashed = nearby.withColumn("_hash", F.hash(*names))
+        return lookup(hashed, hashes, "_hash", "left_semi").drop("_hash")
+
     def changes(self, batch: int) -> DataFrame:
         """The rows that one complete batch brought."""
         return self._current([(1, batch)])

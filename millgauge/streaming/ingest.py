@@ -80,17 +80,18 @@ def distinct_stops(feed: Feed, plant: Plant, folder: str) -> LiveTable:
 
     A copy may come any time later, so ``dropDuplicates`` would have to keep every stop in its
     state. The stored table serves as that memory instead. A copy has the date of its original, and
-    the table is sorted by date, so a micro-batch reads only the parts that hold its own dates.
+    the table is sorted by date, so a micro-batch reads only the parts that hold its own dates. Of
+    these, it compares just the rows that hash like one of its own.
     """
     stops = BatchTable(feed.spark, f"{folder}/table", STOP_COLUMNS, order="production_date")
     unidentified = BatchTable(feed.spark, f"{folder}/unidentified", STOP_EXPORT_COLUMNS)
 
     def add(arrived: DataFrame, batch: int) -> None:
         identified = complete(arrived, "event_id")
-        fresh = unseen_rows(identified, stops.read(where=stops.near(identified)))
+        fresh = unseen_rows(identified, stops.candidates(identified, list(STOP_COLUMNS)))
         commit_together(batch, (stops, fresh), (unidentified, arrived.where("event_id IS NULL")))
 
-    return LiveTable(stops.read, feed.stops, folder, add)
+    return LiveTable(stops.read, feed.stops, folder, add, reads_history=True)
 
 
 def _pairs(with_stops: DataFrame, with_runs: DataFrame) -> DataFrame:

@@ -65,12 +65,14 @@ class LiveTable:
 
     The stream can be stopped at any moment. ``apply`` may then see the last micro-batch again,
     under the same number. Table and checkpoint share ``folder``, and are only valid together.
+    ``reads_history`` tells that a few late rows can make ``apply`` scan much of what is stored.
     """
 
     read: Callable[[], DataFrame]
     stream: DataFrame
     folder: str
     apply: Callable[[DataFrame, int], None]
+    reads_history: bool = False
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Start following the feed, with a micro-batch every ``interval``."""

@@ -3,6 +3,9 @@
 This is how a new live table gets its history before it goes on to follow the live export. Every
 row is delivered, unchanged, in instalments that bound the size of a micro-batch. The job resumes
 from its checkpoint for each instalment, and an interrupted replay can itself be run again.
+
+A job that scans its history in every micro-batch would take quadratic time that way. It is given as
+many instalments at once as it has had before, so all its scans add up to at most two archives.
 """
 
 from collections import defaultdict
@@ -104,10 +107,13 @@ def replay(archives: Mapping[str, DataFrame], feed: Feed, live: LiveTable) -> No
         table, name = path.split("/")[-2:]
         number = int(name.removeprefix("instalment="))
         pending[number].append((path, f"{feed.location(table)}/archive-{number}"))
-    for number in sorted(pending) or [0]:
+    numbers = sorted(pending) or [0]
+    for number in numbers:
         for staged, delivered in pending[number]:
             move(spark, staged, delivered)
-        live.catch_up()
+        has_doubled = (number + 1).bit_count() == 1
+        if has_doubled or number == numbers[-1] or not live.reads_history:
+            live.catch_up()
 
 
 def replayed(

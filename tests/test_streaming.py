@@ -203,3 +203,23 @@ def test_delivered_files_are_not_listed_by_a_task_each(spark, plant_dir):
     with work_done(spark) as work:
         assert ingest.stream_file_ingest(spark, plant_dir(export_files=files)).count() == 150
     assert 0 < work["numCompleteTasks"] < 75
+
+
+def test_late_copies_do_not_shuffle_the_stored_stops(spark, tmp_path):
+    exporter = Exporter(spark, "", tmp_path, ingest.distinct_stops)
+    exporter.send(downtime_events=[stop(f"E{n}") for n in range(5_000)])
+    corrections = [stop(f"E{n}", duration_min=11) for n in range(0, 5_000, 100)]
+    with work_done(spark) as work:
+        assert exporter.send(downtime_events=[stop("E0"), *corrections]).count() == 5_050
+    assert 0 < work["shuffleWriteRecords"] < 1_000
+
+
+def test_a_long_replay_scans_the_stored_stops_only_when_they_have_doubled(
+    session_with, plant_dir, warehouse
+):
+    spark = session_with({"spark.millgauge.replayRowsPerCore": "1"})
+    stops = [stop(f"E{n % 11}", exported_at=NOON + n * HOUR) for n in range(16)]
+    stored = ingest.stream_stop_dedup(spark, plant_dir(downtime_events=stops), warehouse)
+    assert_rows(stored.select("event_id"), [(f"E{n}",) for n in range(11)])
+    folder = Path(warehouse.folder(LIVE, "distinct_stops"))
+    assert len(list(folder.glob("table/changes/batch=*"))) == 4

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millgauge.operators.grouping import aggregate_by_rare
 from millgauge.operators.rows import stack
 
 
@@ -19,6 +20,6 @@ def newer_versions(
     version = F.struct(*order)
     sides = {"latest": arrived, "replaced": stored}
     both = stack(rows.select(key, version.alias(side)) for side, rows in sides.items())
-    best = both.groupBy(key).agg(*(F.max(side).alias(side) for side in sides))
+    best = aggregate_by_rare(both, [key], *(F.max(side).alias(side) for side in sides))
     is_newer = F.isnull("replaced") | (F.col("latest") > F.col("replaced"))
     return best.where(is_newer).select(key, "latest.*", "replaced")

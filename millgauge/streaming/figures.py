@@ -88,14 +88,17 @@ def weekly_pareto(feed: Feed, plant: Plant, folder: str) -> LiveTable:
     weeks = BatchTable(feed.spark, f"{folder}/table", _WEEK_COLUMNS, key=["week_start"])
 
     def book(arrived: DataFrame, batch: int) -> None:
-        known = versions.log(keys_of=arrived)
+        known = versions.candidates(arrived, ["event_id"])
         versions.commit(batch, newer_versions(arrived, known, "event_id", list(_VERSION_COLUMNS)))
         changes = versions.changes(batch)
         bookings = stack([_bookings(changes, +1), _bookings(changes.select("replaced.*"), -1)])
         weeks.commit(batch, _ranked_weeks(stack([weeks.read(keys_of=bookings), bookings])))
 
+    def ranking() -> DataFrame:
+        return weeks.read().where("n_stops > 0")
+
     identified = complete(feed.stops, "event_id").select("event_id", *_VERSION_COLUMNS)
-    return LiveTable(lambda: weeks.read().where("n_stops > 0"), identified, folder, book)
+    return LiveTable(ranking, identified, folder, book, reads_history=True)
 
 
 def feed_quality(feed: Feed, plant: Plant, folder: str) -> LiveTable:

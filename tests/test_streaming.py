@@ -223,3 +223,15 @@ def test_a_long_replay_scans_the_stored_stops_only_when_they_have_doubled(
     assert_rows(stored.select("event_id"), [(f"E{n}",) for n in range(11)])
     folder = Path(warehouse.folder(LIVE, "distinct_stops"))
     assert len(list(folder.glob("table/changes/batch=*"))) == 4
+
+
+def test_corrections_in_a_large_batch_do_not_shuffle_the_stored_versions(session_with, tmp_path):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    exporter = Exporter(spark, "", tmp_path, figures.weekly_pareto)
+    exporter.send(downtime_events=[stop(f"E{n:05}") for n in range(20_000)])
+    corrections = [stop(f"E{n:05}", duration_min=11) for n in range(0, 20_000, 200)]
+    news = [stop(f"E{n:05}") for n in range(20_000, 25_000)]
+    with work_done(spark) as work:
+        weeks = exporter.send(downtime_events=corrections + news)
+    assert_rows(weeks, [(DAY, "D207", 25_000, 250_100, 1)])
+    assert 0 < work["shuffleWriteRecords"] < 6_000

@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from millgauge.functions.measures import COMPONENTS, mean_measures
 from millgauge.jobs import job
 from millgauge.operators.clusters import with_cluster
 from millgauge.operators.components import with_component
+from millgauge.operators.itemsets import counted_baskets, frequent_itemsets
 from millgauge.operators.joins import lookup, present_in, with_group_totals
 from millgauge.operators.rows import complete
 from millgauge.operators.runs import scored_runs
@@ -84,16 +84,13 @@ def frequent_reason_sets(
     """
     plant = Plant(spark, source)
     listed = present_in(complete(plant.stops, "run_id"), plant.reasons, "reason_id")
-    baskets = listed.groupBy("run_id").agg(F.collect_set("reason_id").alias("items"))
-    baskets = materialize(baskets.drop("run_id"))
-    n_baskets = baskets.count()
+    common = listed.groupBy("reason_id").count().where(F.col("count") >= min_runs).collect()
+    reasons = [reason for reason, _ in sorted(common, key=lambda row: -row["count"])]
+    baskets = materialize(counted_baskets(listed, "run_id", "reason_id", reasons))
+    n_baskets = baskets.agg(F.sum("freq")).first()[0] or 0
     needed = max(math.ceil(n_baskets / one_run_in), min_runs)
-    # Half a run of slack keeps the share from being rounded up to one run too many.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / max(n_baskets, needed),
-        numPartitions=spark.sparkContext.defaultParallelism,
-    )
-    frequent = materialize(miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed))
+    named = F.transform("items", lambda index: F.lit(reasons).cast("array<string>")[index])
+    frequent = materialize(frequent_itemsets(baskets, needed).withColumn("items", named))
 
     share = ratio("freq", F.lit(n_baskets))
     singles = frequent.where(F.size("items") == 1).select(

@@ -15,7 +15,7 @@ from millgauge.models.attribution import FACTORS, oee_adjusted_effects
 from millgauge.models.drift import oee_change_points
 from millgauge.models.failures import breakdown_risk, failure_weibull_fit, scheduled_days
 from millgauge.models.forecast import FORECAST_FROM, oee_forecast
-from millgauge.models.groups import machine_loss_clusters
+from millgauge.models.groups import frequent_reason_sets, machine_loss_clusters
 from millgauge.models.root_causes import oee_drop_root_causes
 from millgauge.models.scrap import scrap_rate_model, train_scrap_model
 from millgauge.models.stop_categories import stop_category_model
@@ -23,7 +23,7 @@ from millgauge.sources.plant import Plant
 from millgauge.sources.warehouse import MODELS
 from millgauge.statements import statement
 from tests.comparison import assert_rows, rows_of, run_sql
-from tests.plans import work_done
+from tests.plans import checked_writes, work_done
 from tests.plants import DAY, run, run_scoring, stop
 from tests.settings import LARGE_DATA_SETTINGS
 
@@ -366,3 +366,15 @@ def test_adjusted_effects_shuffle_their_equations_only_once(session_with, plant_
     with work_done(spark) as work:
         assert_ridge_solution(spark, plant_dir(production_runs=runs))
     assert 0 < work["shuffleWriteRecords"] < 13_000
+
+
+def test_runs_with_the_same_reasons_are_mined_as_one(spark, plant_dir):
+    trios = [[f"D{trio:02}{member}" for member in "abc"] for trio in range(24)]
+    stops = [stop(run_id=f"R{n}", reason_id=name) for n in range(2_400) for name in trios[n % 24]]
+    reasons = [(name, "", None) for trio in trios for name in trio]
+    source = plant_dir(downtime_events=stops + stops[:50], downtime_reasons=reasons)
+    with checked_writes() as folders:
+        found = frequent_reason_sets(spark, source)
+    sets = [names for trio in trios for n in (2, 3) for names in itertools.combinations(trio, n)]
+    assert_rows(found, [(",".join(x), len(x), 100, 24.0 ** (len(x) - 1)) for x in sets])
+    assert max(spark.read.parquet(folder).count() for folder in folders) < 240

@@ -10,10 +10,9 @@ behind the other runs than the worst of that many slices would by chance.
 
 import math
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,9 @@ from millgauge.functions.arithmetic import ratio, total, total_if
 from millgauge.functions.calendar import month_start, year_month
 from millgauge.functions.measures import mean_measure
 from millgauge.jobs import job
+from millgauge.operators.grouping import split_for_grouping
 from millgauge.operators.joins import lookup, present_in
-from millgauge.operators.rows import complete
+from millgauge.operators.rows import complete, stack
 from millgauge.operators.runs import scored_runs
 from millgauge.operators.stops import costliest_reasons
 from millgauge.sources.folders import materialize
@@ -32,6 +32,9 @@ from millgauge.sources.plant import Plant, Source
 
 DIMENSIONS = ("machine_id", "product_id", "operator_id", "shift_id", "reason_id")
 
+# The leading dimensions, whose values grow in number with the plant.
+_GROWING = DIMENSIONS[:3]
+
 CAUSE_COLUMNS = {
     "year_month": "string",
     "plant_change": "double",
@@ -107,6 +110,26 @@ def _evidence(runs: DataFrame) -> Column | None:
     return F.round(ratio(shortfall, F.sqrt(variance)), 9)
 
 
+def _slices(runs: DataFrame, *figures: Column) -> Iterator[DataFrame]:
+    """The ``figures`` of every slice, which is null in the ``n_open`` dimensions that it leaves.
+
+    There are many times more slices than runs. So the runs are shuffled by the first dimension that
+    a slice fixes, and the slices are made and summed where they then lie.
+    """
+    for place, first in enumerate(DIMENSIONS):
+        later, named = DIMENSIONS[place + 1 :], complete(runs, first)
+        n_choices = 2 ** len(later)
+        values = dict.fromkeys(DIMENSIONS[:place], F.lit(None).cast("string"))
+        for bit, name in enumerate(later):
+            values[name] = F.expr(f"if(getbit(choice, {bit}) = 1, {name}, NULL)")
+        values["n_open"] = len(DIMENSIONS) - 1 - F.bit_count("choice")
+        n_null = " + ".join(f"int({name} IS NULL)" for name in DIMENSIONS)
+        for part in split_for_grouping(named, [first], n_choices) if first in _GROWING else [named]:
+            chosen = part.withColumn("choice", F.expr(f"explode(sequence(0, {n_choices - 1}))"))
+            members = chosen.withColumns(values).where(f"n_open = {n_null}")
+            yield members.groupBy(*DIMENSIONS, "n_open").agg(*figures)
+
+
 def _strongest_slice(runs: DataFrame, false_alarm_rate: float) -> Row | None:
     """The ``evidence`` and the values of the worst slice that chance would not have made.
 
@@ -114,20 +137,18 @@ def _strongest_slice(runs: DataFrame, false_alarm_rate: float) -> Row | None:
     """
     if (evidence := _evidence(runs)) is None:
         return None
-    depths = range(1, len(DIMENSIONS) + 1)
-    sets = [list(dimensions) for n in depths for dimensions in combinations(DIMENSIONS, n)]
-    n_open = F.bit_count(F.grouping_id()).alias("n_open")
-    slices = runs.groupingSets(sets, *DIMENSIONS).agg(
-        n_open, evidence.alias("evidence"), F.sum("contribution").alias("contribution")
-    )
-    n_named = F.size(F.array_compact(F.array(*DIMENSIONS)))
-    suspect = F.when(F.col("contribution") < 0, F.struct("evidence", "n_open", *DIMENSIONS))
-    named = slices.where(n_named + F.col("n_open") == len(DIMENSIONS))
-    by_depth = complete(named, "evidence").groupBy("n_open").agg(F.count("*"), F.max(suspect))
+    n_depths, contribution = len(DIMENSIONS), F.sum("contribution").alias("contribution")
+    slices = complete(stack(_slices(runs, evidence.alias("evidence"), contribution)), "evidence")
+    # Slices below the lowest possible bar are only counted, which spares sorting them.
+    stands_out = F.col("evidence") > _chance_level(n_depths, false_alarm_rate)
+    is_suspect = (F.col("contribution") < 0) & stands_out
+    suspect = F.when(is_suspect, F.struct("evidence", "n_open", *DIMENSIONS)).alias("suspect")
+    counted = slices.groupBy("n_open", suspect).count()
+    by_depth = counted.groupBy("n_open").agg(F.sum("count"), F.max("suspect"))
     beyond_chance = (
         worst
         for _, n_slices, worst in by_depth.collect()
-        if worst and worst.evidence > _chance_level(n_slices * len(depths), false_alarm_rate)
+        if worst and worst.evidence > _chance_level(n_slices * n_depths, false_alarm_rate)
     )
     return max(beyond_chance, key=lambda worst: (worst.evidence, worst.n_open), default=None)
 

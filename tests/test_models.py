@@ -378,3 +378,14 @@ def test_runs_with_the_same_reasons_are_mined_as_one(spark, plant_dir):
     sets = [names for trio in trios for n in (2, 3) for names in itertools.combinations(trio, n)]
     assert_rows(found, [(",".join(x), len(x), 100, 24.0 ** (len(x) - 1)) for x in sets])
     assert max(spark.read.parquet(folder).count() for folder in folders) < 240
+
+
+def test_the_search_for_causes_shuffles_runs_rather_than_their_slices(session_with, plant_dir):
+    rng, runs = np.random.default_rng(5), noisy_runs(lambda ids: 0)
+    for row, name in itertools.product(runs, ("machine_id", "product_id", "operator_id")):
+        row[name] = str(rng.integers(300))
+    spark = session_with({"spark.millgauge.sliceRows": "1000"})
+    with work_done(spark) as work:
+        found = oee_drop_root_causes(spark, plant_dir(production_runs=runs))
+    assert_rows(found.select("cause_rank", "n_runs"), [(None, 1_500)])
+    assert 0 < work["shuffleWriteRecords"] < 5 * len(runs)

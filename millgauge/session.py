@@ -1,7 +1,8 @@
 """Spark session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,6 +48,19 @@ def session_copy(spark: SparkSession, settings: Mapping[str, str | int | bool])
     return copy
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """A context in which the session has a setting, unless it has been given one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one machine's JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

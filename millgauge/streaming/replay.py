@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from millgauge.functions.arithmetic import clamp
 from millgauge.functions.calendar import time_slot
 from millgauge.operators.rows import stack
-from millgauge.session import run_together
-from millgauge.settings import REPLAY_ROWS_PER_CORE
+from millgauge.session import default_setting, run_together
+from millgauge.settings import MIB, REPLAY_ROWS_PER_CORE
 from millgauge.sources.folders import (
     escape_glob,
     exists,
@@ -36,6 +36,9 @@ from millgauge.streaming.live import Feed, LiveTable
 MIN_INSTALMENTS, MAX_INSTALMENTS = 3, 4_096
 MIN_FILE_ROWS = 20_000
 
+# While an archive is staged, a task has up to this many files open and buffers a row group of each.
+MAX_OPEN_FILES, ROW_GROUP_BYTES = 64, 4 * MIB
+
 LiveTableFactory = Callable[[Feed, Plant, str], LiveTable]
 
 
@@ -90,9 +93,11 @@ def _stage(spark: SparkSession, archives: Mapping[str, DataFrame], folder: str)
     def write(table: str) -> None:
         writer = replacing_writer(archives[table].withColumn("instalment", cut.number))
         writer = writer.partitionBy("instalment").option("maxRecordsPerFile", file_rows)
-        writer.parquet(f"{folder}/{table}")
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder}/{table}")
 
-    run_together(spark, [partial(write, table) for table in archives])
+    # With one file open at a time, each task would first sort all of its rows by instalment.
+    with default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES):
+        run_together(spark, [partial(write, table) for table in archives])
 
 
 def replay(archives: Mapping[str, DataFrame], feed: Feed, live: LiveTable) -> None:

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from millgauge.sources.warehouse import LIVE
 from millgauge.statements import statement
 from millgauge.streaming import figures, ingest, maintenance
 from millgauge.streaming.live import Feed, LiveTable
-from millgauge.streaming.replay import instalments
+from millgauge.streaming.replay import instalments, replay
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import outage_after_commit
 from tests.plans import work_done
@@ -235,3 +236,17 @@ def test_corrections_in_a_large_batch_do_not_shuffle_the_stored_versions(session
         weeks = exporter.send(downtime_events=corrections + news)
     assert_rows(weeks, [(DAY, "D207", 25_000, 250_100, 1)])
     assert 0 < work["shuffleWriteRecords"] < 6_000
+
+
+def test_the_memory_for_staging_an_archive_does_not_grow_with_it(spark, tmp_path):
+    def memory_for(n_rows: int) -> int:
+        columns = ("repeat('x', 500) || id AS event_id", "timestamp(id % 3 * 3600) AS exported_at")
+        feed = Feed(spark, str(tmp_path / str(n_rows)))
+        Path(feed.location("downtime_events")).mkdir(parents=True)
+        with work_done(spark) as work:
+            replay({"downtime_events": spark.range(n_rows).selectExpr(*columns)}, feed, Mock())
+        delivered = spark.read.parquet(feed.location("downtime_events"), recursiveFileLookup=True)
+        assert delivered.count() == n_rows
+        return work["peakExecutionMemory"]
+
+    assert memory_for(400_000) < 1.05 * memory_for(4_000)

@@ -250,3 +250,17 @@ def test_the_memory_for_staging_an_archive_does_not_grow_with_it(spark, tmp_path
         return work["peakExecutionMemory"]
 
     assert memory_for(400_000) < 1.05 * memory_for(4_000)
+
+
+def test_the_quality_monitor_stages_its_archive_without_sorting_it(spark, odd_dir):
+    def staging_plans() -> list[str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 30, 0), 30)
+        plans = (latest.apply(no).physicalPlanDescription() for no in range(latest.size()))
+        return [plan for plan in plans if "feed_quality/feed/staged" in plan]
+
+    counts = figures.stream_quality_monitor(spark, odd_dir)
+    assert "Sort" not in staging_plans()[-1]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert_matches_sql(counts, statement("stream_quality_monitor"), odd_dir)

@@ -1,4 +1,4 @@
-"""Exact counts over many columns of many tables, with a single large shuffle."""
+"""Exact counts over many columns of many tables, with each value shuffled at most once."""
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.functions.arithmetic import total, total_if
+from millgauge.operators.grouping import split_for_grouping
 from millgauge.operators.rows import stack
 from millgauge.sources.literals import literal_rows
 from millgauge.sources.schemas import quoted
@@ -66,7 +67,8 @@ def value_counts(
     that refer to them, so there is no join, and hot values collapse before the shuffle.
 
     Each table is scanned once, or once per field if it is named in ``by_column``. For a long
-    Parquet table that reads no more data, and gives more tasks with smaller hash tables.
+    Parquet table that reads no more data, and gives more tasks with smaller hash tables. Such a
+    table's first column is taken for its id, and is counted apart in tasks of a bounded size.
     """
     kinds = {name: dict(table.dtypes) for name, table in tables.items()}
     cells, scoped = defaultdict(list), {name: quoted(name) for name in scope}
@@ -76,14 +78,20 @@ def value_counts(
         if parent:
             cells[parent].append(_cell(field_no, column, kind, is_own=False) | scoped)
     scans = [_unpivoted(tables[name], cells[name]) for name in cells if name not in by_column]
-    scans += [_selected(tables[name], cell) for name in by_column for cell in cells[name]]
-    return (
-        stack(scans)
-        .groupBy(*scope, "field_no", "is_null", *_BLANKS)
-        .agg(F.expr("count_if(is_own) n_rows"), F.expr("every(is_own) AND NOT is_null is_orphan"))
-        .where("n_rows > 0")
-        .drop("whole", "real")
-    )
+    keys, parts = [*scope, "field_no", "is_null", *_BLANKS], []
+    for name in by_column:
+        first = next(column for column in tables[name].columns if column not in scope)
+        for cell in cells[name]:
+            field, values = fields[int(cell["field_no"])], _selected(tables[name], cell)
+            if field.column == first and not field.parent:
+                filled = [slot for slot, blank in _BLANKS.items() if cell[slot] != blank]
+                parts += split_for_grouping(values, filled)
+            else:
+                scans.append(values)
+    parts += [stack(scans)] if scans else []
+    counts = (F.expr("count_if(is_own) n_rows"), F.expr("every(is_own) AND NOT is_null is_orphan"))
+    counted = stack(part.groupBy(*keys).agg(*counts) for part in parts)
+    return counted.where("n_rows > 0").drop("whole", "real")
 
 
 def field_names(tables: Mapping[str, DataFrame], fields: Sequence[Field]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millgauge.operators.profiles import Field, profile, value_counts
 from millgauge.plans.release import row_changes
 from tests.comparison import assert_rows
 
@@ -20,3 +21,12 @@ def test_releases_are_compared_in_tasks_of_a_bounded_size(session_with):
     removed, added = [(n, 0, 1) for n in range(5_000)], [(n, 1, 0) for n in range(6_000, 8_000)]
     assert_rows(changes, [*removed, *added, (None, 0, 3_000)])
     assert largest_task(changes) < 1_500
+
+
+def test_the_ids_of_a_long_table_are_counted_in_tasks_of_a_bounded_size(session_with):
+    ids = "if(id < 8000, string(id % 7000), NULL) AS event_id"
+    tables = {"stops": session_with(SMALL_TASKS).range(9_000).selectExpr(ids, "id % 3 AS minutes")}
+    fields = [Field("stops", "event_id"), Field("stops", "minutes")]
+    counts = profile(tables, fields, ["stops"]).select("n_null", "n_distinct", "n_repeated")
+    assert_rows(counts, [(1_000, 7_000, 1_000), (0, 3, 3)])
+    assert largest_task(value_counts(tables, fields, ["stops"])) < 1_500

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millgauge.operators.grouping import split_for_grouping
 from millgauge.operators.joins import lookup, with_overall
 from millgauge.operators.linear_systems import (
     MAX_STEPS,
@@ -21,7 +22,7 @@ from millgauge.operators.linear_systems import (
     NoConvergenceError,
     solve_in_blocks,
 )
-from millgauge.operators.rows import complete
+from millgauge.operators.rows import complete, stack
 from millgauge.settings import LOCAL_SOLVE_ENTRIES
 from millgauge.sources.folders import materialize
 
@@ -78,17 +79,25 @@ def fit_effects(rows: DataFrame, factors: Sequence[str], target: str, penalty: f
 
 
 def _co_occurrences(rows: DataFrame, factors: Sequence[str], target: str) -> DataFrame:
-    """Row count and summed target for every two levels ``a`` and ``b``, named ``factor=level``."""
+    """The row count for every two levels ``a`` and ``b``, named ``factor=level``.
 
-    def entry(a: Column, b: Column) -> Column:
-        return F.struct(a.alias("a"), b.alias("b"))
+    Where the two are the same, ``summed`` is the level's sum of the target.
 
-    cells = rows.groupBy(*factors).agg(F.count("*").alias("n_rows"), F.sum(target).alias("summed"))
-    named = cells.withColumns({name: F.concat(F.lit(f"{name}="), name) for name in factors})
-    together = [entry(F.col(a), F.col(b)) for a, b in combinations_with_replacement(factors, 2)]
-    spread = named.select(
-        "n_rows", "summed", F.inline(F.array(*together, entry(F.lit(OVERALL), F.lit(OVERALL))))
-    )
+    Rows meet by their first factor, so that most pairs are summed within one task. If rows were
+    scattered, every task would send its own count of a pair: the more tasks, the more per row.
+    """
+
+    def entry(a: str, b: str) -> Column:
+        summed = F.col("summed") if a == b else F.lit(None).cast("double")
+        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"), summed.alias("summed"))
+
+    parts = split_for_grouping(rows.select(*factors, target), factors[:1])
+    totals = (F.count("*").alias("n_rows"), F.sum(target).cast("double").alias("summed"))
+    cells = stack(part.groupBy(*factors).agg(*totals) for part in parts)
+    names = {name: F.concat(F.lit(f"{name}="), name) for name in factors}
+    named = cells.withColumns({**names, OVERALL: F.lit(OVERALL)})
+    pairs = [*combinations_with_replacement(factors, 2), (OVERALL, OVERALL)]
+    spread = named.select("n_rows", F.inline(F.array(*(entry(a, b) for a, b in pairs))))
     sums = (F.sum(name).alias(name) for name in ("n_rows", "summed"))
     return complete(spread, "a", "b").groupBy("a", "b").agg(*sums)
 

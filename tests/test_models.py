@@ -19,6 +19,7 @@ from millgauge.models.groups import frequent_reason_sets, machine_loss_clusters
 from millgauge.models.root_causes import oee_drop_root_causes
 from millgauge.models.scrap import scrap_rate_model, train_scrap_model
 from millgauge.models.stop_categories import stop_category_model
+from millgauge.operators.effects import OVERALL, fit_effects
 from millgauge.sources.plant import Plant
 from millgauge.sources.warehouse import MODELS
 from millgauge.statements import statement
@@ -368,6 +369,24 @@ def test_adjusted_effects_shuffle_their_equations_only_once(session_with, plant_
     assert 0 < work["shuffleWriteRecords"] < 13_000
 
 
+def test_pairs_of_levels_are_not_shuffled_again_for_every_further_task(session_with):
+    def shuffled_rows(n_tasks: int) -> int:
+        settings = {"spark.sql.adaptive.enabled": "false", "spark.millgauge.sliceRows": "1000"}
+        spark = session_with(settings | {"spark.sql.shuffle.partitions": str(n_tasks)})
+        sizes = dict(zip(FACTORS, (200, 8, 8, 3)))
+        ids = (f"string(pmod(hash(id, '{name}'), {n})) AS {name}" for name, n in sizes.items())
+        runs = spark.range(30_000).selectExpr("id", *ids, "id % 10 / 10 AS oee")
+        runs = runs.withColumn("machine_id", F.expr("if(id % 3 = 0, 'pooled', machine_id)"))
+        with work_done(spark) as work:
+            model = {row[:2]: row[2:] for row in fit_effects(runs, FACTORS, "oee", 50).collect()}
+        assert len(model) == sum(sizes.values()) + 2
+        assert model[OVERALL, None] == (30_000, pytest.approx(0.45))
+        assert model["machine_id", "pooled"][0] == 10_000
+        return work["shuffleWriteRecords"]
+
+    assert 0 < shuffled_rows(40) < 1.25 * shuffled_rows(2)
+
+
 def test_runs_with_the_same_reasons_are_mined_as_one(spark, plant_dir):
     trios = [[f"D{trio:02}{member}" for member in "abc"] for trio in range(24)]
     stops = [stop(run_id=f"R{n}", reason_id=name) for n in range(2_400) for name in trios[n % 24]]

@@ -37,8 +37,8 @@ def refresh(
 
     Failed tests are always recorded. With ``strict`` they also raise ``DataTestError``, which
     leaves the previous export in place. With ``part_folders``, a delivered ``TABLE.csv`` may also
-    be a folder of part files. A delivery without any of the seven tables is refused, since it would
-    only empty the warehouse.
+    be a folder of part files, plain or gzipped. A delivery without any of the seven tables is
+    refused, since it would only empty the warehouse.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}.")

@@ -19,7 +19,7 @@ from millgauge.settings import WHOLE_FILE_BYTES
 from millgauge.sources.csv_records import records_of_contents, records_of_lines
 from millgauge.sources.folders import escape_glob, exists, full_uri, listed_files, make_folder
 
-_PART = "part-"
+_PART, _GZIP = "part-", ".gz"
 
 # File systems allow names of 255 bytes. A longer one goes on in a subfolder, after this mark.
 _MAX_NAME_BYTES, _FOLD = 200, "%/%"
@@ -89,7 +89,8 @@ class Delivery:
     A small file is split into records by the task that reads it. A file above
     ``spark.millgauge.wholeFileBytes`` is read in blocks by many tasks, by way of scratch space.
     With ``part_folders``, ``TABLE.csv`` may also be a folder of ``part-*.csv`` files, which is how
-    Spark writes a table.
+    Spark writes a table. These may be compressed, as ``part-*.csv.gz``, and then count by the size
+    of their text. A large compressed file is read line by line, but by a single task.
     """
 
     def __init__(
@@ -136,8 +137,15 @@ class Delivery:
         file = (path.alias("path"), self._table_name(path).alias("table_name"))
         is_wanted = self._table_name(path).isin(*tables) if tables else F.lit(True)
         is_large = F.col("_metadata.file_size") > self._limit
-        small = self._files.where(is_wanted & ~is_large)
-        parts = [records_of_contents(small.select(*file, F.col("content").cast("string")))]
+        is_gzipped = path.endswith(_GZIP)
+        plain = self._files.where(is_wanted & ~is_large & ~is_gzipped)
+        small = plain.select(*file, F.col("content").cast("string"))
+        if self._part_folders:
+            is_large |= path.isin(self._large_when_unzipped(is_wanted & ~is_large & is_gzipped))
+            texts = self._reader().text(self._patterns, wholetext=True)
+            unzipped = texts.where(is_wanted & ~is_large & is_gzipped)
+            small = small.union(unzipped.select(*file, "value"))
+        parts = [records_of_contents(small)]
         if not self._files.where(is_wanted & is_large).select("path").isEmpty():
             large = self._reader().text(self._patterns, lineSep="\n").where(is_wanted & is_large)
             lines = large.select(
@@ -156,8 +164,15 @@ class Delivery:
         escaped = F.substr(F.regexp_extract("path", below_landing, 1), F.lit(2))
         return _percent_decoded(_unfolded(escaped))
 
+    def _large_when_unzipped(self, among: Column) -> list[str]:
+        """The paths of gzip files with too long a text. Their last four bytes give its size."""
+        digits = F.hex(F.concat(*(F.substring("content", -place, 1) for place in range(1, 5))))
+        files = self._files.where(among & (F.conv(digits, 16, 10).cast("bigint") > self._limit))
+        return [file.file_path for file in files.select("_metadata.file_path").collect()]
+
     def _reader(self) -> DataFrameReader:
-        return self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        names = f"{{*.csv,{_PART}*.csv{_GZIP}}}" if self._part_folders else "*.csv"
+        return self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
 
 
 def _percent_decoded(text: Column) -> Column:

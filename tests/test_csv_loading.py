@@ -1,5 +1,6 @@
 """Loading delivered CSV files, held against a character-by-character reading of the same files."""
 
+import gzip
 import random
 import re
 from collections import defaultdict
@@ -229,6 +230,28 @@ def test_whole_files_and_blocks_give_the_same_records_for_any_text(spark, sessio
     assert rows_of(whole) == rows_of(split)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [100_000, 1_000, 2])
+def test_gzipped_parts_give_the_records_of_plain_ones(session_with, tmp_path, whole_file_bytes):
+    text = f'{MARK}shift_id,shift_name\r\n\nSC,"Vigília,\n""late"""\n' + "SA,Alvorada\n" * 200
+    folder, zipped = tmp_path / "site 100%" / "shifts.csv", gzip.compress(text.encode())
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_bytes(text.encode())
+    (folder / "part-1.csv.gz").write_bytes(zipped)
+    (folder / "part-2.csv.gz").write_bytes(gzip.compress(b""))
+    spark = session_with({"spark.millgauge.wholeFileBytes": str(whole_file_bytes)})
+
+    def records(*names: str, part_folders: bool = True) -> list:
+        paths = [str(folder / name) for name in names]
+        found = Delivery(spark, str(tmp_path), paths, part_folders).records()
+        return sorted(found.select("record_no", "header", "text").collect())
+
+    plain = records(part_folders=False)
+    assert len(plain) == 202 and records() == sorted(plain * 2)
+    with checked_writes() as scratch_copies:
+        assert records("part-1.csv.gz") == plain
+    assert len(zipped) < 1_000 and bool(scratch_copies) == (len(text) > whole_file_bytes)
+
+
 def test_texts_are_scanned_once_and_accepted_rows_written_once(spark, odd_files_dir, warehouse):
     for job in (raw_load_runs, csv_schema_inference):
         plan = job(spark, odd_files_dir)._jdf.queryExecution().sparkPlan().toString()

@@ -23,7 +23,7 @@ from millgauge.sources.folders import (
     scratch_folder,
 )
 from tests.comparison import assert_rows, rows_of
-from tests.plans import checked_writes
+from tests.plans import checked_writes, work_done
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +99,16 @@ def test_a_crowded_key_is_salted_whatever_its_bytes(session_with):
         assert result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3_000
 
 
+def test_sums_are_not_shuffled_again_for_a_lookup_without_crowded_keys(session_with):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(3_000).selectExpr("nullif(id, 7) AS key")
+    sums = spark.range(4_000).groupBy(F.expr("id DIV 2").alias("key")).count()
+    with work_done(spark) as work:
+        joined = dict(salted_lookup(rows, sums, "key").collect())
+    assert joined == {None if n == 7 else n: 2 if 7 != n < 2_000 else None for n in range(3_000)}
+    assert 0 < work["shuffleWriteRecords"] < 5_100
+
+
 def test_only_the_rows_of_crowded_groups_are_stored_for_slicing(session_with):
     spark = session_with({"spark.millgauge.sliceRows": "100"})
     rows = spark.range(3_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,3 +184,19 @@ def test_a_refresh_can_be_stopped_and_resumed(spark, plant_dir, warehouse, tmp_p
     for stage in STAGES:
         refresh(warehouse, landing, export, [stage], part_folders=True)
     assert exported() == first
+
+
+def test_a_refresh_leaves_only_its_export_uncompressed(spark, plant_dir, warehouse, tmp_path):
+    landing, export = tmp_path / "landing", tmp_path / "export"
+    runs = [run(f"R{n:04}") for n in range(2_000)]
+    write_tables(spark, Plant(spark, plant_dir(production_runs=runs)).tables(), str(landing), True)
+    refresh(warehouse, str(landing), str(export), part_folders=True)
+
+    def size(folder: Path) -> int:
+        return sum(part.stat().st_size for part in folder.rglob("part-*"))
+
+    exported = records_in(export / "fct_production.csv")
+    assert sorted(row["run_id"] for row in exported) == [row["run_id"] for row in runs]
+    assert size(landing) < size(export) / 5
+    stored = [pq.read_metadata(part) for part in Path(warehouse.root).rglob("part-*")]
+    assert {part.row_group(0).column(0).compression for part in stored if part.num_rows} == {"ZSTD"}
